@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on epoch milliseconds."""
 
+import time
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,6 +34,19 @@ def utc_month(epoch_ms: Column) -> Column:
     return F.trunc(utc_day(epoch_ms), "month")
 
 
+def week_of(day: Column) -> Column:
+    """The Monday of a date's week. Tables that late rows reopen are partitioned by it."""
+    return F.trunc(day, "week")
+
+
+def utc_week(epoch_ms: Column) -> Column:
+    return week_of(utc_day(epoch_ms))
+
+
+def now_ms() -> int:
+    return time.time_ns() // 1_000_000
+
+
 def midnight_ms(day: date) -> int:
     """The instant at which a UTC day begins."""
     return (day - date(1970, 1, 1)).days * DAY_MS

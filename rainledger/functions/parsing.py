@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from rainledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 
 # yyyy[-MM[-dd[(T|space)HH:mm[:ss[.fraction]][Z|±HH[:]mm]]]]
 _HOUR = "(?:[01][0-9]|2[0-3])"
 _SIXTIETH = "[0-5][0-9]"
 _TIME = rf"{_HOUR}:{_SIXTIETH}(?::{_SIXTIETH}(?:\.[0-9]+)?)?"
 _ZONE = f"(?:Z|[+-]{_HOUR}:?{_SIXTIETH})"
-_DATE_TEXT = rf"\A[0-9]{{4}}(?:-[0-9]{{2}}(?:-[0-9]{{2}}(?:[T ]{_TIME}{_ZONE}?)?)?)?\z"
+_DAY_AND_TIME = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]{_TIME}"
+_LOCAL_TEXT = rf"\A(?:{_DAY_AND_TIME}|[0-9]{{4}}(?:-[0-9]{{2}}){{0,2}})\z"
+_ZONED_TEXT = rf"\A{_DAY_AND_TIME}{_ZONE}\z"
+_DAYS_BEFORE_1970 = 719_528
 
 _WHOLE_TEXT = r"\A-?[0-9]+(?:\.0+)?\z"
 
@@ -18,31 +21,21 @@ _WHOLE_TEXT = r"\A-?[0-9]+(?:\.0+)?\z"
 def parse_epoch_ms(text: Column) -> Column:
     """ISO date text as epoch milliseconds, floored. Text without a zone is UTC.
 
-    Spark's own casts are too lenient here (they trim, and take zone names and one-digit months)
-    and read zone-less text in the session's zone. So the shape is checked first, which fixes
-    where each field lies, and only the calendar date is left to Spark.
+    Spark's own casts are too lenient here (they trim, and take zone names and one-digit months),
+    refuse a zone after the minutes, and read zone-less text in the session's zone. So the shape is
+    checked first, and Spark reads only the wall-clock time.
     """
-    length = F.length(text)
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    clock = _two_digits(text, 12) * HOUR_MS + _two_digits(text, 15) * MINUTE_MS
-    seconds = F.when(F.substring(text, 17, 1) == ":", _two_digits(text, 18)).otherwise(0)
-    millis = F.when(
-        F.substring(text, 20, 1) == ".",
-        F.rpad(F.regexp_extract(text, r"\.([0-9]{1,3})", 1), 3, "0").cast("int"),
-    ).otherwise(0)
-    time_of_day = F.when(length > 10, clock + seconds * SECOND_MS + millis - _zone_offset_ms(text))
-    return F.when(text.rlike(_DATE_TEXT), day * DAY_MS + F.coalesce(time_of_day, F.lit(0)))
-
-
-def _two_digits(text: Column, position: int) -> Column:
-    return F.substring(text, position, 2).cast("int")
-
-
-def _zone_offset_ms(text: Column) -> Column:
-    tail = F.substring(text, 17, F.length(text))
-    digits = F.substring(F.replace(tail, F.lit(":")), -4, 4)
-    size = _two_digits(digits, 1) * HOUR_MS + _two_digits(digits, 3) * MINUTE_MS
-    return F.when(tail.contains("+"), size).when(tail.contains("-"), -size).otherwise(0)
+    zone = F.regexp_extract(text, rf"({_ZONE})\z", 1)
+    hours_minutes = F.coalesce(F.replace(zone, F.lit(":")).try_cast("int"), F.lit(0))
+    offset_ms = (hours_minutes / 100).cast("int") * HOUR_MS + hours_minutes % 100 * MINUTE_MS
+    zoned_ms = _wall_clock_ms(F.regexp_replace(text, rf"{_ZONE}\z", "")) - offset_ms
+    return F.when(text.rlike(_LOCAL_TEXT), _wall_clock_ms(text)).when(text.rlike(_ZONED_TEXT), zoned_ms)
+
+
+def _wall_clock_ms(text: Column) -> Column:
+    # Measured from the year 0, since the difference is cut towards zero and has to be floored.
+    year_zero = F.expr("TIMESTAMP_NTZ '0000-01-01'")
+    return F.timestamp_diff("MILLISECOND", year_zero, text.try_cast("timestamp_ntz")) - _DAYS_BEFORE_1970 * DAY_MS
 
 
 def parse_whole_number(text: Column) -> Column:

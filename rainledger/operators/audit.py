@@ -66,6 +66,31 @@ def run_summary(observations: DataFrame) -> DataFrame:
     )
 
 
+def append_report(observations: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per stamp: what the table holds after an append, and how many of its rows that append added."""
+    held = observations.groupBy(STAMP).agg(
+        F.count("*").alias("row_count"),
+        count_missing().alias("missing_count"),
+        F.count_if(F.isnull("date")).alias("null_dates"),
+        F.coalesce(F.sum(F.array_size("attributes")), F.lit(0)).alias("attribute_items"),
+    )
+    added = F.coalesce("count", F.lit(0)).alias("appended_rows")
+    return lookup(held, appended.groupBy(STAMP).count(), [STAMP], "left").select(
+        STAMP, "row_count", added, "missing_count", "null_dates", "attribute_items"
+    )
+
+
+def day_counts(observations_by_day: DataFrame) -> DataFrame:
+    """Per ``day``: its rows, its missing values, and the runs that brought them."""
+    return observations_by_day.groupBy("day").agg(
+        F.count("*").alias("row_count"),
+        count_missing().alias("missing_count"),
+        F.count_distinct(STAMP).alias("run_count"),
+        F.min(STAMP).alias("first_stamp_ms"),
+        F.max(STAMP).alias("last_stamp_ms"),
+    )
+
+
 def arrival_delays(observations: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Per observation day: how long its readings took to be ingested first, with exact percentiles."""
     delays = first_arrivals(observations).select(

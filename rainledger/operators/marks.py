@@ -55,6 +55,12 @@ def next_increment(observations: DataFrame, state: DataFrame, job: str) -> Incre
     return Increment(mark, mark if newest is None else newest)
 
 
+def holds_mark(state: DataFrame, job: str, mark: int) -> bool:
+    """Whether a job has at least one row, and all its rows hold that mark."""
+    (holds,) = state.filter(F.col("pipeline_name") == job).agg(F.every(F.col(MARK).eqNullSafe(mark))).first()
+    return bool(holds)
+
+
 def with_mark(state: DataFrame, job: str, mark: int) -> DataFrame:
     """Set the mark in every row of a job, or add a row for it. Other jobs' rows stay as they are."""
     is_job = F.col("pipeline_name").eqNullSafe(job)

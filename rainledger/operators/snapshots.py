@@ -29,9 +29,13 @@ def is_live() -> Column:
     return F.col("removed_sequence").isNull()
 
 
+def retention_start_ms(now_ms: int, retention_days: float = RETENTION_DAYS) -> int:
+    return now_ms - int(retention_days * DAY_MS)
+
+
 def is_old(timestamp: str, now_ms: int, retention_days: float = RETENTION_DAYS) -> Column:
     """Whether a time lies strictly before the retention period."""
-    return F.col(timestamp) < F.timestamp_millis(F.lit(now_ms - int(retention_days * DAY_MS)))
+    return F.col(timestamp) < F.timestamp_millis(F.lit(retention_start_ms(now_ms, retention_days)))
 
 
 def with_expiry(snapshots: DataFrame, now_ms: int, retention_days: float = RETENTION_DAYS) -> DataFrame:

@@ -129,3 +129,10 @@ def request_counts(attempts: DataFrame, length: str = "30 minutes", step: str =
         F.count_if(status.isNotNull() & ~succeeded()).alias("errors"),
     )
     return periods.select(F.unix_millis("window.start").alias("period_start_ms"), "attempts", "timeouts", "errors")
+
+
+def add_request_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up two tables of :func:`request_counts`, with the failed fraction as ``failure_pct``."""
+    both = more.unionByName(stored.select(*more.columns))
+    sums = both.groupBy("period_start_ms").agg(*[F.sum(name).alias(name) for name in ("attempts", "timeouts", "errors")])
+    return sums.withColumn("failure_pct", F.expr("(timeouts + errors) / attempts"))

@@ -88,6 +88,13 @@ def subtract(stats: DataFrame, removed: DataFrame) -> DataFrame:
     return untouched.unionByName(corrected.filter(F.col("total_observations") > 0))
 
 
+def losses(withdrawn: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per station with ``withdrawn`` rows: their counts, beside those that ``stats`` has left."""
+    removed = deltas(withdrawn).toDF("station", "removed_total", "removed_missing")
+    left = [F.coalesce(name, F.lit(0)).alias(name) for name in COUNTS]
+    return lookup(removed, stats, ["station"], "left").select(*removed.columns, *left, "missing_pct")
+
+
 def drift(
     observations: DataFrame,
     stats: DataFrame,

@@ -2,11 +2,14 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
+    DataType,
     DateType,
     DoubleType,
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -23,87 +26,70 @@ READING_KEY = ("station", "datatype", "date")
 # The columns that identify one page of the source.
 PAGE_KEY = ("pull_id", "page_offset")
 
-OBSERVATIONS = (
-    StructType()
-    .add("station", StringType())
-    .add("datatype", StringType())
-    .add("date", LongType())
-    .add("attributes", ArrayType(StringType()))
-    .add("value", LongType())
-    .add(STAMP, LongType())
-)
+_TEXT, _INT, _LONG, _DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+_FLAG, _DATE, _TIME = BooleanType(), DateType(), TimestampType()
 
-STATION_STATS = (
-    StructType()
-    .add("station", StringType())
-    .add("total_observations", LongType())
-    .add("missing_observations", LongType())
-    .add("missing_pct", DoubleType())
-)
 
-JOB_STATE = StructType().add("pipeline_name", StringType()).add(MARK, LongType())
+def _table(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
-API_PULLS = (
-    StructType()
-    .add("pull_id", LongType())
-    .add("dataset_id", StringType())
-    .add("start_date", DateType())
-    .add("end_date", DateType())
-    .add("first_offset", LongType())
-    .add("page_limit", LongType())
-    .add(STAMP, LongType())
-)
 
-API_RESPONSES = (
-    StructType()
-    .add("pull_id", LongType())
-    .add("page_offset", LongType())
-    .add("attempt", IntegerType())
-    .add("requested_at", TimestampType())
-    .add("elapsed_ms", LongType())
-    .add("http_status", IntegerType())
-    .add("body", StringType())
-)
+_RECORD = {"station": _TEXT, "datatype": _TEXT, "date": _TEXT, "attributes": _TEXT, "value": _TEXT}
+_READING = {**_RECORD, "date": _LONG, "attributes": ArrayType(_TEXT), "value": _LONG}
+_COUNTS = {"total_observations": _LONG, "missing_observations": _LONG, "missing_pct": _DOUBLE}
+_PAGE = {"pull_id": _LONG, "page_offset": _LONG}
 
-RAW_RECORDS = (
-    StructType()
-    .add("record_id", LongType())
-    .add("station", StringType())
-    .add("datatype", StringType())
-    .add("date", StringType())
-    .add("attributes", StringType())
-    .add("value", StringType())
-    .add("batch_ms", LongType())
-)
+# The fact, aggregate and state tables.
+OBSERVATIONS = _table(**_READING, ingestion_timestamp_ms=_LONG)
+STATION_STATS = _table(station=_TEXT, **_COUNTS)
+JOB_STATE = _table(pipeline_name=_TEXT, last_ingestion_timestamp_ms=_LONG)
 
-LAKE_SNAPSHOTS = (
-    StructType()
-    .add("snapshot_id", LongType())
-    .add("table_name", StringType())
-    .add("parent_id", LongType())
-    .add("sequence_number", LongType())
-    .add("committed_at", TimestampType())
-    .add("operation", StringType())
+# What was asked of the source, and what came back.
+API_PULLS = _table(
+    pull_id=_LONG,
+    dataset_id=_TEXT,
+    start_date=_DATE,
+    end_date=_DATE,
+    first_offset=_LONG,
+    page_limit=_LONG,
+    ingestion_timestamp_ms=_LONG,
 )
+API_RESPONSES = _table(**_PAGE, attempt=_INT, requested_at=_TIME, elapsed_ms=_LONG, http_status=_INT, body=_TEXT)
+RAW_RECORDS = _table(record_id=_LONG, **_RECORD, batch_ms=_LONG)
+REJECTED_RECORDS = _table(**_PAGE, position=_INT, **_RECORD, ingestion_timestamp_ms=_LONG)
 
-LAKE_FILES = (
-    StructType()
-    .add("file_path", StringType())
-    .add("table_name", StringType())
-    .add("partition_ms", LongType())
-    .add("size_bytes", LongType())
-    .add("record_count", LongType())
-    .add("added_sequence", LongType())
-    .add("removed_sequence", LongType())
+# The metadata of lake tables, and the listing of their storage.
+LAKE_SNAPSHOTS = _table(
+    snapshot_id=_LONG, table_name=_TEXT, parent_id=_LONG, sequence_number=_LONG, committed_at=_TIME, operation=_TEXT
+)
+LAKE_FILES = _table(
+    file_path=_TEXT,
+    table_name=_TEXT,
+    partition_ms=_LONG,
+    size_bytes=_LONG,
+    record_count=_LONG,
+    added_sequence=_LONG,
+    removed_sequence=_LONG,
 )
+LAKE_OBJECTS = _table(path=_TEXT, table_name=_TEXT, size_bytes=_LONG, modified_at=_TIME)
 
-LAKE_OBJECTS = (
-    StructType()
-    .add("path", StringType())
-    .add("table_name", StringType())
-    .add("size_bytes", LongType())
-    .add("modified_at", TimestampType())
+# The tables that streaming jobs keep.
+HOURLY_COUNTS = _table(network=_TEXT, hour_start_ms=_LONG, **_COUNTS, week=_DATE)
+OUTAGES = _table(station=_TEXT, start_ms=_LONG, end_ms=_LONG, row_count=_LONG, week=_DATE)
+STATION_STATUS = _table(
+    station=_TEXT,
+    datatype=_TEXT,
+    last_date_ms=_LONG,
+    last_stamp_ms=_LONG,
+    latest_value=_LONG,
+    is_missing=_FLAG,
+    last_good_ms=_LONG,
 )
+DISTINCT_RECORDS = _table(station=_TEXT, datatype=_TEXT, date=_LONG, value=_LONG, week=_DATE)
+SEEN_REQUESTS = _table(**_PAGE, attempt=_INT, requested_at=_TIME, http_status=_INT, week=_DATE)
+REQUEST_COUNTS = _table(period_start_ms=_LONG, attempts=_LONG, timeouts=_LONG, errors=_LONG, failure_pct=_DOUBLE)
+INGESTED_PAGES = _table(**_PAGE, attempt=_INT, malformed=_FLAG, malformed_body=_TEXT, ingestion_timestamp_ms=_LONG)
+PAGE_OBSERVATIONS = _table(**_PAGE, position=_INT, **_READING, ingestion_timestamp_ms=_LONG)
 
 INPUT_TABLES = {
     "observations": OBSERVATIONS,

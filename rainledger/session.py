@@ -2,16 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.sources.storage import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Any session with adaptive execution will do as well."""
     builder = SparkSession.builder.appName("rainledger")
     if master:
@@ -23,10 +24,26 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a SQL setting another value for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
@@ -45,17 +62,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new, unused path in the shared folder, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that each later use reads only its own columns."""
-    path = scratch_path(rows.sparkSession, label)
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it again when the block ends."""
+    with Folder(spark, _application_folder(spark)).temporary_child(label) as path:
+        yield path
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as stored."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, so that each later use reads only its own columns."""
+    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder and cut their lineage, as loops need."""
     shared_folder(rows.sparkSession)

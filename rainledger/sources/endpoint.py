@@ -81,7 +81,7 @@ class HttpEndpoint:
 def fetch_responses(
     pulls: DataFrame,
     transport: Transport,
-    connections: int = 8,
+    connections: int | None = None,
     max_attempts: int = MAX_ATTEMPTS,
     pages_per_wave: int = 10_000,
 ) -> DataFrame:
@@ -91,8 +91,9 @@ def fetch_responses(
     and the next wave asks for them side by side, at most ``pages_per_wave`` of one pull. Waves go
     on while any count reaches further. Each wave is stored as soon as it is fetched, so a lost
     executor repeats only the requests of its own tasks, and all later steps see the same replies.
-    ``connections`` is the number of requests in flight.
+    ``connections`` is the number of requests in flight, by default one per core of the cluster.
     """
+    connections = connections or pulls.sparkSession.sparkContext.defaultParallelism
     cursors = pulls.select(
         *_PULL,
         F.col("first_offset").alias("next_offset"),

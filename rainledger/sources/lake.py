@@ -8,26 +8,30 @@ folders, and then publishes one small version file that names the folders of eve
     <root>/observations/load=<id>/ingestion_timestamp_ms=<stamp>/part-*.parquet
     <root>/station_stats/load=<id>/part-*.parquet
 
-A job that stops earlier leaves folders that no version names and no reader sees. Nothing is
-overwritten or deleted, so earlier versions stay readable until maintenance expires them.
+Spark does all reading and writing of rows. A job that stops earlier leaves folders that no version
+names and no reader sees. Nothing is overwritten or deleted, so earlier versions stay readable
+until maintenance expires them.
 """
 
 import json
-import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainledger.errors import ConcurrentChangeError, ExpiredVersionError, SchemaMismatchError
+from rainledger.functions.clock import now_ms
+from rainledger.session import overridden
 from rainledger.sources.storage import Folder
 
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -67,32 +71,51 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = Folder(spark, f"{self.root}/_versions")
-        self._newest_seen = 0
+        self._newest_seen = Version()
 
     def latest(self) -> Version:
-        while self._log.exists(_version_file(self._newest_seen + 1)):
-            self._newest_seen += 1
-        return self._load(self._newest_seen)
-
-    def history(self) -> list[Version]:
+        # Numbers have no holes, so strides that double and then halve find the last one.
+        number, stride = self._newest_seen.number, 1
+        while stride:
+            if self._log.exists(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._newest_seen = self._load(number)
+        return self._newest_seen
+
+    def version(self, number: int) -> Version:
+        if number < self.latest().oldest_kept:
+            raise ExpiredVersionError(f"version {number} of {self.root} has expired")
+        return self._load(number)
+
+    def history(self) -> Iterator[Version]:
         """The versions that have not expired, oldest first."""
         latest = self.latest()
-        return [self._load(number) for number in range(latest.oldest_kept, latest.number + 1)]
+        return map(self._load, range(latest.oldest_kept, latest.number + 1))
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table at the latest or a given version. Later changes do not show in the result."""
-        latest = self.latest()
-        if version is not None and version < latest.oldest_kept:
-            raise ExpiredVersionError(f"version {version} of {self.root} has expired")
-        table = (latest if version is None else self._load(version)).tables[name]
+        table = (self.latest() if version is None else self.version(version)).tables[name]
         return self.read_folders(name, table, table.folders)
 
+    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Create an empty table, unless one of that name exists."""
+        with self.change(f"create {name}") as change:
+            change.create(name, schema, partition_by)
+
+    def create_views(self) -> None:
+        """Make every table, all at the latest version, a temporary view for Spark SQL."""
+        version = self.latest()
+        for name in version.tables:
+            self.read(name, version.number).createOrReplaceTempView(name)
+
     def read_folders(self, name: str, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], table.ddl).limit(0)
         base = f"{self.root}/{name}"
-        reader = self.spark.read.schema(f"{table.ddl}, {_LOAD} string").option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*table.columns)
+        reader = self.spark.read.format("parquet").schema(f"{table.ddl}, {_LOAD} string").option("basePath", base)
+        return self._open(reader, [f"{base}/{folder}" for folder in folders]).select(*table.columns)
 
     def write_folders(self, name: str, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to new folders of a table, which no version names yet."""
@@ -105,31 +128,56 @@ class Lake:
         written = Folder(self.spark, path).names()
         return [f"{load}/{entry}" for entry in written if entry.startswith(f"{table.partition_by}=")]
 
+    def list_files(self, tables: dict[str, Table] | None = None) -> DataFrame:
+        """The data files of the given tables, or else all under the root, whether in use or not.
+
+        Each has its ``table_name``, ``folder`` and ``partition`` value as text. None is opened.
+        """
+        paths = [self.root]
+        if tables is not None:
+            paths = [f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders]
+        files = self._open(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), paths)
+        table_name, folder, partition = (F.regexp_extract("path", _DATA_FILE, group) for group in (1, 2, 3))
+        return files.filter(folder != "").select(
+            "path",
+            table_name.alias("table_name"),
+            folder.alias("folder"),
+            F.when(~partition.isin("", _NULL_PARTITION), partition).alias("partition"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+
     @contextmanager
     def change(self, operation: str) -> Iterator["Change"]:
         """Collect writes, and publish them as one version if the block ends without an error."""
-        change = Change(self, self.latest())
+        change = Change(self, self.latest(), operation)
         yield change
-        change.publish(operation)
+        change.publish()
 
     def add_version(self, version: Version) -> bool:
         """Store a version. Return false if another job took its number first."""
         return self._log.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version()
+        if number == self._newest_seen.number:
+            return self._newest_seen
         stored = json.loads(self._log.read_text(_version_file(number)))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
         return Version(**{**stored, "tables": tables})
 
+    def _open(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        # Left alone, Spark lists many folders with one task each, which costs more than the listing.
+        with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.load(paths)
+
 
 class Change:
     """Unpublished writes on top of one version. Reads see that version and these writes."""
 
-    def __init__(self, lake: Lake, base: Version):
+    def __init__(self, lake: Lake, base: Version, operation: str):
         self.lake = lake
         self.base = base
+        self.operation = operation
         self._tables: dict[str, Table] = {}
         self._stream_batches: dict[str, int] = {}
         self._oldest_kept = 0
@@ -156,7 +204,6 @@ class Change:
         table = self.table(name)
         if dict(rows.dtypes) != table.columns:
             raise SchemaMismatchError(f"{name} holds {table.columns}, not {dict(rows.dtypes)}")
-        rows = rows.select(*table.columns)
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", table.partition_by)
         added = self.lake.write_folders(name, table, rows)
@@ -174,13 +221,29 @@ class Change:
         self.drop(name, self.table(name).folders if folders is None else folders)
         self.append(name, rows)
 
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make a table, new or not, hold just these rows, and return them as stored."""
+        self.create(name, rows.schema, partition_by)
+        self.overwrite(name, rows)
+        return self.read(name)
+
+    def merge(self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite only the partitions in which ``rows`` fall, as ``combine(stored, rows)``.
+
+        Returns ``stored``, what those partitions held before.
+        """
+        folders = self.folders_touched(name, rows)
+        stored = self.read(name, folders)
+        self.overwrite(name, combine(stored, rows), folders)
+        return stored
+
     def folders_touched(self, name: str, rows: DataFrame) -> list[str]:
         """The table's folders for the partitions in which ``rows`` fall."""
         table = self.table(name)
         if table.partition_by is None or not table.folders:
             return table.folders
-        values = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()
-        return table.folders_of([value for (value,) in values])
+        values = rows.select(table.partition_by).distinct().select(F.col(table.partition_by).cast("string"))
+        return table.folders_of([value for (value,) in values.collect()])
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this change holds a stream's batch, so that a replay can be skipped."""
@@ -190,25 +253,23 @@ class Change:
         """Make the versions below ``number`` unreadable, which frees their files."""
         self._oldest_kept = number
 
-    def publish(self, operation: str) -> None:
+    def publish(self) -> None:
         """Make the writes so far visible as one version. Without writes, do nothing.
 
         Versions that others published meanwhile are kept if they changed other tables.
         """
-        changed = {
-            name: table for name, table in self._tables.items() if table != self.base.tables.get(name)
-        }
+        changed = {name: table for name, table in self._tables.items() if table != self.base.tables.get(name)}
         if not changed and not self._stream_batches and self._oldest_kept <= self.base.oldest_kept:
             return
         while True:
             latest = self.lake.latest()
             for name in changed:
                 if latest.tables.get(name) != self.base.tables.get(name):
-                    raise ConcurrentChangeError(f"{name} was changed during '{operation}'")
+                    raise ConcurrentChangeError(f"{name} was changed during '{self.operation}'")
             version = Version(
                 number=latest.number + 1,
-                operation=operation,
-                committed_ms=time.time_ns() // 1_000_000,
+                operation=self.operation,
+                committed_ms=now_ms(),
                 tables={**latest.tables, **changed},
                 stream_batches={**latest.stream_batches, **self._stream_batches},
                 oldest_kept=max(latest.oldest_kept, self._oldest_kept),

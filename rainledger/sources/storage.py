@@ -1,6 +1,8 @@
 """Small control files and folder names, on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str = ".") -> bool:
@@ -42,5 +44,24 @@ class Folder:
         self._files.delete(draft, False)
         return False
 
+    def make_child(self, name: str) -> str:
+        """Create a folder inside, if absent, and return its path."""
+        self._files.mkdirs(self._child(name))
+        return f"{self.path}/{name}"
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Create a folder with a new name inside, and remove that folder when the block ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        path = self.make_child(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
