@@ -11,7 +11,9 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
-WEEK_MS = 7 * DAY_MS
+
+# No instant lies before this one.
+EARLIEST_MS = -(2**63)
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from rainledger.functions.clock import HOUR_MS, MINUTE_MS
 
 # yyyy[-MM[-dd[(T|space)HH:mm[:ss[.fraction]][Z|±HH[:]mm]]]]
 _HOUR = "(?:[01][0-9]|2[0-3])"
@@ -13,17 +13,28 @@ _ZONE = f"(?:Z|[+-]{_HOUR}:?{_SIXTIETH})"
 _DAY_AND_TIME = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]{_TIME}"
 _LOCAL_TEXT = rf"\A(?:{_DAY_AND_TIME}|[0-9]{{4}}(?:-[0-9]{{2}}){{0,2}})\z"
 _ZONED_TEXT = rf"\A{_DAY_AND_TIME}{_ZONE}\z"
-_DAYS_BEFORE_1970 = 719_528
+
+# Supplies the parts that a shorter date leaves out.
+_YEAR_START = "0000-01-01T00:00:00"
 
 _WHOLE_TEXT = r"\A-?[0-9]+(?:\.0+)?\z"
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly ``value`` as a column that later filters read, instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It does
+    not do so for the output of a generator, even one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_epoch_ms(text: Column) -> Column:
     """ISO date text as epoch milliseconds, floored. Text without a zone is UTC.
 
-    Spark's own casts are too lenient here (they trim, and take zone names and one-digit months),
-    refuse a zone after the minutes, and read zone-less text in the session's zone. So the shape is
-    checked first, and Spark reads only the wall-clock time.
+    Spark's own cast is too lenient here (it trims, and takes zone names and one-digit months),
+    refuses a zone after the minutes, and reads zone-less text in the session's zone. So the shape
+    is checked first, and Spark reads only the wall-clock time, marked as UTC.
     """
     zone = F.regexp_extract(text, rf"({_ZONE})\z", 1)
     hours_minutes = F.coalesce(F.replace(zone, F.lit(":")).try_cast("int"), F.lit(0))
@@ -33,9 +44,8 @@ def parse_epoch_ms(text: Column) -> Column:
 
 
 def _wall_clock_ms(text: Column) -> Column:
-    # Measured from the year 0, since the difference is cut towards zero and has to be floored.
-    year_zero = F.expr("TIMESTAMP_NTZ '0000-01-01'")
-    return F.timestamp_diff("MILLISECOND", year_zero, text.try_cast("timestamp_ntz")) - _DAYS_BEFORE_1970 * DAY_MS
+    rest = F.substr(F.lit(_YEAR_START), F.octet_length(text) + 1)
+    return F.unix_millis(F.concat(text, rest, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -50,12 +60,10 @@ def json_value_text(value: Column) -> Column:
     exponent is spelled out. JSON null gives null.
     """
     text = value.cast("string")
-    number = value.try_cast("double")
     spelled_out = value.try_cast("decimal(38,0)")
     has_exponent = text.contains("E") & (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(
-        has_exponent & (spelled_out.cast("double") == number), spelled_out.cast("string")
-    ).otherwise(text)
+    is_whole = spelled_out.cast("double") == value.try_cast("double")
+    return F.when(has_exponent & is_whole, spelled_out.cast("string")).otherwise(text)
 
 
 def split_attributes(text: Column) -> Column:

@@ -6,16 +6,17 @@ Nothing is deduplicated here: the fact table records everything that was ingeste
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.errors import EmptyBatchError
+from rainledger.functions.clock import EARLIEST_MS
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.normalize import accepted_observations, rejected_records
 from rainledger.operators.paging import delivered_pages, has_failed, with_outcomes
 from rainledger.schemas import API_PULLS, PAGE_KEY, STAMP
-from rainledger.session import scratch_folder, write_and_read
+from rainledger.session import cached
 from rainledger.sources.endpoint import Transport, fetch_responses
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.pages import first_successes, page_records, parse_pages
@@ -39,10 +40,10 @@ def append_observations(lake: Lake, rows: DataFrame, names: Names = DEFAULT_NAME
     Rows that do not have the table's schema are refused, and so is an empty batch.
     """
     with lake.change("append") as change:
-        appended = _append(change, names.observations, rows)
-        if appended.isEmpty():
+        partitions = change.append(names.observations, rows)
+        if not partitions:
             raise EmptyBatchError(f"no rows to append to {names.observations}")
-    return appended
+        return change.read(names.observations, partitions)
 
 
 def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NAMES) -> DataFrame:
@@ -68,16 +69,17 @@ def ingest_pulls(
     ``steps``, so that a stop loses the work of one step only. An ingest that yields no rows at all
     is refused.
     """
-    pending = unfinished_pulls(lake, pulls.select(*API_PULLS.names), names)
     report = IngestReport()
     with lake.change("ingest") as change:
-        for in_step in _steps(pending, steps):
-            _ingest_step(change, pending.filter(in_step), responses, names, report)
+        pending = unfinished_pulls(lake, pulls.select(*API_PULLS.names), names)
+        for step in split_by_run(pending, steps):
+            _ingest_step(change, step, responses, names, report)
             if report.appended_rows:
                 change.publish()
-        if not report.appended_rows and not _was_begun(lake, pulls, names):
+        was_begun = report.appended_rows or report.pulls < pulls.count()
+        if not was_begun:
             raise EmptyBatchError(f"no rows to append to {names.observations}: {report}")
-    log.log(logging.WARNING if report.failed_pulls else logging.INFO, "Ingested %s", report)
+    log.log(logging.WARNING if report.failed_pulls else logging.INFO, "Ingest finished: %s", report)
     return report
 
 
@@ -89,43 +91,36 @@ def ingest_from_endpoint(
     return ingest_pulls(lake, pulls, responses, names)
 
 
-def _steps(pulls: DataFrame, steps: int) -> list[Column]:
-    """Conditions that cut pulls into at most ``steps`` groups of whole runs, oldest first.
+def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
+    """Cut pulls into at most ``steps`` groups of whole runs, oldest first, none of them empty.
 
     A mark passes a stamp once, so no run may be split or appear after a later one.
     """
-    if steps == 1:
-        return [F.lit(True)]
     quantiles = F.percentile_approx(STAMP, [step / steps for step in range(1, steps + 1)])
     ends = sorted(set(pulls.agg(quantiles).first()[0] or []))
-    starts = [-(2**63), *[end + 1 for end in ends]]
-    return [F.col(STAMP).between(start, end) for start, end in zip(starts, ends, strict=False)]
+    starts = [EARLIEST_MS, *[end + 1 for end in ends]]
+    return [pulls.filter(F.col(STAMP).between(start, end)) for start, end in zip(starts, ends, strict=False)]
 
 
 def _ingest_step(change: Change, pulls: DataFrame, responses: DataFrame, names: Names, report: IngestReport) -> None:
+    """Write the outcomes, facts and rejects of some pulls, and add their numbers to ``report``."""
     wanted = lookup(responses, pulls.select("pull_id"), ["pull_id"], "semi")
-    with scratch_folder(pulls.sparkSession, "ingest") as folder:
-        pages = write_and_read(parse_pages(first_successes(wanted)).drop("malformed_body"), f"{folder}/pages")
-        outcomes = _append_to_log(change, names.pull_log, with_outcomes(pulls, pages))
-        records = page_records(delivered_pages(outcomes, pages, STAMP), *PAGE_KEY, STAMP)
-        appended = _append(change, names.observations, accepted_observations(records, F.col(STAMP)))
-        rejected = _append_to_log(change, names.rejected_records, rejected_records(records))
-    ended, failed = outcomes.agg(F.count("*"), F.count_if(has_failed())).first()
+    # Each body is parsed once. The pages stay partitioned by their key, so joins on it leave them in place.
+    with cached(parse_pages(first_successes(wanted)).drop("malformed_body")) as pages:
+        outcomes = _append(change, names.pull_log, with_outcomes(pulls, pages))
+        delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
+        records = page_records(delivered, *PAGE_KEY, STAMP)
+        change.append(names.observations, accepted_observations(records, F.col(STAMP)))
+        rejected = _append(change, names.rejected_records, rejected_records(records)).count()
+    delivered_records = F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received")))
+    ended, failed, received = outcomes.agg(F.count("*"), F.count_if(has_failed()), delivered_records).first()
     report.pulls += ended
     report.failed_pulls += failed
-    report.appended_rows += appended.count()
-    report.rejected_records += rejected.count()
+    report.appended_rows += received - rejected
+    report.rejected_records += rejected
 
 
 def _append(change: Change, table: str, rows: DataFrame) -> DataFrame:
-    return change.read(table, change.append(table, rows))
-
-
-def _append_to_log(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Append to a table that is created on first use, and return the rows as stored."""
     change.create(table, rows.schema)
-    return _append(change, table, rows)
-
-
-def _was_begun(lake: Lake, pulls: DataFrame, names: Names) -> bool:
-    """Whether an earlier call finished some of the pulls."""
-    return unfinished_pulls(lake, pulls, names).count() < pulls.count()
+    return change.read(table, change.append(table, rows))

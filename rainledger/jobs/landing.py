@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.operators.normalize import normalize, with_faults, with_whole_values
+from rainledger.operators.normalize import sound_and_faulty, with_whole_values
 from rainledger.schemas import OBSERVATIONS, PAGE_KEY
 from rainledger.session import materialize, write_and_read
 from rainledger.sources.page_files import load_page_files
@@ -16,11 +16,9 @@ def quarantine_records(raw_records: DataFrame, sound_folder: str, quarantine_fol
     Sound records are normalised and stamped with their batch. Faulty ones stay unchanged, beside
     their ``faults``, so that they can be mended and landed again.
     """
-    checked = with_faults(raw_records)
-    is_sound = F.array_size("faults") == 0
-    sound = normalize(checked.filter(is_sound), F.col("batch_ms"))
-    sound.select("record_id", *OBSERVATIONS.names).write.parquet(sound_folder)
-    return write_and_read(checked.filter(~is_sound), quarantine_folder)
+    sound, faulty = sound_and_faulty(raw_records)
+    sound.write.parquet(sound_folder)
+    return write_and_read(faulty, quarantine_folder)
 
 
 def unnest_page_files(spark: SparkSession, folder: str, quarantine_folder: str) -> DataFrame:

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They change no table; ``plans`` does the writing."""
+"""Functions from DataFrames to DataFrames. They change no table; ``jobs`` do the writing."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rainledger.functions.clock import HOUR_MS, utc_day
+from rainledger.functions.clock import EARLIEST_MS, HOUR_MS, utc_day
 from rainledger.functions.readings import attributes_text, count_missing, is_missing, missing_share
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
@@ -35,10 +35,15 @@ def overview(observations: DataFrame) -> DataFrame:
 
 
 def latest_rows(observations: DataFrame, count: int = SAMPLE_ROWS) -> DataFrame:
-    """The most recently ingested rows. A whole run shares one stamp, so all columns break ties."""
+    """The most recently ingested rows. A whole run shares one stamp, so all columns break ties.
+
+    The stamps alone tell which runs are needed, so only those partitions are read in full.
+    """
+    stamp = F.coalesce(STAMP, F.lit(EARLIEST_MS))
+    newest = observations.select(stamp.alias("stamp")).orderBy(F.desc("stamp")).limit(count)
+    needed = observations.filter(stamp >= newest.agg(F.min("stamp")).scalar())
     ties = [F.asc_nulls_last(name) for name in (*READING_KEY, "value", "attributes")]
-    shown = for_display(observations.select(*OBSERVATIONS.names))
-    return shown.orderBy(F.desc_nulls_last(STAMP), *ties).limit(count)
+    return for_display(needed.select(*OBSERVATIONS.names)).orderBy(F.desc_nulls_last(STAMP), *ties).limit(count)
 
 
 def run_counts(observations: DataFrame, *more: Column) -> DataFrame:

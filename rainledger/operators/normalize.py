@@ -3,20 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.parsing import (
-    is_blank,
-    parse_epoch_ms,
-    parse_whole_number,
-    split_attributes,
-)
+from rainledger.functions.parsing import evaluated_once, is_blank, parse_epoch_ms, parse_whole_number, split_attributes
 from rainledger.schemas import OBSERVATIONS, STAMP
 
 
 def with_whole_values(records: DataFrame) -> DataFrame:
     """Parse ``value`` and add ``value_rejected``, true where text was no whole 64-bit number."""
-    number = parse_whole_number(F.col("value").cast("string"))
-    rejected = F.col("value").isNotNull() & number.isNull()
-    return records.withColumns({"value": number, "value_rejected": rejected})
+    parsed = _with_number(records)
+    return parsed.withColumns({"value": F.col("_number"), "value_rejected": _is_rejected()}).drop("_number")
 
 
 def normalize(records: DataFrame, stamp: Column | int) -> DataFrame:
@@ -28,13 +22,7 @@ def normalize(records: DataFrame, stamp: Column | int) -> DataFrame:
     """
     absent = [name for name in OBSERVATIONS.names if name not in [*records.columns, STAMP]]
     complete = records.withColumns({name: F.lit(None).cast("string") for name in absent})
-    return with_whole_values(complete).withColumns(
-        {
-            "date": parse_epoch_ms(F.col("date").cast("string")),
-            "attributes": split_attributes(F.col("attributes").cast("string")),
-            STAMP: F.lit(stamp).cast("long"),
-        }
-    )
+    return _typed(_with_date_ms(_with_number(complete)), stamp)
 
 
 def accepted_observations(records: DataFrame, stamp: Column | int, *keep: str) -> DataFrame:
@@ -45,14 +33,14 @@ def accepted_observations(records: DataFrame, stamp: Column | int, *keep: str) -
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that :func:`accepted_observations` leaves out, unchanged."""
-    value = F.col("value").cast("string")
-    return records.filter(value.isNotNull() & parse_whole_number(value).isNull())
+    return _with_number(records).filter(_is_rejected()).drop("_number")
 
 
-def with_faults(raw_records: DataFrame) -> DataFrame:
-    """Add ``faults``: each ``reason`` to hold a landed record back, with its ``raw_text``.
+def sound_and_faulty(raw_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed records in two. The missing marker and negative values are sound.
 
-    The list is empty for a sound record. The missing marker and negative values are sound.
+    Sound records become fact rows, stamped with their batch and after their ``record_id``. Faulty
+    ones stay unchanged beside their ``faults``: each ``reason``, with the ``raw_text`` at fault.
     """
     date_ms = F.col("_date_ms")
     checks = [
@@ -60,11 +48,38 @@ def with_faults(raw_records: DataFrame) -> DataFrame:
         ("no_datatype", "datatype", is_blank(F.col("datatype"))),
         ("bad_date", "date", date_ms.isNull()),
         ("future_date", "date", date_ms > F.col("batch_ms")),
-        ("bad_value", "value", F.col("value").isNotNull() & parse_whole_number(F.col("value")).isNull()),
+        ("bad_value", "value", _is_rejected()),
     ]
     faults = [
         F.when(applies, F.struct(F.lit(reason).alias("reason"), F.col(name).alias("raw_text")))
         for reason, name, applies in checks
     ]
-    dated = raw_records.withColumn("_date_ms", parse_epoch_ms(F.col("date")))
-    return dated.select(*raw_records.columns, F.array_compact(F.array(*faults)).alias("faults"))
+    parsed = _with_date_ms(_with_number(raw_records))
+    is_sound = F.coalesce(*faults).isNull()
+    sound = _typed(parsed.filter(is_sound), F.col("batch_ms")).select("record_id", *OBSERVATIONS.names)
+    faulty = parsed.filter(~is_sound).select(*raw_records.columns, F.array_compact(F.array(*faults)).alias("faults"))
+    return sound, faulty
+
+
+def _with_number(records: DataFrame) -> DataFrame:
+    return records.withColumn("_number", evaluated_once(parse_whole_number(F.col("value").cast("string"))))
+
+
+def _with_date_ms(records: DataFrame) -> DataFrame:
+    return records.withColumn("_date_ms", evaluated_once(parse_epoch_ms(F.col("date").cast("string"))))
+
+
+def _is_rejected() -> Column:
+    return F.col("value").isNotNull() & F.col("_number").isNull()
+
+
+def _typed(parsed: DataFrame, stamp: Column | int) -> DataFrame:
+    """Put the parsed fields in place of their text."""
+    fields = {
+        "date": F.col("_date_ms"),
+        "attributes": split_attributes(F.col("attributes").cast("string")),
+        "value": F.col("_number"),
+        "value_rejected": _is_rejected(),
+        STAMP: F.lit(stamp).cast("long"),
+    }
+    return parsed.withColumns(fields).drop("_date_ms", "_number")

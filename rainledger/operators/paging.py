@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.hot_keys import largest, lookup, total, with_running_totals
+from rainledger.schemas import PAGE_KEY
 
 FAILED_OUTCOMES = ("request_failed", "bad_body")
 
@@ -65,11 +66,11 @@ def with_outcomes(pulls: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def delivered_pages(outcomes: DataFrame, pages: DataFrame, *keep: str) -> DataFrame:
-    """The pages that successful pulls read, with the pull's ``keep`` columns added."""
+    """The keys of the pages that successful pulls read, with the pull's ``keep`` columns."""
     successes = outcomes.filter(~has_failed())
     bounds = successes.select("pull_id", "first_offset", "page_limit", "last_offset", *keep)
     read = _on_grid() & (F.col("page_offset") <= F.col("last_offset"))
-    return lookup(pages, bounds, ["pull_id"]).filter(read).select(*pages.columns, *keep)
+    return lookup(pages.select(*PAGE_KEY), bounds, ["pull_id"]).filter(read).select(*PAGE_KEY, *keep)
 
 
 def _on_grid() -> Column:

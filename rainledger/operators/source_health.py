@@ -51,26 +51,23 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     """Per field name and JSON type: the records and pulls that carry it, and if it is declared."""
     pages = parse_pages(successful_responses(responses), record_type="map<string, variant>")
     records = pages.select("pull_id", F.explode("results").alias("record"))
-    fields = records.select(
-        "pull_id",
-        F.reverse(F.map_keys("record")).alias("names_backward"),
-        F.posexplode("record").alias("index", "field_name", "content"),
-    )
+    named = records.withColumn("names_backward", F.reverse(F.map_keys("record")))
+    fields = named.select("pull_id", "names_backward", F.posexplode("record").alias("index", "field_name", "content"))
     # Where a record repeats a name, only its last occurrence counts.
     from_end = F.array_position("names_backward", F.col("field_name"))
     last = fields.filter(F.col("index") + from_end == F.array_size("names_backward"))
+    per_pull = last.groupBy("pull_id", "field_name", F.schema_of_variant("content").alias("spark_type")).count()
     return (
-        last.groupBy("field_name", _json_type(F.col("content")).alias("json_type"))
-        .agg(F.count("*").alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))
+        per_pull.groupBy("field_name", _json_type(F.col("spark_type")).alias("json_type"))
+        .agg(F.sum("count").alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))
         .withColumn("is_declared", F.col("field_name").isin(*RECORD_FIELDS))
     )
 
 
-def _json_type(content: Column) -> Column:
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(content), "<", 1))
-    names = {"void": "null", "string": "string", "boolean": "boolean", "object": "object", "array": "array"}
-    json_names = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(F.try_element_at(json_names, spark_type), F.lit("number"))
+def _json_type(spark_type: Column) -> Column:
+    kind = F.lower(F.substring_index(spark_type, "<", 1))
+    same_name = kind.isin("string", "boolean", "object", "array")
+    return F.when(same_name, kind).when(kind == "void", "null").otherwise("number")
 
 
 def repeats_across_pages(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from rainledger.operators import paging, source_health
 from rainledger.schemas import PAGE_KEY
 from rainledger.session import materialize, scratch_path
 from rainledger.sources.page_files import save_page_files
-from rainledger.sources.pages import RECORD_FIELDS, first_successes, parse_pages
+from rainledger.sources.pages import RECORD_FIELDS, page_summaries
 from rainledger.sources.tables import read_table, read_tables
 
 
@@ -23,8 +23,7 @@ def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     pulls, responses = read_tables(spark, data_dir, "api_pulls", "api_responses")
-    pages = parse_pages(first_successes(responses), record_type="struct<>").drop("results", "malformed_body")
-    return paging.with_outcomes(pulls, materialize(pages, "pages"))
+    return paging.with_outcomes(pulls, materialize(page_summaries(responses), "pages"))
 
 
 def page_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:

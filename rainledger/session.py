@@ -30,6 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine that keeps its cores busy even on tables of a few megabytes."""
+    small_tasks = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    }
+    return build_session(f"local[{cores}]", {**small_tasks, **(settings or {})})
+
+
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Give a SQL setting another value for the length of a block."""
@@ -87,6 +97,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block.
+
+    They keep their partitioning, and their lineage too: what a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder and cut their lineage, as loops need."""
     shared_folder(rows.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rainledger.schemas import API_RESPONSES, PAGE_KEY
 from rainledger.session import checkpoint, materialize
-from rainledger.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS, first_successes, parse_pages
+from rainledger.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS, page_summaries
 
 TIMEOUT_SECONDS = 30
 
@@ -115,7 +115,7 @@ def fetch_responses(
 
 def _advance(cursors: DataFrame, wave: DataFrame, max_attempts: int) -> DataFrame:
     """Move the cursors past a wave, keeping the pulls that may have pages left."""
-    pages = parse_pages(first_successes(wave, max_attempts), record_type="struct<>")
+    pages = page_summaries(wave, max_attempts)
     count = F.col("reported_count")
     fetched = pages.groupBy("pull_id").agg(
         F.count_if(F.col("record_count") > 0).alias("filled"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.parsing import json_value_text
+from rainledger.functions.parsing import evaluated_once, json_value_text
 from rainledger.schemas import PAGE_KEY
 
 # A page is requested up to this many times; a reply counts as success below this status.
@@ -29,7 +29,8 @@ _STRICT_JSON = {
 
 def succeeded() -> Column:
     """Whether a logged request got a reply below status 400. A timeout has no status."""
-    return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
+    status = F.col("http_status")
+    return status.isNotNull() & (status < FIRST_ERROR_STATUS)
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
@@ -39,10 +40,26 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 def first_successes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per page that succeeded in time: its earliest successful attempt and that body."""
-    usable = responses.filter(succeeded() & F.col("attempt").between(1, max_attempts))
-    return usable.groupBy(*PAGE_KEY).agg(
-        F.min("attempt").alias("attempt"), F.min_by("body", "attempt").alias("body")
-    )
+    return _earliest(_in_time(responses, max_attempts), "body")
+
+
+def page_summaries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """What :func:`parse_pages` tells of each page's first success, other than its records.
+
+    Bodies are reduced to this where they are read, so none is shuffled.
+    """
+    attempts = parse_pages(_in_time(responses, max_attempts), record_type="struct<>")
+    return _earliest(attempts, "malformed", "reported_count", "record_count")
+
+
+def _in_time(responses: DataFrame, max_attempts: int) -> DataFrame:
+    permitted = responses.filter(succeeded() & F.col("attempt").between(1, max_attempts))
+    return permitted.select(*PAGE_KEY, "attempt", "body")
+
+
+def _earliest(attempts: DataFrame, *columns: str) -> DataFrame:
+    values = [F.min_by(name, "attempt").alias(name) for name in columns]
+    return attempts.groupBy(*PAGE_KEY).agg(F.min("attempt").alias("attempt"), *values)
 
 
 def parse_pages(responses: DataFrame, record_type: str = _RECORD) -> DataFrame:
@@ -57,12 +74,11 @@ def parse_pages(responses: DataFrame, record_type: str = _RECORD) -> DataFrame:
     wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
     page_type = f"struct<metadata struct<resultset struct<count long>>, results array<{record_type}>>"
     schema = f"pages array<{page_type}>, closed boolean, corrupt string"
-    # A generator keeps later filters from being pushed down, where they would parse again.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+    parsed = responses.withColumn("document", evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON)))
 
-    first = F.get("pages", 0)
-    whole = F.col("closed") & F.col("corrupt").isNull() & (F.array_size("pages") == 1)
-    page = F.when(whole, first)
+    document = F.col("document")
+    whole = document["closed"] & document["corrupt"].isNull() & (F.array_size(document["pages"]) == 1)
+    page = F.when(whole, F.get(document["pages"], 0))
     return parsed.select(
         *[name for name in responses.columns if name != "body"],
         page.isNull().alias("malformed"),

@@ -1,11 +1,15 @@
 """Small control files and folder names, on any file system that Spark can write to."""
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A local rename replaces an existing file, so the streams of one application take turns.
+_NAMING = threading.Lock()
+
 
 class Folder:
     """A folder reached through the session's Hadoop file system. It need not exist yet."""
@@ -39,8 +43,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(name) and self._files.rename(draft, self._child(name)):
-            return True
+        with _NAMING:
+            if not self.exists(name) and self._files.rename(draft, self._child(name)):
+                return True
         self._files.delete(draft, False)
         return False
 
