@@ -112,11 +112,9 @@ def require_same_rows(source: DataFrame, copy: DataFrame) -> None:
 
     This takes one scan of each side and no shuffle of rows.
     """
-    # A hash skips nulls, so their places are hashed too: as flags, or as text inside a list.
-    values = [
-        field.name if isinstance(field.dataType, AtomicType) else F.to_json(field.name) for field in source.schema
-    ]
-    digest = F.xxhash64(*values, *map(F.isnull, source.columns)).cast("decimal(20,0)")
+    # A hash skips nulls, so their places are hashed too: as flags, and as the text of each list.
+    lists = [F.col(field.name).cast("string") for field in source.schema if not isinstance(field.dataType, AtomicType)]
+    digest = F.xxhash64(*source.columns, *map(F.isnull, source.columns), *lists).cast("decimal(20,0)")
     totals = F.count("*").alias("rows"), F.sum(digest).alias("digest")
     expected, found = source.agg(*totals).union(copy.agg(*totals)).collect()
     if expected != found:

@@ -1,11 +1,13 @@
 """Checks on the fact table itself: what has arrived, when, and what it looks like."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rainledger.functions.clock import EARLIEST_MS, HOUR_MS, utc_day
-from rainledger.functions.readings import attributes_text, count_missing, is_missing, missing_share
+from rainledger.functions.readings import attributes_text, count_missing, missing_share
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
 from rainledger.operators.versions import first_arrivals, has_key
@@ -134,10 +136,7 @@ def profile(table: DataFrame) -> DataFrame:
         )
 
     # Each branch reads its own column only, so together they read a columnar table once.
-    first, *others = [column_profile(name) for name in table.columns]
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, map(column_profile, table.columns))
 
 
 def flag_counts(observations: DataFrame) -> DataFrame:
@@ -152,34 +151,3 @@ def flag_counts(observations: DataFrame) -> DataFrame:
         missing_share(count_missing(), F.count("*")).alias("missing_pct"),
         F.count_distinct("station").alias("station_count"),
     )
-
-
-def stratified_sample(observations: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
-    """Draw ``size`` missing and ``size`` other rows from each station, with weights.
-
-    Each row gets a random arrival time and the earliest are drawn, which gives all equal chances.
-    The times come from a hash of the row's content, so they depend neither on row order nor on
-    retried tasks. Equal rows would all hash alike, so they are counted instead, and only their
-    earliest arrivals are drawn: among ``n`` waiting copies, the next comes after an exponential
-    time divided by ``n``.
-    """
-    stratum = ["station", "is_missing"]
-    shown = ["datatype", "date", "value", STAMP]
-    rows = observations.select("station", is_missing().alias("is_missing"), *shown)
-    copies = rows.groupBy(*stratum, *shown).agg(F.count("*").alias("copies"))
-    # A hash skips nulls, so which columns are null is hashed as well.
-    content = F.xxhash64(F.lit(seed), *stratum, *shown, *[F.col(name).isNull() for name in shown])
-    drawn = F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)
-    candidates = copies.select("*", content.alias("content"), F.explode(drawn).alias("copy"))
-
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 11) + 1) / 2**53
-        return -F.log(uniform) / (F.col("copies") - copy)
-
-    arrival = F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), lambda time, copy: time + wait(copy))
-    # Spark applies the limit in every task before the shuffle, so no stratum is gathered whole.
-    earliest = Window.partitionBy(*stratum).orderBy("arrival", *shown)
-    ranked = candidates.withColumn("arrival", arrival).withColumn("place", F.row_number().over(earliest))
-    count = F.count("*")
-    weights = rows.groupBy(*stratum).agg((count / F.least(count, F.lit(size))).alias("weight"))
-    return lookup(ranked.filter(F.col("place") <= size).select(*rows.columns), weights, stratum)

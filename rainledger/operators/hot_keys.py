@@ -48,7 +48,10 @@ def outer_lookup(
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of its whole group to each row, without gathering the group in one task."""
+    """Add aggregates of its whole group to each row, without gathering the group in one task.
+
+    This reads ``rows`` twice, so store them first if they are costly to compute.
+    """
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
@@ -91,19 +94,19 @@ def with_running_totals(
     folds = [(name, fold, F.asc) for name, fold in (up_to or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (onward or {}).items()]
     block_keys = [*keys, _BLOCK]
-    # Stated outright, since Spark would accept an existing partitioning by the keys alone.
-    blocks = rows.withColumn(_BLOCK, block).repartition(*block_keys)
+    # Both sides of the join below read this one shuffle. With a nullable block, Spark would add
+    # a null check to one side only, and then compute the input twice.
+    blocks = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0))).repartition(*block_keys)
 
-    summaries, carries, results = [], [], []
+    within, summaries, carries, results = {}, [], [], []
     for name, fold, direction in folds:
         carry = f"_carry_{name}"
-        passed = Window.partitionBy(*keys).orderBy(direction(_BLOCK))
         inside = Window.partitionBy(*block_keys).orderBy(direction(order))
+        passed = Window.partitionBy(*keys).orderBy(direction(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+        within[name] = fold.aggregate(fold.value).over(inside)
         summaries.append(fold.aggregate(fold.value).alias(carry))
-        carries.append(
-            fold.aggregate(carry).over(passed.rowsBetween(Window.unboundedPreceding, -1)).alias(carry)
-        )
-        results.append(fold.combine(F.col(carry), fold.aggregate(fold.value).over(inside)).alias(name))
+        carries.append(fold.aggregate(carry).over(passed).alias(carry))
+        results.append(fold.combine(F.col(carry), F.col(name)).alias(name))
 
     carried = blocks.groupBy(*block_keys).agg(*summaries).select(*block_keys, *carries)
-    return blocks.join(carried, block_keys).select(*rows.columns, *results)
+    return blocks.withColumns(within).join(carried, block_keys).select(*rows.columns, *results)

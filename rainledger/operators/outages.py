@@ -9,6 +9,7 @@ from rainledger.operators.graphs import connected_components
 from rainledger.operators.hot_keys import largest, smallest, with_group_totals, with_running_totals
 from rainledger.operators.spans import instants_as_spans, merge_spans
 from rainledger.operators.versions import current_values
+from rainledger.session import materialize
 
 # Missing readings belong to one outage until more than this passes between two of them.
 OUTAGE_GAP_MS = 30 * MINUTE_MS
@@ -83,7 +84,7 @@ def shared_groups(observations: DataFrame, max_gap_ms: int = 15 * MINUTE_MS, min
     """
     dates = missing_spans(observations.filter(F.col("datatype") == RAIN)).distinct()
     outages = merge_outages(dates, max_gap_ms).filter(F.col("row_count") >= min_dates)
-    located = outages.select("station", network().alias("network"), "start_ms", "end_ms")
+    located = materialize(outages.select("station", network().alias("network"), "start_ms", "end_ms"), "outages")
     links = with_group_totals(located, ["network", "start_ms", "end_ms"], F.min("station").alias("first"))
     members = connected_components(links.select("station", "first")).toDF("station", "group_station")
     return with_group_totals(members, ["group_station"], F.count("*").alias("group_size"))

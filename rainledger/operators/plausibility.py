@@ -4,31 +4,23 @@ from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from math import isqrt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import ceil_div
-from rainledger.functions.readings import is_wet, network
-from rainledger.operators.hot_keys import lookup, with_group_totals
-from rainledger.operators.rain import daily_totals, rain_readings
+from rainledger.functions.readings import is_wet
+from rainledger.operators.hot_keys import lookup
+from rainledger.operators.rain import measured_days, rain_readings
 from rainledger.operators.ranks import median, ranked_values
 from rainledger.session import materialize
 
 _LIMITS = "rounds long, kept long, removed long, min_kept long, max_kept long, mean_kept double"
-_PAIRS = "station_a string, station_b string, shared_days long, correlation double"
-
-
-def _measured_days(observations: DataFrame) -> DataFrame:
-    days = daily_totals(observations).dropna(subset="rain_total")
-    return days.select("station", "day", network().alias("network"), "rain_total")
 
 
 def network_outliers(observations: DataFrame, factor: float = 5, min_stations: int = 3) -> DataFrame:
     """Station days with over ``factor`` times the median rain of their network on that day."""
     keys = ["network", "day"]
-    days = materialize(_measured_days(observations), "daily-rain")
+    days = materialize(measured_days(observations), "daily-rain")
     usual = (
         ranked_values(days, keys, "rain_total")
         .groupBy(*keys)
@@ -60,7 +52,7 @@ def ordinary_limits(observations: DataFrame, sigmas: int = 3) -> DataFrame:
 def _clip(amounts: list[int], counts: list[int], sigmas: int) -> dict[str, float]:
     """Clip one ascending histogram, in exact whole-number arithmetic."""
     moments = [
-        list(accumulate((count * amount**power for amount, count in zip(amounts, counts)), initial=0))
+        list(accumulate((count * amount**power for amount, count in zip(amounts, counts, strict=True)), initial=0))
         for power in range(3)
     ]
     low, high, rounds = 0, len(amounts), 0
@@ -80,72 +72,3 @@ def _clip(amounts: list[int], counts: list[int], sigmas: int) -> dict[str, float
                 "mean_kept": total / size,
             }
         (low, high), rounds = inner, rounds + 1
-
-
-def pair_correlations(observations: DataFrame, min_days: int = 10, block_size: int = 256) -> DataFrame:
-    """Pearson's coefficient of daily rain for stations of a network with enough days in common.
-
-    The result itself has a row per pair, but no other step does. Each station becomes one row that
-    holds its days. A network is hashed into blocks of about ``block_size`` stations, and each task
-    correlates one block with another, so a network of any size is spread over tasks of equal size.
-    """
-    days = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "rain_total")))
-    series = _measured_days(observations).groupBy("network", "station").agg(days.alias("days"))
-    long_enough = materialize(series.filter(F.array_size("days") >= min_days), "rain-series")
-    sized = with_group_totals(long_enough, ["network"], ceil_div(F.count("*"), block_size).alias("blocks"))
-
-    block, partner = F.col("block"), F.col("partner")
-    placed = sized.withColumn("block", F.pmod(F.xxhash64("station"), "blocks"))
-    tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "network",
-        F.least(block, partner).alias("row_block"),
-        F.greatest(block, partner).alias("column_block"),
-        "block",
-        "station",
-        F.col("days.day").alias("days"),
-        F.col("days.rain_total").alias("totals"),
-    )
-
-    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tile(tile, min_days)
-
-    return tiles.groupBy("network", "row_block", "column_block").applyInPandas(correlate, _PAIRS)
-
-
-def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
-    """Correlate the stations of the row block with those of the column block."""
-    tile = tile.sort_values("station")
-    stations = tile["station"].to_numpy()
-    calendar, day_index = np.unique(np.concatenate(tile["days"].to_numpy()), return_inverse=True)
-    totals = np.full((len(tile), len(calendar)), np.nan)
-    station_index = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-    totals[station_index, day_index] = np.concatenate(tile["totals"].to_numpy())
-    reported = ~np.isnan(totals)
-
-    shared = reported.astype(float) @ reported.T.astype(float)
-    in_rows = (tile["block"] == tile["row_block"]).to_numpy()
-    in_columns = (tile["block"] == tile["column_block"]).to_numpy()
-    belongs = np.outer(in_rows, in_columns) | np.outer(in_columns, in_rows)
-    first, second = np.nonzero(np.triu(belongs & (shared >= min_days), k=1))
-
-    correlation = np.empty(len(first))
-    for start in range(0, len(first), 1024):
-        part = slice(start, start + 1024)
-        correlation[part] = _pearson(totals[first[part]], totals[second[part]])
-    return pd.DataFrame(
-        {
-            "station_a": stations[first],
-            "station_b": stations[second],
-            "shared_days": shared[first, second].astype("int64"),
-            "correlation": correlation,
-        }
-    )
-
-
-def _pearson(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, over the columns that both have. NaN, stored as null, if either is constant."""
-    both = ~np.isnan(left) & ~np.isnan(right)
-    x, y = (np.where(both, side - side.mean(axis=1, where=both, keepdims=True), 0) for side in (left, right))
-    spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    ratio = np.divide((x * y).sum(axis=1), spread, out=np.full(len(x), np.nan), where=spread > 0)
-    return ratio.clip(-1, 1)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import DAY_MS, HOUR_MS, floor_div, utc_day, utc_month
-from rainledger.functions.readings import RAIN, count_missing, is_missing, is_valid_amount, is_wet
+from rainledger.functions.readings import RAIN, count_missing, is_missing, is_valid_amount, is_wet, network
 from rainledger.operators.spans import merge_spans
 from rainledger.operators.versions import current_values
 
@@ -27,6 +27,12 @@ def daily_totals(observations: DataFrame) -> DataFrame:
     )
 
 
+def measured_days(observations: DataFrame) -> DataFrame:
+    """The ``rain_total`` of each station day with a valid amount, beside the station's network."""
+    days = daily_totals(observations).dropna(subset="rain_total")
+    return days.select("station", "day", network().alias("network"), "rain_total")
+
+
 def storms(observations: DataFrame, max_gap_ms: int = 6 * HOUR_MS) -> DataFrame:
     """Cut each station's wet readings into storms, which end after ``max_gap_ms`` without one.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.operators import audit, sketches, versions
+from rainledger.operators import audit, sampling, sketches, versions
 from rainledger.session import scratch_path, write_and_read
 from rainledger.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def attribute_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of five missing and five other rows of every station."""
-    return audit.stratified_sample(read_table(spark, data_dir, "observations"), seed=seed)
+    return sampling.stratified_sample(read_table(spark, data_dir, "observations"), seed=seed)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.models.imputation import impute_rain
-from rainledger.operators import plausibility, rain, sketches
+from rainledger.operators import correlation, plausibility, rain, sketches
 from rainledger.plans.context import working_lake
 from rainledger.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def network_rain_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the stations of a network agree in daily rain, to choose stand-ins for a gauge."""
-    return plausibility.pair_correlations(read_table(spark, data_dir, "observations"))
+    return correlation.pair_correlations(read_table(spark, data_dir, "observations"))
 
 
 def clipped_rain_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,43 +11,44 @@ from rainledger.streaming import observations, source
 from rainledger.streaming.replay import StreamingJob, replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: StreamingJob) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, table: str, job: StreamingJob, *unread: str) -> DataFrame:
+    """The table that a job ends with. Columns that it leaves ``unread`` are not copied to its inbox."""
     lake = working_lake(spark, data_dir)
-    replay(read_table(spark, data_dir, table), lake, partial(job, table="result"))
+    replay(read_table(spark, data_dir, table).drop(*unread), lake, partial(job, table="result"))
     return lake.read("result").drop("week")
 
 
 def stream_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's missing counts, kept from arriving files with no mark to maintain."""
-    return _replayed(spark, data_dir, "observations", observations.keep_station_stats)
+    return _replayed(spark, data_dir, "observations", observations.keep_station_stats, "attributes")
 
 
 def stream_hourly_missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's missing share per hour of observation, however late its rows arrive."""
-    return _replayed(spark, data_dir, "observations", observations.keep_hourly_counts)
+    return _replayed(spark, data_dir, "observations", observations.keep_hourly_counts, "attributes")
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest reading and its last usable one, per datatype."""
-    return _replayed(spark, data_dir, "observations", observations.keep_station_status)
+    return _replayed(spark, data_dir, "observations", observations.keep_station_status, "attributes")
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's outages, joined and extended as late rows arrive."""
-    return _replayed(spark, data_dir, "observations", observations.keep_outages)
+    return _replayed(spark, data_dir, "observations", observations.keep_outages, "attributes")
 
 
 def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records without those that were merely sent again."""
-    return _replayed(spark, data_dir, "raw_records", source.keep_distinct_records)
+    return _replayed(spark, data_dir, "raw_records", source.keep_distinct_records, "attributes")
 
 
 def stream_source_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's failure rate over sliding half hours, which tells an outage from bad luck."""
-    return _replayed(spark, data_dir, "api_responses", source.keep_error_rate)
+    return _replayed(spark, data_dir, "api_responses", source.keep_error_rate, "body")
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every page once, ingested as the responses are logged."""
-    job = partial(source.ingest_responses, pulls=read_table(spark, data_dir, "api_pulls"))
+    job = partial(source.ingest_responses, read_pulls=partial(read_table, spark, data_dir, "api_pulls"))
     return for_display(_replayed(spark, data_dir, "api_responses", job))

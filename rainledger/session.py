@@ -40,6 +40,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(f"local[{cores}]", {**small_tasks, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Give a SQL setting another value for the length of a block."""

@@ -1,6 +1,6 @@
 """Tables kept current from the streams of logged responses and of landed records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from rainledger.schemas import (
     SEEN_REQUESTS,
     STAMP,
 )
-from rainledger.session import scratch_folder, write_and_read
+from rainledger.session import cached
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.pages import first_successes, page_records, parse_pages
 from rainledger.streaming.runner import Inbox, start_stream
@@ -67,22 +67,26 @@ def _append_unseen(change: Change, table: str, rows: DataFrame, identity: Sequen
     return change.append(table, lookup(rows, stored.select(*identity), identity, "anti").distinct())
 
 
-def ingest_responses(lake: Lake, inbox: Inbox, pulls: DataFrame, table: str = "page_observations") -> StreamingQuery:
-    """Append the records of each page of the ``pulls`` once, as its responses are logged.
+def ingest_responses(
+    lake: Lake, inbox: Inbox, read_pulls: Callable[[], DataFrame], table: str = "page_observations"
+) -> StreamingQuery:
+    """Append the records of each page once, as its responses are logged.
+
+    Responses of unknown pulls are ignored. The pulls are read anew for every batch, so that a
+    stream that runs for days also knows those begun since it started.
 
     A page is its lowest successful attempt. Should that arrive after a higher one, it replaces the
     records already written. ``<table>_pages`` lists the attempt taken for each page, with its body
     if that was malformed, and ``<table>_rejected`` holds the records with a faulty value.
     """
     ledger, rejected = f"{table}_pages", f"{table}_rejected"
-    stamps = pulls.select("pull_id", STAMP)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        runs = lookup(batch.select("pull_id"), stamps, ["pull_id"])
+        stamps = read_pulls().select("pull_id", STAMP)
+        runs = lookup(stamps, batch.select("pull_id").distinct(), ["pull_id"], "semi")
         taken = change.read(ledger, change.folders_touched(ledger, runs))
-        offered = lookup(first_successes(batch), stamps, ["pull_id"])
-        with scratch_folder(lake.spark, "batch") as folder:
-            pages = write_and_read(parse_pages(_improving(offered, taken)), f"{folder}/pages")
+        offered = lookup(_improving(first_successes(batch), taken), stamps, ["pull_id"])
+        with cached(parse_pages(offered)) as pages:
             superseded = pages.filter("supersedes").select(*PAGE_KEY, STAMP)
             if not superseded.isEmpty():
                 for name in (table, ledger, rejected):
