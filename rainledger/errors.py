@@ -1,4 +1,4 @@
-"""The ways in which a job refuses to publish. Each leaves the stored tables as they were."""
+"""The ways in which a job fails. None of them leaves a table half written."""
 
 
 class JobError(RuntimeError):
@@ -23,3 +23,15 @@ class VerificationError(JobError):
 
 class ExpiredVersionError(JobError):
     """The lake version asked for is past its retention, so its files may be gone."""
+
+
+class MissingTableError(JobError):
+    """The lake has no table of that name, as when it was never set up."""
+
+
+class FailedPullsError(JobError):
+    """Some pulls yielded nothing, although the others were ingested."""
+
+
+class DriftError(JobError):
+    """The stored station counts differ from a recompute."""

@@ -1,5 +1,7 @@
 """What a reading's value and station id mean."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,27 @@ from pyspark.sql import functions as F
 MISSING_VALUE = 99999
 
 RAIN = "RAIN"
+SNOW = "SNOW"
 LEVEL = "LEVEL"
 
 
+@dataclass(frozen=True)
+class Counting:
+    """How a table of station counts is kept. All jobs on one table must agree on it.
+
+    ``decimals`` rounds the share. One decimal continues a table that was filled by an SQL engine
+    in which ``missing * 1.0 / total`` has one digit after the point. As in SQL, a null station
+    matches no stored row, so every merge that sees one adds a row, unless ``null_is_station``.
+    """
+
+    marker: int = MISSING_VALUE
+    decimals: int | None = None
+    null_is_station: bool = False
+
+
+DEFAULT_COUNTING = Counting()
+
+
 def is_missing(value: str = "value", marker: int = MISSING_VALUE) -> Column:
     """Whether a value is the missing marker. A null value is not."""
     return F.col(value).eqNullSafe(marker)
@@ -40,11 +60,7 @@ def missing_share(
     total: Column | str = "total_observations",
     decimals: int | None = None,
 ) -> Column:
-    """The missing fraction from 0 to 1, null if a count is null or the total is 0.
-
-    It is exact unless ``decimals`` is given. One decimal reproduces tables that were filled by
-    SQL engines in which ``missing * 1.0 / total`` is a decimal with one digit after the point.
-    """
+    """The missing fraction from 0 to 1, null if a count is null or the total is 0."""
     share = F.try_divide(missing, total)
     return share if decimals is None else F.round(share, decimals)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import Period, week_of
-from rainledger.functions.readings import MISSING_VALUE, missing_share
+from rainledger.functions.readings import DEFAULT_COUNTING, Counting, missing_share
 from rainledger.jobs.progress import facts, pending_increment, store_mark
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators import station_stats
@@ -29,10 +29,8 @@ _STATION_DAY = ["station", "day"]
 def merge_station_stats(
     lake: Lake,
     names: Names = DEFAULT_NAMES,
+    counting: Counting = DEFAULT_COUNTING,
     observations: DataFrame | None = None,
-    null_matches: bool = False,
-    marker: int = MISSING_VALUE,
-    decimals: int | None = None,
 ) -> Increment:
     """Add the observations above the job's mark to the station counts, and advance the mark.
 
@@ -42,18 +40,22 @@ def merge_station_stats(
         observations = facts(change, names, observations)
         increment = pending_increment(change, names, names.job, observations)
         if not increment.is_empty:
-            deltas = station_stats.deltas(increment.rows(observations), marker)
-            upsert = partial(station_stats.upsert, null_matches=null_matches, decimals=decimals)
-            change.merge(names.station_stats, deltas, upsert)
+            deltas = station_stats.deltas(increment.rows(observations), counting)
+            change.merge(names.station_stats, deltas, partial(station_stats.upsert, counting=counting))
         store_mark(change, names, names.job, increment)
     log.info("Merged %s into %s", increment, names.station_stats)
     return increment
 
 
-def repair_station_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations: DataFrame | None = None) -> DataFrame:
+def repair_station_stats(
+    lake: Lake,
+    names: Names = DEFAULT_NAMES,
+    counting: Counting = DEFAULT_COUNTING,
+    observations: DataFrame | None = None,
+) -> DataFrame:
     """Make the station counts agree with the facts up to the mark, and return the corrections."""
     with lake.change("repair station counts") as change:
-        truth = station_stats.recompute(_counted(change, names, names.job, observations))
+        truth = station_stats.recompute(_counted(change, names, names.job, observations), counting)
         stored = change.read(names.station_stats)
         corrections = materialize(station_stats.corrections(stored, truth), "corrections")
         if not corrections.isEmpty():
@@ -61,15 +63,17 @@ def repair_station_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
     return corrections
 
 
-def rebuild_station_stats(lake: Lake, names: Names = DEFAULT_NAMES) -> None:
+def rebuild_station_stats(lake: Lake, names: Names = DEFAULT_NAMES, counting: Counting = DEFAULT_COUNTING) -> None:
     """Count the whole fact table anew, rows without a stamp too, and mark all of it as merged."""
     with lake.change("rebuild station counts") as change:
         observations = change.read(names.observations)
-        change.overwrite(names.station_stats, station_stats.recompute(observations))
+        change.overwrite(names.station_stats, station_stats.recompute(observations, counting))
         store_mark(change, names, names.job, pending_increment(change, names, names.job, observations))
 
 
-def retract_runs(lake: Lake, stamped: Period, names: Names = DEFAULT_NAMES) -> DataFrame:
+def retract_runs(
+    lake: Lake, stamped: Period, names: Names = DEFAULT_NAMES, counting: Counting = DEFAULT_COUNTING
+) -> DataFrame:
     """Withdraw the runs stamped in a period, correct the station counts and return the runs' rows.
 
     Only those runs are read, and no fact is rewritten: their partitions just leave the table.
@@ -78,8 +82,8 @@ def retract_runs(lake: Lake, stamped: Period, names: Names = DEFAULT_NAMES) -> D
     with lake.change("retract runs") as change:
         withdrawn = change.read(names.observations).filter(stamped.contains(F.col(STAMP)))
         if folders := change.folders_touched(names.observations, withdrawn):
-            removed = station_stats.recompute(_counted(change, names, names.job, withdrawn))
-            change.merge(names.station_stats, removed, station_stats.subtract)
+            removed = station_stats.recompute(_counted(change, names, names.job, withdrawn), counting)
+            change.merge(names.station_stats, removed, partial(station_stats.subtract, counting=counting))
             change.drop(names.observations, folders)
     return withdrawn
 

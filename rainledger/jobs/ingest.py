@@ -15,14 +15,18 @@ from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.normalize import accepted_observations, rejected_records
 from rainledger.operators.paging import delivered_pages, has_failed, with_outcomes
+from rainledger.operators.source_health import open_ranges
 from rainledger.schemas import API_PULLS, PAGE_KEY, STAMP
 from rainledger.session import cached
-from rainledger.sources.endpoint import Transport, fetch_responses
+from rainledger.sources.endpoint import Service
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.pages import first_successes, page_records, parse_pages
 
 log = logging.getLogger(__name__)
 
+# Pages come from the remote service, or from a log of its responses.
+Source = Service | DataFrame
+
 
 @dataclass
 class IngestReport:
@@ -59,9 +63,9 @@ def unfinished_pulls(lake: Lake, pulls: DataFrame, names: Names = DEFAULT_NAMES)
 
 
 def ingest_pulls(
-    lake: Lake, pulls: DataFrame, responses: DataFrame, names: Names = DEFAULT_NAMES, steps: int = 1
+    lake: Lake, pulls: DataFrame, source: Source, names: Names = DEFAULT_NAMES, steps: int = 1
 ) -> IngestReport:
-    """Read the unfinished pulls from the log of ``responses`` and append their records.
+    """Read the pages of the unfinished pulls and append their records.
 
     How each pull ended goes to the pull log, and records with a faulty value to their own table.
     Both are published together with the facts, so a pull is appended wholly or not at all, and a
@@ -73,7 +77,7 @@ def ingest_pulls(
     with lake.change("ingest") as change:
         pending = unfinished_pulls(lake, pulls.select(*API_PULLS.names), names)
         for step in split_by_run(pending, steps):
-            _ingest_step(change, step, responses, names, report)
+            _ingest_step(change, step, source, names, report)
             if report.appended_rows:
                 change.publish()
         was_begun = report.appended_rows or report.pulls < pulls.count()
@@ -83,12 +87,9 @@ def ingest_pulls(
     return report
 
 
-def ingest_from_endpoint(
-    lake: Lake, pulls: DataFrame, transport: Transport, names: Names = DEFAULT_NAMES, connections: int | None = None
-) -> IngestReport:
-    """Fetch the pages of the unfinished pulls from the remote service, and ingest them."""
-    responses = fetch_responses(unfinished_pulls(lake, pulls, names), transport, connections)
-    return ingest_pulls(lake, pulls, responses, names)
+def ranges_to_refetch(lake: Lake, names: Names = DEFAULT_NAMES) -> DataFrame:
+    """The runs of days that the failed pulls in the pull log asked for, and no other has covered."""
+    return open_ranges(lake.read(names.pull_log))
 
 
 def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
@@ -102,11 +103,10 @@ def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
     return [pulls.filter(F.col(STAMP).between(start, end)) for start, end in zip(starts, ends, strict=False)]
 
 
-def _ingest_step(change: Change, pulls: DataFrame, responses: DataFrame, names: Names, report: IngestReport) -> None:
+def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names, report: IngestReport) -> None:
     """Write the outcomes, facts and rejects of some pulls, and add their numbers to ``report``."""
-    wanted = lookup(responses, pulls.select("pull_id"), ["pull_id"], "semi")
     # Each body is parsed once. The pages stay partitioned by their key, so joins on it leave them in place.
-    with cached(parse_pages(first_successes(wanted)).drop("malformed_body")) as pages:
+    with cached(parse_pages(first_successes(_responses(pulls, source))).drop("malformed_body")) as pages:
         outcomes = _append(change, names.pull_log, with_outcomes(pulls, pages))
         delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
         records = page_records(delivered, *PAGE_KEY, STAMP)
@@ -120,6 +120,12 @@ def _ingest_step(change: Change, pulls: DataFrame, responses: DataFrame, names:
     report.rejected_records += rejected
 
 
+def _responses(pulls: DataFrame, source: Source) -> DataFrame:
+    if isinstance(source, Service):
+        return source.fetch(pulls)
+    return lookup(source, pulls.select("pull_id"), ["pull_id"], "semi")
+
+
 def _append(change: Change, table: str, rows: DataFrame) -> DataFrame:
     """Append to a table that is created on first use, and return the rows as stored."""
     change.create(table, rows.schema)

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rainledger.functions.readings import DEFAULT_COUNTING, Counting
 from rainledger.jobs.counts import merge_station_stats
-from rainledger.jobs.ingest import IngestReport, ingest_from_endpoint, ingest_pulls
+from rainledger.jobs.ingest import IngestReport, Source, ingest_pulls
 from rainledger.jobs.maintenance import maintain_lake
 from rainledger.jobs.setup import DEFAULT_NAMES, Names, create_tables
 from rainledger.operators.marks import Increment
 from rainledger.operators.snapshots import RETENTION_DAYS
-from rainledger.sources.endpoint import Transport
 from rainledger.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run ingested, and the stamps that it merged."""
+
     ingested: IngestReport
     merged: Increment
 
@@ -26,19 +28,19 @@ class RunReport:
 def run_nightly(
     lake: Lake,
     pulls: DataFrame,
-    source: DataFrame | Transport,
+    source: Source,
     names: Names = DEFAULT_NAMES,
+    counting: Counting = DEFAULT_COUNTING,
     retention_days: float = RETENTION_DAYS,
 ) -> RunReport:
     """Create absent tables, ingest the pulls, merge the station counts and maintain the tables.
 
-    ``source`` is a log of responses, or the transport to ask for them. The first stage that fails
-    ends the run. Calling this again with the same pulls then does only what was left undone.
+    The first stage that fails ends the run. Calling this again with the same pulls then does only
+    what was left undone.
     """
     log.info("Starting the nightly run on %s", lake.root)
     create_tables(lake, names)
-    ingest = ingest_pulls if isinstance(source, DataFrame) else ingest_from_endpoint
-    ingested = ingest(lake, pulls, source, names)
-    merged = merge_station_stats(lake, names)
+    ingested = ingest_pulls(lake, pulls, source, names)
+    merged = merge_station_stats(lake, names, counting)
     maintain_lake(lake, names, retention_days=retention_days)
     return RunReport(ingested, merged)

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from rainledger.functions.clock import EARLIEST_MS, HOUR_MS, utc_day
 from rainledger.functions.readings import attributes_text, count_missing, missing_share
-from rainledger.operators.hot_keys import lookup
+from rainledger.operators.hot_keys import lookup, with_group_totals
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
 from rainledger.operators.versions import first_arrivals, has_key
 from rainledger.schemas import OBSERVATIONS, READING_KEY, STAMP
@@ -151,3 +151,20 @@ def flag_counts(observations: DataFrame) -> DataFrame:
         missing_share(count_missing(), F.count("*")).alias("missing_pct"),
         F.count_distinct("station").alias("station_count"),
     )
+
+
+def id_variants(observations: DataFrame) -> DataFrame:
+    """The station ids that differ only in case or white space from a ``usual_id`` with more rows.
+
+    Counts are kept per exact id, so each of these splits the record of one gauge.
+    """
+    gauge = F.upper(F.regexp_replace("station", r"[\s\p{Z}]+", ""))
+    spellings = observations.dropna(subset="station").groupBy("station").count().withColumn("gauge", gauge)
+    usual = F.min(F.struct((-F.col("count")).alias("rarity"), "station")).alias("usual")
+    variants = with_group_totals(spellings, ["gauge"], usual).filter(F.col("station") != F.col("usual.station"))
+    return variants.select(
+        "station",
+        F.col("count").alias("row_count"),
+        F.col("usual.station").alias("usual_id"),
+        (-F.col("usual.rarity")).alias("usual_row_count"),
+    )

@@ -5,13 +5,16 @@ from itertools import accumulate
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.readings import is_wet
+from rainledger.functions.clock import MINUTE_MS, utc_day
+from rainledger.functions.readings import LEVEL, RAIN, SNOW, is_missing, is_valid_amount, is_wet
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.rain import measured_days, rain_readings
 from rainledger.operators.ranks import median, ranked_values
+from rainledger.operators.spans import instants_as_spans, merge_spans
+from rainledger.operators.versions import current_values
 from rainledger.session import materialize
 
 _LIMITS = "rounds long, kept long, removed long, min_kept long, max_kept long, mean_kept double"
@@ -30,6 +33,34 @@ def network_outliers(observations: DataFrame, factor: float = 5, min_stations: i
     return lookup(days, usual, keys).filter(F.col("rain_total") > factor * F.col("network_median"))
 
 
+def stuck_runs(observations: DataFrame, min_readings: int = 6) -> DataFrame:
+    """The runs in which a station sent the very same wet amount every quarter hour, as if stuck."""
+    wet = instants_as_spans(rain_readings(observations).filter(is_wet()), "station", F.col("value").alias("amount"))
+    runs = merge_spans(wet.withColumn("readings", F.lit(1)), ["station", "amount"], 15 * MINUTE_MS, {"readings": F.sum})
+    return runs.filter(F.col("readings") >= min_readings)
+
+
+def level_mismatches(observations: DataFrame, tolerance: int = 25) -> DataFrame:
+    """The station days on which the gauge's level rose by more or less than the amounts it sent.
+
+    The rise runs from a day's first valid level to that of the next day. A day on which the level
+    fell is not judged, because the gauge was emptied. ``unexplained`` is the rise less the amounts:
+    positive if precipitation went unreported, negative if some was reported that never fell.
+    """
+    value, is_level = F.col("value"), F.col("datatype") == LEVEL
+    readings = current_values(observations.filter(F.col("datatype").isin(RAIN, SNOW, LEVEL)))
+    days = readings.groupBy("station", utc_day(F.col("date")).alias("day")).agg(
+        F.min_by(value, F.when(is_level & is_valid_amount(), F.col("date"))).alias("level"),
+        F.sum(F.when(~is_level & is_valid_amount(), value).otherwise(0)).alias("reported"),
+        F.count_if(~is_level & is_missing()).alias("missing_readings"),
+    )
+    by_day = Window.partitionBy("station").orderBy("day")
+    next_level = F.when(F.lead("day").over(by_day) == F.date_add("day", 1), F.lead("level").over(by_day))
+    balances = days.select("station", "day", (next_level - F.col("level")).alias("rise"), "reported", "missing_readings")
+    judged = balances.filter(F.col("rise") >= 0).withColumn("unexplained", F.col("rise") - F.col("reported"))
+    return judged.filter(F.abs("unexplained") > tolerance)
+
+
 def ordinary_limits(observations: DataFrame, sigmas: int = 3) -> DataFrame:
     """Each station's range of wet amounts once outliers are removed, until none remain.
 

@@ -124,6 +124,27 @@ def sizes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     ).dropna(subset="snapshot_id")
 
 
+def write_amplification(snapshots: DataFrame, files: DataFrame) -> DataFrame:
+    """Per table: the bytes that its listed versions wrote by appending, and those by rewriting.
+
+    ``amplification`` is all of them over those appended. Compacting less often lowers it.
+    """
+    commits = snapshots.groupBy("table_name", F.col("sequence_number").alias("added_sequence")).agg(
+        F.every(F.col("operation") == "append").alias("is_append")
+    )
+    written = files.select("file_path", "table_name", "added_sequence", "size_bytes").distinct()
+    appended = F.sum(F.when(F.col("is_append"), F.col("size_bytes")).otherwise(0))
+    return (
+        lookup(written, commits, ["table_name", "added_sequence"])
+        .groupBy("table_name")
+        .agg(
+            appended.alias("appended_bytes"),
+            (F.sum("size_bytes") - appended).alias("rewritten_bytes"),
+            F.try_divide(F.sum("size_bytes"), appended).alias("amplification"),
+        )
+    )
+
+
 def lineage(snapshots: DataFrame) -> DataFrame:
     """Per version: where its unbroken chain of parents ends, its ``depth``, and its ``rewrites``.
 

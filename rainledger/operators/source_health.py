@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.functions.clock import utc_day
 from rainledger.operators.paging import has_failed
-from rainledger.schemas import PAGE_KEY, READING_KEY
+from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
+from rainledger.schemas import PAGE_KEY, READING_KEY, STAMP
 from rainledger.sources.pages import (
     MAX_ATTEMPTS,
     RECORD_FIELDS,
@@ -117,6 +119,13 @@ def open_ranges(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def behind_mark(outcomes: DataFrame, mark: Column | int) -> DataFrame:
+    """The pulls that deliver records under a stamp that a mark has passed, so no merge will see them."""
+    passed = outcomes.withColumn("behind_ms", mark - F.col(STAMP)).filter(F.col("behind_ms") >= 0)
+    delivering = passed.filter(~has_failed() & (F.col("records_received") > 0))
+    return delivering.select("pull_id", "dataset_id", STAMP, "behind_ms", "records_received")
+
+
 def request_counts(attempts: DataFrame, length: str = "30 minutes", step: str = "10 minutes") -> DataFrame:
     """Attempts, timeouts and error replies per sliding period, for distinct log rows."""
     status = F.col("http_status")
@@ -131,5 +140,20 @@ def request_counts(attempts: DataFrame, length: str = "30 minutes", step: str =
 def add_request_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
     """Add up two tables of :func:`request_counts`, with the failed fraction as ``failure_pct``."""
     both = more.unionByName(stored.select(*more.columns))
-    sums = both.groupBy("period_start_ms").agg(*[F.sum(name).alias(name) for name in ("attempts", "timeouts", "errors")])
-    return sums.withColumn("failure_pct", F.expr("(timeouts + errors) / attempts"))
+    sums = [F.sum(name).alias(name) for name in ("attempts", "timeouts", "errors")]
+    return both.groupBy("period_start_ms").agg(*sums).withColumn("failure_pct", F.expr("(timeouts + errors) / attempts"))
+
+
+def daily_latency(responses: DataFrame) -> DataFrame:
+    """Per UTC day: the requests made, and exact percentiles of the time that answered ones took."""
+    attempts = responses.select(*PAGE_KEY, "attempt", "requested_at", "elapsed_ms", "http_status").distinct()
+    dated = attempts.withColumn("day", utc_day(F.unix_millis("requested_at")))
+    answered = ranked_values(dated.dropna(subset="http_status"), ["day"], "elapsed_ms")
+    percentiles = answered.groupBy("day").agg(
+        value_at("elapsed_ms", percentile_rank(50)).alias("median_ms"),
+        value_at("elapsed_ms", percentile_rank(99)).alias("p99_ms"),
+    )
+    made = dated.groupBy("day").agg(
+        F.count("*").alias("requests"), F.count_if(F.isnull("http_status")).alias("timeouts")
+    )
+    return made.join(percentiles, "day", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import utc_day
-from rainledger.functions.readings import MISSING_VALUE, count_missing, missing_counts, missing_share
+from rainledger.functions.readings import DEFAULT_COUNTING, Counting, count_missing, missing_counts, missing_share
 from rainledger.operators.hot_keys import lookup, outer_lookup
 from rainledger.operators.marks import newer_than
 from rainledger.schemas import STAMP, STATION_STATS
@@ -22,17 +22,15 @@ DRIFT_ROWS = 50
 COUNTS = ("total_observations", "missing_observations")
 
 
-def count_by(
-    observations: DataFrame, *keys: Column | str, marker: int = MISSING_VALUE, decimals: int | None = None
-) -> DataFrame:
+def count_by(observations: DataFrame, *keys: Column | str, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """Total and missing observations, and their share, per group. Null is a key like any other."""
-    counts = observations.groupBy(*keys).agg(*missing_counts(marker))
-    return counts.withColumn("missing_pct", missing_share(decimals=decimals))
+    counts = observations.groupBy(*keys).agg(*missing_counts(counting.marker))
+    return counts.withColumn("missing_pct", missing_share(decimals=counting.decimals))
 
 
-def recompute(observations: DataFrame, marker: int = MISSING_VALUE, decimals: int | None = None) -> DataFrame:
+def recompute(observations: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """The whole station table from the facts."""
-    return count_by(observations, "station", marker=marker, decimals=decimals)
+    return count_by(observations, "station", counting=counting)
 
 
 def daily_counts(observations: DataFrame) -> DataFrame:
@@ -41,25 +39,23 @@ def daily_counts(observations: DataFrame) -> DataFrame:
     return count_by(dated, "station", utc_day(F.col("date")).alias("day"))
 
 
-def deltas(new_rows: DataFrame, marker: int = MISSING_VALUE) -> DataFrame:
+def deltas(new_rows: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """What new rows add to each station: ``total_delta`` and ``missing_delta``."""
-    return new_rows.groupBy("station").agg(*_delta_counts(marker))
+    return new_rows.groupBy("station").agg(*_delta_counts(counting))
 
 
-def _delta_counts(marker: int = MISSING_VALUE) -> list[Column]:
-    return [F.count("*").alias("total_delta"), count_missing(marker).alias("missing_delta")]
+def _delta_counts(counting: Counting = DEFAULT_COUNTING) -> list[Column]:
+    return [F.count("*").alias("total_delta"), count_missing(counting.marker).alias("missing_delta")]
 
 
-def upsert(
-    stats: DataFrame, station_deltas: DataFrame, null_matches: bool = False, decimals: int | None = None
-) -> DataFrame:
+def upsert(stats: DataFrame, station_deltas: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """Merge :func:`deltas` into stored counts, as SQL's ``MERGE ... ON station`` does.
 
     A delta is added to every stored row of its station, where a null count stays null, or else
-    inserted. Rows without a delta stay exactly as stored. As in SQL a null station matches
-    nothing, so each merge that sees one adds a row; with ``null_matches`` it is one station.
+    inserted. Rows without a delta stay exactly as stored.
     """
-    paired = outer_lookup(stats.withColumn("stored", F.lit(True)), station_deltas, ["station"], null_matches)
+    stored = stats.withColumn("stored", F.lit(True))
+    paired = outer_lookup(stored, station_deltas, ["station"], counting.null_is_station)
 
     def merged(count: str, delta: str) -> Column:
         updated = F.col(count) + F.coalesce(delta, F.lit(0))
@@ -68,22 +64,22 @@ def upsert(
     total = merged("total_observations", "total_delta")
     missing = merged("missing_observations", "missing_delta")
     untouched = F.col("total_delta").isNull()
-    share = F.when(untouched, F.col("missing_pct")).otherwise(missing_share(missing, total, decimals))
+    share = F.when(untouched, F.col("missing_pct")).otherwise(missing_share(missing, total, counting.decimals))
     return paired.select("station", total, missing, share).toDF(*STATION_STATS.names)
 
 
-def add_counts(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_counts(stored: DataFrame, more: DataFrame, keys: Sequence[str], decimals: int | None = None) -> DataFrame:
     """Add up two tables of counts into one row per key. ``more`` may hold negative counts."""
     both = stored.select(*keys, *COUNTS).unionByName(more.select(*keys, *COUNTS))
     sums = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS])
-    return sums.withColumn("missing_pct", missing_share())
+    return sums.withColumn("missing_pct", missing_share(decimals=decimals))
 
 
-def subtract(stats: DataFrame, removed: DataFrame) -> DataFrame:
+def subtract(stats: DataFrame, removed: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """Take the counts of withdrawn rows out of the table, dropping stations left without rows."""
     stations = removed.select("station")
     negated = removed.withColumns({name: -F.col(name) for name in COUNTS})
-    corrected = add_counts(lookup(stats, stations, ["station"], "semi"), negated, ["station"])
+    corrected = add_counts(lookup(stats, stations, ["station"], "semi"), negated, ["station"], counting.decimals)
     untouched = lookup(stats, stations, ["station"], "anti")
     return untouched.unionByName(corrected.filter(F.col("total_observations") > 0))
 
@@ -98,20 +94,17 @@ def losses(withdrawn: DataFrame, stats: DataFrame) -> DataFrame:
 def drift(
     observations: DataFrame,
     stats: DataFrame,
+    counting: Counting = DEFAULT_COUNTING,
     limit: int | None = DRIFT_ROWS,
     tolerance: float = SHARE_TOLERANCE,
-    null_matches: bool = False,
     flag_null_shares: bool = False,
-    decimals: int | None = None,
 ) -> DataFrame:
     """The first stored rows that disagree with a recompute, side by side. None means all is well.
 
     A row on one side only drifts too. A share that is null on one side while the counts agree is
     reported only with ``flag_null_shares``.
     """
-    fresh = recompute(observations, decimals=decimals).toDF(
-        "station", "recompute_total", "recompute_missing", "recompute_pct"
-    )
+    fresh = recompute(observations, counting).toDF("station", "recompute_total", "recompute_missing", "recompute_pct")
     stored = stats.select(*STATION_STATS.names).toDF("station", "stats_total", "stats_missing", "stats_pct")
     fresh_share, stored_share = F.col("recompute_pct"), F.col("stats_pct")
     drifts = (
@@ -121,8 +114,7 @@ def drift(
     )
     if flag_null_shares:
         drifts |= fresh_share.isNull() != stored_share.isNull()
-    # Tested on a computed column: a filter pushed into one branch would scan the facts twice.
-    paired = outer_lookup(stored, fresh, ["station"], null_matches)
+    paired = outer_lookup(stored, fresh, ["station"], counting.null_is_station)
     sides = [f"{side}_{name}" for name in ("total", "missing", "pct") for side in ("recompute", "stats")]
     report = paired.filter(drifts).select("station", *sides)
     if limit is None:

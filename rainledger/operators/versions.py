@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.readings import (
+    MISSING_VALUE,
     attributes_text,
     count_missing,
     is_missing,
     missing_share,
+    network,
 )
 from rainledger.operators.normalize import accepted_observations
 from rainledger.schemas import READING_KEY, STAMP
@@ -97,6 +99,27 @@ def revisions(observations: DataFrame) -> DataFrame:
     return steps.filter(changed).withColumn("kind", kind)
 
 
+def fill_rates(observations: DataFrame) -> DataFrame:
+    """Per network: the readings that first came as missing, and how many a later run filled in.
+
+    ``mean_fill_ms`` is the mean time from a filled reading's first run to the first with a value.
+    """
+    stamp = F.col(STAMP)
+    readings = observations.filter(has_key() & stamp.isNotNull()).groupBy(*READING_KEY)
+    firsts = readings.agg(
+        F.min(F.when(is_missing(), stamp)).alias("missing_at"),
+        F.min(F.when(F.col("value") != MISSING_VALUE, stamp)).alias("usable_at"),
+    )
+    wait = F.col("usable_at") - F.col("missing_at")
+    missing_first = firsts.filter(F.col("missing_at").isNotNull() & (wait.isNull() | (wait > 0)))
+    return missing_first.groupBy(network().alias("network")).agg(
+        F.count("*").alias("missing_readings"),
+        F.count(wait).alias("filled_readings"),
+        (F.count(wait) / F.count("*")).alias("filled_share"),
+        F.avg(wait).alias("mean_fill_ms"),
+    )
+
+
 def reingestion_effect(observations: DataFrame) -> DataFrame:
     """Per station, the missing share over all ingested rows beside that over current rows only."""
     readings = observations.filter(has_key()).groupBy(*READING_KEY)

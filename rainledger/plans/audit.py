@@ -32,6 +32,16 @@ def observation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.revisions(read_table(spark, data_dir, "observations"))
 
 
+def missing_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon each network's missing readings get a value: is fetching again worth it?"""
+    return versions.fill_rates(read_table(spark, data_dir, "observations"))
+
+
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt station ids that split the counts of one gauge, each with its usual spelling."""
+    return audit.id_variants(read_table(spark, data_dir, "observations"))
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's readings took to arrive, which tells when a day can be called complete."""
     return audit.arrival_delays(read_table(spark, data_dir, "observations"))

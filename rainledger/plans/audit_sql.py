@@ -1,6 +1,6 @@
 """What the exact queries in :mod:`rainledger.plans.audit` return, as DuckDB SQL."""
 
-from rainledger.plans.shared_sql import DAY, HAS_KEY, MISSING, SHOWN_ATTRIBUTES
+from rainledger.plans.shared_sql import DAY, HAS_KEY, MISSING, NETWORK, SHOWN_ATTRIBUTES
 
 INGESTION_OVERVIEW = """
 SELECT count(*) AS row_count,
@@ -63,6 +63,24 @@ FROM (
 WHERE previous_stamp_ms IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
 
+MISSING_FILL_RATES = f"""
+SELECT {NETWORK} AS network, count(*) AS missing_readings, count(wait) AS filled_readings,
+    filled_readings / missing_readings AS filled_share, avg(wait) AS mean_fill_ms
+FROM (
+    SELECT station, min(ingestion_timestamp_ms) FILTER (value <> 99999) - min(ingestion_timestamp_ms) AS wait
+    FROM observations WHERE {HAS_KEY} AND ingestion_timestamp_ms IS NOT NULL AND value IS NOT NULL
+    GROUP BY station, datatype, date HAVING first(value ORDER BY ingestion_timestamp_ms, value = 99999) = 99999
+)
+GROUP BY network
+"""
+
+STATION_ID_VARIANTS = r"""
+SELECT station, row_count, first(station) OVER gauge AS usual_id, first(row_count) OVER gauge AS usual_row_count
+FROM (SELECT station, count(*) AS row_count FROM observations WHERE station IS NOT NULL GROUP BY station)
+WINDOW gauge AS (PARTITION BY upper(regexp_replace(station, '[\s\pZ]', '', 'g')) ORDER BY row_count DESC, station)
+QUALIFY station <> usual_id
+"""
+
 ARRIVAL_DELAYS = f"""
 SELECT day, len(delays) AS readings, len([delay FOR delay IN delays IF delay > 172800000]) AS late_readings,
     delays[(readings + 1) // 2] AS median_delay_ms, delays[(readings * 95 + 99) // 100] AS p95_delay_ms,

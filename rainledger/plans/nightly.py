@@ -1,14 +1,16 @@
 """The nightly run, each of its four stages, and its recovery after a stop."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import midnight_ms
+from rainledger.functions.readings import Counting
 from rainledger.jobs import counts
 from rainledger.jobs.drills import stopping_after_write
-from rainledger.jobs.ingest import ingest_pulls
+from rainledger.jobs.ingest import ingest_pulls, split_by_run
 from rainledger.jobs.maintenance import plan_maintenance
 from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.setup import DEFAULT_NAMES, create_tables, describe_tables
@@ -60,11 +62,11 @@ def maintain_lake_tables(
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an ingest after it wrote its second half, and restart it twice. Returns counts per run."""
+    """Stop an ingest before it publishes its second half, and restart it twice. Returns counts per run."""
     pulls, responses = read_tables(spark, data_dir, "api_pulls", "api_responses")
     lake = working_lake(spark, data_dir)
     create_tables(lake)
-    with stopping_after_write(lake, DEFAULT_NAMES.observations, writes=2) as stopping:
+    with stopping_after_write(lake, DEFAULT_NAMES.observations, writes=len(split_by_run(pulls, 2))) as stopping:
         ingest_pulls(stopping, pulls, responses, steps=2)
     for _ in range(2):
         ingest_pulls(Lake(spark, lake.root), pulls, responses)
@@ -82,10 +84,11 @@ def resume_stats_after_stop(
     first, second = (observations.filter(F.col(STAMP) < midnight_ms(day)) for day in merge_days)
     lake = working_lake(spark, data_dir)
     create_tables(lake)
-    counts.merge_station_stats(lake, observations=first, null_matches=True)
+    merge = partial(counts.merge_station_stats, counting=Counting(null_is_station=True))
+    merge(lake, observations=first)
     with stopping_after_write(lake, DEFAULT_NAMES.station_stats) as stopping:
-        counts.merge_station_stats(stopping, observations=second, null_matches=True)
+        merge(stopping, observations=second)
     for seen in (second, observations, observations):
-        counts.merge_station_stats(Lake(spark, lake.root), observations=seen, null_matches=True)
+        merge(Lake(spark, lake.root), observations=seen)
     mark = marks.mark_of(lake.read(DEFAULT_NAMES.job_state), DEFAULT_NAMES.job)
     return lake.read(DEFAULT_NAMES.station_stats).withColumn("mark_ms", mark.scalar())

@@ -28,6 +28,16 @@ def network_rain_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.network_outliers(read_table(spark, data_dir, "observations"))
 
 
+def stuck_gauge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a gauge sent the same wet amount for six or more quarter hours in a row."""
+    return plausibility.stuck_runs(read_table(spark, data_dir, "observations"))
+
+
+def rain_level_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station days on which the amounts sent do not add up to the rise of the gauge's level."""
+    return plausibility.level_mismatches(read_table(spark, data_dir, "observations"))
+
+
 def station_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the stations of a network agree in daily rain, to choose stand-ins for a gauge."""
     return correlation.pair_correlations(read_table(spark, data_dir, "observations"))

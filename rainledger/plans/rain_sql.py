@@ -56,6 +56,33 @@ FROM days WINDOW network_day AS (PARTITION BY network, day)
 QUALIFY station_count >= 3 AND network_median > 0 AND rain_total > 5 * network_median
 """
 
+STUCK_GAUGE_RUNS = f"""
+WITH {_RAIN},
+wet AS (
+    SELECT *, date - lag(date) OVER (PARTITION BY station, amount ORDER BY date) AS step FROM rain WHERE amount > 0
+)
+SELECT station, amount, min(date) AS start_ms, max(date) AS end_ms, count(*) AS readings
+FROM (SELECT *, count(*) FILTER (step > 900000) OVER (PARTITION BY station, amount ORDER BY date) AS run FROM wet)
+GROUP BY station, amount, run HAVING readings >= 6
+"""
+
+RAIN_LEVEL_MISMATCHES = f"""
+WITH {CURRENT_ROWS},
+levels AS (
+    SELECT station, {DAY} AS day, first(value ORDER BY date) AS level
+    FROM current_rows WHERE datatype = 'LEVEL' AND value BETWEEN 0 AND 99998 GROUP BY station, day
+),
+amounts AS (SELECT station, {DAY} AS day, value FROM current_rows WHERE datatype IN ('RAIN', 'SNOW')),
+rises AS (
+    SELECT today.station, today.day, tomorrow.level - today.level AS rise
+    FROM levels today JOIN levels tomorrow ON tomorrow.station = today.station AND tomorrow.day = today.day + 1
+)
+SELECT station, day, rise, coalesce(sum(value) FILTER (value BETWEEN 0 AND 99998), 0)::BIGINT AS reported,
+    {MISSING} AS missing_readings, rise - reported AS unexplained
+FROM rises LEFT JOIN amounts USING (station, day) WHERE rise >= 0
+GROUP BY station, day, rise HAVING abs(unexplained) > 25
+"""
+
 STATION_PAIR_CORRELATION = f"""
 WITH {_RAIN_DAYS}
 SELECT a.station AS station_a, b.station AS station_b, count(*) AS shared_days,

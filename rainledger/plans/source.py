@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.jobs.landing import unnest_page_files
-from rainledger.operators import paging, source_health
+from rainledger.jobs.setup import DEFAULT_NAMES
+from rainledger.operators import marks, paging, source_health
 from rainledger.schemas import PAGE_KEY
 from rainledger.session import materialize, scratch_path
 from rainledger.sources.page_files import save_page_files
@@ -21,6 +22,12 @@ def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.open_ranges(_outcomes(spark, data_dir))
 
 
+def pulls_behind_mark(spark: SparkSession, data_dir: str, job: str = DEFAULT_NAMES.job) -> DataFrame:
+    """The pulls stamped too early to be merged. Ingesting one calls for a repair of the counts."""
+    mark = marks.mark_of(read_table(spark, data_dir, "job_state"), job).scalar()
+    return source_health.behind_mark(_outcomes(spark, data_dir), mark)
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     pulls, responses = read_tables(spark, data_dir, "api_pulls", "api_responses")
     return paging.with_outcomes(pulls, materialize(page_summaries(responses), "pages"))
@@ -31,6 +38,11 @@ def page_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.retry_report(read_table(spark, data_dir, "api_responses"))
 
 
+def daily_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the requests made and how long answers took, to set the timeout and watch a quota."""
+    return source_health.daily_latency(read_table(spark, data_dir, "api_responses"))
+
+
 def page_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record fields that arrive and their JSON types, to notice schema drift before it harms."""
     return source_health.field_inventory(read_table(spark, data_dir, "api_responses"))

@@ -1,6 +1,6 @@
 """What the queries in :mod:`rainledger.plans.source` return, as DuckDB SQL."""
 
-from rainledger.plans.shared_sql import DOCUMENTS, FIRST_SUCCESSES, HAS_KEY, PAGED_SCAN, parsed, records_of
+from rainledger.plans.shared_sql import DOCUMENTS, FIRST_SUCCESSES, HAS_KEY, PAGED_SCAN, mark, parsed, records_of
 
 PULL_OUTCOMES = f"""
 WITH RECURSIVE {PAGED_SCAN}
@@ -22,6 +22,26 @@ SELECT dataset_id, min(day) AS start_date, max(day) AS end_date, count(*) AS day
 FROM open_days GROUP BY dataset_id, island
 """
 
+PULLS_BEHIND_MARK = f"""
+WITH RECURSIVE {PAGED_SCAN}
+SELECT * FROM (
+    SELECT pull_id, dataset_id, ingestion_timestamp_ms,
+        {mark("station_missing_stats")} - ingestion_timestamp_ms AS behind_ms, records_received
+    FROM ended WHERE NOT failed
+)
+WHERE behind_ms >= 0 AND records_received > 0
+"""
+
+DAILY_REQUEST_LATENCY = """
+SELECT day, requests, requests - len(times) AS timeouts, times[(len(times) + 1) // 2] AS median_ms,
+    times[(len(times) * 99 + 99) // 100] AS p99_ms
+FROM (
+    SELECT make_timestamp(epoch_us(requested_at))::DATE AS day, count(*) AS requests,
+        coalesce(list(elapsed_ms ORDER BY elapsed_ms) FILTER (http_status IS NOT NULL), []) AS times
+    FROM (SELECT DISTINCT * EXCLUDE (body) FROM api_responses) GROUP BY day
+)
+"""
+
 PAGE_RETRY_REPORT = """
 WITH attempts AS (
     SELECT *, min(attempt) FILTER (http_status < 400 AND attempt BETWEEN 1 AND 3)

@@ -46,6 +46,11 @@ def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.sizes(*read_tables(spark, data_dir, "lake_snapshots", "lake_files"))
 
 
+def table_write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each table rewrites for every byte appended, which is the price of its upkeep."""
+    return snapshots.write_amplification(*read_tables(spark, data_dir, "lake_snapshots", "lake_files"))
+
+
 def snapshot_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back the history of each table version is unbroken."""
     return snapshots.lineage(read_table(spark, data_dir, "lake_snapshots"))

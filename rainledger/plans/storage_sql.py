@@ -71,6 +71,17 @@ FROM (
 GROUP BY snapshot_id, table_name, sequence_number
 """
 
+TABLE_WRITE_AMPLIFICATION = """
+SELECT table_name, coalesce(sum(size_bytes) FILTER (NOT rewritten), 0)::BIGINT AS appended_bytes,
+    coalesce(sum(size_bytes) FILTER (rewritten), 0)::BIGINT AS rewritten_bytes,
+    (appended_bytes + rewritten_bytes) / nullif(appended_bytes, 0) AS amplification
+FROM (
+    SELECT table_name, file_path, size_bytes, bool_or(operation <> 'append') AS rewritten
+    FROM lake_files JOIN lake_snapshots USING (table_name) WHERE sequence_number = added_sequence GROUP BY ALL
+)
+GROUP BY table_name
+"""
+
 SNAPSHOT_LINEAGE = """
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT child.snapshot_id, child.parent_id, child.operation

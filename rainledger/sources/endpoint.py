@@ -7,7 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -21,6 +21,9 @@ from rainledger.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS, page_summ
 
 TIMEOUT_SECONDS = 30
 
+# Bodies are large, so a task hands them back to Spark a few pages at a time.
+_PAGES_PER_BATCH = 100
+
 _PULL = ("pull_id", "dataset_id", "start_date", "end_date", "page_limit")
 
 
@@ -78,44 +81,43 @@ class HttpEndpoint:
             return None, None
 
 
-def fetch_responses(
-    pulls: DataFrame,
-    transport: Transport,
-    connections: int | None = None,
-    max_attempts: int = MAX_ATTEMPTS,
-    pages_per_wave: int = 10_000,
-) -> DataFrame:
-    """Request every page of the pulls and return the log of all attempts.
-
-    The first wave asks for each pull's first page. The count it reports tells which pages follow,
-    and the next wave asks for them side by side, at most ``pages_per_wave`` of one pull. Waves go
-    on while any count reaches further. Each wave is stored as soon as it is fetched, so a lost
-    executor repeats only the requests of its own tasks, and all later steps see the same replies.
-    ``connections`` is the number of requests in flight, by default one per core of the cluster.
-    """
-    connections = connections or pulls.sparkSession.sparkContext.defaultParallelism
-    cursors = pulls.select(
-        *_PULL,
-        F.col("first_offset").alias("next_offset"),
-        F.lit(None).cast("long").alias("known_count"),
-    )
-    request_pages = partial(_request_pages, transport=transport, max_attempts=max_attempts)
-    step, first = F.col("page_limit"), F.col("next_offset")
-    last = F.least(F.coalesce("known_count", first), first + step * (pages_per_wave - 1))
-    log = None
-    while log is None or not cursors.isEmpty():
-        wanted = cursors.select(*_PULL, F.explode(F.sequence(first, last, step)).alias("page_offset"))
-        spread = wanted.repartition(connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
-        wave = materialize(spread.mapInArrow(request_pages, API_RESPONSES), "responses")
-        log = wave if log is None else log.unionByName(wave)
-        asked = cursors.withColumn("asked", F.call_function("div", last - first, step) + 1)
-        cursors = checkpoint(_advance(asked, wave, max_attempts))
-    return log
-
-
-def _advance(cursors: DataFrame, wave: DataFrame, max_attempts: int) -> DataFrame:
+@dataclass(frozen=True)
+class Service:
+    """The remote service. ``connections`` is the number of requests in flight, by default one per core."""
+
+    transport: Transport
+    connections: int | None = None
+    pages_per_wave: int = 10_000
+
+    def fetch(self, pulls: DataFrame) -> DataFrame:
+        """Request every page of the pulls and return the log of all attempts.
+
+        The first wave asks for each pull's first page. The count it reports tells which pages
+        follow, and the next wave asks for them side by side, at most ``pages_per_wave`` of one
+        pull. Waves go on while any count reaches further. Each wave is stored as soon as it is
+        fetched, so a lost executor repeats only the requests of its own tasks, and all later steps
+        see the same replies.
+        """
+        unknown = F.lit(None).cast("long")
+        cursors = pulls.select(*_PULL, F.col("first_offset").alias("next_offset"), unknown.alias("known_count"))
+        step, first = F.col("page_limit"), F.col("next_offset")
+        last = F.least(F.coalesce("known_count", first), first + step * (self.pages_per_wave - 1))
+        waves = []
+        while not waves or not cursors.isEmpty():
+            asking = cursors.withColumn("offsets", F.sequence(first, last, step))
+            waves.append(self._request(asking.select(*_PULL, F.explode("offsets").alias("page_offset"))))
+            cursors = checkpoint(_advance(asking.withColumn("asked", F.array_size("offsets")), waves[-1]))
+        return reduce(DataFrame.unionByName, waves)
+
+    def _request(self, pages: DataFrame) -> DataFrame:
+        tasks = self.connections or pages.sparkSession.sparkContext.defaultParallelism
+        spread = pages.repartition(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+        return materialize(spread.mapInArrow(partial(_request_pages, self.transport), API_RESPONSES), "responses")
+
+
+def _advance(cursors: DataFrame, wave: DataFrame) -> DataFrame:
     """Move the cursors past a wave, keeping the pulls that may have pages left."""
-    pages = page_summaries(wave, max_attempts)
+    pages = page_summaries(wave)
     count = F.col("reported_count")
     fetched = pages.groupBy("pull_id").agg(
         F.count_if(F.col("record_count") > 0).alias("filled"),
@@ -130,20 +132,18 @@ def _advance(cursors: DataFrame, wave: DataFrame, max_attempts: int) -> DataFram
     return moved.filter(F.col("next_offset") <= F.col("known_count"))
 
 
-def _request_pages(
-    batches: Iterator[pa.RecordBatch], transport: Transport, max_attempts: int
-) -> Iterator[pa.RecordBatch]:
+def _request_pages(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(API_RESPONSES)
     for batch in batches:
-        # Bodies are large, so they are handed back a few pages at a time.
-        for start in range(0, batch.num_rows, 100):
-            pages = batch.slice(start, 100).to_pylist()
-            log = [entry for page in pages for entry in _attempts(page, transport, max_attempts)]
+        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+            pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
+            log = [entry for page in pages for entry in _attempts(transport, page)]
             yield pa.RecordBatch.from_pylist(log, schema)
 
 
-def _attempts(page: dict, transport: Transport, max_attempts: int) -> Iterator[dict]:
-    for attempt in range(1, max_attempts + 1):
+def _attempts(transport: Transport, page: dict) -> Iterator[dict]:
+    """Ask for a page until it succeeds or its attempts are used up, with a log row for each."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
         requested_at, started = datetime.now(UTC), time.monotonic()
         status, body = transport(PageRequest(**page, attempt=attempt))
         yield {

@@ -14,6 +14,7 @@ until maintenance expires them.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainledger.errors import ConcurrentChangeError, ExpiredVersionError, SchemaMismatchError
+from rainledger.errors import ConcurrentChangeError, ExpiredVersionError, MissingTableError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
 from rainledger.session import overridden
 from rainledger.sources.storage import Folder
 
+_TABLE_NAME = "[A-Za-z][A-Za-z0-9_]*"
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
@@ -63,6 +65,11 @@ class Version:
     stream_batches: dict[str, int] = field(default_factory=dict)
     oldest_kept: int = 1
 
+    def table(self, name: str) -> Table:
+        if name not in self.tables:
+            raise MissingTableError(f"there is no table {name} among {sorted(self.tables)}")
+        return self.tables[name]
+
 
 class Lake:
     """The tables under one root folder, which plays the part of a schema."""
@@ -85,7 +92,7 @@ class Lake:
         return self._newest_seen
 
     def version(self, number: int) -> Version:
-        if number < self.latest().oldest_kept:
+        if 0 < number < self.latest().oldest_kept:
             raise ExpiredVersionError(f"version {number} of {self.root} has expired")
         return self._load(number)
 
@@ -96,7 +103,7 @@ class Lake:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table at the latest or a given version. Later changes do not show in the result."""
-        table = (self.latest() if version is None else self.version(version)).tables[name]
+        table = (self.latest() if version is None else self.version(version)).table(name)
         return self.read_folders(name, table, table.folders)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -183,7 +190,7 @@ class Change:
         self._oldest_kept = 0
 
     def table(self, name: str) -> Table:
-        return self._tables.get(name) or self.base.tables[name]
+        return self._tables.get(name) or self.base.table(name)
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         table = self.table(name)
@@ -191,6 +198,8 @@ class Change:
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless one of that name exists."""
+        if not re.fullmatch(_TABLE_NAME, name):
+            raise ValueError(f"a table name is a letter, then letters, digits or underscores: {name!r}")
         if name not in self._tables and name not in self.base.tables:
             columns = {column.name: column.dataType.simpleString() for column in schema}
             self._tables[name] = Table(columns, partition_by, [])

@@ -38,22 +38,22 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(succeeded()).select(*PAGE_KEY, "attempt", "body").distinct()
 
 
-def first_successes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def first_successes(responses: DataFrame) -> DataFrame:
     """One row per page that succeeded in time: its earliest successful attempt and that body."""
-    return _earliest(_in_time(responses, max_attempts), "body")
+    return _earliest(_in_time(responses), "body")
 
 
-def page_summaries(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def page_summaries(responses: DataFrame) -> DataFrame:
     """What :func:`parse_pages` tells of each page's first success, other than its records.
 
     Bodies are reduced to this where they are read, so none is shuffled.
     """
-    attempts = parse_pages(_in_time(responses, max_attempts), record_type="struct<>")
+    attempts = parse_pages(_in_time(responses), record_type="struct<>")
     return _earliest(attempts, "malformed", "reported_count", "record_count")
 
 
-def _in_time(responses: DataFrame, max_attempts: int) -> DataFrame:
-    permitted = responses.filter(succeeded() & F.col("attempt").between(1, max_attempts))
+def _in_time(responses: DataFrame) -> DataFrame:
+    permitted = responses.filter(succeeded() & F.col("attempt").between(1, MAX_ATTEMPTS))
     return permitted.select(*PAGE_KEY, "attempt", "body")
 
 
