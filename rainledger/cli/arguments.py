@@ -16,6 +16,8 @@ from rainledger.sources.pulls import FIRST_OFFSET, MAX_PAGE_LIMIT
 # The token comes from the environment, since arguments show in process lists and job logs.
 TOKEN_VARIABLE = "RAINLEDGER_TOKEN"
 
+_URL_HELP = f"the service to ask, with its token in {TOKEN_VARIABLE}"
+
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     """Parse and check a command line, before any session is started."""
@@ -25,8 +27,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         options.token = os.environ.get(TOKEN_VARIABLE, "").strip()
         if not options.token:
             parser.error(f"--url needs the service's token in {TOKEN_VARIABLE}")
-        if not options.refetch and not (options.dataset and options.start and options.end):
-            parser.error("--url needs --dataset, --start and --end, or else --refetch")
+        if "dataset" in options and not (options.dataset and options.start and options.end):
+            parser.error("--url needs --dataset, --start and --end")
     return options
 
 
@@ -45,15 +47,18 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    add("run", commands.run, _lake, _source, _counting, _retention)
+    add("run", commands.run, _lake, _source, _requests, _counting, _retention)
     add("setup", commands.setup, _lake)
     add("import", commands.import_data, _lake, _data)
-    add("ingest", commands.ingest, _lake, _source)
+    add("ingest", commands.ingest, _lake, _source, _requests)
     add("merge", commands.merge, _lake, _counting)
     add("maintain", commands.maintain, _lake, _retention)
     add("check", commands.check, _lake, _counting)
     add("repair", commands.repair, _lake, _counting)
 
+    refetch = add("refetch", commands.refetch, _lake, _requests)
+    refetch.add_argument("--url", required=True, help=_URL_HELP)
+
     retract = add("retract", commands.retract, _lake, _counting)
     retract.add_argument("day", type=date.fromisoformat, help="the UTC day on which the runs were stamped")
 
@@ -91,13 +96,16 @@ def _lake(parser: ArgumentParser) -> None:
 def _source(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("what to ingest")
     origin = group.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--url", help=f"the service to ask, with the token in {TOKEN_VARIABLE}")
+    origin.add_argument("--url", help=_URL_HELP)
     origin.add_argument("--logged", metavar="FOLDER", help="holds api_pulls.parquet and api_responses.parquet")
     group.add_argument("--dataset", action="append", help="may be given several times")
     group.add_argument("--start", type=date.fromisoformat, metavar="DAY")
     group.add_argument("--end", type=date.fromisoformat, metavar="DAY", help="inclusive")
-    group.add_argument("--refetch", action="store_true", help="ask for the days that failed pulls left open instead")
     group.add_argument("--first-offset", type=int, default=FIRST_OFFSET)
+
+
+def _requests(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("how the service is asked")
     group.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
     group.add_argument("--connections", type=int, help="requests in flight; default: one per core")
     group.add_argument("--stamp-ms", type=int, default=now_ms(), help="repeat a run's stamp to resume it; default: now")

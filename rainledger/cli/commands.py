@@ -39,7 +39,7 @@ _SHOWN_ROWS = 50
 def run(spark: SparkSession, options: Namespace) -> None:
     """Set up, ingest, merge and maintain, stopping at the first stage that fails."""
     lake, names = _open(spark, options)
-    pulls, origin = _pulls_and_source(lake, names, options)
+    pulls, origin = _pulls_and_source(spark, options)
     report = run_nightly(lake, pulls, origin, names, _counting(options), options.retention_days)
     _require_no_failures(report.ingested)
 
@@ -61,7 +61,15 @@ def import_data(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Read pulls page by page and append their records to the fact table."""
     lake, names = _open(spark, options)
-    _require_no_failures(ingest_pulls(lake, *_pulls_and_source(lake, names, options), names))
+    _require_no_failures(ingest_pulls(lake, *_pulls_and_source(spark, options), names))
+
+
+def refetch(spark: SparkSession, options: Namespace) -> None:
+    """Ingest the days that failed pulls asked for and no other pull has covered."""
+    lake, names = _open(spark, options)
+    pulls = plan_pulls(ranges_to_refetch(lake, names), options.stamp_ms, page_limit=options.page_limit)
+    if not pulls.isEmpty():
+        _require_no_failures(ingest_pulls(lake, pulls, _service(options), names))
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
@@ -131,21 +139,21 @@ def _counting(options: Namespace) -> Counting:
     return Counting(null_is_station=options.null_is_station, decimals=options.share_decimals)
 
 
-def _pulls_and_source(lake: Lake, names: Names, options: Namespace) -> tuple[DataFrame, Source]:
+def _pulls_and_source(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Source]:
     if options.logged:
-        pulls, responses = read_tables(lake.spark, options.logged, "api_pulls", "api_responses")
+        pulls, responses = read_tables(spark, options.logged, "api_pulls", "api_responses")
         return pulls, responses
-    if options.refetch:
-        ranges = ranges_to_refetch(lake, names)
-    else:
-        ranges = date_ranges(lake.spark, options.dataset, Period(options.start, options.end))
-    pulls = plan_pulls(ranges, options.stamp_ms, options.first_offset, options.page_limit)
-    return pulls, Service(HttpEndpoint(options.url, options.token), options.connections)
+    ranges = date_ranges(spark, options.dataset, Period(options.start, options.end))
+    return plan_pulls(ranges, options.stamp_ms, options.first_offset, options.page_limit), _service(options)
+
+
+def _service(options: Namespace) -> Service:
+    return Service(HttpEndpoint(options.url, options.token), options.connections)
 
 
 def _require_no_failures(report: IngestReport) -> None:
     if report.failed_pulls:
-        raise FailedPullsError(f"{report.failed_pulls} of {report.pulls} pulls failed; --refetch asks for their days")
+        raise FailedPullsError(f"{report.failed_pulls} of {report.pulls} pulls failed; refetch asks for their days")
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

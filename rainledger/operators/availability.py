@@ -52,11 +52,9 @@ def worst_stations(observations: DataFrame, places: int = 10, min_rows: int = 30
         (F.col("total_observations") >= min_rows) & (F.col("missing_observations") > 0)
     )
     # Spark applies the limit in every task before the shuffle, so no month is gathered whole.
-    worst_first = Window.partitionBy("month").orderBy(
-        F.desc("missing_pct"), F.desc("total_observations"), "station"
-    )
-    ranked = competing.select("month", F.row_number().over(worst_first).alias("place"), "station", *COUNTS, "missing_pct")
-    return ranked.filter(F.col("place") <= places)
+    worst_first = Window.partitionBy("month").orderBy(F.desc("missing_pct"), F.desc("total_observations"), "station")
+    ranked = competing.withColumn("place", F.row_number().over(worst_first))
+    return ranked.filter(F.col("place") <= places).select("month", "place", "station", *COUNTS, "missing_pct")
 
 
 def rolling_share(observations: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def level_mismatches(observations: DataFrame, tolerance: int = 25) -> DataFrame:
     )
     by_day = Window.partitionBy("station").orderBy("day")
     next_level = F.when(F.lead("day").over(by_day) == F.date_add("day", 1), F.lead("level").over(by_day))
-    balances = days.select("station", "day", (next_level - F.col("level")).alias("rise"), "reported", "missing_readings")
+    rise = (next_level - F.col("level")).alias("rise")
+    balances = days.select("station", "day", rise, "reported", "missing_readings")
     judged = balances.filter(F.col("rise") >= 0).withColumn("unexplained", F.col("rise") - F.col("reported"))
     return judged.filter(F.abs("unexplained") > tolerance)
 

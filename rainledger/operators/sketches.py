@@ -7,7 +7,7 @@ from rainledger.functions.readings import RAIN, is_wet, network
 from rainledger.operators.versions import has_key
 from rainledger.schemas import READING_KEY, STAMP
 
-# 2**14 HyperLogLog buckets: 8 KB per sketch, with a standard error of about 0.8%.
+# 2**14 HyperLogLog buckets: at most 16 KB per sketch, with a standard error of about 0.8%.
 _DISTINCT_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.

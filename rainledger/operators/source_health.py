@@ -7,6 +7,7 @@ from rainledger.functions.clock import utc_day
 from rainledger.operators.paging import has_failed
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
 from rainledger.schemas import PAGE_KEY, READING_KEY, STAMP
+from rainledger.session import materialize, overridden
 from rainledger.sources.pages import (
     MAX_ATTEMPTS,
     RECORD_FIELDS,
@@ -59,6 +60,9 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     from_end = F.array_position("names_backward", F.col("field_name"))
     last = fields.filter(F.col("index") + from_end == F.array_size("names_backward"))
     per_pull = last.groupBy("pull_id", "field_name", F.schema_of_variant("content").alias("spark_type")).count()
+    # Unless told otherwise, Spark refuses a whole page if an object inside a record repeats a name.
+    with overridden(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        per_pull = materialize(per_pull, "fields")
     return (
         per_pull.groupBy("field_name", _json_type(F.col("spark_type")).alias("json_type"))
         .agg(F.sum("count").alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))

@@ -20,6 +20,7 @@ RECORD_FIELDS = {
 }
 
 _RECORD = "struct<" + ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items()) + ">"
+_WRAPPER = "rainledger_wrapper"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -69,16 +70,15 @@ def parse_pages(responses: DataFrame, record_type: str = _RECORD) -> DataFrame:
     typed as ``record_type``), ``record_count`` and ``malformed``. A body that is not exactly one
     JSON object is malformed: it yields no records, and is kept in ``malformed_body``.
     """
-    # from_json stops after the first value and salvages parts of broken text. Wrapping the body
-    # makes trailing text an error, and only a parse that reaches the end sets `closed`.
-    wrapped = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
-    page_type = f"struct<metadata struct<resultset struct<count long>>, results array<{record_type}>>"
-    schema = f"pages array<{page_type}>, closed boolean, corrupt string"
+    # from_json stops after the first value and salvages parts of broken text. So the body goes
+    # into a list, followed by a marker that is read as the second item only after one whole value.
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), "body", F.lit(f',{{"{_WRAPPER}":true}}]}}'))
+    fields = f"metadata struct<resultset struct<count long>>, results array<{record_type}>, {_WRAPPER} boolean"
+    schema = f"{_WRAPPER} array<struct<{fields}>>, corrupt string"
     parsed = responses.withColumn("document", evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON)))
 
-    document = F.col("document")
-    whole = document["closed"] & document["corrupt"].isNull() & (F.array_size(document["pages"]) == 1)
-    page = F.when(whole, F.get(document["pages"], 0))
+    items = F.col("document")[_WRAPPER]
+    page = F.when(F.col("document.corrupt").isNull() & F.get(items, 1)[_WRAPPER], F.get(items, 0))
     return parsed.select(
         *[name for name in responses.columns if name != "body"],
         page.isNull().alias("malformed"),

@@ -58,12 +58,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[tup
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
     """The same column names, types and rows as DuckDB computes from the tables in a folder."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 
-    actual, expected = result.toArrow(), duck(folder).sql(sql).to_arrow_table()
+    expected = duck(folder).sql(sql).to_arrow_table()
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_rows(actual, rows_of(expected))
