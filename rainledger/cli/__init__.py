@@ -18,7 +18,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rainledger").setLevel(options.log_level)
     if spark is None:
-        spark = local_session(options.local_cores) if options.local_cores else build_session()
+        cores, settings = options.local_cores, dict(options.conf)
+        spark = local_session(cores, settings) if cores else build_session(settings=settings)
     try:
         options.command(spark, options)
     except JobError as error:

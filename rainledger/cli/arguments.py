@@ -83,6 +83,7 @@ def _parser() -> ArgumentParser:
 
 def _session(parser: ArgumentParser) -> None:
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine instead of a cluster")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
 
 

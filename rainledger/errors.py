@@ -35,3 +35,7 @@ class FailedPullsError(JobError):
 
 class DriftError(JobError):
     """The stored station counts differ from a recompute."""
+
+
+class LostCheckpointError(JobError):
+    """A stream's table exists without its checkpoint. Going on would skip or repeat files."""

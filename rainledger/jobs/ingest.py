@@ -38,6 +38,15 @@ class IngestReport:
     rejected_records: int = 0
 
 
+@dataclass(frozen=True)
+class AppendReport:
+    """The rows that :func:`append_records` appended and rejected, and the stamps of empty batches."""
+
+    appended: DataFrame
+    rejected: DataFrame
+    refused_batches: list[int]
+
+
 def append_observations(lake: Lake, rows: DataFrame, names: Names = DEFAULT_NAMES) -> DataFrame:
     """Append rows to the fact table and return them as stored.
 
@@ -50,9 +59,22 @@ def append_observations(lake: Lake, rows: DataFrame, names: Names = DEFAULT_NAME
         return change.read(names.observations, partitions)
 
 
-def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NAMES) -> DataFrame:
-    """Normalise landed records and append each batch under its own stamp, all in one pass."""
-    return append_observations(lake, accepted_observations(raw_records, F.col("batch_ms")), names)
+def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NAMES) -> AppendReport:
+    """Normalise landed records and append each batch under its own stamp, all in one pass.
+
+    Records with a faulty value go to a table of their own. A batch that is left without rows is
+    refused and reported, which does not hold up the other batches.
+    """
+    with lake.change("append landed records") as change:
+        partitions = change.append(names.observations, accepted_observations(raw_records, F.col("batch_ms")))
+        appended = change.read(names.observations, partitions)
+        rejected = _append(change, names.rejected_landed, rejected_records(raw_records))
+    # One row per batch, and so no more than the fact table has partitions.
+    empty = rejected.select("batch_ms").distinct().subtract(appended.select(STAMP).distinct())
+    refused = sorted(stamp for (stamp,) in empty.collect())
+    if refused:
+        log.warning("Refused the batches stamped %s, which have no acceptable record", refused)
+    return AppendReport(appended, rejected, refused)
 
 
 def unfinished_pulls(lake: Lake, pulls: DataFrame, names: Names = DEFAULT_NAMES) -> DataFrame:
@@ -80,8 +102,8 @@ def ingest_pulls(
             _ingest_step(change, step, source, names, report)
             if report.appended_rows:
                 change.publish()
-        was_begun = report.appended_rows or report.pulls < pulls.count()
-        if not was_begun:
+        # If some pulls were finished before, this is a restart, and their rows count as well.
+        if not report.appended_rows and report.pulls == pulls.count():
             raise EmptyBatchError(f"no rows to append to {names.observations}: {report}")
     log.log(logging.WARNING if report.failed_pulls else logging.INFO, "Ingest finished: %s", report)
     return report
@@ -127,6 +149,6 @@ def _responses(pulls: DataFrame, source: Source) -> DataFrame:
 
 
 def _append(change: Change, table: str, rows: DataFrame) -> DataFrame:
-    """Append to a table that is created on first use, and return the rows as stored."""
+    """Append, in few files, to a table that is created on first use. Return the rows as stored."""
     change.create(table, rows.schema)
-    return change.read(table, change.append(table, rows))
+    return change.read(table, change.append(table, rows.hint("rebalance")))

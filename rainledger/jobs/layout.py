@@ -57,33 +57,33 @@ def _fragmented_partitions(files: DataFrame, small_bytes: int, target_bytes: int
 
 
 def _rewrite(change: Change, name: str, partitions: list[Row], target_bytes: int) -> None:
-    """Write each partition's rows to its target number of files, each file in a task of its own."""
-    spark, partition_by = change.lake.spark, change.table(name).partition_by
+    """Write each partition's rows to its target number of files, with no file split between tasks."""
     folders = [folder for partition in partitions for folder in partition.folders]
-    file_counts = [partition.target_files for partition in partitions]
-    targets = pa.table(
-        {
-            "_partition": pa.array([partition.partition for partition in partitions], pa.string()),
-            "_files": file_counts,
-            "_last_file": list(accumulate(file_counts)),
-        }
-    )
     rows = change.read(name, folders)
-    partition = F.col(partition_by) if partition_by else F.lit(None)
-    # Stretches of 256 rows stay together. Unlike a hash of the rows, their place in the scan also
-    # spreads equal rows, and a scan that is repeated gives every row the same place again.
-    stretch = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), 8))
-    marked = rows.withColumns({"_partition": partition.cast("string"), "_stretch": stretch})
-    placed = lookup(marked, spark.createDataFrame(targets), ["_partition"])
-    file_number = F.col("_last_file") - F.pmod("_stretch", "_files")
+    file_count = sum(partition.target_files for partition in partitions)
+    full_files = math.ceil(sum(partition.size_bytes for partition in partitions) / target_bytes)
+    tasks = min(file_count, max(full_files, change.lake.spark.sparkContext.defaultParallelism))
 
-    full_tasks = math.ceil(sum(partition.size_bytes for partition in partitions) / target_bytes)
-    tasks = min(sum(file_counts), max(full_tasks, spark.sparkContext.defaultParallelism))
-    laid_out = placed.repartitionById(tasks, file_number.cast("int")).select(*rows.columns)
+    numbered = _with_file_numbers(rows, change.table(name).partition_by, partitions)
+    laid_out = numbered.repartitionById(tasks, "_file").select(*rows.columns)
     change.drop(name, folders)
     require_same_rows(rows, change.read(name, change.append(name, laid_out, rebalance=False)))
 
 
+def _with_file_numbers(rows: DataFrame, partition_by: str | None, partitions: list[Row]) -> DataFrame:
+    """Number the target files of all partitions in a row, and give each row a ``_file`` of its partition."""
+    file_counts = [partition.target_files for partition in partitions]
+    values = pa.array([partition.partition for partition in partitions], pa.string())
+    targets = pa.table({"_partition": values, "_files": file_counts, "_last_file": list(accumulate(file_counts))})
+    # Stretches of 256 rows stay together. Unlike a hash of the rows, their place in the scan also
+    # spreads equal rows, and a scan that is repeated gives every row the same place again.
+    stretch = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), 8))
+    value = F.col(partition_by) if partition_by else F.lit(None)
+    marked = rows.withColumns({"_partition": value.cast("string"), "_stretch": stretch})
+    placed = lookup(marked, rows.sparkSession.createDataFrame(targets), ["_partition"])
+    return placed.withColumn("_file", (F.col("_last_file") - F.pmod("_stretch", "_files")).cast("int"))
+
+
 def compaction_report(lake: Lake, table: str, version_before: int) -> DataFrame:
     """Per run of a fact table: what it holds now, and its ``files_before`` and ``files_after``."""
     latest = lake.latest()

@@ -20,6 +20,7 @@ class Names:
     job_state: str = "job_state"
     pull_log: str = "pull_log"
     rejected_records: str = "rejected_records"
+    rejected_landed: str = "rejected_landed_records"
     removable_files: str = "removable_files"
     daily_stats: str = "daily_stats"
     job: str = "station_missing_stats"

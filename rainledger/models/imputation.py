@@ -1,8 +1,9 @@
 """Estimate missing rain amounts from the readings around them and from the station's network.
 
-Amounts are modelled as ``ln(1 + amount)``, called their level. Features are worked out per quarter
-hour, from sums that leave out the station's own readings in that quarter hour. So no reading helps
-to predict itself, and windows follow the calendar, however many rows a station or network has.
+Amounts are modelled as ``ln(1 + amount)``, called their intensity. Features are worked out per
+quarter hour, called a slot, from sums that leave out the station's own readings in that slot. So no
+reading helps to predict itself, and windows follow the calendar, however many rows a station or
+network has. In all sums, ``weight`` counts known readings and ``total`` adds up their intensities.
 """
 
 import logging
@@ -16,7 +17,7 @@ from rainledger.functions.clock import HOUR_MS, MINUTE_MS, floor_div
 from rainledger.functions.readings import MISSING_VALUE, is_missing, is_valid_amount, network
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.rain import rain_readings
-from rainledger.session import scratch_folder, write_and_read
+from rainledger.session import cached, scratch_folder, write_and_read
 from rainledger.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -38,109 +39,120 @@ def impute_rain(
     table ``<table>_error`` reports the mean error on them, beside that of always answering the
     median. Estimates never enter the table of measured values.
     """
-    hide = is_quarter_to() if hide is None else hide
-    value = F.when(is_valid_amount(), F.col("value"))
-    usable = rain_readings(observations).filter(is_valid_amount() | is_missing())
-    split = usable.select(
-        "station",
-        "date",
-        floor_div(F.col("date"), _SLOT_MS).alias("slot"),
-        F.when(hide, value).alias("actual"),
-        F.when(~hide, value).alias("known"),
-    )
+    split = _known_and_hidden(observations, is_quarter_to() if hide is None else hide)
     with scratch_folder(lake.spark, "imputation") as folder, lake.change("impute rain") as change:
         readings = write_and_read(split, f"{folder}/readings")
-        slots = write_and_read(_features(readings.select("station", "slot", "known")), f"{folder}/features")
-        wanted = readings.filter("known IS NULL").join(_fit_and_estimate(slots), ["station", "slot"])
-        estimates = change.store(table, wanted.select("station", "date", "actual", "estimate"))
+        with cached(_slots_in_context(readings.drop("actual"))) as slots:
+            wanted = readings.filter(F.isnull("known")).join(_fit_and_estimate(slots), ["station", "slot"])
+            estimates = change.store(table, wanted.select("station", "date", "actual", "estimate"))
         error = change.store(f"{table}_error", _error(estimates, readings))
     log.info("Imputed rain: %s", error.first())
     return estimates
 
 
-def _features(readings: DataFrame) -> DataFrame:
-    """Per station and slot: its ``features``, and the count and mean level of its known readings."""
-    slots = readings.groupBy(network().alias("network"), "station", "slot").agg(
-        F.count("known").alias("weight"),
-        F.sum(F.log1p("known")).alias("total"),
-        F.expr("any(known IS NULL) AS wanted"),
-    )
-    context = lookup(_own_context(slots), _network_context(slots), ["network", "slot"])
-    levels = context.selectExpr(
-        "*",
-        "coalesce(own_level, network_near, network_wide, station_usual, 0) AS own",
-        "coalesce(network_near, network_wide, own_level, station_usual, 0) AS near",
-        "coalesce(network_wide, own_level, station_usual, 0) AS wide",
-        "try_divide(network_total - coalesce(total, 0), network_weight - weight) AS others",
-    )
-    basics = ["own", "near", "wide", "closeness", "closeness * (own - near)", "coalesce(station_usual, own)"]
-    # Often no other gauge has a known reading in the same slot. Their level is withheld from every
-    # other training slot, so that the model learns one set of weights with it and one without.
-    informed = "others IS NOT NULL AND (wanted OR xxhash64(station, slot) > 0)"
-    features = basics + [f"if({informed}, {feature}, 0)" for feature in (*basics, "others", "1")]
-    return levels.selectExpr(
-        "station", "slot", "wanted", "weight", "try_divide(total, weight) AS level", f"array({', '.join(features)}) AS features"
+def _known_and_hidden(observations: DataFrame, hide: Column) -> DataFrame:
+    """The readings with a valid amount as ``known`` or, if hidden, as ``actual``; missing ones with neither."""
+    amount = F.when(is_valid_amount(), F.col("value"))
+    usable = rain_readings(observations).filter(is_valid_amount() | is_missing())
+    return usable.select(
+        "station",
+        "date",
+        floor_div(F.col("date"), _SLOT_MS).alias("slot"),
+        F.when(hide, amount).alias("actual"),
+        F.when(~hide, amount).alias("known"),
     )
 
 
-def _own_context(slots: DataFrame) -> DataFrame:
-    """Add the station's usual level, and that of its nearest known slots with their ``closeness``."""
-    whole = Window.partitionBy("station")
-    known = F.expr("if(weight > 0, struct(slot, total / weight AS level), NULL)")
+def _slots_in_context(readings: DataFrame) -> DataFrame:
+    """Per station and slot: its own ``intensity``, if an estimate is ``wanted``, and what lies around it."""
+    sums = F.count("known").alias("weight"), F.sum(F.coalesce(F.log1p("known"), F.lit(0))).alias("total")
+    own = readings.groupBy("station", "slot").agg(*sums, F.bool_or(F.isnull("known")).alias("wanted"))
+    networks = readings.groupBy(network().alias("network"), "slot").agg(*sums)
+    slots = lookup(_with_own_context(own), _network_context(networks), ["network", "slot"])
+    others = _mean_of_the_rest(F.col("network_total"), F.col("network_weight"))
+    return slots.withColumn("others", others).drop("network", "network_total", "network_weight", "total")
 
-    def nearest(order: Column) -> Column:
-        return F.last(known, ignorenulls=True).over(whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
 
-    framed = slots.withColumns(
-        {
-            "before": nearest(F.asc("slot")),
-            "after": nearest(F.desc("slot")),
-            "station_total": F.sum("total").over(whole),
-            "station_weight": F.sum("weight").over(whole),
-        }
-    )
-    pulled = framed.selectExpr(
-        "*", "coalesce(1 / (slot - before.slot), 0) AS back", "coalesce(1 / (after.slot - slot), 0) AS forth"
-    )
-    return pulled.selectExpr(
+def _mean_of_the_rest(total: Column, weight: Column) -> Column:
+    """The mean intensity of wider sums, once the row's own are taken out of them."""
+    return F.try_divide(total - F.col("total"), weight - F.col("weight"))
+
+
+def _with_own_context(slots: DataFrame) -> DataFrame:
+    """Add the station's ``usual`` intensity, and that of its ``nearest`` known slots with their ``closeness``."""
+    station = Window.partitionBy("station")
+    intensity = F.try_divide("total", "weight").alias("intensity")
+    known = F.when(F.col("weight") > 0, F.struct("slot", intensity))
+
+    def last_known(order: Column) -> Column:
+        return F.last(known, ignorenulls=True).over(station.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    usual = _mean_of_the_rest(F.sum("total").over(station), F.sum("weight").over(station))
+    sides = {"before": last_known(F.asc("slot")), "after": last_known(F.desc("slot"))}
+    back, forth = (F.zeroifnull(1 / F.abs(F.col("slot") - F.col(side)["slot"])) for side in sides)
+    blend = back * F.zeroifnull("before.intensity") + forth * F.zeroifnull("after.intensity")
+    return slots.withColumns({"usual": usual, **sides}).select(
         *slots.columns,
-        "try_divide(station_total - coalesce(total, 0), station_weight - weight) AS station_usual",
-        "try_divide(back * coalesce(before.level, 0) + forth * coalesce(after.level, 0), back + forth) AS own_level",
-        "greatest(back, forth) AS closeness",
+        network().alias("network"),
+        intensity,
+        "usual",
+        F.try_divide(blend, back + forth).alias("nearest"),
+        F.greatest(back, forth).alias("closeness"),
     )
 
 
-def _network_context(slots: DataFrame) -> DataFrame:
-    """Per network and slot: its own sums, and its mean level within one and within four slots."""
-    sums = slots.groupBy("network", "slot").agg(
-        F.coalesce(F.sum("total"), F.lit(0.0)).alias("network_total"), F.sum("weight").alias("network_weight")
-    )
+def _network_context(networks: DataFrame) -> DataFrame:
+    """Per network and slot: its sums, and the mean intensity of the other slots within one and within four."""
     by_slot = Window.partitionBy("network").orderBy("slot")
 
-    def level_within(reach: int) -> Column:
+    def within(reach: int) -> Column:
         frame = by_slot.rangeBetween(-reach, reach)
-        return F.try_divide(*[F.sum(name).over(frame) - F.col(name) for name in ("network_total", "network_weight")])
+        return _mean_of_the_rest(F.sum("total").over(frame), F.sum("weight").over(frame))
+
+    framed = networks.withColumns({"network_near": within(1), "network_wide": within(4)})
+    return framed.withColumnsRenamed({"total": "network_total", "weight": "network_weight"})
 
-    return sums.withColumns({"network_near": level_within(1), "network_wide": level_within(4)})
+
+def _with_features(slots: DataFrame) -> DataFrame:
+    """Add the vector of ``features``, in which the next best intensity stands in for an unknown one."""
+    fallbacks = F.col("usual"), F.lit(0.0)
+    filled = slots.withColumns(
+        {
+            "own": F.coalesce("nearest", "network_near", "network_wide", *fallbacks),
+            "near": F.coalesce("network_near", "network_wide", "nearest", *fallbacks),
+            "wide": F.coalesce("network_wide", "nearest", *fallbacks),
+        }
+    )
+    own, near, closeness = F.col("own"), F.col("near"), F.col("closeness")
+    basics = [own, near, F.col("wide"), closeness, closeness * (own - near), F.coalesce("usual", own)]
+    # Often no other gauge has a known reading in the same slot. Theirs is withheld from every
+    # other training slot, so that the model learns one set of weights with it and one without.
+    informed = F.isnotnull("others") & (F.col("wanted") | (F.xxhash64("station", "slot") > 0))
+    extras = [F.when(informed, feature).otherwise(0.0) for feature in (*basics, F.col("others"), F.lit(1.0))]
+    return filled.withColumn("features", array_to_vector(F.array(*basics, *extras)))
 
 
 def _fit_and_estimate(slots: DataFrame) -> DataFrame:
     """Fit a linear model on the slots with known readings, and estimate the wanted ones."""
-    examples = slots.withColumn("features", array_to_vector(F.col("features")))
-    training, wanted = examples.filter("weight > 0"), examples.filter("wanted")
+    examples = _with_features(slots)
+    training, wanted = examples.filter(F.col("weight") > 0), examples.filter("wanted")
     if training.isEmpty():
         return wanted.select("station", "slot", F.lit(0.0).alias("estimate"))
-    model = LinearRegression(labelCol="level", weightCol="weight", regParam=1e-3, solver="normal").fit(training)
+    model = LinearRegression(labelCol="intensity", weightCol="weight", regParam=1e-3, solver="normal").fit(training)
     amount = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MISSING_VALUE - 1.0))
     return model.transform(wanted).select("station", "slot", amount.alias("estimate"))
 
 
 def _error(estimates: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row: the mean error in intensity on the hidden readings, of the model and of the median."""
     # Amounts are whole numbers below the missing marker, so an exact median needs bounded memory.
-    median = readings.agg(F.median("known")).scalar()
-    hidden = estimates.filter("actual IS NOT NULL").withColumn("median", median)
-    return hidden.selectExpr(
-        "count(*) AS hidden_readings",
-        "avg(abs(log1p(estimate) - log1p(actual))) AS model_error",
-        "avg(abs(log1p(median) - log1p(actual))) AS median_error",
+    hidden = estimates.dropna(subset="actual").withColumn("median", readings.agg(F.median("known")).scalar())
+
+    def error(answer: str) -> Column:
+        return F.avg(F.abs(F.log1p(answer) - F.log1p("actual")))
+
+    return hidden.agg(
+        F.count("*").alias("hidden_readings"),
+        error("estimate").alias("model_error"),
+        error("median").alias("median_error"),
     )

@@ -37,14 +37,12 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
-def outer_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], null_matches: bool = True
-) -> DataFrame:
+def outer_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_matches: bool = True) -> DataFrame:
     """A full outer :func:`lookup`, built from joins that Spark can split; a full one it cannot."""
-    present = rows.select(*keys).distinct()
-    return lookup(rows, table, keys, "left", null_matches).unionByName(
-        lookup(table, present, keys, "anti", null_matches), allowMissingColumns=True
-    )
+    present = rows.select(*keys, F.lit(True).alias("_present")).distinct()
+    # Not an anti join, which Spark would move below the table's aggregation and so compute it twice.
+    unmatched = lookup(table, present, keys, "left", null_matches).filter(F.isnull("_present")).drop("_present")
+    return lookup(rows, table, keys, "left", null_matches).unionByName(unmatched, allowMissingColumns=True)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -30,8 +30,8 @@ OUTCOME_COLUMNS = (
     "shortfall",
 )
 
-# Pages of one pull are ordered in blocks of 2**16.
-_BLOCK_BITS = 16
+# Pages of one pull are ordered in blocks of 2**12.
+_BLOCK_BITS = 12
 
 
 def has_failed() -> Column:

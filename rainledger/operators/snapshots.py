@@ -21,8 +21,8 @@ _POSITION = ("table_name", "sequence_number")
 
 
 def _sequence_block() -> Column:
-    """Cuts a table's history into stretches of 2**14 versions."""
-    return F.shiftright("sequence_number", 14)
+    """Cuts a table's history into blocks of 2**10 versions."""
+    return F.shiftright("sequence_number", 10)
 
 
 def is_live() -> Column:

@@ -145,7 +145,8 @@ def add_request_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
     """Add up two tables of :func:`request_counts`, with the failed fraction as ``failure_pct``."""
     both = more.unionByName(stored.select(*more.columns))
     sums = [F.sum(name).alias(name) for name in ("attempts", "timeouts", "errors")]
-    return both.groupBy("period_start_ms").agg(*sums).withColumn("failure_pct", F.expr("(timeouts + errors) / attempts"))
+    failed = F.col("timeouts") + F.col("errors")
+    return both.groupBy("period_start_ms").agg(*sums).withColumn("failure_pct", failed / F.col("attempts"))
 
 
 def daily_latency(responses: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def quarantine_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed batches to the facts. Returns what each run holds now, and how much is new."""
     lake = working_lake(spark, data_dir, "observations")
-    appended = append_records(lake, read_table(spark, data_dir, "raw_records"))
-    return audit.append_report(lake.read(DEFAULT_NAMES.observations), appended)
+    report = append_records(lake, read_table(spark, data_dir, "raw_records"))
+    return audit.append_report(lake.read(DEFAULT_NAMES.observations), report.appended)
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,18 +26,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Streams and loops repeat more plans than Spark's cache of compiled code holds by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine that keeps its cores busy even on tables of a few megabytes."""
-    small_tasks = {
+    local = {
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
-    return build_session(f"local[{cores}]", {**small_tasks, **(settings or {})})
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -24,6 +24,9 @@ TIMEOUT_SECONDS = 30
 # Bodies are large, so a task hands them back to Spark a few pages at a time.
 _PAGES_PER_BATCH = 100
 
+# The offsets of a wave are listed in one row per pull, so waves stop growing at this many pages.
+_LARGEST_WAVE = 1_000_000
+
 _PULL = ("pull_id", "dataset_id", "start_date", "end_date", "page_limit")
 
 
@@ -87,23 +90,24 @@ class Service:
 
     transport: Transport
     connections: int | None = None
-    pages_per_wave: int = 10_000
+    wave_growth: int = 256
 
     def fetch(self, pulls: DataFrame) -> DataFrame:
         """Request every page of the pulls and return the log of all attempts.
 
         The first wave asks for each pull's first page. The count it reports tells which pages
-        follow, and the next wave asks for them side by side, at most ``pages_per_wave`` of one
-        pull. Waves go on while any count reaches further. Each wave is stored as soon as it is
-        fetched, so a lost executor repeats only the requests of its own tasks, and all later steps
-        see the same replies.
+        follow, and later waves ask for them side by side, until no count reaches further. A wave
+        takes at most ``wave_growth`` times as many pages of a pull as the one before, so a count
+        that is wildly wrong does not flood the service. Each wave is stored as soon as it is
+        fetched: a lost executor repeats only its own requests, and later steps see the same replies.
         """
         unknown = F.lit(None).cast("long")
         cursors = pulls.select(*_PULL, F.col("first_offset").alias("next_offset"), unknown.alias("known_count"))
         step, first = F.col("page_limit"), F.col("next_offset")
-        last = F.least(F.coalesce("known_count", first), first + step * (self.pages_per_wave - 1))
         waves = []
         while not waves or not cursors.isEmpty():
+            most_pages = min(self.wave_growth ** len(waves), _LARGEST_WAVE)
+            last = F.least(first + step * (most_pages - 1), "known_count")
             asking = cursors.withColumn("offsets", F.sequence(first, last, step))
             waves.append(self._request(asking.select(*_PULL, F.explode("offsets").alias("page_offset"))))
             cursors = checkpoint(_advance(asking.withColumn("asked", F.array_size("offsets")), waves[-1]))

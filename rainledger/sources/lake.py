@@ -163,7 +163,10 @@ class Lake:
 
     def add_version(self, version: Version) -> bool:
         """Store a version. Return false if another job took its number first."""
-        return self._log.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        stored = self._log.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        if stored:
+            self._newest_seen = version
+        return stored
 
     def _load(self, number: int) -> Version:
         if number == self._newest_seen.number:
@@ -251,6 +254,7 @@ class Change:
         table = self.table(name)
         if table.partition_by is None or not table.folders:
             return table.folders
+        # One value per partition, which is no more than a version file holds.
         values = rows.select(table.partition_by).distinct().select(F.col(table.partition_by).cast("string"))
         return table.folders_of([value for (value,) in values.collect()])
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rainledger.errors import LostCheckpointError
 from rainledger.sources.lake import Change, Lake
+from rainledger.sources.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,9 @@ def start_stream(
     Spark's checkpoint lies in the lake and fixes which files form which batch. The batch's number
     is published together with its writes, so a batch that is delivered again is skipped.
     """
+    checkpoint = Folder(lake.spark, f"{lake.root}/_streams/{name}")
+    if name in lake.latest().stream_batches and not checkpoint.exists():
+        raise LostCheckpointError(f"{checkpoint.path} is gone, so {name} cannot tell which files it has read")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with lake.change(f"{name} batch {batch_id}") as change:
@@ -45,5 +50,5 @@ def start_stream(
                 change.record_batch(name, batch_id)
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    writer = rows.writeStream.option("checkpointLocation", f"{lake.root}/_streams/{name}")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(apply_once).trigger(**trigger).start()

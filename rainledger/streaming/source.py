@@ -63,8 +63,11 @@ def keep_error_rate(lake: Lake, inbox: Inbox, table: str = "error_rate") -> Stre
 
 def _append_unseen(change: Change, table: str, rows: DataFrame, identity: Sequence[str]) -> list[str]:
     """Append the distinct rows that a table lacks, reading only the partitions they fall in."""
-    stored = change.read(table, change.folders_touched(table, rows))
-    return change.append(table, lookup(rows, stored.select(*identity), identity, "anti").distinct())
+    with cached(rows.distinct()) as offered:
+        stored = change.read(table, change.folders_touched(table, offered)).select(*identity)
+        # In two steps, so that a small batch can be broadcast and the table is never shuffled for it.
+        seen = lookup(stored, offered.select(*identity), identity, "semi")
+        return change.append(table, lookup(offered, seen, identity, "anti"))
 
 
 def ingest_responses(

@@ -27,6 +27,7 @@ GAPS = [gap + extra for gap in (0, 15 * MINUTE, 30 * MINUTE, HOUR, 6 * HOUR, 2 *
 DATE_TEXTS = [
     *["2010", "2010-01", "2010-01-01", "2010-01-01 00:00", "2010-01-01T02:00+02:00", "2009-12-31T19:00:00-0500"],
     *["2010-03-14T00:30:00", "2010-03-14T02:30:00.5Z", "1969-12-31T23:59:59.9995", "2037-01-01T00:00:00"],
+    *["0000", "1582-10-10", "9999-12-31T23:59-2359"],
     *["2010-02-30", "2010-01-01T24:00", " 2010", "2010\n", "2010-1-1", "n/a", "", None],
 ]
 VALUE_TEXTS = ["1", "1.0", "01", "-0", "2", "99999", "99999.00", "1.5", "1.", "+1", " 1", "1e2", "9" * 24, "", None]

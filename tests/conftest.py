@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Not UTC, and with a clock change in March, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

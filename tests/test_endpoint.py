@@ -4,6 +4,7 @@ The address, the token and the replies are made up for the tests.
 """
 
 import io
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -11,6 +12,7 @@ from datetime import date
 from http.client import IncompleteRead
 
 import pytest
+from pyspark import TaskContext
 
 from rainledger.functions.clock import Period
 from rainledger.jobs.ingest import IngestReport, ingest_pulls, ranges_to_refetch
@@ -73,11 +75,19 @@ def test_an_endpoint_needs_a_token_and_an_http_address(url, token):
 
 
 def test_every_page_is_fetched_once_however_many_waves_it_takes(spark):
-    service = Service(numbering_service(total=11), connections=3, pages_per_wave=3)
+    service = Service(numbering_service(total=11), connections=3, wave_growth=2)
     log = service.fetch(pulls(spark, pull(1, limit=2), pull(2, first=9, limit=5)))
     assert_rows(log.select("pull_id", "page_offset"), [*[(1, offset) for offset in range(1, 12, 2)], (2, 9)])
 
 
+def test_an_absurd_count_costs_one_wave_of_requests(spark):
+    def boasting(request):
+        results = [{}] if request.page_offset < 3 else []
+        return 200, json.dumps({"metadata": {"resultset": {"count": 10**15}}, "results": results})
+
+    assert Service(boasting, connections=2, wave_growth=10).fetch(pulls(spark, pull(1, limit=1))).count() == 11
+
+
 def test_a_count_that_grows_is_followed(spark, lake):
     before, after = numbering_service(total=3), numbering_service(total=7)
     service = Service(lambda request: (before if request.page_offset == 1 else after)(request), connections=2)
@@ -85,6 +95,18 @@ def test_a_count_that_grows_is_followed(spark, lake):
     assert_rows(lake.read("observations").select("value"), [(number,) for number in range(1, 8)])
 
 
+def test_a_fetching_task_that_dies_is_repeated_without_doubling_records(spark, lake):
+    sound = numbering_service(total=250)
+
+    def dying(request):
+        if request.page_offset == 240 and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+        return sound(request)
+
+    ingest_pulls(lake, pulls(spark, pull(1, limit=1)), Service(dying, connections=1))
+    assert_rows(lake.read("observations").select("value"), [(number,) for number in range(1, 251)])
+
+
 def test_a_page_gets_three_attempts_and_a_failed_pull_can_be_refetched(spark, lake):
     sound = numbering_service(total=3)
 

@@ -105,13 +105,21 @@ def test_an_append_keeps_repeats_and_existing_files(spark, lake):
     assert files < set(lake.read("observations").inputFiles())
 
 
-def test_a_batch_without_an_acceptable_record_is_refused(spark, lake):
+def test_an_empty_append_is_refused(spark, lake):
     before = lake.latest()
     with pytest.raises(EmptyBatchError):
-        append_records(lake, raw_records(spark, landed(1, "T")))
+        append_observations(lake, facts(spark))
     assert lake.latest() == before
 
 
+def test_a_batch_without_an_acceptable_record_is_refused_but_the_others_are_not(spark, lake):
+    faulty = [landed(1, "T", batch=10), landed(2, "0.5", batch=20)]
+    report = append_records(lake, raw_records(spark, *faulty, landed(3, "7", batch=20)))
+    assert report.refused_batches == [10]
+    assert_rows(values(lake), [(7, 20)])
+    assert_rows(lake.read("rejected_landed_records"), faulty)
+
+
 def test_every_landed_record_is_either_sound_or_in_quarantine(spark, tmp_path):
     blank, early = landed(3, "1.5", station=" ", datatype=None, date="junk"), landed(4, batch=JANUARY_1 - 1)
     records = raw_records(spark, landed(1, "99999"), landed(2, "-1.0", batch=JANUARY_1, station="\t"), blank, early)

@@ -20,34 +20,35 @@ from tests.support import data_dir
 
 @pytest.fixture
 def final_plan(spark, capsys):
-    """Runs a query as if no table were small enough to broadcast, and returns its last plan as text."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.maxMetadataStringLength": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.shuffle.partitions": 16,
-    }
-
-    def run(rows):
-        rows.toArrow()
-        rows.explain()
+    """Runs a query and returns its last plan as text. By default no table is small enough to broadcast."""
+
+    def run(rows, broadcast_bytes=-1):
+        settings = {
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+            "spark.sql.maxMetadataStringLength": 1000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.shuffle.partitions": 16,
+        }
+        with ExitStack() as stack:
+            for setting, value in settings.items():
+                stack.enter_context(overridden(spark, setting, value))
+            rows.toArrow()
+            rows.explain()
         return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
 
-    with ExitStack() as stack:
-        for setting, value in settings.items():
-            stack.enter_context(overridden(spark, setting, value))
-        yield run
+    return run
 
 
 def sample(spark, name):
     return read_table(spark, data_dir("sf0.001"), name)
 
 
-def test_a_merge_reads_only_new_partitions_and_two_columns(spark, lake, final_plan):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+def test_a_merge_reads_two_columns_of_the_new_partitions_once(spark, lake, final_plan, broadcast_bytes):
     append_observations(lake, facts(spark, fact(stamp=10), fact(stamp=20)))
     deltas = station_stats.deltas(marks.Increment(10, 20).rows(lake.read("observations")))
-    plan = final_plan(station_stats.upsert(sample(spark, "station_stats"), deltas))
+    plan = final_plan(station_stats.upsert(sample(spark, "station_stats"), deltas), broadcast_bytes)
     [scan] = re.findall(r"FileScan .*/observations/.*", plan)
     assert re.search(r"PartitionFilters: \[.*ingestion_timestamp_ms#\d+L > 10", scan)
     assert scan.endswith("ReadSchema: struct<station:string,value:bigint>")
@@ -101,4 +102,5 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, final_plan
 
 
 def test_a_top_ten_is_cut_before_the_shuffle(spark, final_plan):
-    assert re.search("WindowGroupLimit .*Partial", final_plan(availability.worst_stations(sample(spark, "observations"))))
+    plan = final_plan(availability.worst_stations(sample(spark, "observations")))
+    assert re.search("WindowGroupLimit .*Partial", plan)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rainledger.errors import LostCheckpointError
 from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.layout import compact_tables
 from rainledger.schemas import API_RESPONSES, OBSERVATIONS, RAW_RECORDS
@@ -55,6 +56,13 @@ def test_a_batch_that_spark_delivers_again_changes_nothing(empty_lake, inbox, de
     assert empty_lake.latest() == published
 
 
+def test_a_stream_does_not_go_on_without_its_checkpoint(empty_lake, inbox):
+    with empty_lake.change("restored without checkpoints") as change:
+        change.record_batch("counts", 3)
+    with pytest.raises(LostCheckpointError):
+        observations.keep_station_stats(empty_lake, inbox, "counts")
+
+
 def test_a_running_stream_corrects_old_hours_after_seeing_a_future_date(empty_lake, inbox, deliver):
     future = JANUARY_1 + 9000 * DAY
     stream = observations.keep_hourly_counts(empty_lake, Inbox(inbox.folder, interval="100 milliseconds"))
