@@ -1,13 +1,13 @@
 """The options of each command."""
 
+import inspect
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
 
 from rainledger.cli import commands
-from rainledger.functions.clock import now_ms
+from rainledger.functions.clock import Period, now_ms
 from rainledger.jobs.setup import DEFAULT_NAMES
 from rainledger.operators.snapshots import RETENTION_DAYS
 from rainledger.plans import all_queries
@@ -16,6 +16,7 @@ from rainledger.sources.pulls import FIRST_OFFSET, MAX_PAGE_LIMIT
 # The token comes from the environment, since arguments show in process lists and job logs.
 TOKEN_VARIABLE = "RAINLEDGER_TOKEN"
 
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 _URL_HELP = f"the service to ask, with its token in {TOKEN_VARIABLE}"
 
 
@@ -27,11 +28,27 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         options.token = os.environ.get(TOKEN_VARIABLE, "").strip()
         if not options.token:
             parser.error(f"--url needs the service's token in {TOKEN_VARIABLE}")
-        if "dataset" in options and not (options.dataset and options.start and options.end):
-            parser.error("--url needs --dataset, --start and --end")
+        if "dataset" in options and not (options.dataset and options.days):
+            parser.error("--url needs --dataset and --days")
+    if options.command is commands.stream and options.kind == "responses" and not options.pulls:
+        parser.error("the stream of responses needs --pulls")
+    if options.command is commands.query:
+        options.param = [(name, _query_argument(parser, options.name, name, text)) for name, text in options.param]
     return options
 
 
+def _query_argument(parser: ArgumentParser, query: str, name: str, text: str) -> object:
+    """Read the text as the type that the query's function declares for that argument."""
+    _, _, *further = inspect.signature(all_queries()[query]).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in further}
+    if name not in kinds:
+        parser.error(f"{query} takes {', '.join(kinds) or 'no parameters'}, not {name}")
+    try:
+        return getattr(kinds[name], "fromisoformat", kinds[name])(text)
+    except ValueError as error:
+        parser.error(f"{name}: {error}")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="rainledger",
@@ -51,6 +68,7 @@ def _parser() -> ArgumentParser:
     add("setup", commands.setup, _lake)
     add("import", commands.import_data, _lake, _data)
     add("ingest", commands.ingest, _lake, _source, _requests)
+    add("append", commands.append, _lake, _data)
     add("merge", commands.merge, _lake, _counting)
     add("maintain", commands.maintain, _lake, _retention)
     add("check", commands.check, _lake, _counting)
@@ -60,7 +78,7 @@ def _parser() -> ArgumentParser:
     refetch.add_argument("--url", required=True, help=_URL_HELP)
 
     retract = add("retract", commands.retract, _lake, _counting)
-    retract.add_argument("day", type=date.fromisoformat, help="the UTC day on which the runs were stamped")
+    retract.add_argument("days", type=Period.fromisoformat, metavar="FIRST[/LAST]", help="when the runs were stamped")
 
     export = add("export", commands.export, _lake)
     export.add_argument("consumer", help="the name under which its mark is kept")
@@ -69,21 +87,21 @@ def _parser() -> ArgumentParser:
     stream = add("stream", commands.stream, _lake)
     stream.add_argument("kind", choices=commands.STREAMS)
     stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("--pulls", metavar="FOLDER", help="holds api_pulls.parquet, for the stream of responses")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
 
-    sql = add("sql", commands.sql, _lake, _output)
-    sql.add_argument("statement")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="sets :NAME")
+    sql = add("sql", commands.sql, _lake, _result)
+    sql.add_argument("statement", help="may name parameters as :NAME")
 
-    query = add("query", commands.query, _data, _output)
+    query = add("query", commands.query, _data, _result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
 def _session(parser: ArgumentParser) -> None:
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine instead of a cluster")
-    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark")
+    parser.add_argument("--conf", **_PAIRS, help="a setting of Spark")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
 
 
@@ -100,8 +118,7 @@ def _source(parser: ArgumentParser) -> None:
     origin.add_argument("--url", help=_URL_HELP)
     origin.add_argument("--logged", metavar="FOLDER", help="holds api_pulls.parquet and api_responses.parquet")
     group.add_argument("--dataset", action="append", help="may be given several times")
-    group.add_argument("--start", type=date.fromisoformat, metavar="DAY")
-    group.add_argument("--end", type=date.fromisoformat, metavar="DAY", help="inclusive")
+    group.add_argument("--days", type=Period.fromisoformat, metavar="FIRST[/LAST]")
     group.add_argument("--first-offset", type=int, default=FIRST_OFFSET)
 
 
@@ -109,6 +126,7 @@ def _requests(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("how the service is asked")
     group.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
     group.add_argument("--connections", type=int, help="requests in flight; default: one per core")
+    group.add_argument("--retry-pause", type=float, default=0, metavar="SECONDS")
     group.add_argument("--stamp-ms", type=int, default=now_ms(), help="repeat a run's stamp to resume it; default: now")
 
 
@@ -123,8 +141,9 @@ def _retention(parser: ArgumentParser) -> None:
 
 
 def _data(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds each input table as <name>.parquet")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds each <table>.parquet, or is a lake")
 
 
-def _output(parser: ArgumentParser) -> None:
+def _result(parser: ArgumentParser) -> None:
+    parser.add_argument("--param", **_PAIRS, help="a parameter of the query")
     parser.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")

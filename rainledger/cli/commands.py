@@ -2,14 +2,14 @@
 
 from argparse import Namespace
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.errors import DriftError, FailedPullsError
-from rainledger.functions.clock import Period
 from rainledger.functions.readings import Counting
 from rainledger.jobs import counts
-from rainledger.jobs.ingest import IngestReport, Source, ingest_pulls, ranges_to_refetch
+from rainledger.jobs.ingest import IngestReport, Source, append_records, ingest_pulls, ranges_to_refetch
 from rainledger.jobs.maintenance import maintain_lake
 from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.progress import export_new_rows
@@ -31,6 +31,7 @@ STREAMS = {
     "outages": observations.keep_outages,
     "distinct-records": source.keep_distinct_records,
     "error-rate": source.keep_error_rate,
+    "responses": source.ingest_responses,
 }
 
 _SHOWN_ROWS = 50
@@ -72,6 +73,12 @@ def refetch(spark: SparkSession, options: Namespace) -> None:
         _require_no_failures(ingest_pulls(lake, pulls, _service(options), names))
 
 
+def append(spark: SparkSession, options: Namespace) -> None:
+    """Normalise the landed batches in the table raw_records, and append them to the fact table."""
+    lake, names = _open(spark, options)
+    _show(audit.run_counts(append_records(lake, read_table(spark, options.data, "raw_records"), names).appended))
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Add the new observations to the station counts and advance the mark."""
     counts.merge_station_stats(*_open(spark, options), counting=_counting(options))
@@ -101,9 +108,9 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 
 def retract(spark: SparkSession, options: Namespace) -> None:
-    """Withdraw one day's runs from the facts and from the station counts."""
+    """Withdraw the runs of some days from the facts and from the station counts."""
     lake, names = _open(spark, options)
-    _show(audit.run_counts(counts.retract_runs(lake, Period(options.day, options.day), names, _counting(options))))
+    _show(audit.run_counts(counts.retract_runs(lake, options.days, names, _counting(options))))
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -115,7 +122,10 @@ def export(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     lake, _ = _open(spark, options)
-    STREAMS[options.kind](lake, Inbox(options.inbox, options.files_per_batch, options.interval)).awaitTermination()
+    job = STREAMS[options.kind]
+    if job is source.ingest_responses:
+        job = partial(job, read_pulls=partial(read_table, spark, options.pulls, "api_pulls"))
+    job(lake, Inbox(options.inbox, options.files_per_batch, options.interval)).awaitTermination()
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -126,8 +136,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(all_queries()[options.name](spark, options.data), options)
+    """Run a ready-made query on a folder of Parquet tables, or on a schema of a warehouse."""
+    _deliver(all_queries()[options.name](spark, options.data, **dict(options.param)), options)
 
 
 def _open(spark: SparkSession, options: Namespace) -> tuple[Lake, Names]:
@@ -143,12 +153,12 @@ def _pulls_and_source(spark: SparkSession, options: Namespace) -> tuple[DataFram
     if options.logged:
         pulls, responses = read_tables(spark, options.logged, "api_pulls", "api_responses")
         return pulls, responses
-    ranges = date_ranges(spark, options.dataset, Period(options.start, options.end))
+    ranges = date_ranges(spark, options.dataset, options.days)
     return plan_pulls(ranges, options.stamp_ms, options.first_offset, options.page_limit), _service(options)
 
 
 def _service(options: Namespace) -> Service:
-    return Service(HttpEndpoint(options.url, options.token), options.connections)
+    return Service(HttpEndpoint(options.url, options.token), options.connections, options.retry_pause)
 
 
 def _require_no_failures(report: IngestReport) -> None:

@@ -29,6 +29,10 @@ class MissingTableError(JobError):
     """The lake has no table of that name, as when it was never set up."""
 
 
+class TableInUseError(JobError):
+    """Rows were to be imported into a table that is not new."""
+
+
 class FailedPullsError(JobError):
     """Some pulls yielded nothing, although the others were ingested."""
 

@@ -61,6 +61,16 @@ class Period:
     first_day: date
     last_day: date
 
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"a period cannot end on {self.last_day}, before its start on {self.first_day}")
+
+    @classmethod
+    def fromisoformat(cls, text: str) -> "Period":
+        """Read ``2010-01-01/2010-03-31``, or a single day."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @property
     def start_ms(self) -> int:
         return midnight_ms(self.first_day)

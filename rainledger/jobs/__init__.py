@@ -1 +1 @@
-"""Jobs that change a lake. Each publishes all of its writes or none, and is safe to run again."""
+"""Jobs that change a lake. Each publishes all of its writes or none, so one that failed can be run again."""

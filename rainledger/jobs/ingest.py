@@ -5,6 +5,7 @@ Nothing is deduplicated here: the fact table records everything that was ingeste
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NA
     with lake.change("append landed records") as change:
         partitions = change.append(names.observations, accepted_observations(raw_records, F.col("batch_ms")))
         appended = change.read(names.observations, partitions)
-        rejected = _append(change, names.rejected_landed, rejected_records(raw_records))
+        rejected = _log(change, names.rejected_landed, rejected_records(raw_records).hint("rebalance"))
     # One row per batch, and so no more than the fact table has partitions.
     empty = rejected.select("batch_ms").distinct().subtract(appended.select(STAMP).distinct())
     refused = sorted(stamp for (stamp,) in empty.collect())
@@ -89,11 +90,11 @@ def ingest_pulls(
 ) -> IngestReport:
     """Read the pages of the unfinished pulls and append their records.
 
-    How each pull ended goes to the pull log, and records with a faulty value to their own table.
-    Both are published together with the facts, so a pull is appended wholly or not at all, and a
-    restart takes up exactly the pulls that are left. A long ingest can be published in several
-    ``steps``, so that a stop loses the work of one step only. An ingest that yields no rows at all
-    is refused.
+    How each pull ended goes to the pull log, what the service answered to the response log, and
+    records with a faulty value to their own table. All are published together with the facts, so
+    a pull is appended wholly or not at all, and a restart takes up exactly the pulls that are left.
+    A long ingest can be published in several ``steps``, so that a stop loses the work of one step
+    only. An ingest that yields no rows at all is refused.
     """
     report = IngestReport()
     with lake.change("ingest") as change:
@@ -127,13 +128,19 @@ def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
 
 def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names, report: IngestReport) -> None:
     """Write the outcomes, facts and rejects of some pulls, and add their numbers to ``report``."""
+    if isinstance(source, Service):
+        responses = source.fetch(pulls, store=partial(_log, change, names.response_log))
+    else:
+        responses = lookup(source, pulls.select("pull_id"), ["pull_id"], "semi")
+
     # Each body is parsed once. The pages stay partitioned by their key, so joins on it leave them in place.
-    with cached(parse_pages(first_successes(_responses(pulls, source))).drop("malformed_body")) as pages:
-        outcomes = _append(change, names.pull_log, with_outcomes(pulls, pages))
+    with cached(parse_pages(first_successes(responses)).drop("malformed_body")) as pages:
+        outcomes = _log(change, names.pull_log, with_outcomes(pulls, pages))
         delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
         records = page_records(delivered, *PAGE_KEY, STAMP)
         change.append(names.observations, accepted_observations(records, F.col(STAMP)))
-        rejected = _append(change, names.rejected_records, rejected_records(records)).count()
+        rejected = _log(change, names.rejected_records, rejected_records(records).hint("rebalance")).count()
+
     delivered_records = F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received")))
     ended, failed, received = outcomes.agg(F.count("*"), F.count_if(has_failed()), delivered_records).first()
     report.pulls += ended
@@ -142,13 +149,7 @@ def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names,
     report.rejected_records += rejected
 
 
-def _responses(pulls: DataFrame, source: Source) -> DataFrame:
-    if isinstance(source, Service):
-        return source.fetch(pulls)
-    return lookup(source, pulls.select("pull_id"), ["pull_id"], "semi")
-
-
-def _append(change: Change, table: str, rows: DataFrame) -> DataFrame:
-    """Append, in few files, to a table that is created on first use. Return the rows as stored."""
+def _log(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Append to a table that is created on first use, and return the rows as stored."""
     change.create(table, rows.schema)
-    return change.read(table, change.append(table, rows.hint("rebalance")))
+    return change.read(table, change.append(table, rows))

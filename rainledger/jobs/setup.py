@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.errors import TableInUseError
 from rainledger.schemas import JOB_STATE, OBSERVATIONS, STAMP, STATION_STATS
 from rainledger.sources.lake import Lake
 
@@ -18,7 +19,8 @@ class Names:
     observations: str = "observations"
     station_stats: str = "station_stats"
     job_state: str = "job_state"
-    pull_log: str = "pull_log"
+    pull_log: str = "api_pulls"
+    response_log: str = "api_responses"
     rejected_records: str = "rejected_records"
     rejected_landed: str = "rejected_landed_records"
     removable_files: str = "removable_files"
@@ -51,7 +53,7 @@ def import_tables(
     station_stats: DataFrame | None = None,
     job_state: DataFrame | None = None,
 ) -> None:
-    """Copy tables that were kept elsewhere into the lake, as one version."""
+    """Copy tables that were kept elsewhere into the lake, as one version, unless it has used them."""
     sources = [
         (names.observations, observations, OBSERVATIONS, STAMP),
         (names.station_stats, station_stats, STATION_STATS, None),
@@ -61,6 +63,8 @@ def import_tables(
         for name, rows, schema, partition_by in sources:
             if rows is not None:
                 change.create(name, schema, partition_by)
+                if change.table(name).folders:
+                    raise TableInUseError(f"{name} has been written to, so an import could double its rows")
                 change.append(name, rows)
 
 

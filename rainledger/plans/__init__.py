@@ -8,7 +8,6 @@ same results independently as DuckDB SQL, which the tests compare them with.
 import importlib
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +16,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = ("nightly", "source", "records", "counts", "storage", "audit", "availability", "rain", "streams")
 
 
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module defines, by name."""
-    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
-    return {name: query for name, query in functions.items() if query.__module__ == module.__name__ and name[0] != "_"}
-
-
 def all_queries() -> dict[str, Query]:
-    """Every ready-made query by name, topic after topic."""
-    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
-    return {name: query for module in modules for name, query in queries_in(module).items()}
+    """Every ready-made query by name: the public functions that the topic modules define."""
+    queries = {}
+    for topic in TOPICS:
+        module = importlib.import_module(f"{__name__}.{topic}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = function
+    return queries

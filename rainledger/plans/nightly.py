@@ -74,14 +74,14 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stats_after_stop(
-    spark: SparkSession, data_dir: str, merge_days: tuple[date, date] = (date(2010, 2, 1), date(2010, 3, 1))
+    spark: SparkSession, data_dir: str, first_day: date = date(2010, 2, 1), second_day: date = date(2010, 3, 1)
 ) -> DataFrame:
     """Merge the facts as they stood on two days and as they are now. Returns the counts and mark.
 
     The second merge is stopped between its counts and its mark and restarted; the third runs twice.
     """
     observations = read_table(spark, data_dir, "observations")
-    first, second = (observations.filter(F.col(STAMP) < midnight_ms(day)) for day in merge_days)
+    first, second = (observations.filter(F.col(STAMP) < midnight_ms(day)) for day in (first_day, second_day))
     lake = working_lake(spark, data_dir)
     create_tables(lake)
     merge = partial(counts.merge_station_stats, counting=Counting(null_is_station=True))

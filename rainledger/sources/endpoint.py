@@ -86,21 +86,29 @@ class HttpEndpoint:
 
 @dataclass(frozen=True)
 class Service:
-    """The remote service. ``connections`` is the number of requests in flight, by default one per core."""
+    """The remote service, and how hard to press it.
+
+    ``connections`` is the number of requests in flight, by default one per core. After a failed
+    attempt, the next one waits ``retry_pause_seconds``.
+    """
 
     transport: Transport
     connections: int | None = None
+    retry_pause_seconds: float = 0
     wave_growth: int = 256
 
-    def fetch(self, pulls: DataFrame) -> DataFrame:
+    def fetch(self, pulls: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Request every page of the pulls and return the log of all attempts.
 
         The first wave asks for each pull's first page. The count it reports tells which pages
         follow, and later waves ask for them side by side, until no count reaches further. A wave
         takes at most ``wave_growth`` times as many pages of a pull as the one before, so a count
-        that is wildly wrong does not flood the service. Each wave is stored as soon as it is
-        fetched: a lost executor repeats only its own requests, and later steps see the same replies.
+        that is wildly wrong does not flood the service.
+
+        ``store`` writes each wave and returns it as written, by default in the shared folder. So a
+        lost executor repeats only its own requests, and all later steps see the same replies.
         """
+        store = store or partial(materialize, label="responses")
         unknown = F.lit(None).cast("long")
         cursors = pulls.select(*_PULL, F.col("first_offset").alias("next_offset"), unknown.alias("known_count"))
         step, first = F.col("page_limit"), F.col("next_offset")
@@ -109,14 +117,41 @@ class Service:
             most_pages = min(self.wave_growth ** len(waves), _LARGEST_WAVE)
             last = F.least(first + step * (most_pages - 1), "known_count")
             asking = cursors.withColumn("offsets", F.sequence(first, last, step))
-            waves.append(self._request(asking.select(*_PULL, F.explode("offsets").alias("page_offset"))))
+            pages = asking.select(*_PULL, F.explode("offsets").alias("page_offset"))
+            waves.append(store(self._request(pages)))
             cursors = checkpoint(_advance(asking.withColumn("asked", F.array_size("offsets")), waves[-1]))
         return reduce(DataFrame.unionByName, waves)
 
     def _request(self, pages: DataFrame) -> DataFrame:
         tasks = self.connections or pages.sparkSession.sparkContext.defaultParallelism
         spread = pages.repartition(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
-        return materialize(spread.mapInArrow(partial(_request_pages, self.transport), API_RESPONSES), "responses")
+        return spread.mapInArrow(self._request_batches, API_RESPONSES)
+
+    def _request_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(API_RESPONSES)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist([entry for page in pages for entry in self._attempts(page)], schema)
+
+    def _attempts(self, page: dict) -> Iterator[dict]:
+        """Ask for a page until it succeeds or its attempts are used up, with a log row for each."""
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            if attempt > 1:
+                time.sleep(self.retry_pause_seconds)
+            requested_at, started = datetime.now(UTC), time.monotonic()
+            status, body = self.transport(PageRequest(**page, attempt=attempt))
+            yield {
+                "pull_id": page["pull_id"],
+                "page_offset": page["page_offset"],
+                "attempt": attempt,
+                "requested_at": requested_at,
+                "elapsed_ms": int((time.monotonic() - started) * 1000),
+                "http_status": status,
+                "body": body,
+            }
+            if status is not None and status < FIRST_ERROR_STATUS:
+                return
 
 
 def _advance(cursors: DataFrame, wave: DataFrame) -> DataFrame:
@@ -134,30 +169,3 @@ def _advance(cursors: DataFrame, wave: DataFrame) -> DataFrame:
         F.coalesce("latest_count", "known_count").alias("known_count"),
     )
     return moved.filter(F.col("next_offset") <= F.col("known_count"))
-
-
-def _request_pages(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(API_RESPONSES)
-    for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-            pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
-            log = [entry for page in pages for entry in _attempts(transport, page)]
-            yield pa.RecordBatch.from_pylist(log, schema)
-
-
-def _attempts(transport: Transport, page: dict) -> Iterator[dict]:
-    """Ask for a page until it succeeds or its attempts are used up, with a log row for each."""
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        requested_at, started = datetime.now(UTC), time.monotonic()
-        status, body = transport(PageRequest(**page, attempt=attempt))
-        yield {
-            "pull_id": page["pull_id"],
-            "page_offset": page["page_offset"],
-            "attempt": attempt,
-            "requested_at": requested_at,
-            "elapsed_ms": int((time.monotonic() - started) * 1000),
-            "http_status": status,
-            "body": body,
-        }
-        if status is not None and status < FIRST_ERROR_STATUS:
-            return

@@ -1,14 +1,24 @@
-"""Input tables kept as plain Parquet."""
+"""Input tables by name, from a folder of plain Parquet tables or from a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.schemas import INPUT_TABLES
+from rainledger.sources.lake import Lake
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read tables with their declared columns.
 
+    If ``data_dir`` is the root of a lake, they all come from its latest version. Otherwise each is
+    the file or folder ``<data_dir>/<name>.parquet``.
+    """
+    lake = Lake(spark, data_dir)
+    if version := lake.latest().number:
+        return [lake.read(name, version).select(*INPUT_TABLES[name].names) for name in names]
+    return [spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet") for name in names]
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table, as :func:`read_tables` does."""
+    (table,) = read_tables(spark, data_dir, name)
+    return table

@@ -4,15 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from rainledger.cli import commands, main
-from rainledger.schemas import OBSERVATIONS
+from rainledger.schemas import API_RESPONSES
 from rainledger.sources.lake import Lake
 from tests.awkward import write_tables
-from tests.builders import JANUARY_1, MISSING, arrow_table, body, fact, numbering_service, pull, response
+from tests.builders import JANUARY_1, MISSING, arrow_table, body, fact, landed, numbering_service, pull, response
 from tests.support import assert_rows
 
 # The address and the token below are made up for the tests.
 SERVICE = ["--url", "https://gauges.invalid/data"]
-DAYS = ["--start", "2010-01-01", "--end", "2010-01-31"]
+DAYS = ["--days", "2010-01-01/2010-01-31"]
 
 
 @pytest.fixture
@@ -75,17 +75,25 @@ def test_stages_one_by_one_on_imported_tables(spark, command, warehouse, tmp_pat
 
 
 def test_a_stream_takes_what_has_arrived(command, warehouse, tmp_path):
+    write_tables(tmp_path, api_pulls=[pull(1)])
     (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table(OBSERVATIONS, [fact()]), tmp_path / "inbox" / "rows.parquet")
-    assert command("stream", "station-stats", f"{tmp_path}/inbox") == 0
-    assert_rows(warehouse.read("live_station_stats"), [("N:1", 1, 0, 0.0)])
-
-
-def test_a_query_by_name_with_options_from_a_file(spark, tmp_path, capsys):
-    write_tables(tmp_path, observations=[fact("the station")])
-    (tmp_path / "options").write_text(f"--data={tmp_path}\n")
-    assert main(["query", "recompute_station_stats", f"@{tmp_path}/options"], spark) == 0
-    assert "the station" in capsys.readouterr().out
+    pq.write_table(arrow_table(API_RESPONSES, [response(1, 1, body(1, 7))]), tmp_path / "inbox" / "log.parquet")
+    assert command("stream", "responses", f"{tmp_path}/inbox", "--pulls", str(tmp_path)) == 0
+    assert command("stream", "error-rate", f"{tmp_path}/inbox") == 0
+    assert_rows(warehouse.read("page_observations").select("value"), [(7,)])
+    assert warehouse.read("error_rate").count() == 3
+
+
+def test_a_query_on_the_warehouse_with_a_parameter_and_options_from_a_file(spark, command, warehouse, tmp_path):
+    write_tables(tmp_path, raw_records=[landed(1)])
+    assert command("setup") == command("append", "--data", str(tmp_path)) == 0
+    (tmp_path / "options").write_text(f"--data={warehouse.root}\n--output={tmp_path}/answer\n")
+    query = ["query", "station_day_coverage", f"@{tmp_path}/options", "--param"]
+    assert main([*query, "period", "2009-12-31/2010-01-01"], spark) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer").select("status"), [("silent",), ("clean",)])
+    for mistake in (["period", "2010-01-02/2010-01-01"], ["days", "2010-01-01"]):
+        with pytest.raises(SystemExit, match="2"):
+            main([*query, *mistake], spark)
 
 
 def test_a_job_on_a_warehouse_that_was_never_set_up_fails(command, caplog):

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 
 from rainledger.functions.clock import Period
 from rainledger.jobs.ingest import IngestReport, ingest_pulls, ranges_to_refetch
+from rainledger.operators.source_health import retry_report
 from rainledger.schemas import API_PULLS
 from rainledger.sources.endpoint import HttpEndpoint, PageRequest, Service
 from rainledger.sources.pulls import date_ranges, plan_pulls
@@ -116,6 +117,8 @@ def test_a_page_gets_three_attempts_and_a_failed_pull_can_be_refetched(spark, la
 
     asked = pulls(spark, pull(1, dataset="recovers"), pull(2, dataset="fails"))
     assert ingest_pulls(lake, asked, Service(flaky, connections=2)) == IngestReport(2, 1, 3, 0)
+    retries = retry_report(lake.read("api_responses"))
+    assert_rows(retries.select("pull_id", "recovered", "given_up", "failed_attempts"), [(1, 1, 0, 2), (2, 0, 1, 3)])
     assert_rows(ranges_to_refetch(lake), [("fails", date(2010, 1, 1), date(2010, 1, 2), 2)])
 
     again = plan_pulls(ranges_to_refetch(lake), stamp_ms=20)
@@ -123,6 +126,12 @@ def test_a_page_gets_three_attempts_and_a_failed_pull_can_be_refetched(spark, la
     assert ranges_to_refetch(lake).isEmpty()
 
 
+def test_retries_can_pause(spark):
+    log = Service(lambda request: (429, None), connections=1, retry_pause_seconds=0.2).fetch(pulls(spark, pull(1)))
+    (first,), _, (third,) = sorted(rows_of(log.select("requested_at")))
+    assert (third - first).total_seconds() >= 0.4
+
+
 def test_planned_pulls_keep_their_ids_under_the_same_stamp(spark):
     ranges = date_ranges(spark, ["A", "B", "A"], Period(date(2010, 1, 1), date(2010, 1, 9)))
     first, same, later = (plan_pulls(ranges, stamp) for stamp in (10, 10, 11))

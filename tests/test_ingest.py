@@ -53,17 +53,17 @@ def values(lake, table="observations"):
 def test_an_ingest_reports_failed_pulls_and_rejected_records(lake, source):
     assert ingest_pulls(lake, *source) == IngestReport(pulls=3, failed_pulls=1, appended_rows=3, rejected_records=1)
     assert_rows(lake.read("observations"), [fact("N:1", *row, attributes=("", "", "A")) for row in INGESTED])
-    assert_rows(lake.read("pull_log").select("outcome"), [("complete",), ("request_failed",), ("complete",)])
+    assert_rows(lake.read("api_pulls").select("outcome"), [("complete",), ("request_failed",), ("complete",)])
     assert_rows(lake.read("rejected_records").select("pull_id", "page_offset", "position", "value"), [(1, 1, 2, "T")])
 
 
-@pytest.mark.parametrize("table", ["pull_log", "observations", "rejected_records"])
+@pytest.mark.parametrize("table", ["api_pulls", "observations", "rejected_records"])
 def test_a_stopped_ingest_resumes_without_loss_or_repeats(spark, lake, source, table):
     with stopping_after_write(lake, table, writes=2) as stopping:
         ingest_pulls(stopping, *source, steps=2)
     restarted = Lake(spark, lake.root)
     assert_rows(values(restarted), INGESTED[:2])
-    assert_rows(restarted.read("pull_log").select("pull_id"), [(1,), (2,)])
+    assert_rows(restarted.read("api_pulls").select("pull_id"), [(1,), (2,)])
 
     assert ingest_pulls(restarted, *source) == IngestReport(pulls=1, appended_rows=1)
     finished = restarted.latest()

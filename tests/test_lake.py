@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from rainledger.errors import ConcurrentChangeError, MissingTableError, SchemaMismatchError
+from rainledger.errors import ConcurrentChangeError, MissingTableError, SchemaMismatchError, TableInUseError
 from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake
 from rainledger.schemas import JOB_STATE
 from rainledger.sources.lake import Lake
@@ -91,6 +91,13 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, empty_lake):
     assert empty_lake.latest().table("days").folders_of([monday]) == untouched != []
 
 
+def test_an_import_is_not_repeated(spark, lake):
+    import_tables(lake, observations=facts(spark, fact()))
+    with pytest.raises(TableInUseError):
+        import_tables(lake, observations=facts(spark, fact()))
+    assert lake.read("observations").count() == 1
+
+
 def test_table_names_are_checked(empty_lake):
     with pytest.raises(MissingTableError):
         empty_lake.read("observations")
