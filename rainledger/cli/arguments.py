@@ -73,6 +73,7 @@ def _parser() -> ArgumentParser:
     add("maintain", commands.maintain, _lake, _retention)
     add("check", commands.check, _lake, _counting)
     add("repair", commands.repair, _lake, _counting)
+    add("history", commands.history, _lake)
 
     refetch = add("refetch", commands.refetch, _lake, _requests)
     refetch.add_argument("--url", required=True, help=_URL_HELP)
@@ -93,6 +94,7 @@ def _parser() -> ArgumentParser:
 
     sql = add("sql", commands.sql, _lake, _result)
     sql.add_argument("statement", help="may name parameters as :NAME")
+    sql.add_argument("--version", type=int, help="read the tables as they were; default: the latest")
 
     query = add("query", commands.query, _data, _result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -5,6 +5,7 @@ from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.errors import DriftError, FailedPullsError
 from rainledger.functions.readings import Counting
@@ -128,10 +129,17 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     job(lake, Inbox(options.inbox, options.files_per_batch, options.interval)).awaitTermination()
 
 
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Show the newest versions of the tables, and which job published each."""
+    lake, _ = _open(spark, options)
+    versions = lake.history().select("number", F.timestamp_millis("committed_ms").alias("committed_at"), "operation")
+    _show(versions.orderBy(F.desc("number")))
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query on the latest version of the tables."""
+    """Run a Spark SQL query on the tables."""
     lake, _ = _open(spark, options)
-    lake.create_views()
+    lake.create_views(options.version)
     _deliver(spark.sql(options.statement, dict(options.param)), options)
 
 

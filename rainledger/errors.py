@@ -21,8 +21,8 @@ class VerificationError(JobError):
     """A rewritten table does not hold the same rows as its source."""
 
 
-class ExpiredVersionError(JobError):
-    """The lake version asked for is past its retention, so its files may be gone."""
+class MissingVersionError(JobError):
+    """The lake version asked for was never published, or has expired so that its files may be gone."""
 
 
 class MissingTableError(JobError):

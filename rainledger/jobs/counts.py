@@ -15,6 +15,7 @@ from rainledger.functions.readings import DEFAULT_COUNTING, Counting, missing_sh
 from rainledger.jobs.progress import facts, pending_increment, store_mark
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators import station_stats
+from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.marks import Increment, newer_than, read_mark
 from rainledger.operators.station_stats import COUNTS
 from rainledger.schemas import STAMP
@@ -111,7 +112,7 @@ def refresh_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
         store_mark(change, names, names.daily_job, increment)
 
     stored = before.select(*_STATION_DAY, F.struct(*COUNTS).alias("stored"))
-    changed = deltas.join(stored, _STATION_DAY, "left").select(
+    changed = with_stored(deltas, stored, _STATION_DAY).select(
         *_STATION_DAY,
         F.when(F.col("stored").isNull(), "insert").otherwise("update").alias("action"),
         F.col("total_observations").alias("total_delta"),

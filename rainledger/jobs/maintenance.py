@@ -6,7 +6,6 @@ No job here deletes a stored file. They write lists for whatever owns the storag
 import logging
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +33,9 @@ def maintain_lake(
 
 def expire_versions(lake: Lake, now_ms: int, retention_days: float = RETENTION_DAYS) -> None:
     """Drop the versions committed before the retention period, but never the current one."""
-    start_ms = retention_start_ms(now_ms, retention_days)
     with lake.change("expire versions") as change:
-        recent = (version.number for version in lake.history() if version.committed_ms >= start_ms)
-        oldest_kept = next(recent, change.base.number)
+        recent = lake.history().filter(F.col("committed_ms") >= retention_start_ms(now_ms, retention_days))
+        (oldest_kept,) = recent.agg(F.least(F.min("number"), F.lit(change.base.number))).first()
         change.expire_before(oldest_kept)
     log.info("Versions of %s are kept from %d on", lake.root, oldest_kept)
 
@@ -46,9 +44,9 @@ def unused_files(lake: Lake, now_ms: int, retention_days: float = RETENTION_DAYS
     """The old data files that no kept version holds: replaced ones, and those of stopped jobs."""
     old = lake.list_files().filter(is_old("modified_at", now_ms, retention_days))
     # Read after the listing, so that a version published meanwhile still protects its files.
-    used = {folder for version in lake.history() for table in version.tables.values() for folder in table.folders}
-    folders = lake.spark.createDataFrame(pa.table({"folder": pa.array(used, pa.string())}))
-    return old.join(folders, "folder", "anti").select("path", "table_name", "size_bytes")
+    tables = lake.history().select(F.explode("tables").alias("table_name", "table"))
+    used = tables.select("table_name", F.explode("table.folders").alias("folder"))
+    return old.join(used, ["table_name", "folder"], "anti").select("path", "table_name", "size_bytes")
 
 
 def plan_maintenance(

@@ -45,6 +45,15 @@ def outer_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_ma
     return lookup(rows, table, keys, "left", null_matches).unionByName(unmatched, allowMissingColumns=True)
 
 
+def with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to a batch of ``rows`` the columns of their match in a table that may be far larger.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table for even
+    a tiny batch. So the table is first cut down to the batch's keys, which it can broadcast.
+    """
+    return rows.join(stored.join(rows.select(*keys), list(keys), "semi"), list(keys), "left")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its whole group to each row, without gathering the group in one task.
 

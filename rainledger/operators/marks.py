@@ -36,6 +36,7 @@ def mark_of(state: DataFrame, job: str) -> DataFrame:
 
 
 def read_mark(state: DataFrame, job: str) -> int:
+    """:func:`mark_of` as a number, with which Spark skips partitions and row groups before it starts."""
     return mark_of(state, job).first()["mark_ms"]
 
 
@@ -78,13 +79,7 @@ def backlog(observations: DataFrame, state: DataFrame) -> DataFrame:
     """
     marks = state.dropna(subset="pipeline_name").groupBy("pipeline_name").agg(_stored_mark())
     pending = newer_than(observations, marks.agg(F.min("mark_ms")).scalar())
-    parts = pending.groupingSets([[STAMP], ["station"]], STAMP, "station").agg(
-        (F.grouping(STAMP) == 0).alias("is_run"), F.count("*").alias("rows"), F.max(F.col(STAMP) + 0).alias("at")
-    )
-    # A station waits for a job exactly if its newest row does, so it counts once, at that run.
-    runs = parts.groupBy("at").agg(
-        F.sum(F.when(F.col("is_run"), F.col("rows"))).alias("rows"), F.count("station").alias("stations")
-    )
+    runs = _runs(pending)
     timeline = runs.withColumn("run", F.col("at")).unionByName(
         marks.withColumn("at", F.col("mark_ms")), allowMissingColumns=True
     )
@@ -99,3 +94,15 @@ def backlog(observations: DataFrame, state: DataFrame) -> DataFrame:
         F.min("run").over(later).alias("oldest_pending_ms"),
         F.coalesce(F.max("run").over(later), "mark_ms").alias("next_mark_ms"),
     ).dropna(subset="pipeline_name")
+
+
+def _runs(observations: DataFrame) -> DataFrame:
+    """Per stamp, called ``at``: its ``rows``, and the ``stations`` whose newest row it brought.
+
+    A station waits for a job exactly if its newest row does, so these counts can be added up.
+    """
+    rows = observations.withColumn("run", F.col(STAMP))
+    by_run_or_station = rows.groupingSets([["run"], ["station"]], "run", "station")
+    parts = by_run_or_station.agg(F.count("*").alias("rows"), F.max(STAMP).alias("at"))
+    run_rows = F.when(F.isnotnull("run"), F.col("rows"))
+    return parts.groupBy("at").agg(F.sum(run_rows).alias("rows"), F.count("station").alias("stations"))

@@ -40,25 +40,7 @@ def storms(observations: DataFrame, max_gap_ms: int = 6 * HOUR_MS) -> DataFrame:
     are first summed per slot of ``max_gap_ms``. A storm covers its slots without a hole, so its
     missing readings are those of its slots, less those before its start and after its end.
     """
-    date, wet = F.col("date"), is_wet()
-    rows = rain_readings(observations).filter(wet | is_missing()).withColumn("slot", floor_div(date, max_gap_ms))
-    in_slot = Window.partitionBy("station", "slot")
-    framed = rows.withColumns(
-        {"start_ms": F.min(F.when(wet, date)).over(in_slot), "end_ms": F.max(F.when(wet, date)).over(in_slot)}
-    )
-    start, end = F.col("start_ms"), F.col("end_ms")
-    slots = (
-        framed.dropna(subset="start_ms")
-        .groupBy("station", "slot", "start_ms", "end_ms")
-        .agg(
-            F.count_if(wet).alias("wet_readings"),
-            F.sum(F.when(wet, F.col("value"))).alias("rain_total"),
-            F.max(F.when(wet, F.struct("value", (-date).alias("earliness")))).alias("peak"),
-            F.count_if(~wet).alias("missing"),
-            F.struct(start, F.count_if(date < start).alias("missing")).alias("head"),
-            F.struct(end, F.count_if(date > end).alias("missing")).alias("tail"),
-        )
-    )
+    slots = _wet_slots(rain_readings(observations), max_gap_ms)
     totals = {"wet_readings": F.sum, "rain_total": F.sum, "missing": F.sum, "peak": F.max, "head": F.min, "tail": F.max}
     return merge_spans(slots, ["station"], max_gap_ms, totals).select(
         "station",
@@ -72,6 +54,28 @@ def storms(observations: DataFrame, max_gap_ms: int = 6 * HOUR_MS) -> DataFrame:
     )
 
 
+def _wet_slots(readings: DataFrame, slot_ms: int) -> DataFrame:
+    """Per station and slot with a wet reading: the span, sums and ``peak`` of its wet readings.
+
+    ``missing`` counts the slot's missing readings, of which ``head`` has those before the span and
+    ``tail`` those after it. Each of the two leads with its time, so that it can be ordered by that.
+    """
+    date, wet, start, end = F.col("date"), is_wet(), F.col("start_ms"), F.col("end_ms")
+    rows = readings.filter(wet | is_missing()).withColumn("slot", floor_div(date, slot_ms))
+    in_slot = Window.partitionBy("station", "slot")
+    wet_date = F.when(wet, date)
+    framed = rows.withColumns({"start_ms": F.min(wet_date).over(in_slot), "end_ms": F.max(wet_date).over(in_slot)})
+    slots = framed.dropna(subset="start_ms").groupBy("station", "slot", "start_ms", "end_ms")
+    return slots.agg(
+        F.count_if(wet).alias("wet_readings"),
+        F.sum(F.when(wet, F.col("value"))).alias("rain_total"),
+        F.max(F.when(wet, F.struct("value", (-date).alias("earliness")))).alias("peak"),
+        F.count_if(~wet).alias("missing"),
+        F.struct(start, F.count_if(date < start).alias("missing")).alias("head"),
+        F.struct(end, F.count_if(date > end).alias("missing")).alias("tail"),
+    )
+
+
 def wettest_hours(observations: DataFrame) -> DataFrame:
     """Each station's wettest sliding hour of every month; of equal hours, the earliest.
 

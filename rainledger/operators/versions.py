@@ -16,6 +16,7 @@ from rainledger.functions.readings import (
     missing_share,
     network,
 )
+from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.normalize import accepted_observations
 from rainledger.schemas import READING_KEY, STAMP
 
@@ -68,7 +69,7 @@ def compare_to_stored(source: DataFrame, target: DataFrame) -> DataFrame:
         .when(F.col("old_value").eqNullSafe(F.col("value")), "same")
         .otherwise("update")
     )
-    return source.join(stored, list(READING_KEY), "left").select(
+    return with_stored(source, stored, READING_KEY).select(
         *READING_KEY, action.alias("action"), "old_value", F.col("value").alias("new_value"), "record_id"
     )
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainledger.errors import ConcurrentChangeError, ExpiredVersionError, MissingTableError, SchemaMismatchError
+from rainledger.errors import ConcurrentChangeError, MissingTableError, MissingVersionError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
 from rainledger.session import overridden
 from rainledger.sources.storage import Folder
@@ -33,6 +33,7 @@ _TABLE_NAME = "[A-Za-z][A-Za-z0-9_]*"
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
+_HISTORY = "number long, operation string, committed_ms long, tables map<string, struct<folders array<string>>>"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -81,7 +82,9 @@ class Lake:
         self._newest_seen = Version()
 
     def latest(self) -> Version:
-        # Numbers have no holes, so strides that double and then halve find the last one.
+        """The newest version that any job has published."""
+        # Version files stay for good and their numbers have no holes, so strides that double
+        # and then halve find the last one without a listing.
         number, stride = self._newest_seen.number, 1
         while stride:
             if self._log.exists(_version_file(number + stride)):
@@ -91,19 +94,24 @@ class Lake:
         self._newest_seen = self._load(number)
         return self._newest_seen
 
-    def version(self, number: int) -> Version:
-        if 0 < number < self.latest().oldest_kept:
-            raise ExpiredVersionError(f"version {number} of {self.root} has expired")
+    def version(self, number: int | None = None) -> Version:
+        """A version that is still kept, by default the latest."""
+        latest = self.latest()
+        if number is None or number == latest.number:
+            return latest
+        if not latest.oldest_kept <= number < latest.number:
+            raise MissingVersionError(f"{self.root} keeps the versions {latest.oldest_kept} to {latest.number}")
         return self._load(number)
 
-    def history(self) -> Iterator[Version]:
-        """The versions that have not expired, oldest first."""
+    def history(self) -> DataFrame:
+        """One row per version that has not expired, with the ``folders`` of each of its ``tables``."""
         latest = self.latest()
-        return map(self._load, range(latest.oldest_kept, latest.number + 1))
+        paths = [f"{self._log.path}/{_version_file(number)}" for number in range(latest.oldest_kept, latest.number + 1)]
+        return self._open(self.spark.read.format("json").schema(_HISTORY).option("mode", "FAILFAST"), paths)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table at the latest or a given version. Later changes do not show in the result."""
-        table = (self.latest() if version is None else self.version(version)).table(name)
+        table = self.version(version).table(name)
         return self.read_folders(name, table, table.folders)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -111,13 +119,13 @@ class Lake:
         with self.change(f"create {name}") as change:
             change.create(name, schema, partition_by)
 
-    def create_views(self) -> None:
-        """Make every table, all at the latest version, a temporary view for Spark SQL."""
-        version = self.latest()
-        for name in version.tables:
-            self.read(name, version.number).createOrReplaceTempView(name)
+    def create_views(self, version: int | None = None) -> None:
+        """Make every table of the latest or a given version a temporary view for Spark SQL."""
+        for name, table in self.version(version).tables.items():
+            self.read_folders(name, table, table.folders).createOrReplaceTempView(name)
 
     def read_folders(self, name: str, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of a table. Filters on its partition column skip whole folders."""
         if not folders:
             return self.spark.createDataFrame([], table.ddl).limit(0)
         base = f"{self.root}/{name}"
@@ -196,6 +204,7 @@ class Change:
         return self._tables.get(name) or self.base.table(name)
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those in the given folders."""
         table = self.table(name)
         return self.lake.read_folders(name, table, table.folders if folders is None else folders)
 

@@ -1,5 +1,7 @@
 """The command line runs the jobs, and its exit status tells a scheduler how they went."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -73,6 +75,10 @@ def test_stages_one_by_one_on_imported_tables(spark, command, warehouse, tmp_pat
     assert command("retract", "2010-01-01") == 0
     assert_rows(warehouse.read("station_stats"), [("N:1", 1, 0, 0.0)])
 
+    capsys.readouterr()
+    assert command("history") == command("sql", "SELECT station FROM station_stats", "--version", "1") == 0
+    assert {"retract", "ghost"} <= set(re.findall(r"\w+", capsys.readouterr().out))
+
 
 def test_a_stream_takes_what_has_arrived(command, warehouse, tmp_path):
     write_tables(tmp_path, api_pulls=[pull(1)])

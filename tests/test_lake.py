@@ -41,7 +41,7 @@ def test_earlier_versions_stay_readable(spark, lake):
         with lake.change("overwrite") as change:
             change.overwrite("job_state", state(spark, mark))
     reopened = Lake(spark, lake.root)
-    assert [version.number for version in reopened.history()] == list(range(1, first + 5))
+    assert_rows(reopened.history().select("number"), [(number,) for number in range(1, first + 5)])
     for mark in range(5):
         assert_rows(reopened.read("job_state", first + mark), [("job", mark)])
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rainledger.errors import ExpiredVersionError, VerificationError
+from rainledger.errors import MissingVersionError, VerificationError
 from rainledger.functions.clock import now_ms
 from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
@@ -115,7 +115,7 @@ def test_maintenance_frees_replaced_and_abandoned_files_after_a_week(spark, frag
     assert listed == stored - file_names(fragmented.read("observations").inputFiles())
     assert len(listed) == 5
     assert file_names(map(str, Path(fragmented.root).glob("observations/**/*.parquet"))) == stored
-    with pytest.raises(ExpiredVersionError):
+    with pytest.raises(MissingVersionError):
         fragmented.read("observations", old_version)
 
 
