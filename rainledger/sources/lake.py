@@ -32,6 +32,7 @@ from rainledger.sources.storage import Folder
 _TABLE_NAME = "[A-Za-z][A-Za-z0-9_]*"
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The groups are a data file's table, its folder and, if it has one, its partition value.
 _DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
 _HISTORY = "number long, operation string, committed_ms long, tables map<string, struct<folders array<string>>>"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -227,7 +228,7 @@ class Change:
             raise SchemaMismatchError(f"{name} holds {table.columns}, not {dict(rows.dtypes)}")
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", table.partition_by)
-        added = self.lake.write_folders(name, table, rows)
+        added = self.lake.write_folders(name, table, rows.select(*table.columns))
         self._tables[name] = replace(table, folders=table.folders + added)
         return added
 
@@ -258,6 +259,14 @@ class Change:
         self.overwrite(name, combine(stored, rows), folders)
         return stored
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows that equal one of ``keys`` in its columns. Only their folders are rewritten."""
+        candidates = self.read(name, self.folders_touched(name, keys))
+        located = candidates.select(*keys.columns, F.regexp_extract(F.input_file_name(), _DATA_FILE, 2).alias("folder"))
+        holding = located.join(keys, keys.columns, "semi").select("folder").distinct()
+        if folders := [folder for (folder,) in holding.collect()]:
+            self.overwrite(name, self.read(name, folders).join(keys, keys.columns, "anti"), folders)
+
     def folders_touched(self, name: str, rows: DataFrame) -> list[str]:
         """The table's folders for the partitions in which ``rows`` fall."""
         table = self.table(name)

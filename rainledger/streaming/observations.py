@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainledger.functions.clock import utc_week
+from rainledger.functions.clock import WEEK_MS, utc_week
 from rainledger.operators import availability, outages, station_stats, status
 from rainledger.schemas import HOURLY_COUNTS, OBSERVATIONS, OUTAGES, STATION_STATS, STATION_STATUS
 from rainledger.sources.lake import Change, Lake
@@ -58,17 +58,17 @@ def keep_outages(
 ) -> StreamingQuery:
     """Keep each station's outages. A late row extends a stored outage, or joins two into one.
 
-    An outage that only rows of its own week can reach is stored under that ``week``, and the few
-    others under a null week. A batch reopens those few and the weeks of its own rows.
+    An outage is stored under the last ``week`` from which a row can extend it, so a row reopens its
+    own week and the next. The rare outages that last over a week have none, and are always reopened.
     """
 
     def by_week(spans: DataFrame) -> DataFrame:
-        first, last = utc_week(F.col("start_ms") - max_gap_ms), utc_week(F.col("end_ms") + max_gap_ms)
-        return spans.withColumn("week", F.when(first == last, first))
+        first, last = F.col("start_ms") - max_gap_ms, F.col("end_ms") + max_gap_ms
+        return spans.withColumn("week", F.when(last - first <= WEEK_MS, utc_week(last)))
 
     def apply(change: Change, spans: DataFrame) -> None:
-        own_weeks = change.folders_touched(table, spans.select(utc_week(F.col("start_ms")).alias("week")))
-        reopened = own_weeks + change.table(table).folders_of([None])
+        weeks = F.array(utc_week(F.col("start_ms")), utc_week(F.col("start_ms") + WEEK_MS), F.lit(None))
+        reopened = change.folders_touched(table, spans.select(F.explode(weeks).alias("week")))
         stored = change.read(table, reopened).drop("week")
         change.overwrite(table, by_week(outages.merge_outages(spans.unionByName(stored), max_gap_ms)), reopened)
 

@@ -93,7 +93,7 @@ def ingest_responses(
             superseded = pages.filter("supersedes").select(*PAGE_KEY, STAMP)
             if not superseded.isEmpty():
                 for name in (table, ledger, rejected):
-                    change.merge(name, superseded, _without_pages)
+                    change.delete(name, superseded)
             records = page_records(pages, *PAGE_KEY, STAMP)
             change.append(table, accepted_observations(records, F.col(STAMP), *PAGE_KEY, "position"))
             change.append(rejected, rejected_records(records))
@@ -111,7 +111,3 @@ def _improving(offered: DataFrame, taken: DataFrame) -> DataFrame:
     compared = offered.join(taken.select(*PAGE_KEY, F.col("attempt").alias("taken_attempt")), list(PAGE_KEY), "left")
     improving = compared.filter(earlier.isNull() | (F.col("attempt") < earlier))
     return improving.select(*offered.columns, earlier.isNotNull().alias("supersedes"))
-
-
-def _without_pages(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    return stored.join(pages, list(PAGE_KEY), "anti")

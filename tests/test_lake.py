@@ -7,7 +7,7 @@ import pytest
 
 from rainledger.errors import ConcurrentChangeError, MissingTableError, SchemaMismatchError, TableInUseError
 from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake
-from rainledger.schemas import JOB_STATE
+from rainledger.schemas import JOB_STATE, STAMP
 from rainledger.sources.lake import Lake
 from tests.builders import fact, facts, frame
 from tests.support import assert_rows
@@ -91,6 +91,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, empty_lake):
     assert empty_lake.latest().table("days").folders_of([monday]) == untouched != []
 
 
+def test_a_delete_rewrites_only_the_folders_that_hold_its_rows(spark, lake):
+    with lake.change("append and delete") as change:
+        untouched = change.append("observations", facts(spark, fact("stays"), fact("goes", stamp=20)))
+        change.append("observations", facts(spark, fact("goes"), fact("goes", 2), fact("moves")))
+        change.delete("observations", facts(spark, fact("goes")).select("station", STAMP))
+    assert_rows(lake.read("observations"), [fact("stays"), fact("goes", stamp=20), fact("moves")])
+    assert set(untouched) < set(lake.latest().table("observations").folders)
+
+
 def test_an_import_is_not_repeated(spark, lake):
     import_tables(lake, observations=facts(spark, fact()))
     with pytest.raises(TableInUseError):

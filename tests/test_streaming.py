@@ -83,6 +83,15 @@ def test_late_rows_join_two_outages_into_one(empty_lake, inbox, deliver, middle)
     assert_rows(empty_lake.read("outages").drop("week"), [("N:1", middle - HOUR, middle + HOUR, 6)])
 
 
+@pytest.mark.parametrize("half_hours", [334, 335, 1000])
+def test_an_outage_of_a_week_or_longer_is_extended_at_both_ends(empty_lake, inbox, deliver, half_hours):
+    for steps in (range(half_hours + 1), [-1], [half_hours + 1]):
+        deliver(OBSERVATIONS, *[fact(value=MISSING, date=MONDAY + step * 30 * MINUTE) for step in steps])
+        observations.keep_outages(empty_lake, inbox).awaitTermination()
+    whole = ("N:1", MONDAY - 30 * MINUTE, MONDAY + (half_hours + 1) * 30 * MINUTE, half_hours + 3)
+    assert_rows(empty_lake.read("outages").drop("week"), [whole])
+
+
 def test_an_older_reading_does_not_replace_a_stations_status(empty_lake, inbox, deliver):
     deliver(OBSERVATIONS, fact(value=MISSING, date=8, stamp=10))
     deliver(OBSERVATIONS, fact(value=3, date=5, stamp=20), fact(value=4, date=21, stamp=20))
