@@ -67,7 +67,6 @@ def _parser() -> ArgumentParser:
     add("run", commands.run, _lake, _source, _requests, _counting, _retention)
     add("setup", commands.setup, _lake)
     add("import", commands.import_data, _lake, _data)
-    add("ingest", commands.ingest, _lake, _source, _requests)
     add("append", commands.append, _lake, _data)
     add("merge", commands.merge, _lake, _counting)
     add("maintain", commands.maintain, _lake, _retention)
@@ -75,6 +74,9 @@ def _parser() -> ArgumentParser:
     add("repair", commands.repair, _lake, _counting)
     add("history", commands.history, _lake)
 
+    ingest = add("ingest", commands.ingest, _lake, _source, _requests)
+    ingest.add_argument("--steps", type=int, default=1, help="publish many runs in this many parts, oldest first")
+
     refetch = add("refetch", commands.refetch, _lake, _requests)
     refetch.add_argument("--url", required=True, help=_URL_HELP)
 

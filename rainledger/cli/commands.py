@@ -63,7 +63,7 @@ def import_data(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Read pulls page by page and append their records to the fact table."""
     lake, names = _open(spark, options)
-    _require_no_failures(ingest_pulls(lake, *_pulls_and_source(spark, options), names))
+    _require_no_failures(ingest_pulls(lake, *_pulls_and_source(spark, options), names, options.steps))
 
 
 def refetch(spark: SparkSession, options: Namespace) -> None:

@@ -43,10 +43,12 @@ def week_of(day: Column) -> Column:
 
 
 def utc_week(epoch_ms: Column) -> Column:
+    """The Monday of an instant's UTC week."""
     return week_of(utc_day(epoch_ms))
 
 
 def now_ms() -> int:
+    """The present instant, by this machine's clock."""
     return time.time_ns() // 1_000_000
 
 
@@ -74,6 +76,7 @@ class Period:
 
     @property
     def start_ms(self) -> int:
+        """The first instant of the period."""
         return midnight_ms(self.first_day)
 
     @property
@@ -83,7 +86,9 @@ class Period:
 
     @property
     def day_count(self) -> int:
+        """The number of days, both ends included."""
         return (self.last_day - self.first_day).days + 1
 
     def contains(self, epoch_ms: Column) -> Column:
+        """Whether an instant lies in the period. Spark can push this test into a scan."""
         return (epoch_ms >= self.start_ms) & (epoch_ms < self.end_ms)

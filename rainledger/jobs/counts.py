@@ -14,6 +14,7 @@ from rainledger.functions.clock import Period, week_of
 from rainledger.functions.readings import DEFAULT_COUNTING, Counting, missing_share
 from rainledger.jobs.progress import facts, pending_increment, store_mark
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
+from rainledger.jobs.updates import folders_touched, merge_into
 from rainledger.operators import station_stats
 from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.marks import Increment, newer_than, read_mark
@@ -42,7 +43,7 @@ def merge_station_stats(
         increment = pending_increment(change, names, names.job, observations)
         if not increment.is_empty:
             deltas = station_stats.deltas(increment.rows(observations), counting)
-            change.merge(names.station_stats, deltas, partial(station_stats.upsert, counting=counting))
+            merge_into(change, names.station_stats, deltas, partial(station_stats.upsert, counting=counting))
         store_mark(change, names, names.job, increment)
     log.info("Merged %s into %s", increment, names.station_stats)
     return increment
@@ -82,9 +83,9 @@ def retract_runs(
     """
     with lake.change("retract runs") as change:
         withdrawn = change.read(names.observations).filter(stamped.contains(F.col(STAMP)))
-        if folders := change.folders_touched(names.observations, withdrawn):
+        if folders := folders_touched(change, names.observations, withdrawn):
             removed = station_stats.recompute(_counted(change, names, names.job, withdrawn), counting)
-            change.merge(names.station_stats, removed, partial(station_stats.subtract, counting=counting))
+            merge_into(change, names.station_stats, removed, partial(station_stats.subtract, counting=counting))
             change.drop(names.observations, folders)
     return withdrawn
 
@@ -108,7 +109,7 @@ def refresh_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
         new_days = station_stats.daily_counts(newer_than(increment.rows(observations), 0))
         deltas = materialize(_by_week(new_days), "daily-deltas")
         change.create(names.daily_stats, deltas.schema, partition_by="week")
-        before = change.merge(names.daily_stats, deltas, _add_days)
+        before = merge_into(change, names.daily_stats, deltas, _add_days)
         store_mark(change, names, names.daily_job, increment)
 
     stored = before.select(*_STATION_DAY, F.struct(*COUNTS).alias("stored"))

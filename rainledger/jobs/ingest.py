@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rainledger.errors import EmptyBatchError
 from rainledger.functions.clock import EARLIEST_MS
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
+from rainledger.jobs.updates import append_to_log
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.normalize import accepted_observations, rejected_records
 from rainledger.operators.paging import delivered_pages, has_failed, with_outcomes
@@ -69,7 +70,7 @@ def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NA
     with lake.change("append landed records") as change:
         partitions = change.append(names.observations, accepted_observations(raw_records, F.col("batch_ms")))
         appended = change.read(names.observations, partitions)
-        rejected = _log(change, names.rejected_landed, rejected_records(raw_records).hint("rebalance"))
+        rejected = append_to_log(change, names.rejected_landed, rejected_records(raw_records).hint("rebalance"))
     # One row per batch, and so no more than the fact table has partitions.
     empty = rejected.select("batch_ms").distinct().subtract(appended.select(STAMP).distinct())
     refused = sorted(stamp for (stamp,) in empty.collect())
@@ -129,17 +130,17 @@ def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
 def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names, report: IngestReport) -> None:
     """Write the outcomes, facts and rejects of some pulls, and add their numbers to ``report``."""
     if isinstance(source, Service):
-        responses = source.fetch(pulls, store=partial(_log, change, names.response_log))
+        responses = source.fetch(pulls, store=partial(append_to_log, change, names.response_log))
     else:
         responses = lookup(source, pulls.select("pull_id"), ["pull_id"], "semi")
 
     # Each body is parsed once. The pages stay partitioned by their key, so joins on it leave them in place.
     with cached(parse_pages(first_successes(responses)).drop("malformed_body")) as pages:
-        outcomes = _log(change, names.pull_log, with_outcomes(pulls, pages))
+        outcomes = append_to_log(change, names.pull_log, with_outcomes(pulls, pages))
         delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
         records = page_records(delivered, *PAGE_KEY, STAMP)
         change.append(names.observations, accepted_observations(records, F.col(STAMP)))
-        rejected = _log(change, names.rejected_records, rejected_records(records).hint("rebalance")).count()
+        rejected = append_to_log(change, names.rejected_records, rejected_records(records).hint("rebalance")).count()
 
     delivered_records = F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received")))
     ended, failed, received = outcomes.agg(F.count("*"), F.count_if(has_failed()), delivered_records).first()
@@ -147,9 +148,3 @@ def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names,
     report.failed_pulls += failed
     report.appended_rows += received - rejected
     report.rejected_records += rejected
-
-
-def _log(change: Change, table: str, rows: DataFrame) -> DataFrame:
-    """Append to a table that is created on first use, and return the rows as stored."""
-    change.create(table, rows.schema)
-    return change.read(table, change.append(table, rows))

@@ -16,6 +16,7 @@ def facts(change: Change, names: Names, observations: DataFrame | None) -> DataF
 
 
 def pending_increment(change: Change, names: Names, job: str, observations: DataFrame) -> Increment:
+    """The stamps that a job has yet to process, by the mark that the change sees."""
     return next_increment(observations, change.read(names.job_state), job)
 
 

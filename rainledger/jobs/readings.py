@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import utc_week
+from rainledger.jobs.updates import merge_into
 from rainledger.operators import versions
 from rainledger.schemas import OBSERVATIONS, READING_KEY
 from rainledger.session import materialize
@@ -39,7 +40,7 @@ def upsert_records(lake: Lake, raw_records: DataFrame, table: str = "readings")
     rows = _by_week(source.select(*OBSERVATIONS.names))
     with lake.change("upsert readings") as change:
         change.create(table, rows.schema, partition_by="week")
-        before = change.merge(table, rows, _replace_readings)
+        before = merge_into(change, table, rows, _replace_readings)
     return versions.compare_to_stored(source, before)
 
 

@@ -72,14 +72,17 @@ class Fold:
 
 
 def total(value: Column) -> Fold:
+    """The running sum of a value."""
     return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def largest(value: Column) -> Fold:
+    """The running maximum of a value."""
     return Fold(value, F.max, F.greatest)
 
 
 def smallest(value: Column) -> Fold:
+    """The running minimum of a value."""
     return Fold(value, F.min, F.least)
 
 

@@ -23,6 +23,7 @@ class Increment:
 
     @property
     def is_empty(self) -> bool:
+        """Whether there is nothing to process."""
         return self.up_to <= self.after
 
     def rows(self, observations: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ _BLOCK_BITS = 12
 
 
 def has_failed() -> Column:
+    """Whether a pull's ``outcome`` means that it yields nothing."""
     return F.col("outcome").isin(*FAILED_OUTCOMES)
 
 

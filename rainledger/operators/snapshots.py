@@ -26,10 +26,12 @@ def _sequence_block() -> Column:
 
 
 def is_live() -> Column:
+    """Whether a data file belongs to its table's current version."""
     return F.col("removed_sequence").isNull()
 
 
 def retention_start_ms(now_ms: int, retention_days: float = RETENTION_DAYS) -> int:
+    """The instant before which versions and unused files count as old."""
     return now_ms - int(retention_days * DAY_MS)
 
 

@@ -74,10 +74,12 @@ ended AS (
 
 
 def mark(job: str) -> str:
+    """A subquery for a job's mark."""
     return f"(SELECT coalesce(max(last_ingestion_timestamp_ms), 0) FROM job_state WHERE pipeline_name = '{job}')"
 
 
 def location(path: str) -> str:
+    """An expression for a path without its scheme."""
     return f"CASE WHEN contains({path}, '://') THEN substr({path}, strpos({path}, '://') + 3) ELSE {path} END"
 
 

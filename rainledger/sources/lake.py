@@ -13,64 +13,40 @@ names and no reader sees. Nothing is overwritten or deleted, so earlier versions
 until maintenance expires them.
 """
 
-import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainledger.errors import ConcurrentChangeError, MissingTableError, MissingVersionError, SchemaMismatchError
+from rainledger.errors import ConcurrentChangeError, MissingVersionError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
 from rainledger.session import overridden
+from rainledger.sources.manifest import HISTORY, Manifests, Table, Version
 from rainledger.sources.storage import Folder
 
 _TABLE_NAME = "[A-Za-z][A-Za-z0-9_]*"
 _LOAD = "load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# The groups are a data file's table, its folder and, if it has one, its partition value.
-_DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
-_HISTORY = "number long, operation string, committed_ms long, tables map<string, struct<folders array<string>>>"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-
-@dataclass(frozen=True)
-class Table:
-    """A table as stored: its column types by name, and the folders that hold its rows."""
-
-    columns: dict[str, str]
-    partition_by: str | None
-    folders: list[str]
-
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
-
-    def folders_of(self, partitions: Collection[object]) -> list[str]:
-        """The folders of the given partition values: whole numbers, dates or None."""
-        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in names]
+# The groups are a data file's table, its folder and, if it has one, its partition value.
+_DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
 
 
-@dataclass(frozen=True)
-class Version:
-    """The state of all tables after one change. Version 0 is the empty lake."""
+def folder_of_file(path: Column) -> Column:
+    """The folder of a data file, as versions name it."""
+    return F.regexp_extract(path, _DATA_FILE, 2)
 
-    number: int = 0
-    operation: str = ""
-    committed_ms: int = 0
-    tables: dict[str, Table] = field(default_factory=dict)
-    stream_batches: dict[str, int] = field(default_factory=dict)
-    oldest_kept: int = 1
 
-    def table(self, name: str) -> Table:
-        if name not in self.tables:
-            raise MissingTableError(f"there is no table {name} among {sorted(self.tables)}")
-        return self.tables[name]
+def partition_folders(table: Table, partitions: Collection[object]) -> list[str]:
+    """A table's folders for the given partition values: whole numbers, dates or None."""
+    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in table.folders if folder.rpartition("=")[2] in names]
 
 
 class Lake:
@@ -79,21 +55,11 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log = Folder(spark, f"{self.root}/_versions")
-        self._newest_seen = Version()
+        self.manifests = Manifests(spark, f"{self.root}/_versions")
 
     def latest(self) -> Version:
         """The newest version that any job has published."""
-        # Version files stay for good and their numbers have no holes, so strides that double
-        # and then halve find the last one without a listing.
-        number, stride = self._newest_seen.number, 1
-        while stride:
-            if self._log.exists(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        self._newest_seen = self._load(number)
-        return self._newest_seen
+        return self.manifests.latest()
 
     def version(self, number: int | None = None) -> Version:
         """A version that is still kept, by default the latest."""
@@ -102,13 +68,12 @@ class Lake:
             return latest
         if not latest.oldest_kept <= number < latest.number:
             raise MissingVersionError(f"{self.root} keeps the versions {latest.oldest_kept} to {latest.number}")
-        return self._load(number)
+        return self.manifests.load(number)
 
     def history(self) -> DataFrame:
         """One row per version that has not expired, with the ``folders`` of each of its ``tables``."""
-        latest = self.latest()
-        paths = [f"{self._log.path}/{_version_file(number)}" for number in range(latest.oldest_kept, latest.number + 1)]
-        return self._open(self.spark.read.format("json").schema(_HISTORY).option("mode", "FAILFAST"), paths)
+        reader = self.spark.read.format("json").schema(HISTORY).option("mode", "FAILFAST")
+        return self._open(reader, self.manifests.kept_paths())
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table at the latest or a given version. Later changes do not show in the result."""
@@ -170,20 +135,6 @@ class Lake:
         yield change
         change.publish()
 
-    def add_version(self, version: Version) -> bool:
-        """Store a version. Return false if another job took its number first."""
-        stored = self._log.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        if stored:
-            self._newest_seen = version
-        return stored
-
-    def _load(self, number: int) -> Version:
-        if number == self._newest_seen.number:
-            return self._newest_seen
-        stored = json.loads(self._log.read_text(_version_file(number)))
-        tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return Version(**{**stored, "tables": tables})
-
     def _open(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         # Left alone, Spark lists many folders with one task each, which costs more than the listing.
         with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
@@ -202,6 +153,7 @@ class Change:
         self._oldest_kept = 0
 
     def table(self, name: str) -> Table:
+        """A table as it is with the writes so far."""
         return self._tables.get(name) or self.base.table(name)
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
@@ -249,33 +201,6 @@ class Change:
         self.overwrite(name, rows)
         return self.read(name)
 
-    def merge(self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite only the partitions in which ``rows`` fall, as ``combine(stored, rows)``.
-
-        Returns ``stored``, what those partitions held before.
-        """
-        folders = self.folders_touched(name, rows)
-        stored = self.read(name, folders)
-        self.overwrite(name, combine(stored, rows), folders)
-        return stored
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal one of ``keys`` in its columns. Only their folders are rewritten."""
-        candidates = self.read(name, self.folders_touched(name, keys))
-        located = candidates.select(*keys.columns, F.regexp_extract(F.input_file_name(), _DATA_FILE, 2).alias("folder"))
-        holding = located.join(keys, keys.columns, "semi").select("folder").distinct()
-        if folders := [folder for (folder,) in holding.collect()]:
-            self.overwrite(name, self.read(name, folders).join(keys, keys.columns, "anti"), folders)
-
-    def folders_touched(self, name: str, rows: DataFrame) -> list[str]:
-        """The table's folders for the partitions in which ``rows`` fall."""
-        table = self.table(name)
-        if table.partition_by is None or not table.folders:
-            return table.folders
-        # One value per partition, which is no more than a version file holds.
-        values = rows.select(table.partition_by).distinct().select(F.col(table.partition_by).cast("string"))
-        return table.folders_of([value for (value,) in values.collect()])
-
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note that this change holds a stream's batch, so that a replay can be skipped."""
         self._stream_batches[stream] = batch_id
@@ -292,25 +217,21 @@ class Change:
         changed = {name: table for name, table in self._tables.items() if table != self.base.tables.get(name)}
         if not changed and not self._stream_batches and self._oldest_kept <= self.base.oldest_kept:
             return
-        while True:
-            latest = self.lake.latest()
-            for name in changed:
-                if latest.tables.get(name) != self.base.tables.get(name):
-                    raise ConcurrentChangeError(f"{name} was changed during '{self.operation}'")
-            version = Version(
-                number=latest.number + 1,
-                operation=self.operation,
-                committed_ms=now_ms(),
-                tables={**latest.tables, **changed},
-                stream_batches={**latest.stream_batches, **self._stream_batches},
-                oldest_kept=max(latest.oldest_kept, self._oldest_kept),
-            )
-            if self.lake.add_version(version):
-                self.base, self._tables, self._stream_batches = version, {}, {}
-                return
-            if self.lake.latest().number == latest.number:
-                raise OSError(f"cannot store version {version.number} of {self.lake.root}")
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+        version = self._on_top_of_latest(changed)
+        while not self.lake.manifests.add(version):
+            version = self._on_top_of_latest(changed)
+        self.base, self._tables, self._stream_batches = version, {}, {}
+
+    def _on_top_of_latest(self, changed: dict[str, Table]) -> Version:
+        latest = self.lake.latest()
+        for name in changed:
+            if latest.tables.get(name) != self.base.tables.get(name):
+                raise ConcurrentChangeError(f"{name} was changed during '{self.operation}'")
+        return Version(
+            number=latest.number + 1,
+            operation=self.operation,
+            committed_ms=now_ms(),
+            tables={**latest.tables, **changed},
+            stream_batches={**latest.stream_batches, **self._stream_batches},
+            oldest_kept=max(latest.oldest_kept, self._oldest_kept),
+        )

@@ -20,6 +20,7 @@ class Folder:
         self._files = self._path_class(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str = ".") -> bool:
+        """Whether there is a file or folder of that name inside, or else the folder itself."""
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
@@ -29,6 +30,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(".")))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file inside."""
         stream = self._files.open(self._child(name))
         try:
             return stream.readAllBytes().decode()
@@ -37,16 +39,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Create a file whole or not at all. Return false if the name is already taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         with _NAMING:
-            if not self.exists(name) and self._files.rename(draft, self._child(name)):
+            if not self.exists(name) and self._files.rename(self._child(draft), self._child(name)):
                 return True
-        self._files.delete(draft, False)
+        self._files.delete(self._child(draft), False)
+        if not self.exists(name):
+            raise OSError(f"cannot create {name} in {self.path}")
         return False
 
     def make_child(self, name: str) -> str:
@@ -55,6 +59,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to another place inside."""
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 

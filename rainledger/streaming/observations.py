@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.functions.clock import WEEK_MS, utc_week
+from rainledger.jobs.updates import folders_touched, merge_into
 from rainledger.operators import availability, outages, station_stats, status
 from rainledger.schemas import HOURLY_COUNTS, OBSERVATIONS, OUTAGES, STATION_STATS, STATION_STATUS
 from rainledger.sources.lake import Change, Lake
@@ -36,7 +37,7 @@ def keep_hourly_counts(lake: Lake, inbox: Inbox, table: str = "hourly_counts") -
         return by_week(station_stats.add_counts(stored, counts, ["network", "hour_start_ms"]))
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.merge(table, by_week(availability.hourly_counts(batch)), add)
+        merge_into(change, table, by_week(availability.hourly_counts(batch)), add)
 
     lake.create(table, HOURLY_COUNTS, partition_by="week")
     rows = inbox.read(lake.spark, OBSERVATIONS).select("station", "date", "value")
@@ -68,7 +69,7 @@ def keep_outages(
 
     def apply(change: Change, spans: DataFrame) -> None:
         weeks = F.array(utc_week(F.col("start_ms")), utc_week(F.col("start_ms") + WEEK_MS), F.lit(None))
-        reopened = change.folders_touched(table, spans.select(F.explode(weeks).alias("week")))
+        reopened = folders_touched(change, table, spans.select(F.explode(weeks).alias("week")))
         stored = change.read(table, reopened).drop("week")
         change.overwrite(table, by_week(outages.merge_outages(spans.unionByName(stored), max_gap_ms)), reopened)
 

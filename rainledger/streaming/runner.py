@@ -24,6 +24,7 @@ class Inbox:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of the arriving files, also those in subfolders, as a stream."""
         # By default Spark ignores files that are a week older than the newest one it has seen.
         reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:

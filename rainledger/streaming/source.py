@@ -1,12 +1,13 @@
 """Tables kept current from the streams of logged responses and of landed records."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.functions.clock import utc_week
+from rainledger.jobs.updates import append_unseen, delete_from, folders_touched, merge_into
 from rainledger.operators import source_health
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.normalize import accepted_observations, rejected_records
@@ -35,7 +36,7 @@ def keep_distinct_records(lake: Lake, inbox: Inbox, table: str = "distinct_recor
     identity = [*READING_KEY, "value"]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        _append_unseen(change, table, batch, identity)
+        append_unseen(change, table, batch, identity)
 
     lake.create(table, DISTINCT_RECORDS, partition_by="week")
     records = accepted_observations(inbox.read(lake.spark, RAW_RECORDS), F.col("batch_ms")).filter(has_key())
@@ -52,8 +53,8 @@ def keep_error_rate(lake: Lake, inbox: Inbox, table: str = "error_rate") -> Stre
     seen = f"{table}_requests"
 
     def apply(change: Change, batch: DataFrame) -> None:
-        unseen = change.read(seen, _append_unseen(change, seen, batch, [*PAGE_KEY, "attempt"]))
-        change.merge(table, source_health.request_counts(unseen), source_health.add_request_counts)
+        unseen = change.read(seen, append_unseen(change, seen, batch, [*PAGE_KEY, "attempt"]))
+        merge_into(change, table, source_health.request_counts(unseen), source_health.add_request_counts)
 
     lake.create(seen, SEEN_REQUESTS, partition_by="week")
     lake.create(table, REQUEST_COUNTS)
@@ -61,15 +62,6 @@ def keep_error_rate(lake: Lake, inbox: Inbox, table: str = "error_rate") -> Stre
     return start_stream(responses.select(*SEEN_REQUESTS.names), inbox, lake, table, apply)
 
 
-def _append_unseen(change: Change, table: str, rows: DataFrame, identity: Sequence[str]) -> list[str]:
-    """Append the distinct rows that a table lacks, reading only the partitions they fall in."""
-    with cached(rows.distinct()) as offered:
-        stored = change.read(table, change.folders_touched(table, offered)).select(*identity)
-        # In two steps, so that a small batch can be broadcast and the table is never shuffled for it.
-        seen = lookup(stored, offered.select(*identity), identity, "semi")
-        return change.append(table, lookup(offered, seen, identity, "anti"))
-
-
 def ingest_responses(
     lake: Lake, inbox: Inbox, read_pulls: Callable[[], DataFrame], table: str = "page_observations"
 ) -> StreamingQuery:
@@ -87,13 +79,13 @@ def ingest_responses(
     def apply(change: Change, batch: DataFrame) -> None:
         stamps = read_pulls().select("pull_id", STAMP)
         runs = lookup(stamps, batch.select("pull_id").distinct(), ["pull_id"], "semi")
-        taken = change.read(ledger, change.folders_touched(ledger, runs))
+        taken = change.read(ledger, folders_touched(change, ledger, runs))
         offered = lookup(_improving(first_successes(batch), taken), stamps, ["pull_id"])
         with cached(parse_pages(offered)) as pages:
             superseded = pages.filter("supersedes").select(*PAGE_KEY, STAMP)
             if not superseded.isEmpty():
                 for name in (table, ledger, rejected):
-                    change.delete(name, superseded)
+                    delete_from(change, name, superseded)
             records = page_records(pages, *PAGE_KEY, STAMP)
             change.append(table, accepted_observations(records, F.col(STAMP), *PAGE_KEY, "position"))
             change.append(rejected, rejected_records(records))

@@ -7,8 +7,9 @@ import pytest
 
 from rainledger.errors import ConcurrentChangeError, MissingTableError, SchemaMismatchError, TableInUseError
 from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake
+from rainledger.jobs.updates import delete_from, merge_into
 from rainledger.schemas import JOB_STATE, STAMP
-from rainledger.sources.lake import Lake
+from rainledger.sources.lake import Lake, partition_folders
 from tests.builders import fact, facts, frame
 from tests.support import assert_rows
 
@@ -83,19 +84,19 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, empty_lake):
     monday, tuesday, schema = date(2010, 1, 4), date(2010, 1, 5), "day date, amount long"
     with empty_lake.change("seed") as change:
         change.store("days", frame(spark, schema, [(monday, 1), (tuesday, 2), (None, 3)]), partition_by="day")
-    untouched = empty_lake.latest().table("days").folders_of([monday])
+    untouched = partition_folders(empty_lake.latest().table("days"), [monday])
     with empty_lake.change("merge") as change:
-        before = change.merge("days", frame(spark, schema, [(tuesday, 5), (None, 6)]), lambda stored, rows: rows)
+        before = merge_into(change, "days", frame(spark, schema, [(tuesday, 5), (None, 6)]), lambda stored, rows: rows)
     assert_rows(before, [(tuesday, 2), (None, 3)])
     assert_rows(empty_lake.read("days"), [(monday, 1), (tuesday, 5), (None, 6)])
-    assert empty_lake.latest().table("days").folders_of([monday]) == untouched != []
+    assert partition_folders(empty_lake.latest().table("days"), [monday]) == untouched != []
 
 
 def test_a_delete_rewrites_only_the_folders_that_hold_its_rows(spark, lake):
     with lake.change("append and delete") as change:
         untouched = change.append("observations", facts(spark, fact("stays"), fact("goes", stamp=20)))
         change.append("observations", facts(spark, fact("goes"), fact("goes", 2), fact("moves")))
-        change.delete("observations", facts(spark, fact("goes")).select("station", STAMP))
+        delete_from(change, "observations", facts(spark, fact("goes")).select("station", STAMP))
     assert_rows(lake.read("observations"), [fact("stays"), fact("goes", stamp=20), fact("moves")])
     assert set(untouched) < set(lake.latest().table("observations").folders)
 

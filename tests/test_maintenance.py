@@ -13,7 +13,7 @@ from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables, compaction_report, partition_by_day, require_same_rows
 from rainledger.jobs.maintenance import maintain_lake, plan_maintenance
 from rainledger.schemas import LAKE_FILES, LAKE_OBJECTS, LAKE_SNAPSHOTS
-from rainledger.sources.lake import Lake
+from rainledger.sources.lake import Lake, partition_folders
 from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame, instant
 from tests.support import assert_rows, rows_of
 
@@ -48,7 +48,7 @@ def test_compaction_merges_files_and_keeps_every_row(fragmented):
         [(10, 4, 0, 1, 2, 1), (None, 2, 2, 0, 2, 1), (20, 1, 0, 1, 1, 1)],
     )
     assert_rows(fragmented.read("observations"), fragmented.read("observations", before.number))
-    assert after.table("observations").folders_of([20]) == before.table("observations").folders_of([20])
+    assert partition_folders(after.table("observations"), [20]) == partition_folders(before.table("observations"), [20])
     compact_tables(fragmented)
     assert fragmented.latest() == after
 
