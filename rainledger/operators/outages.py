@@ -8,7 +8,7 @@ from rainledger.functions.readings import LEVEL, RAIN, is_missing, is_valid_amou
 from rainledger.operators.graphs import connected_components
 from rainledger.operators.hot_keys import largest, smallest, with_group_totals, with_running_totals
 from rainledger.operators.spans import instants_as_spans, merge_spans
-from rainledger.operators.versions import current_values
+from rainledger.operators.versions import current_series, current_values
 from rainledger.session import materialize
 
 # Missing readings belong to one outage until more than this passes between two of them.
@@ -41,10 +41,10 @@ def interpolate_levels(observations: DataFrame) -> DataFrame:
 
     There is no estimate if either is lacking, or if the level fell because the gauge was emptied.
     """
-    levels = current_values(observations, LEVEL).filter(is_valid_amount() | is_missing())
+    levels = current_series(observations, LEVEL).filter(is_valid_amount() | is_missing())
     valid = F.when(is_valid_amount(), F.struct("date", "value"))
     framed = with_running_totals(
-        levels.drop("datatype"),
+        levels,
         ["station"],
         order="date",
         block=floor_div(F.col("date"), DAY_MS),

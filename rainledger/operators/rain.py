@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from rainledger.functions.clock import DAY_MS, HOUR_MS, floor_div, utc_day, utc_month
 from rainledger.functions.readings import RAIN, count_missing, is_missing, is_valid_amount, is_wet, network
 from rainledger.operators.spans import merge_spans
-from rainledger.operators.versions import current_values
+from rainledger.operators.versions import current_series
 
 
 def rain_readings(observations: DataFrame) -> DataFrame:
     """The current ``value`` of each station's quarter-hour rain readings, by ``date``."""
-    return current_values(observations, RAIN).drop("datatype")
+    return current_series(observations, RAIN)
 
 
 def daily_totals(observations: DataFrame) -> DataFrame:

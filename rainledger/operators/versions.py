@@ -30,12 +30,15 @@ def _current_value() -> Column:
     return F.max(F.struct(STAMP, "value"))["value"].alias("value")
 
 
-def current_values(observations: DataFrame, datatype: str | None = None) -> DataFrame:
-    """Each reading once with its current ``value``, for all datatypes or just one."""
-    keyed = observations.filter(has_key())
-    if datatype is not None:
-        keyed = keyed.filter(F.col("datatype") == datatype)
-    return keyed.groupBy(*READING_KEY).agg(_current_value())
+def current_values(observations: DataFrame) -> DataFrame:
+    """Each reading once, with its current ``value``."""
+    return observations.filter(has_key()).groupBy(*READING_KEY).agg(_current_value())
+
+
+def current_series(observations: DataFrame, datatype: str) -> DataFrame:
+    """The current ``value`` of the readings of one datatype, by ``station`` and ``date``."""
+    rows = observations.filter(has_key() & (F.col("datatype") == datatype))
+    return rows.groupBy("station", "date").agg(_current_value())
 
 
 def current_rows(observations: DataFrame) -> DataFrame:

@@ -125,33 +125,38 @@ class Service:
     def _request(self, pages: DataFrame) -> DataFrame:
         tasks = self.connections or pages.sparkSession.sparkContext.defaultParallelism
         spread = pages.repartition(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
-        return spread.mapInArrow(self._request_batches, API_RESPONSES)
-
-    def _request_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(API_RESPONSES)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([entry for page in pages for entry in self._attempts(page)], schema)
-
-    def _attempts(self, page: dict) -> Iterator[dict]:
-        """Ask for a page until it succeeds or its attempts are used up, with a log row for each."""
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            if attempt > 1:
-                time.sleep(self.retry_pause_seconds)
-            requested_at, started = datetime.now(UTC), time.monotonic()
-            status, body = self.transport(PageRequest(**page, attempt=attempt))
-            yield {
-                "pull_id": page["pull_id"],
-                "page_offset": page["page_offset"],
-                "attempt": attempt,
-                "requested_at": requested_at,
-                "elapsed_ms": int((time.monotonic() - started) * 1000),
-                "http_status": status,
-                "body": body,
-            }
-            if status is not None and status < FIRST_ERROR_STATUS:
-                return
+        ask = partial(_attempts, self.transport, self.retry_pause_seconds)
+        return spread.mapInArrow(partial(_request_batches, ask), API_RESPONSES)
+
+
+def _request_batches(
+    ask: Callable[[dict], Iterator[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(API_RESPONSES)
+    for batch in batches:
+        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+            pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
+            yield pa.RecordBatch.from_pylist([entry for page in pages for entry in ask(page)], schema)
+
+
+def _attempts(transport: Transport, pause_seconds: float, page: dict) -> Iterator[dict]:
+    """Ask for a page until it succeeds or its attempts are used up, with a log row for each."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        if attempt > 1:
+            time.sleep(pause_seconds)
+        requested_at, started = datetime.now(UTC), time.monotonic()
+        status, body = transport(PageRequest(**page, attempt=attempt))
+        yield {
+            "pull_id": page["pull_id"],
+            "page_offset": page["page_offset"],
+            "attempt": attempt,
+            "requested_at": requested_at,
+            "elapsed_ms": int((time.monotonic() - started) * 1000),
+            "http_status": status,
+            "body": body,
+        }
+        if status is not None and status < FIRST_ERROR_STATUS:
+            return
 
 
 def _advance(cursors: DataFrame, wave: DataFrame) -> DataFrame:
