@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rainledger.errors import EmptyBatchError
@@ -137,14 +137,23 @@ def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names,
     # Each body is parsed once. The pages stay partitioned by their key, so joins on it leave them in place.
     with cached(parse_pages(first_successes(responses)).drop("malformed_body")) as pages:
         outcomes = append_to_log(change, names.pull_log, with_outcomes(pulls, pages))
+        totals = _totals(outcomes)
         delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
         records = page_records(delivered, *PAGE_KEY, STAMP)
-        change.append(names.observations, accepted_observations(records, F.col(STAMP)))
+        # The rows of a single run all go to one partition, so there is no need to shuffle them.
+        change.append(names.observations, accepted_observations(records, F.col(STAMP)), rebalance=totals.several_runs)
         rejected = append_to_log(change, names.rejected_records, rejected_records(records).hint("rebalance")).count()
 
-    delivered_records = F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received")))
-    ended, failed, received = outcomes.agg(F.count("*"), F.count_if(has_failed()), delivered_records).first()
-    report.pulls += ended
-    report.failed_pulls += failed
-    report.appended_rows += received - rejected
+    report.pulls += totals.pulls
+    report.failed_pulls += totals.failed_pulls
+    report.appended_rows += totals.delivered_records - rejected
     report.rejected_records += rejected
+
+
+def _totals(outcomes: DataFrame) -> Row:
+    return outcomes.agg(
+        F.count("*").alias("pulls"),
+        F.count_if(has_failed()).alias("failed_pulls"),
+        F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received"))).alias("delivered_records"),
+        (F.min(STAMP) < F.max(STAMP)).alias("several_runs"),
+    ).first()

@@ -2,10 +2,9 @@
 
 import logging
 import math
-from collections.abc import Collection
-from itertools import accumulate
+from collections.abc import Collection, Iterator
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -20,6 +19,9 @@ from rainledger.sources.lake import Change, Lake
 
 log = logging.getLogger(__name__)
 
+# Spark reckons that opening a file takes as long as reading this much of it.
+TINY_FILE_BYTES = 4 * 1024**2
+
 
 def compact_tables(
     lake: Lake,
@@ -57,31 +59,38 @@ def _fragmented_partitions(files: DataFrame, small_bytes: int, target_bytes: int
 
 
 def _rewrite(change: Change, name: str, partitions: list[Row], target_bytes: int) -> None:
-    """Write each partition's rows to its target number of files, with no file split between tasks."""
-    folders = [folder for partition in partitions for folder in partition.folders]
-    rows = change.read(name, folders)
-    file_count = sum(partition.target_files for partition in partitions)
-    full_files = math.ceil(sum(partition.size_bytes for partition in partitions) / target_bytes)
-    tasks = min(file_count, max(full_files, change.lake.spark.sparkContext.defaultParallelism))
-
-    numbered = _with_file_numbers(rows, change.table(name).partition_by, partitions)
-    laid_out = numbered.repartitionById(tasks, "_file").select(*rows.columns)
+    """Put the rows of some partitions in their target numbers of files."""
+    folders = _folders_of(partitions)
+    laid_out = reduce(DataFrame.union, _file_per_task(change, name, partitions, target_bytes))
+    written = change.append(name, laid_out, rebalance=False)
+    require_same_rows(change.read(name, folders), change.read(name, written))
     change.drop(name, folders)
-    require_same_rows(rows, change.read(name, change.append(name, laid_out, rebalance=False)))
-
-
-def _with_file_numbers(rows: DataFrame, partition_by: str | None, partitions: list[Row]) -> DataFrame:
-    """Number the target files of all partitions in a row, and give each row a ``_file`` of its partition."""
-    file_counts = [partition.target_files for partition in partitions]
-    values = pa.array([partition.partition for partition in partitions], pa.string())
-    targets = pa.table({"_partition": values, "_files": file_counts, "_last_file": list(accumulate(file_counts))})
-    # Stretches of 256 rows stay together. Unlike a hash of the rows, their place in the scan also
-    # spreads equal rows, and a scan that is repeated gives every row the same place again.
-    stretch = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), 8))
-    value = F.col(partition_by) if partition_by else F.lit(None)
-    marked = rows.withColumns({"_partition": value.cast("string"), "_stretch": stretch})
-    placed = lookup(marked, rows.sparkSession.createDataFrame(targets), ["_partition"])
-    return placed.withColumn("_file", (F.col("_last_file") - F.pmod("_stretch", "_files")).cast("int"))
+
+
+def _file_per_task(change: Change, name: str, partitions: list[Row], target_bytes: int) -> Iterator[DataFrame]:
+    """The partitions' rows, arranged so that no file of the result is split between tasks.
+
+    A large partition needs no shuffle, since each task can just read several of its files, unless
+    they are so tiny that opening them is the main work. The partitions that fit in one file may be
+    many, so one scan and one shuffle gather them all.
+    """
+    partition_by = change.table(name).partition_by
+    small = []
+    for partition in partitions:
+        if partition_by and partition.target_files == 1:
+            small.append(partition)
+        else:
+            rows = change.read(name, partition.folders)
+            tiny_files = partition.size_bytes < partition.files * TINY_FILE_BYTES
+            yield rows.repartition(partition.target_files) if tiny_files else rows.coalesce(partition.target_files)
+    if small:
+        full_files = math.ceil(sum(partition.size_bytes for partition in small) / target_bytes)
+        tasks = max(full_files, change.lake.spark.sparkContext.defaultParallelism)
+        yield change.read(name, _folders_of(small)).repartition(tasks, partition_by)
+
+
+def _folders_of(partitions: list[Row]) -> list[str]:
+    return [folder for partition in partitions for folder in partition.folders]
 
 
 def compaction_report(lake: Lake, table: str, version_before: int) -> DataFrame:

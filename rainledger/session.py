@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A task that writes to one partition only then does not sort its rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
         # Streams and loops repeat more plans than Spark's cache of compiled code holds by default.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from rainledger.errors import MissingVersionError, VerificationError
 from rainledger.functions.clock import now_ms
+from rainledger.jobs import layout
 from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables, compaction_report, partition_by_day, require_same_rows
 from rainledger.jobs.maintenance import maintain_lake, plan_maintenance
-from rainledger.schemas import LAKE_FILES, LAKE_OBJECTS, LAKE_SNAPSHOTS
+from rainledger.schemas import LAKE_FILES, LAKE_OBJECTS, LAKE_SNAPSHOTS, STAMP
+from rainledger.session import overridden
 from rainledger.sources.lake import Lake, partition_folders
 from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame, instant
 from tests.support import assert_rows, rows_of
@@ -53,15 +55,23 @@ def test_compaction_merges_files_and_keeps_every_row(fragmented):
     assert fragmented.latest() == after
 
 
-def test_a_large_partition_of_equal_rows_is_spread_evenly(spark, lake):
-    copies = facts(spark, fact()).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
-    with lake.change("fragment") as change:
-        change.append("observations", copies.repartition(12, "copy").drop("copy"), rebalance=False)
-    [(stored_bytes,)] = rows_of(lake.list_files().agg(F.sum("size_bytes")))
-    compact_tables(lake, target_bytes=stored_bytes // 3 + 1)
-    sizes = Counter(rows_of(lake.read("observations").select(F.input_file_name()))).values()
-    assert (len(sizes), sum(sizes)) == (3, 200_000)
-    assert max(sizes) < 1.5 * min(sizes)
+@pytest.mark.parametrize("tiny_bytes", [0, layout.TINY_FILE_BYTES], ids=["unshuffled", "shuffled"])
+def test_a_large_partition_is_spread_evenly_beside_small_ones(spark, fragmented, monkeypatch, tiny_bytes):
+    monkeypatch.setattr(layout, "TINY_FILE_BYTES", tiny_bytes)
+    copies = facts(spark, fact(stamp=99)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    with fragmented.change("fragment") as change:
+        change.append("observations", copies.repartition(48, "copy").drop("copy"), rebalance=False)
+    before = fragmented.latest().number
+    [(stored_bytes,)] = rows_of(fragmented.list_files().filter("partition = '99'").agg(F.sum("size_bytes")))
+    # As with real sizes, a target file is several times as large as what one scan task reads.
+    with overridden(spark, "spark.sql.files.minPartitionNum", 48):
+        compact_tables(fragmented, target_bytes=stored_bytes // 3 + 1)
+
+    report = compaction_report(fragmented, "observations", before).select(STAMP, "files_before", "files_after")
+    assert_rows(report, [(99, 48, 3), (10, 2, 1), (None, 2, 1), (20, 1, 1)])
+    large = fragmented.read("observations").filter(F.col(STAMP) == 99)
+    sizes = Counter(rows_of(large.select(F.input_file_name()))).values()
+    assert sum(sizes) == 200_000 and max(sizes) < 1.5 * min(sizes)
 
 
 def test_large_files_are_not_rewritten(fragmented):
