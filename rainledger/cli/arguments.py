@@ -69,6 +69,8 @@ def _parser() -> ArgumentParser:
     add("import", commands.import_data, _lake, _data)
     add("append", commands.append, _lake, _data)
     add("merge", commands.merge, _lake, _counting)
+    add("merge-daily", commands.merge_daily, _lake)
+    add("upsert", commands.upsert, _lake, _data)
     add("maintain", commands.maintain, _lake, _retention)
     add("check", commands.check, _lake, _counting)
     add("repair", commands.repair, _lake, _counting)
@@ -80,6 +82,9 @@ def _parser() -> ArgumentParser:
     refetch = add("refetch", commands.refetch, _lake, _requests)
     refetch.add_argument("--url", required=True, help=_URL_HELP)
 
+    derive = add("derive", commands.derive, _lake)
+    derive.add_argument("table", choices=commands.DERIVED_TABLES)
+
     retract = add("retract", commands.retract, _lake, _counting)
     retract.add_argument("days", type=Period.fromisoformat, metavar="FIRST[/LAST]", help="when the runs were stamped")
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from rainledger.errors import DriftError, FailedPullsError
 from rainledger.functions.readings import Counting
-from rainledger.jobs import counts
+from rainledger.jobs import counts, readings
 from rainledger.jobs.ingest import IngestReport, Source, append_records, ingest_pulls, ranges_to_refetch
+from rainledger.jobs.layout import partition_by_day
 from rainledger.jobs.maintenance import maintain_lake
 from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.progress import export_new_rows
 from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake
+from rainledger.jobs.summaries import summarize_new_runs
+from rainledger.models.imputation import impute_rain
 from rainledger.operators import audit, station_stats
 from rainledger.plans import all_queries
 from rainledger.session import cached
@@ -35,6 +38,14 @@ STREAMS = {
     "responses": source.ingest_responses,
 }
 
+DERIVED_TABLES = {
+    "current_observations": readings.publish_current_rows,
+    "observations_by_day": partition_by_day,
+    "readings": readings.seed_readings,
+    "run_sketches": summarize_new_runs,
+    "rain_estimates": impute_rain,
+}
+
 _SHOWN_ROWS = 50
 
 
@@ -85,6 +96,26 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     counts.merge_station_stats(*_open(spark, options), counting=_counting(options))
 
 
+def merge_daily(spark: SparkSession, options: Namespace) -> None:
+    """Add the new observations to the counts per station and day, building those first if absent."""
+    lake, names = _open(spark, options)
+    if names.daily_stats not in lake.latest().tables:
+        counts.rebuild_daily_stats(lake, names)
+    counts.refresh_daily_stats(lake, names)
+
+
+def derive(spark: SparkSession, options: Namespace) -> None:
+    """Publish a table that is derived from the fact table."""
+    lake, names = _open(spark, options)
+    DERIVED_TABLES[options.table](lake, lake.read(names.observations), table=options.table)
+
+
+def upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge the table raw_records into the derived table readings, which has each reading once."""
+    lake, _ = _open(spark, options)
+    _show(readings.upsert_records(lake, read_table(spark, options.data, "raw_records")).groupBy("action").count())
+
+
 def maintain(spark: SparkSession, options: Namespace) -> None:
     """Compact the tables, expire old versions and list the files that may be removed."""
     maintain_lake(*_open(spark, options), retention_days=options.retention_days)

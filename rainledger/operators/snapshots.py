@@ -18,6 +18,7 @@ from rainledger.session import materialize
 RETENTION_DAYS = 7
 
 _POSITION = ("table_name", "sequence_number")
+_SIZES = ("file_count", "record_count", "size_bytes")
 
 
 def _sequence_block() -> Column:
@@ -90,40 +91,34 @@ def files_in_use(files: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def sizes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Per version: the files, records and bytes it holds, and the files it added and removed."""
+    events = _file_events(files.distinct())
+    timeline = events.unionByName(snapshots.select(*_POSITION), allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in events.columns if name not in _POSITION]
+    held = with_running_totals(
+        timeline.groupBy(*_POSITION).agg(*sums),
+        ["table_name"],
+        order="sequence_number",
+        block=_sequence_block(),
+        up_to={name: total(F.col(f"{name}_change")) for name in _SIZES},
+    )
+    return lookup(snapshots, held, _POSITION).select("snapshot_id", *_POSITION, *_SIZES, "files_added", "files_removed")
+
+
+def _file_events(files: DataFrame) -> DataFrame:
+    """A row for the addition of each file and one for its removal, with what it changes in its table."""
     added, removed = F.col("added_sequence"), F.col("removed_sequence")
     ever_held = (is_live() | (added < removed)).cast("long")
-    measures = {"file_count": F.lit(1), "record_count": F.col("record_count"), "size_bytes": F.col("size_bytes")}
 
     def event(sequence: Column, sign: int) -> Column:
         return F.struct(
             sequence.alias("sequence_number"),
             F.lit(int(sign > 0)).alias("files_added"),
             F.lit(int(sign < 0)).alias("files_removed"),
-            *[(amount * ever_held * sign).alias(name) for name, amount in measures.items()],
+            *[(F.col(name) * ever_held * sign).alias(f"{name}_change") for name in _SIZES],
         )
 
-    events = files.distinct().select("table_name", F.inline(F.array(event(added, 1), event(removed, -1))))
-    counts = [*measures, "files_added", "files_removed"]
-    changes = (
-        events.dropna(subset="sequence_number")
-        .groupBy(*_POSITION)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )
-    timeline = changes.unionByName(snapshots.select("snapshot_id", *_POSITION), allowMissingColumns=True)
-    held = with_running_totals(
-        timeline,
-        ["table_name"],
-        order="sequence_number",
-        block=_sequence_block(),
-        up_to={f"held_{name}": total(F.col(name)) for name in measures},
-    )
-    same_commit = Window.partitionBy("table_name", _sequence_block(), "sequence_number")
-    return held.select(
-        "snapshot_id",
-        *_POSITION,
-        *[F.coalesce(f"held_{name}", F.lit(0)).alias(name) for name in measures],
-        *[F.coalesce(F.sum(name).over(same_commit), F.lit(0)).alias(name) for name in counts[-2:]],
-    ).dropna(subset="snapshot_id")
+    both = F.inline(F.array(event(added, 1), event(removed, -1)))
+    return files.withColumn("file_count", F.lit(1)).select("table_name", both).dropna(subset="sequence_number")
 
 
 def write_amplification(snapshots: DataFrame, files: DataFrame) -> DataFrame:

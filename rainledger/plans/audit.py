@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.jobs.summaries import summarize_new_runs
 from rainledger.operators import audit, sampling, sketches, versions
-from rainledger.session import scratch_path, write_and_read
+from rainledger.plans.context import working_lake
 from rainledger.sources.tables import read_table
 
 
@@ -59,8 +60,8 @@ def station_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per run, and estimate from those the stations and readings after each run."""
-    summaries = sketches.run_sketches(read_table(spark, data_dir, "observations"))
-    return sketches.distinct_growth(write_and_read(summaries, scratch_path(spark, "run-sketches")))
+    summaries = summarize_new_runs(working_lake(spark, data_dir), read_table(spark, data_dir, "observations"))
+    return sketches.distinct_growth(summaries)
 
 
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_stages_one_by_one_on_imported_tables(spark, command, warehouse, tmp_pat
     assert {"retract", "ghost"} <= set(re.findall(r"\w+", capsys.readouterr().out))
 
 
+def test_tables_derived_from_the_facts(command, warehouse, tmp_path):
+    rows = [fact(stamp=5), fact(value=MISSING, stamp=9)]
+    write_tables(tmp_path, observations=rows, job_state=[("station_daily_stats", 5)], raw_records=[landed(1, "3")])
+    assert command("import", "--data", str(tmp_path)) == command("merge-daily") == 0
+    assert_rows(warehouse.read("daily_stats").select("total_observations", "missing_observations"), [(2, 1)])
+    for table in commands.DERIVED_TABLES:
+        assert command("derive", table) == 0
+        assert not warehouse.read(table).isEmpty()
+    assert command("upsert", "--data", str(tmp_path)) == command("maintain") == 0
+    assert_rows(warehouse.read("readings").select("value"), [(3,)])
+
+
 def test_a_stream_takes_what_has_arrived(command, warehouse, tmp_path):
     write_tables(tmp_path, api_pulls=[pull(1)])
     (tmp_path / "inbox").mkdir()

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rainledger.jobs.summaries import summarize_new_runs
 from rainledger.operators import sketches
 from rainledger.operators.sampling import stratified_sample
 from rainledger.plans import audit, rain
@@ -36,6 +37,13 @@ def test_a_summary_stops_growing_with_its_run(spark):
     assert [estimate for (estimate,) in estimates] == pytest.approx([50_000, 550_000], rel=0.05)
 
 
+def test_later_runs_are_added_to_the_stored_summaries_without_the_earlier_rows(spark, empty_lake):
+    summarize_new_runs(empty_lake, facts(spark, fact("a", stamp=-1), fact("b", stamp=-1)))
+    for _ in range(2):
+        summaries = summarize_new_runs(empty_lake, facts(spark, fact("a", stamp=5), fact("a", stamp=5, date=0)))
+        assert_rows(sketches.distinct_growth(summaries), [(-1, 2, 2, 2), (5, 4, 2, 3)])
+
+
 def assert_heavy_stations(found: list[tuple], true_rows: dict[tuple, int]) -> None:
     run_rows = Counter()
     for (stamp, _), count in true_rows.items():
