@@ -98,16 +98,14 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 def merge_daily(spark: SparkSession, options: Namespace) -> None:
     """Add the new observations to the counts per station and day, building those first if absent."""
-    lake, names = _open(spark, options)
-    if names.daily_stats not in lake.latest().tables:
-        counts.rebuild_daily_stats(lake, names)
-    counts.refresh_daily_stats(lake, names)
+    counts.refresh_daily_stats(*_open(spark, options))
 
 
 def derive(spark: SparkSession, options: Namespace) -> None:
     """Publish a table that is derived from the fact table."""
     lake, names = _open(spark, options)
-    DERIVED_TABLES[options.table](lake, lake.read(names.observations), table=options.table)
+    name = getattr(names, options.table, options.table)
+    DERIVED_TABLES[options.table](lake, lake.read(names.observations), table=name)
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:

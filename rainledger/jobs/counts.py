@@ -76,17 +76,23 @@ def rebuild_station_stats(lake: Lake, names: Names = DEFAULT_NAMES, counting: Co
 def retract_runs(
     lake: Lake, stamped: Period, names: Names = DEFAULT_NAMES, counting: Counting = DEFAULT_COUNTING
 ) -> DataFrame:
-    """Withdraw the runs stamped in a period, correct the station counts and return the runs' rows.
+    """Withdraw the runs stamped in a period, correct what was added up from them, and return their rows.
 
     Only those runs are read, and no fact is rewritten: their partitions just leave the table.
-    Runs above the mark were never counted, so nothing is subtracted for them.
+    Runs above a job's mark were never counted, so nothing is subtracted for them.
     """
+    is_withdrawn = stamped.contains(F.col(STAMP))
     with lake.change("retract runs") as change:
-        withdrawn = change.read(names.observations).filter(stamped.contains(F.col(STAMP)))
+        withdrawn = change.read(names.observations).filter(is_withdrawn)
         if folders := folders_touched(change, names.observations, withdrawn):
+            change.swap_folders(names.observations, old=folders, new=[])
             removed = station_stats.recompute(_counted(change, names, names.job, withdrawn), counting)
             merge_into(change, names.station_stats, removed, partial(station_stats.subtract, counting=counting))
-            change.drop(names.observations, folders)
+            if names.daily_stats in change.base.tables:
+                days = station_stats.daily_counts(_counted(change, names, names.daily_job, withdrawn))
+                merge_into(change, names.daily_stats, _by_week(station_stats.negated(days)), _add_days)
+            if names.run_sketches in change.base.tables:
+                change.overwrite(names.run_sketches, change.read(names.run_sketches).filter(~is_withdrawn))
     return withdrawn
 
 
@@ -101,14 +107,16 @@ def refresh_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
     """Merge the observations above the daily job's mark into the counts per station and day.
 
     Late rows reopen old days, but only the weeks they fall in are rewritten. Returns the days that
-    changed, with the ``action`` taken, the ``total_delta`` and their counts afterwards.
+    changed, with the ``action`` taken, the ``total_delta`` and their counts afterwards. If the
+    table is absent, it is first built up to the mark.
     """
+    if names.daily_stats not in lake.latest().tables:
+        rebuild_daily_stats(lake, names, observations)
     with lake.change("refresh daily counts") as change:
         observations = facts(change, names, observations)
         increment = pending_increment(change, names, names.daily_job, observations)
         new_days = station_stats.daily_counts(newer_than(increment.rows(observations), 0))
         deltas = materialize(_by_week(new_days), "daily-deltas")
-        change.create(names.daily_stats, deltas.schema, partition_by="week")
         before = merge_into(change, names.daily_stats, deltas, _add_days)
         store_mark(change, names, names.daily_job, increment)
 
@@ -123,7 +131,7 @@ def refresh_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
 
 
 def _add_days(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    return _by_week(station_stats.add_counts(stored, deltas, _STATION_DAY))
+    return _by_week(station_stats.add_counts(stored, deltas, _STATION_DAY).filter(F.col("total_observations") > 0))
 
 
 def _by_week(days: DataFrame) -> DataFrame:

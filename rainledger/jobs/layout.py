@@ -15,7 +15,8 @@ from rainledger.operators.audit import run_counts
 from rainledger.operators.data_files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, target_files
 from rainledger.operators.hot_keys import lookup
 from rainledger.schemas import STAMP
-from rainledger.sources.lake import Change, Lake
+from rainledger.sources.lake import Lake
+from rainledger.sources.manifest import Table
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +33,17 @@ def compact_tables(
     """Merge the small files of each partition of the given tables, or of all, into few large ones.
 
     Folders whose files are large on average are neither read nor rewritten, so the cost follows
-    what was appended since the last compaction and not the size of the table.
+    what was appended since the last compaction and not the size of the table. Other jobs may go on
+    meanwhile: their appends are kept, and if one replaces folders that were being merged, that
+    table is left for the next compaction.
     """
-    with lake.change("compact") as change:
-        chosen = {name: change.table(name) for name in (change.base.tables if tables is None else tables)}
-        # One row per partition: less than the version file holds.
-        partitions = _fragmented_partitions(lake.list_files(chosen), small_bytes, target_bytes).collect()
-        for name in chosen:
-            if fragmented := [partition for partition in partitions if partition.table_name == name]:
-                _rewrite(change, name, fragmented, target_bytes)
-                log.info("Compacted %d partitions of %s", len(fragmented), name)
+    version = lake.latest()
+    chosen = {name: version.table(name) for name in (version.tables if tables is None else tables)}
+    # One row per partition: less than the version file holds.
+    partitions = _fragmented_partitions(lake.list_files(chosen), small_bytes, target_bytes).collect()
+    for name, table in chosen.items():
+        if fragmented := [partition for partition in partitions if partition.table_name == name]:
+            _rewrite(lake, name, table, fragmented, target_bytes)
 
 
 def _fragmented_partitions(files: DataFrame, small_bytes: int, target_bytes: int) -> DataFrame:
@@ -58,35 +60,41 @@ def _fragmented_partitions(files: DataFrame, small_bytes: int, target_bytes: int
     return partitions.filter("target_files < files")
 
 
-def _rewrite(change: Change, name: str, partitions: list[Row], target_bytes: int) -> None:
-    """Put the rows of some partitions in their target numbers of files."""
-    folders = _folders_of(partitions)
-    laid_out = reduce(DataFrame.union, _file_per_task(change, name, partitions, target_bytes))
-    written = change.append(name, laid_out, rebalance=False)
-    require_same_rows(change.read(name, folders), change.read(name, written))
-    change.drop(name, folders)
+def _rewrite(lake: Lake, name: str, table: Table, partitions: list[Row], target_bytes: int) -> None:
+    """Write the rows of some partitions to their target numbers of files, verify and publish them."""
+    old = _folders_of(partitions)
+    laid_out = reduce(DataFrame.union, _file_per_task(lake, name, table, partitions, target_bytes))
+    new = lake.write_folders(name, table, laid_out)
+    require_same_rows(lake.read_folders(name, table, old), lake.read_folders(name, table, new))
+    with lake.change(f"compact {name}") as change:
+        if set(old) <= set(change.table(name).folders):
+            change.swap_folders(name, old, new)
+            log.info("Compacted %d partitions of %s", len(partitions), name)
+        else:
+            log.info("Left %s as it is, because another job rewrote it during the compaction", name)
 
 
-def _file_per_task(change: Change, name: str, partitions: list[Row], target_bytes: int) -> Iterator[DataFrame]:
+def _file_per_task(
+    lake: Lake, name: str, table: Table, partitions: list[Row], target_bytes: int
+) -> Iterator[DataFrame]:
     """The partitions' rows, arranged so that no file of the result is split between tasks.
 
     A large partition needs no shuffle, since each task can just read several of its files, unless
     they are so tiny that opening them is the main work. The partitions that fit in one file may be
     many, so one scan and one shuffle gather them all.
     """
-    partition_by = change.table(name).partition_by
     small = []
     for partition in partitions:
-        if partition_by and partition.target_files == 1:
+        if table.partition_by and partition.target_files == 1:
             small.append(partition)
         else:
-            rows = change.read(name, partition.folders)
+            rows = lake.read_folders(name, table, partition.folders)
             tiny_files = partition.size_bytes < partition.files * TINY_FILE_BYTES
             yield rows.repartition(partition.target_files) if tiny_files else rows.coalesce(partition.target_files)
     if small:
         full_files = math.ceil(sum(partition.size_bytes for partition in small) / target_bytes)
-        tasks = max(full_files, change.lake.spark.sparkContext.defaultParallelism)
-        yield change.read(name, _folders_of(small)).repartition(tasks, partition_by)
+        tasks = max(full_files, lake.spark.sparkContext.defaultParallelism)
+        yield lake.read_folders(name, table, _folders_of(small)).repartition(tasks, table.partition_by)
 
 
 def _folders_of(partitions: list[Row]) -> list[str]:

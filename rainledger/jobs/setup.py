@@ -25,6 +25,7 @@ class Names:
     rejected_landed: str = "rejected_landed_records"
     removable_files: str = "removable_files"
     daily_stats: str = "daily_stats"
+    run_sketches: str = "run_sketches"
     job: str = "station_missing_stats"
     daily_job: str = "station_daily_stats"
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.jobs.setup import DEFAULT_NAMES
 from rainledger.operators.sketches import run_sketches
 from rainledger.schemas import STAMP
 from rainledger.sources.lake import Lake
 
 
-def summarize_new_runs(lake: Lake, observations: DataFrame, table: str = "run_sketches") -> DataFrame:
+def summarize_new_runs(lake: Lake, observations: DataFrame, table: str = DEFAULT_NAMES.run_sketches) -> DataFrame:
     """Store a summary of each run that is newer than those summarised, and return all summaries."""
     with lake.change("summarise runs") as change:
         summaries = run_sketches(observations)

@@ -75,11 +75,16 @@ def add_counts(stored: DataFrame, more: DataFrame, keys: Sequence[str], decimals
     return sums.withColumn("missing_pct", missing_share(decimals=decimals))
 
 
+def negated(counts: DataFrame) -> DataFrame:
+    """Counts that cancel the given ones in :func:`add_counts`."""
+    return counts.withColumns({name: -F.col(name) for name in COUNTS})
+
+
 def subtract(stats: DataFrame, removed: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
     """Take the counts of withdrawn rows out of the table, dropping stations left without rows."""
     stations = removed.select("station")
-    negated = removed.withColumns({name: -F.col(name) for name in COUNTS})
-    corrected = add_counts(lookup(stats, stations, ["station"], "semi"), negated, ["station"], counting.decimals)
+    touched = lookup(stats, stations, ["station"], "semi")
+    corrected = add_counts(touched, negated(removed), ["station"], counting.decimals)
     untouched = lookup(stats, stations, ["station"], "anti")
     return untouched.unionByName(corrected.filter(F.col("total_observations") > 0))
 

@@ -110,12 +110,14 @@ class Lake:
         return [f"{load}/{entry}" for entry in written if entry.startswith(f"{table.partition_by}=")]
 
     def list_files(self, tables: dict[str, Table] | None = None) -> DataFrame:
-        """The data files of the given tables, or else all under the root, whether in use or not.
+        """The data files of the given tables, or else all in any table's folder, in use or not.
 
         Each has its ``table_name``, ``folder`` and ``partition`` value as text. None is opened.
         """
-        paths = [self.root]
-        if tables is not None:
+        if tables is None:
+            names = self.latest().tables.keys() & Folder(self.spark, self.root).names()
+            paths = [f"{self.root}/{name}" for name in names]
+        else:
             paths = [f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders]
         files = self._open(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), paths)
         table_name, folder, partition = (F.regexp_extract("path", _DATA_FILE, group) for group in (1, 2, 3))
@@ -181,18 +183,18 @@ class Change:
         if rebalance and table.partition_by:
             rows = rows.hint("rebalance", table.partition_by)
         added = self.lake.write_folders(name, table, rows.select(*table.columns))
-        self._tables[name] = replace(table, folders=table.folders + added)
+        self.swap_folders(name, old=[], new=added)
         return added
 
-    def drop(self, name: str, folders: Collection[str]) -> None:
-        """Take folders out of a table. Their files stay for earlier versions."""
-        table, dropped = self.table(name), set(folders)
+    def swap_folders(self, name: str, old: Collection[str], new: Collection[str]) -> None:
+        """Take folders out of a table and put others in. The old files stay for earlier versions."""
+        table, dropped = self.table(name), set(old)
         kept = [folder for folder in table.folders if folder not in dropped]
-        self._tables[name] = replace(table, folders=kept)
+        self._tables[name] = replace(table, folders=[*kept, *new])
 
     def overwrite(self, name: str, rows: DataFrame, folders: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of a table's rows, or of those in the given folders."""
-        self.drop(name, self.table(name).folders if folders is None else folders)
+        self.swap_folders(name, old=self.table(name).folders if folders is None else folders, new=[])
         self.append(name, rows)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

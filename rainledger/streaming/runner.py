@@ -1,13 +1,14 @@
 """Read a folder as a stream, and apply each of its batches to a lake exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rainledger.errors import LostCheckpointError
+from rainledger.errors import ConcurrentChangeError, LostCheckpointError
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.storage import Folder
 
@@ -38,15 +39,16 @@ def start_stream(
     """Start or resume the stream ``name``, which calls ``apply`` to write each batch of ``rows``.
 
     Spark's checkpoint lies in the lake and fixes which files form which batch. The batch's number
-    is published together with its writes, so a batch that is delivered again is skipped.
+    is published together with its writes, so a batch that is delivered again is skipped. A batch
+    that another job overtakes, such as the nightly compaction, is applied anew on top of that.
     """
     checkpoint = Folder(lake.spark, f"{lake.root}/_streams/{name}")
     if name in lake.latest().stream_batches and not checkpoint.exists():
         raise LostCheckpointError(f"{checkpoint.path} is gone, so {name} cannot tell which files it has read")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with lake.change(f"{name} batch {batch_id}") as change:
-            if batch_id > change.base.stream_batches.get(name, -1):
+        while batch_id > lake.latest().stream_batches.get(name, -1):
+            with suppress(ConcurrentChangeError), lake.change(f"{name} batch {batch_id}") as change:
                 apply(change, batch)
                 change.record_batch(name, batch_id)
 

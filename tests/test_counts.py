@@ -13,9 +13,10 @@ from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.progress import advance_mark, export_new_rows
 from rainledger.jobs.setup import import_tables
+from rainledger.jobs.summaries import summarize_new_runs
 from rainledger.operators import station_stats
 from rainledger.operators.marks import Increment
-from rainledger.schemas import JOB_STATE, STATION_STATS
+from rainledger.schemas import JOB_STATE, STAMP, STATION_STATS
 from rainledger.sources.lake import Lake
 from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame
 from tests.support import assert_rows
@@ -134,10 +135,14 @@ def test_a_retraction_subtracts_only_what_was_counted(spark, lake):
     append_observations(lake, facts(spark, kept, fact("stays", 1, JANUARY_1), fact("goes", 1, JANUARY_1)))
     counts.merge_station_stats(lake)
     append_observations(lake, facts(spark, fact("stays", 1, JANUARY_1 + DAY - 1)))
+    counts.refresh_daily_stats(lake)
+    summarize_new_runs(lake, lake.read("observations"))
 
     assert counts.retract_runs(lake, bad_day).count() == 3
     assert_rows(lake.read("observations"), [kept])
     assert_rows(lake.read("station_stats"), [("stays", 1, 1, 1.0)])
+    assert_rows(lake.read("daily_stats").drop("day", "week"), [("stays", 1, 1, 1.0)])
+    assert_rows(lake.read("run_sketches").select(STAMP), [(JANUARY_1 - 1,)])
     retracted = lake.latest()
     assert counts.retract_runs(lake, bad_day).isEmpty()
     assert lake.latest() == retracted

@@ -13,9 +13,10 @@ from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables, compaction_report, partition_by_day, require_same_rows
 from rainledger.jobs.maintenance import maintain_lake, plan_maintenance
+from rainledger.jobs.setup import import_tables
 from rainledger.schemas import LAKE_FILES, LAKE_OBJECTS, LAKE_SNAPSHOTS, STAMP
 from rainledger.session import overridden
-from rainledger.sources.lake import Lake, partition_folders
+from rainledger.sources.lake import Change, Lake, partition_folders
 from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame, instant
 from tests.support import assert_rows, rows_of
 
@@ -74,6 +75,18 @@ def test_a_large_partition_is_spread_evenly_beside_small_ones(spark, fragmented,
     assert sum(sizes) == 200_000 and max(sizes) < 1.5 * min(sizes)
 
 
+@pytest.mark.parametrize(("write", "rows", "files"), [(Change.append, 8, 4), (Change.overwrite, 1, 1)])
+def test_what_another_job_writes_during_a_compaction_is_kept(spark, fragmented, monkeypatch, write, rows, files):
+    def other_job(source, copy):
+        with Lake(spark, fragmented.root).change("meanwhile") as change:
+            write(change, "observations", facts(spark, fact("new")))
+
+    monkeypatch.setattr(layout, "require_same_rows", other_job)
+    compact_tables(fragmented)
+    stored = fragmented.read("observations")
+    assert (stored.count(), len(stored.inputFiles())) == (rows, files)
+
+
 def test_large_files_are_not_rewritten(fragmented):
     before = fragmented.latest()
     compact_tables(fragmented, small_bytes=100)
@@ -129,8 +142,9 @@ def test_maintenance_frees_replaced_and_abandoned_files_after_a_week(spark, frag
         fragmented.read("observations", old_version)
 
 
-def test_maintenance_of_tables_without_rows(lake):
-    maintain_lake(lake)
+def test_the_files_of_another_lake_in_the_same_folder_are_never_listed(spark, lake):
+    import_tables(Lake(spark, f"{lake.root}/nested"), observations=facts(spark, fact()))
+    maintain_lake(lake, now_ms=now_ms() + 8 * DAY)
     assert lake.read("removable_files").isEmpty()
 
 

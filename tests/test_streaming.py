@@ -10,11 +10,26 @@ from pyspark.errors import StreamingQueryException
 
 from rainledger.errors import LostCheckpointError
 from rainledger.jobs.drills import stopping_after_write
+from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables
 from rainledger.schemas import API_RESPONSES, OBSERVATIONS, RAW_RECORDS
 from rainledger.streaming import observations, source
-from rainledger.streaming.runner import Inbox
-from tests.builders import DAY, HOUR, JANUARY_1, MINUTE, MISSING, arrow_table, body, fact, landed, pull, pulls, response
+from rainledger.streaming.runner import Inbox, start_stream
+from tests.builders import (
+    DAY,
+    HOUR,
+    JANUARY_1,
+    MINUTE,
+    MISSING,
+    arrow_table,
+    body,
+    fact,
+    facts,
+    landed,
+    pull,
+    pulls,
+    response,
+)
 from tests.support import assert_rows
 
 MONDAY = JANUARY_1 + 3 * DAY
@@ -56,6 +71,19 @@ def test_a_batch_that_spark_delivers_again_changes_nothing(empty_lake, inbox, de
     assert empty_lake.latest() == published
 
 
+def test_a_batch_that_another_job_overtakes_is_applied_anew(spark, lake, inbox, deliver):
+    rivals = [fact("rival")]
+
+    def apply(change, batch):
+        change.append("observations", batch)
+        if rivals:
+            append_observations(lake, facts(spark, rivals.pop()))
+
+    deliver(OBSERVATIONS, fact("streamed"))
+    start_stream(inbox.read(spark, OBSERVATIONS), inbox, lake, "facts", apply).awaitTermination()
+    assert_rows(lake.read("observations"), [fact("rival"), fact("streamed")])
+
+
 def test_a_stream_does_not_go_on_without_its_checkpoint(empty_lake, inbox):
     with empty_lake.change("restored without checkpoints") as change:
         change.record_batch("counts", 3)
