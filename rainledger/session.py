@@ -1,5 +1,7 @@
 """Session setup, and intermediate results that outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -67,7 +69,7 @@ def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[Non
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session without the setting gets a temporary folder instead.
+    Only a local session without the setting gets a temporary folder, which ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -75,6 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rainledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

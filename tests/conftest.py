@@ -1,6 +1,7 @@
 """One Spark session for all tests, and a new lake for each."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from rainledger.jobs.setup import create_tables
 from rainledger.session import build_session
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     # Each task gets a second attempt, as it would on a cluster.
-    session = build_session("local[*,2]", settings)
+    session = SparkSession.getActiveSession() or build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

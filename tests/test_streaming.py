@@ -1,4 +1,7 @@
-"""Streams resume after a stop, apply each batch once, and let late rows correct what is stored."""
+"""Streams resume after a stop, apply each batch once, and let late rows correct what is stored.
+
+The malformed replies are made up for the tests.
+"""
 
 from functools import partial
 from itertools import count
