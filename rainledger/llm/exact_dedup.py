@@ -106,8 +106,9 @@ def _resolve(texts: DataFrame, bits: int, bucket_bytes: int, fan_out_bits: int)
     """Decide the buckets that fit at ``bits`` leading bits of the hash, and split the others further."""
     bucketed = texts.withColumn("bucket", F.shiftrightunsigned("code", _HASH_BITS - bits))
     distinct = bucketed.select("bucket", "code", "bytes").distinct()
-    loads = distinct.groupBy("bucket").agg(F.sum("bytes").alias("bytes"), (F.min("code") < F.max("code")).alias("mixed"))
-    crowded = materialize(loads.filter(F.col("mixed") & (F.col("bytes") > bucket_bytes)), "crowded-buckets")
+    can_split = (F.min("code") < F.max("code")).alias("can_split")
+    loads = distinct.groupBy("bucket").agg(F.sum("bytes").alias("bytes"), can_split)
+    crowded = materialize(loads.filter(F.col("can_split") & (F.col("bytes") > bucket_bytes)), "crowded-buckets")
 
     fitting = bucketed.join(crowded.select("bucket"), "bucket", "anti").groupBy("bucket")
     decided = fitting.applyInArrow(_decide_bucket, "fold long, keep_id long, group_size long, wins boolean")
@@ -144,7 +145,7 @@ class _Groups:
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the copies within a batch one ``fold`` number. Only their leader keeps the text, and counts the ``copies``."""
+    """Give the copies within a batch one ``fold`` number. Only their leader has the text and the ``copies``."""
     first_fold = TaskContext.get().partitionId() << 33
     for batch in batches:
         groups = _Groups()

@@ -42,9 +42,10 @@ class Settings:
     # The sample ends earlier if its vectors would have more entries than this.
     max_postings: int = 2_000_000
     max_terms: int = 20_000
-    # A term needs this log-likelihood ratio (G), and must be so many times as common in toxic examples.
-    min_association: float = 15.0
-    min_lift: float = 4.0
+    # A term needs this log-likelihood ratio (G), which about one in 100,000 reaches by chance.
+    min_association: float = 20.0
+    # It must be so many times as common in toxic examples, or it would drown out the telling terms.
+    min_lift: float = 10.0
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -180,7 +181,8 @@ def _cues(terms: list[str]):
 
     @F.arrow_udf("array<string>")
     def cues(vectors: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(vectors.offsets, pa.array(terms, pa.string()).take(vectors.values.field("term")))
+        spelled = pa.array(terms, pa.string()).take(vectors.values.field("term"))
+        return pa.ListArray.from_arrays(vectors.offsets, spelled)
 
     return cues
 

@@ -57,8 +57,8 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 256 << 20) -> D
         "WARC-Block-Digest": F.col("block_digest"),
     }
     digested = derived.withColumn("block_digest", warc.digest(F.col("block")))
-    built = {"content_length": F.octet_length("block").cast("long"), "record": warc.build_record(header, F.col("block"))}
-    return digested.withColumns(built).drop("date", "media_type", "block")
+    sized = digested.withColumn("content_length", F.octet_length("block").cast("long"))
+    return sized.withColumn("record", warc.build_record(header, F.col("block"))).drop("date", "media_type", "block")
 
 
 def _with_links(responses: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ def _responses(records: DataFrame) -> DataFrame:
     chosen = F.filter(F.array(source), lambda fields: F.lower(fields["type"]) == "response")
     responses = opened.withColumn("source", F.explode(chosen)).withColumn("block_digest", warc.digest(F.col("block")))
     parted = _split(responses, "block", "http", "payload", opens_with("block", b"HTTP/"))
-    return parted.withColumn("source_payload_digest", F.coalesce("source.payload_digest", warc.digest(F.col("payload"))))
+    payload_digest = F.coalesce("source.payload_digest", warc.digest(F.col("payload")))
+    return parted.withColumn("source_payload_digest", payload_digest)
 
 
 def _metadata() -> Column:

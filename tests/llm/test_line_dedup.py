@@ -20,11 +20,12 @@ def test_common_lines_go_and_the_others_keep_their_order(spark, min_documents, m
         return line.encode().strip().lower().decode()
 
     counts = Counter(own for text in texts for own in set(map(key, (text or "").split("\n"))))
+    frequent = {own for own, count in counts.items() if len(own) >= min_length and count >= min_documents}
     rows = drop_common_lines(numbered(spark, texts), min_documents, min_length).collect()
     assert len(rows) == len(texts)
     for row in rows:
         lines = (texts[row.doc_id] or "").split("\n")
-        common = [at for at, own in enumerate(map(key, lines)) if len(own) >= min_length and counts[own] >= min_documents]
+        common = [at for at, line in enumerate(lines) if key(line) in frequent]
         assert row.text == "\n".join(line for at, line in enumerate(lines) if at not in common)
         assert (row.n_lines, row.n_dropped, row.dropped_lines) == (len(lines), len(common), common)
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import assert_clashes_kept, table, with_clashes
 
 def corpus(spark, sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return table(spark, [(number, "x" * (number % 7), source) for number, source in enumerate(sources)], "source string")
+    return table(spark, [(number, "text", source) for number, source in enumerate(sources)], "source string")
 
 
 def earliest_deadline_first(weights, slots):

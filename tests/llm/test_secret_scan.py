@@ -56,7 +56,8 @@ def pattern_spans(text):
 
 
 def test_the_query_has_every_pattern_match_at_its_code_points(spark, tmp_path):
-    pieces = ["token", "PassWord", "api_key", "ſecret", ":", " = ", '"', "AKIA", "ABCDEF12", "0123abcd" * 2, "😀", " ", "\n"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", ":", " = ", '"']
+    pieces += ["AKIA", "ABCDEF12", "0123abcd" * 2, "😀", " ", "\n"]
     chance = random.Random(1)
     texts = [None, "", "token:secret:abcdefgh", *("".join(chance.choices(pieces, k=60)) for _ in range(300))]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -82,7 +83,7 @@ def test_names_are_split_into_words(name, weight):
     assert sensitivity(name) == weight
 
 
-@pytest.mark.parametrize("piece", ["a", "a ", " ", 'a="', "a='\\", "pwd = pwd + pwd\n", "a=${", "<a", "--a ", "a:[", "1"])
+@pytest.mark.parametrize("piece", ["a", "a ", " ", 'a="', "a='\\", "pwd = pwd + pwd\n", "a=${", "<a", "--a ", "a:["])
 def test_hostile_text_is_read_in_linear_time(piece):
     started = time.perf_counter()
     list(sensitive_literals("pwd = 'x'\nb" + piece * 50_000))

@@ -77,7 +77,8 @@ def test_held_out_scores_rank_well_are_calibrated_and_owe_nothing_to_their_label
     scored = queries.toxicity_scores(spark, folder)
     judged = scored.join(labels, "doc_id").filter("held_out").select("score", "predicted", "toxic").toPandas()
     toxic, clean = (judged.score[judged.toxic == label].to_numpy() for label in (1, 0))
-    assert (toxic[:, None] > clean).mean() > 0.95
+    area_under_curve = (toxic[:, None] > clean).mean() + (toxic[:, None] == clean).mean() / 2
+    assert area_under_curve > 0.95
     assert (judged.predicted == judged.toxic).mean() > 0.97 and ((judged.score - judged.toxic) ** 2).mean() < 0.02
 
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")

@@ -42,7 +42,8 @@ def opened(record):
     header, _, block = bytes(record).partition(b"\r\n\r\n")
     version, *lines = header.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
-    assert (version, fields["Content-Length"], fields["WARC-Block-Digest"]) == ("WARC/1.1", str(len(block)), sha1(block))
+    assert version == "WARC/1.1"
+    assert (fields["Content-Length"], fields["WARC-Block-Digest"]) == (str(len(block)), sha1(block))
     return fields, block
 
 
@@ -126,7 +127,8 @@ def test_odd_rows(spark):
     ]
     derived = derive_records(with_clashes(archive(spark, records), "block", "problem", "source"), 2_500_000).collect()
     assert len(derived) == 13 and all(opened(row.record)[0]["WARC-Refers-To"] for row in derived)
-    lengths = [(row.target_uri.split("/")[-1], row.content_length) for row in derived if row.record_type == "conversion"]
+    conversions = [row for row in derived if row.record_type == "conversion"]
+    lengths = [(row.target_uri.split("/")[-1], row.content_length) for row in conversions]
     assert lengths == [("empty", 0), ("empty", 0), ("altered", 1), ("long", 1_499_999), ("bare", 9)]
     assert {row.target_uri.split("/")[-1] for row in derived if row.problem} == {"image", "broken", "bomb", "altered"}
     assert derive_records(archive(spark, [])).isEmpty()
