@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rainledger.functions.clock import EARLIEST_MS, HOUR_MS, utc_day
+from rainledger.functions.clock import HOUR_MS, utc_day
 from rainledger.functions.readings import attributes_text, count_missing, missing_share
 from rainledger.operators.hot_keys import lookup, with_group_totals
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
@@ -39,11 +39,11 @@ def overview(observations: DataFrame) -> DataFrame:
 def latest_rows(observations: DataFrame, count: int = SAMPLE_ROWS) -> DataFrame:
     """The most recently ingested rows. A whole run shares one stamp, so all columns break ties.
 
-    The stamps alone tell which runs are needed, so only those partitions are read in full.
+    The stamps alone tell which runs are needed, so other partitions and row groups are skipped.
+    Rows without a stamp come last, and are needed only if too few have one.
     """
-    stamp = F.coalesce(STAMP, F.lit(EARLIEST_MS))
-    newest = observations.select(stamp.alias("stamp")).orderBy(F.desc("stamp")).limit(count)
-    needed = observations.filter(stamp >= newest.agg(F.min("stamp")).scalar())
+    newest = observations.select(STAMP).dropna().orderBy(F.desc(STAMP)).take(count)
+    needed = observations.filter(F.col(STAMP) >= newest[-1][0]) if 0 < count == len(newest) else observations
     ties = [F.asc_nulls_last(name) for name in (*READING_KEY, "value", "attributes")]
     return for_display(needed.select(*OBSERVATIONS.names)).orderBy(F.desc_nulls_last(STAMP), *ties).limit(count)
 

@@ -5,6 +5,8 @@ has several rows. Its current row has the latest stamp, then the largest value,
 All of this is found by aggregation, so any number of copies shrinks to one before the shuffle.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.normalize import accepted_observations
 from rainledger.schemas import READING_KEY, STAMP
 
+# A stamp lies within 10**18 ms of 1970. A value is one of 2**64, or null.
+_BEFORE_ANY_STAMP = -(10**18)
+_VALUE_SHIFT = Decimal(2**63 + 1)
+_VALUE_CODES = Decimal(2**64 + 1)
+
 
 def has_key() -> Column:
     """Whether a row names a reading."""
@@ -27,7 +34,11 @@ def has_key() -> Column:
 
 
 def _current_value() -> Column:
-    return F.max(F.struct(STAMP, "value"))["value"].alias("value")
+    """Stamp and value are packed into one decimal, whose maximum Spark finds without sorting the rows."""
+    stamp = F.coalesce(STAMP, F.lit(_BEFORE_ANY_STAMP))
+    code = F.coalesce(F.col("value") + F.lit(_VALUE_SHIFT), F.lit(0))
+    current = F.pmod(F.max(stamp * F.lit(_VALUE_CODES) + code), F.lit(_VALUE_CODES))
+    return F.when(current > 0, (current - F.lit(_VALUE_SHIFT)).cast("long")).alias("value")
 
 
 def current_values(observations: DataFrame) -> DataFrame:
