@@ -18,6 +18,8 @@ _ZONED_TEXT = rf"\A{_DAY_AND_TIME}{_ZONE}\z"
 _YEAR_START = "0000-01-01T00:00:00"
 
 _WHOLE_TEXT = r"\A-?[0-9]+(?:\.0+)?\z"
+_SCIENTIFIC_TEXT = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?[0-9]+)\z"
+_LONG_DIGITS = 19
 
 
 def evaluated_once(value: Column) -> Column:
@@ -53,17 +55,20 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_TEXT), F.substring_index(text, ".", 1).try_cast("long"))
 
 
-def json_value_text(value: Column) -> Column:
-    """A JSON value, held as a variant, as text for :func:`parse_whole_number`.
+def without_exponent(number: Column) -> Column:
+    """The text of a JSON number, spelled out if it has an exponent and could be a whole 64-bit number.
 
-    Strings lose their quotes, numbers keep every digit, and a whole number written with an
-    exponent is spelled out. JSON null gives null.
+    Only digits are moved, so nothing is rounded. Any other number stays as it was written.
     """
-    text = value.cast("string")
-    spelled_out = value.try_cast("decimal(38,0)")
-    has_exponent = text.contains("E") & (F.schema_of_variant(value) == "DOUBLE")
-    is_whole = spelled_out.cast("double") == value.try_cast("double")
-    return F.when(has_exponent & is_whole, spelled_out.cast("string")).otherwise(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC_TEXT, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = exponent.try_cast("int").cast("long") + F.length(whole) - F.length(digits)
+    return (
+        F.when(exponent == "", number)
+        .when(digits == "", "0")
+        .when(zeros.between(0, _LONG_DIGITS), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+        .otherwise(number)
+    )
 
 
 def split_attributes(text: Column) -> Column:

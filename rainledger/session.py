@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,14 @@ from rainledger.sources.storage import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCAN_BATCH = "spark.sql.parquet.columnarReaderBatchSize"
+# A full page has over 100 KB, so Spark's usual 4,096 rows would take half a gigabyte in every task.
+_BODIES_PER_BATCH = 256
+
+# Per session and setting: its own value, and then those of the blocks that are overriding it.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OVERRIDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Any session with adaptive execution will do as well."""
@@ -54,16 +63,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Give a SQL setting another value for the length of a block."""
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, str(value))
+    """Give a SQL setting another value for the length of a block. Blocks of several threads may overlap."""
+    with _OVERRIDING:
+        values = _OVERRIDES.setdefault((spark, setting), [spark.conf.get(setting, None)])
+        values.append(str(value))
+        spark.conf.set(setting, str(value))
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        with _OVERRIDING:
+            del values[len(values) - 1 - values[::-1].index(str(value))]
+            if values[-1] is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, values[-1])
+            if len(values) == 1:
+                del _OVERRIDES[spark, setting]
+
+
+def with_bounded_batches(rows: DataFrame) -> DataFrame:
+    """If ``rows`` have page bodies, make their session scan Parquet in batches that fit in memory.
+
+    Spark has no such option for a single scan, and reads the setting only when the scan runs. So
+    the session keeps the smaller batches.
+    """
+    settings = rows.sparkSession.conf
+    if "body" in rows.columns and int(settings.get(_SCAN_BATCH)) > _BODIES_PER_BATCH:
+        settings.set(_SCAN_BATCH, _BODIES_PER_BATCH)
+    return rows
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,23 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.parsing import evaluated_once, json_value_text
+from rainledger.functions.parsing import evaluated_once, without_exponent
 from rainledger.schemas import PAGE_KEY
+from rainledger.session import with_bounded_batches
 
 # A page is requested up to this many times; a reply counts as success below this status.
 MAX_ATTEMPTS = 3
 FIRST_ERROR_STATUS = 400
 
 # The declared fields of a record. The value may be a number or a string.
-RECORD_FIELDS = {
-    "station": "string",
-    "datatype": "string",
-    "date": "string",
-    "attributes": "string",
-    "value": "variant",
-}
+RECORD_FIELDS = ("station", "datatype", "date", "attributes", "value")
+
+_RECORD = "struct<" + ", ".join(f"{name} string" for name in RECORD_FIELDS) + ">"
+
+# Spark would take a value with a fraction or an exponent through a double, and refuses a very long
+# one. So such a number is made a marked string first. Any letter of a name may be written as an escape.
+_VALUE_NAME = "".join(rf"(?:{letter}|\\u00(?i:{ord(letter):x}))" for letter in "value")
+_FRAGILE_NUMBER = r"(?=-?[0-9]+[.eE]|-?[0-9]{20})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FRAGILE_VALUE = rf'("{_VALUE_NAME}"\s*:\s*)({_FRAGILE_NUMBER})'
+_NUMBER_MARK = "rainledger_number:"
 
-_RECORD = "struct<" + ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items()) + ">"
 _WRAPPER = "rainledger_wrapper"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,14 +37,21 @@ def succeeded() -> Column:
     return status.isNotNull() & (status < FIRST_ERROR_STATUS)
 
 
+def logged_successes(responses: DataFrame) -> DataFrame:
+    """The log rows of successful attempts, with their bodies."""
+    return with_bounded_batches(responses).filter(succeeded()).select(*PAGE_KEY, "attempt", "body")
+
+
 def successful_responses(responses: DataFrame) -> DataFrame:
     """Every successful attempt with its body, once, however often it was logged."""
-    return responses.filter(succeeded()).select(*PAGE_KEY, "attempt", "body").distinct()
+    request = [*PAGE_KEY, "attempt"]
+    return logged_successes(responses).repartition(*request).dropDuplicates(request)
 
 
 def first_successes(responses: DataFrame) -> DataFrame:
     """One row per page that succeeded in time: its earliest successful attempt and that body."""
-    return _earliest(_in_time(responses), "body")
+    # Shuffled first, since combining before the shuffle would sort the bodies twice and save next to nothing.
+    return _earliest(_in_time(responses).repartition(*PAGE_KEY), "body")
 
 
 def page_summaries(responses: DataFrame) -> DataFrame:
@@ -54,8 +64,7 @@ def page_summaries(responses: DataFrame) -> DataFrame:
 
 
 def _in_time(responses: DataFrame) -> DataFrame:
-    permitted = responses.filter(succeeded() & F.col("attempt").between(1, MAX_ATTEMPTS))
-    return permitted.select(*PAGE_KEY, "attempt", "body")
+    return logged_successes(responses).filter(F.col("attempt").between(1, MAX_ATTEMPTS))
 
 
 def _earliest(attempts: DataFrame, *columns: str) -> DataFrame:
@@ -70,9 +79,10 @@ def parse_pages(responses: DataFrame, record_type: str = _RECORD) -> DataFrame:
     typed as ``record_type``), ``record_count`` and ``malformed``. A body that is not exactly one
     JSON object is malformed: it yields no records, and is kept in ``malformed_body``.
     """
+    body = F.regexp_replace("body", _FRAGILE_VALUE, f'$1"{_NUMBER_MARK}$2"') if record_type == _RECORD else "body"
     # from_json stops after the first value and salvages parts of broken text. So the body goes
     # into a list, followed by a marker that is read as the second item only after one whole value.
-    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), "body", F.lit(f',{{"{_WRAPPER}":true}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), body, F.lit(f',{{"{_WRAPPER}":true}}]}}'))
     fields = f"metadata struct<resultset struct<count long>>, results array<{record_type}>, {_WRAPPER} boolean"
     schema = f"{_WRAPPER} array<struct<{fields}>>, corrupt string"
     parsed = responses.withColumn("document", evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON)))
@@ -92,10 +102,11 @@ def parse_pages(responses: DataFrame, record_type: str = _RECORD) -> DataFrame:
 def page_records(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per record of parsed pages, with its ``position`` from 1 and its fields as text."""
     records = pages.select(*keep, F.posexplode("results").alias("index", "record"))
-    record = F.col("record")
+    record, value = F.col("record"), F.col("record.value")
+    number = without_exponent(F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
     return records.select(
         *keep,
         (F.col("index") + 1).alias("position"),
         *[record[name].alias(name) for name in RECORD_FIELDS if name != "value"],
-        json_value_text(record["value"]).alias("value"),
+        F.when(value.startswith(_NUMBER_MARK), number).otherwise(value).alias("value"),
     )

@@ -39,6 +39,10 @@ def test_values_keep_every_digit(spark):
     whole = {"12": 12, "12.0": 12, '"12"': 12, '"12.0"': 12, "1e2": 100, "1.2E10": 12 * 10**9, "-0.0": 0}
     whole |= {"9007199254740993.0": 9007199254740993, str(-(2**63)): -(2**63), "null": None}
     rejected = ["12.5", "1e-2", "1e300", "9007199254740993.5", str(2**63), '"1e2"', '"1E2"', '""', "true", "[1]", "{}"]
+    whole |= {"9007199254740993e0": 9007199254740993, "1234567890123456789e0": 1234567890123456789, "0e9999999999": 0}
+    whole |= {"9.223372036854775807e18": 2**63 - 1, "-1200E-2": -12, "0.001e+3": 1, "1." + "0" * 50: 1}
+    rejected += ["1e-400", "1.0000000000000000001e0", "9.223372036854775808e18", "1e9999999999", '{"a":1,"a":2}']
+    rejected += ["1." + "0" * 50 + "1", "9" * 2000]
     pages = parsed(spark, [(text, f'{{"results":[{{"value":{text}}}]}}') for text in (*whole, *rejected)])
     assert_rows(
         with_whole_values(page_records(pages, "label")).select("label", "value", "value_rejected"),
@@ -46,6 +50,14 @@ def test_values_keep_every_digit(spark):
     )
 
 
+def test_keeping_digits_changes_no_text_and_mends_no_broken_number(spark):
+    text = r'{"results":[{"station":"\"value\":1e2", "va\u006Cue" : 9007199254740993e0}]}'
+    records = page_records(parsed(spark, [("", text)]))
+    assert_rows(records.select("station", "value"), [('"value":1e2', "9007199254740993")])
+    broken = [f'{{"results":[{{"value":{number}}}]}}' for number in ("01.5", "1.", "1.e2", "1e", "1.5.5", "1.5x")]
+    assert parsed(spark, [("", text) for text in broken]).filter("NOT malformed").isEmpty()
+
+
 def test_records_have_positions_and_only_declared_fields(spark):
     text = r'{"results":[{"station":"\u00e9\n","Station":"x","extra":{"date":"y"}},{},{"date":"2010","value":3}]}'
     assert_rows(
