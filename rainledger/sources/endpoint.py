@@ -1,14 +1,16 @@
 """Fetch pulls from the remote service, with the pages requested in parallel by Spark tasks."""
 
+import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial, reduce
-from http.client import HTTPException
+from http import client
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from rainledger.session import checkpoint, materialize
 from rainledger.sources.pages import FIRST_ERROR_STATUS, MAX_ATTEMPTS, page_summaries
 
 TIMEOUT_SECONDS = 30
+CONNECTIONS = 4
 
 # Bodies are large, so a task hands them back to Spark a few pages at a time.
 _PAGES_PER_BATCH = 100
@@ -43,17 +46,19 @@ class PageRequest:
     attempt: int
 
 
-# Answers a request with its status and body, or with (None, None) if no reply came.
+# Answers a request with its status and body, or with (None, None) if no reply came. Every task gets
+# a copy of its own, and enters it for the length of its work if it is a context manager.
 Transport = Callable[[PageRequest], tuple[int | None, str | None]]
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpEndpoint:
-    """The transport for a service that answers HTTP GET requests."""
+    """The transport for a service that answers HTTP GET requests. It keeps its connection open between them."""
 
     url: str
     token: str = field(repr=False)
     timeout_seconds: float = TIMEOUT_SECONDS
+    _connection: client.HTTPConnection | None = field(default=None, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.token or self.token.isspace():
@@ -61,6 +66,12 @@ class HttpEndpoint:
         if urllib.parse.urlsplit(self.url).scheme not in ("http", "https"):
             raise ValueError(f"not an HTTP address: {self.url}")
 
+    def __enter__(self) -> "HttpEndpoint":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._disconnect()
+
     def __call__(self, request: PageRequest) -> tuple[int | None, str | None]:
         # The names of the query parameters and of the header are those the service expects.
         query = urllib.parse.urlencode(
@@ -72,28 +83,68 @@ class HttpEndpoint:
                 "offset": request.page_offset,
             }
         )
-        message = urllib.request.Request(f"{self.url}{'&' if '?' in self.url else '?'}{query}")
-        message.add_unredirected_header("token", self.token)
+        address = urllib.parse.urlsplit(self.url)
+        try:
+            reply = self._get(f"{address.path or '/'}?{address.query}{'&' if address.query else ''}{query}")
+            status, content = reply.status, reply.read()
+            if status // 100 == 3 and (moved_to := reply.getheader("Location")):
+                status, content = self._follow(urllib.parse.urljoin(self.url, moved_to))
+        except (OSError, client.HTTPException):
+            self._disconnect()
+            return None, None
+        return status, content.decode(errors="replace") if status < FIRST_ERROR_STATUS else None
+
+    def _get(self, target: str) -> client.HTTPResponse:
+        reused = self._connection is not None
+        self._connection = self._connection or self._connect()
         try:
-            with urllib.request.urlopen(message, timeout=self.timeout_seconds) as reply:
-                return reply.status, reply.read().decode(errors="replace")
+            self._connection.request("GET", target, headers={"token": self.token})
+            return self._connection.getresponse()
+        except ConnectionError:
+            if not reused:
+                raise
+        # The service has closed an idle connection, which does not cost the page an attempt.
+        self._disconnect()
+        return self._get(target)
+
+    def _connect(self) -> client.HTTPConnection:
+        address = urllib.parse.urlsplit(self.url)
+        kind = client.HTTPSConnection if address.scheme == "https" else client.HTTPConnection
+        proxy = urllib.parse.urlsplit(urllib.request.getproxies().get(address.scheme, ""))
+        if not proxy.hostname or urllib.request.proxy_bypass(address.hostname):
+            return kind(address.netloc, timeout=self.timeout_seconds)
+        connection = kind(proxy.hostname, proxy.port, timeout=self.timeout_seconds)
+        connection.set_tunnel(address.netloc)
+        return connection
+
+    def _disconnect(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._connection = None
+
+    def _follow(self, url: str) -> tuple[int, bytes]:
+        """Fetch the address that a reply points to. It may be another host's, and so gets no token."""
+        if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
+            raise client.InvalidURL(url)
+        try:
+            with urllib.request.urlopen(url, timeout=self.timeout_seconds) as reply:
+                return reply.status, reply.read()
         except urllib.error.HTTPError as error:
             error.close()
-            return error.code, None
-        except (OSError, HTTPException):
-            return None, None
+            return error.code, b""
 
 
 @dataclass(frozen=True)
 class Service:
     """The remote service, and how hard to press it.
 
-    ``connections`` is the number of requests in flight, by default one per core. After a failed
-    attempt, the next one waits ``retry_pause_seconds``.
+    ``connections`` is the number of requests in flight, however large the cluster. After a failed
+    attempt, the next one waits ``retry_pause_seconds``. A connection gives up on a pull at its
+    first page that fails or is empty, so a failing pull costs it three failed requests at most.
     """
 
     transport: Transport
-    connections: int | None = None
+    connections: int = CONNECTIONS
     retry_pause_seconds: float = 0
     wave_growth: int = 256
 
@@ -123,20 +174,36 @@ class Service:
         return reduce(DataFrame.unionByName, waves)
 
     def _request(self, pages: DataFrame) -> DataFrame:
-        tasks = self.connections or pages.sparkSession.sparkContext.defaultParallelism
-        spread = pages.repartition(tasks, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
-        ask = partial(_attempts, self.transport, self.retry_pause_seconds)
-        return spread.mapInArrow(partial(_request_batches, ask), API_RESPONSES)
+        spread = pages.repartition(self.connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+        return spread.mapInArrow(partial(_request_batches, self.transport, self.retry_pause_seconds), API_RESPONSES)
 
 
 def _request_batches(
-    ask: Callable[[dict], Iterator[dict]], batches: Iterator[pa.RecordBatch]
+    transport: Transport, pause_seconds: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(API_RESPONSES)
-    for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-            pages = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
-            yield pa.RecordBatch.from_pylist([entry for page in pages for entry in ask(page)], schema)
+    """Request pages that come in the order of their keys, and skip those beyond the end of their pull."""
+    schema, entries, ended_pull = to_arrow_schema(API_RESPONSES), [], None
+    with transport if isinstance(transport, AbstractContextManager) else nullcontext():
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            if page["pull_id"] == ended_pull:
+                continue
+            entries += _attempts(transport, pause_seconds, page)
+            if not _has_records(entries[-1]):
+                ended_pull = page["pull_id"]
+            if len(entries) >= _PAGES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(entries, schema)
+                entries = []
+    yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _has_records(entry: dict) -> bool:
+    if entry["http_status"] is None or entry["http_status"] >= FIRST_ERROR_STATUS:
+        return False
+    try:
+        page = json.loads(entry["body"] or "", parse_int=str)
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(page, dict) and bool(page.get("results"))
 
 
 def _attempts(transport: Transport, pause_seconds: float, page: dict) -> Iterator[dict]:

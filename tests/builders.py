@@ -81,3 +81,9 @@ def numbering_service(total: int) -> Transport:
         return 200, json.dumps({"metadata": {"resultset": {"count": total}}, "results": results})
 
     return answer
+
+
+def replaying_service(log: Iterable[tuple]) -> Transport:
+    """A service that answers as some rows of :func:`response` say, and with a timeout where there is none."""
+    replies = {row[:3]: row[-2:] for row in log}
+    return lambda request: replies.get((request.pull_id, request.page_offset, request.attempt), (None, None))

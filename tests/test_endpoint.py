@@ -5,43 +5,72 @@ The address, the token and the replies are made up for the tests.
 
 import io
 import json
-import urllib.error
 import urllib.parse
 import urllib.request
 from datetime import date
-from http.client import IncompleteRead
+from http import client
+from random import Random
 
 import pytest
 from pyspark import TaskContext
 
 from rainledger.functions.clock import Period
 from rainledger.jobs.ingest import IngestReport, ingest_pulls, ranges_to_refetch
+from rainledger.jobs.setup import create_tables
 from rainledger.operators.source_health import retry_report
 from rainledger.schemas import API_PULLS
 from rainledger.sources.endpoint import HttpEndpoint, PageRequest, Service
+from rainledger.sources.lake import Lake
 from rainledger.sources.pulls import date_ranges, plan_pulls
-from tests.builders import numbering_service, pull, pulls
+from tests.awkward import paged_log
+from tests.builders import numbering_service, pull, pulls, replaying_service, responses
 from tests.support import assert_rows, rows_of
 
 URL = "https://gauges.invalid/data?units=mm"
 REQUEST = PageRequest(1, "N 1", date(2010, 1, 1), date(2010, 3, 31), page_limit=25, page_offset=51, attempt=1)
 
 
-def test_a_request_carries_its_parameters_token_and_timeout(monkeypatch):
-    sent = []
+def reply(status=200, text='{"é":1}', **headers):
+    content = io.BytesIO(text.encode())
+    content.status, content.getheader = status, headers.get
+    return content
 
-    def urlopen(message, timeout):
-        sent.append((message, timeout))
-        reply = io.BytesIO('{"é":1}'.encode())
-        reply.status = 200
-        return reply
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    endpoint = HttpEndpoint(URL, "made-up-token")
-    assert endpoint(REQUEST) == (200, '{"é":1}')
-    [(message, timeout)] = sent
-    assert (message.get_header("Token"), timeout) == ("made-up-token", 30)
-    assert dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(message.full_url).query)) == {
+@pytest.fixture
+def connections(monkeypatch):
+    """Stands in for HTTPS connections, which give the ``replies`` in turn and note what was ``sent``."""
+
+    class Connection:
+        opened, sent, replies = [], [], []
+
+        def __init__(self, host, timeout):
+            self.opened.append(self)
+            self.host, self.timeout, self.closed = host, timeout, False
+
+        def request(self, method, target, headers):
+            self.sent.append((target, headers))
+
+        def getresponse(self):
+            if isinstance(answer := self.replies.pop(0), Exception):
+                raise answer
+            return answer
+
+        def close(self):
+            self.closed = True
+
+    monkeypatch.setattr(client, "HTTPSConnection", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    return Connection
+
+
+def test_requests_share_a_connection_and_carry_parameters_token_and_timeout(connections):
+    connections.replies += [reply(), reply()]
+    with HttpEndpoint(URL, "made-up-token") as endpoint:
+        assert [endpoint(REQUEST), endpoint(REQUEST)] == [(200, '{"é":1}')] * 2
+    [connection], (target, headers) = connections.opened, connections.sent[0]
+    assert (connection.host, connection.timeout, connection.closed) == ("gauges.invalid", 30, True)
+    assert headers == {"token": "made-up-token"} and "made-up-token" not in repr(endpoint)
+    assert dict(urllib.parse.parse_qsl(target.removeprefix("/data?"))) == {
         "units": "mm",
         "datasetid": "N 1",
         "startdate": "2010-01-01",
@@ -49,23 +78,26 @@ def test_a_request_carries_its_parameters_token_and_timeout(monkeypatch):
         "limit": "25",
         "offset": "51",
     }
-    assert "made-up-token" not in repr(endpoint)
+
+
+def test_a_connection_that_the_service_closed_is_opened_again_within_the_attempt(connections):
+    connections.replies += [reply(), client.RemoteDisconnected(), reply(text="{}")]
+    endpoint = HttpEndpoint(URL, "made-up-token")
+    assert [endpoint(REQUEST), endpoint(REQUEST)][1] == (200, "{}") and len(connections.opened) == 2
+
+
+def test_a_redirect_is_followed_without_the_token(connections, monkeypatch):
+    connections.replies.append(reply(302, Location="//mirror.invalid/page"))
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: reply(text=url))
+    assert HttpEndpoint(URL, "made-up-token")(REQUEST) == (200, "https://mirror.invalid/page")
 
 
 @pytest.mark.parametrize(
-    ("error", "status"),
-    [
-        (urllib.error.HTTPError(URL, 429, "slow down", None, None), 429),
-        (urllib.error.URLError("no route"), None),
-        (TimeoutError(), None),
-        (IncompleteRead(b""), None),
-    ],
+    ("answer", "status"),
+    [(reply(429), 429), (ConnectionRefusedError(), None), (TimeoutError(), None), (client.IncompleteRead(b""), None)],
 )
-def test_a_failed_request_gives_its_status_or_none(monkeypatch, error, status):
-    def urlopen(message, timeout):
-        raise error
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+def test_a_failed_request_gives_its_status_or_none(connections, answer, status):
+    connections.replies.append(answer)
     assert HttpEndpoint(URL, "made-up-token")(REQUEST) == (status, None)
 
 
@@ -81,12 +113,28 @@ def test_every_page_is_fetched_once_however_many_waves_it_takes(spark):
     assert_rows(log.select("pull_id", "page_offset"), [*[(1, offset) for offset in range(1, 12, 2)], (2, 9)])
 
 
-def test_an_absurd_count_costs_one_wave_of_requests(spark):
+def test_an_absurd_count_costs_one_empty_page_per_connection(spark):
     def boasting(request):
         results = [{}] if request.page_offset < 3 else []
         return 200, json.dumps({"metadata": {"resultset": {"count": 10**15}}, "results": results})
 
-    assert Service(boasting, connections=2, wave_growth=10).fetch(pulls(spark, pull(1, limit=1))).count() == 11
+    assert Service(boasting, connections=2, wave_growth=10).fetch(pulls(spark, pull(1, limit=1))).count() == 2 + 2
+
+
+def test_a_failing_pull_costs_three_failed_requests_per_connection(spark):
+    sound = numbering_service(total=100_000)
+    service = Service(lambda request: sound(request) if request.page_offset < 258 else (429, None))
+    log = service.fetch(pulls(spark, pull(1, limit=1)))
+    assert_rows(log.groupBy("http_status").count(), [(200, 257), (429, 3 * service.connections)])
+
+
+def test_fetching_gives_what_ingesting_the_log_of_the_same_replies_gives(spark, lake, tmp_path):
+    asked, log = paged_log(Random(3))
+    from_log = Lake(spark, str(tmp_path / "from_log"))
+    create_tables(from_log)
+    report = ingest_pulls(from_log, pulls(spark, *asked), responses(spark, *log))
+    assert ingest_pulls(lake, pulls(spark, *asked), Service(replaying_service(log))) == report
+    assert_rows(lake.read("observations"), from_log.read("observations"))
 
 
 def test_a_count_that_grows_is_followed(spark, lake):
