@@ -11,6 +11,7 @@ from rainledger.functions.clock import Period, now_ms
 from rainledger.jobs.setup import DEFAULT_NAMES
 from rainledger.operators.snapshots import RETENTION_DAYS
 from rainledger.plans import all_queries
+from rainledger.sources.endpoint import CONNECTIONS
 from rainledger.sources.pulls import FIRST_OFFSET, MAX_PAGE_LIMIT
 
 # The token comes from the environment, since arguments show in process lists and job logs.
@@ -65,7 +66,6 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add("run", commands.run, _lake, _source, _requests, _counting, _retention)
-    add("setup", commands.setup, _lake)
     add("import", commands.import_data, _lake, _data)
     add("append", commands.append, _lake, _data)
     add("merge", commands.merge, _lake, _counting)
@@ -76,11 +76,15 @@ def _parser() -> ArgumentParser:
     add("repair", commands.repair, _lake, _counting)
     add("history", commands.history, _lake)
 
+    setup = add("setup", commands.setup, _lake)
+    setup.add_argument("--register", action="store_true", help="keep the tables readable by name in Spark's catalog")
+
     ingest = add("ingest", commands.ingest, _lake, _source, _requests)
     ingest.add_argument("--steps", type=int, default=1, help="publish many runs in this many parts, oldest first")
 
     refetch = add("refetch", commands.refetch, _lake, _requests)
     refetch.add_argument("--url", required=True, help=_URL_HELP)
+    refetch.add_argument("--by-day", action="store_true", help="pull each day by itself, so that one can fail alone")
 
     derive = add("derive", commands.derive, _lake)
     derive.add_argument("table", choices=commands.DERIVED_TABLES)
@@ -134,7 +138,7 @@ def _source(parser: ArgumentParser) -> None:
 def _requests(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("how the service is asked")
     group.add_argument("--page-limit", type=int, default=MAX_PAGE_LIMIT)
-    group.add_argument("--connections", type=int, help="requests in flight; default: one per core")
+    group.add_argument("--connections", type=int, default=CONNECTIONS, help="requests in flight; default: %(default)s")
     group.add_argument("--retry-pause", type=float, default=0, metavar="SECONDS")
     group.add_argument("--stamp-ms", type=int, default=now_ms(), help="repeat a run's stamp to resume it; default: now")
 

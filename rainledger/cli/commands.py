@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from rainledger.errors import DriftError, FailedPullsError
 from rainledger.functions.readings import Counting
 from rainledger.jobs import counts, readings
-from rainledger.jobs.ingest import IngestReport, Source, append_records, ingest_pulls, ranges_to_refetch
+from rainledger.jobs.ingest import IngestReport, Source, append_records, ingest_pulls, refetch_open_days
 from rainledger.jobs.layout import partition_by_day
 from rainledger.jobs.maintenance import maintain_lake
 from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.progress import export_new_rows
-from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake
+from rainledger.jobs.setup import Names, create_tables, describe_tables, import_tables, open_lake, register_tables
 from rainledger.jobs.summaries import summarize_new_runs
 from rainledger.models.imputation import impute_rain
 from rainledger.operators import audit, station_stats
@@ -61,6 +61,8 @@ def setup(spark: SparkSession, options: Namespace) -> None:
     """Create the tables that are absent, and describe all as stored."""
     lake, names = _open(spark, options)
     create_tables(lake, names)
+    if options.register:
+        register_tables(lake, names)
     _show(describe_tables(lake))
 
 
@@ -80,9 +82,10 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def refetch(spark: SparkSession, options: Namespace) -> None:
     """Ingest the days that failed pulls asked for and no other pull has covered."""
     lake, names = _open(spark, options)
-    pulls = plan_pulls(ranges_to_refetch(lake, names), options.stamp_ms, page_limit=options.page_limit)
-    if not pulls.isEmpty():
-        _require_no_failures(ingest_pulls(lake, pulls, _service(options), names))
+    service = _service(options)
+    report, ranges = refetch_open_days(lake, service, options.stamp_ms, names, options.page_limit, options.by_day)
+    _show(ranges)
+    _require_no_failures(report)
 
 
 def append(spark: SparkSession, options: Namespace) -> None:
@@ -104,8 +107,11 @@ def merge_daily(spark: SparkSession, options: Namespace) -> None:
 def derive(spark: SparkSession, options: Namespace) -> None:
     """Publish a table that is derived from the fact table."""
     lake, names = _open(spark, options)
-    name = getattr(names, options.table, options.table)
-    DERIVED_TABLES[options.table](lake, lake.read(names.observations), table=name)
+    job = DERIVED_TABLES[options.table]
+    if job is summarize_new_runs:
+        summarize_new_runs(lake, names=names)
+    else:
+        job(lake, lake.read(names.observations), table=options.table)
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
@@ -151,10 +157,10 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    lake, _ = _open(spark, options)
+    lake, names = _open(spark, options)
     job = STREAMS[options.kind]
     if job is source.ingest_responses:
-        job = partial(job, read_pulls=partial(read_table, spark, options.pulls, "api_pulls"))
+        job = partial(job, read_pulls=partial(read_table, spark, options.pulls, "api_pulls"), feed=names)
     job(lake, Inbox(options.inbox, options.files_per_batch, options.interval)).awaitTermination()
 
 

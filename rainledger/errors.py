@@ -33,6 +33,14 @@ class TableInUseError(JobError):
     """Rows were to be imported into a table that is not new."""
 
 
+class SchemaInUseError(JobError):
+    """A schema of the catalog stands for one lake, and a lake is registered under one set of names."""
+
+
+class DrillError(JobError):
+    """A job that was to be stopped on purpose ran to its end, so its recovery was not rehearsed."""
+
+
 class FailedPullsError(JobError):
     """Some pulls yielded nothing, although the others were ingested."""
 

@@ -7,21 +7,23 @@ Counts and the mark that says what they cover are always published together. Job
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import Period, week_of
+from rainledger.errors import DriftError
+from rainledger.functions.clock import DAY_MS, Period, midnight_ms, week_of
 from rainledger.functions.readings import DEFAULT_COUNTING, Counting, missing_share
-from rainledger.jobs.progress import facts, pending_increment, store_mark
+from rainledger.jobs.progress import pending, store_mark
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
-from rainledger.jobs.updates import folders_touched, merge_into
+from rainledger.jobs.updates import merge_into
 from rainledger.operators import station_stats
 from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.marks import Increment, newer_than, read_mark
+from rainledger.operators.paging import WITHDRAWN
 from rainledger.operators.station_stats import COUNTS
 from rainledger.schemas import STAMP
 from rainledger.session import materialize
-from rainledger.sources.lake import Change, Lake
+from rainledger.sources.lake import Change, Lake, stamped_folders
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +41,42 @@ def merge_station_stats(
     Only the new partitions are read. Rows appended meanwhile wait for the next merge.
     """
     with lake.change("merge station counts") as change:
-        observations = facts(change, names, observations)
-        increment = pending_increment(change, names, names.job, observations)
+        increment, new_rows = pending(change, names, names.job, observations)
         if not increment.is_empty:
-            deltas = station_stats.deltas(increment.rows(observations), counting)
+            deltas = station_stats.deltas(new_rows, counting)
             merge_into(change, names.station_stats, deltas, partial(station_stats.upsert, counting=counting))
         store_mark(change, names, names.job, increment)
     log.info("Merged %s into %s", increment, names.station_stats)
     return increment
 
 
+def append_and_count(change: Change, names: Names, added: DataFrame, replaced: DataFrame | None) -> None:
+    """Put ``added`` rows of any stamp into the fact table, take ``replaced`` ones out, and count at once.
+
+    Rows at or below the mark are counted here, since no merge would see them. All that lies above
+    it is merged, so the next merge counts nothing again. Null is one station.
+    """
+    counting = Counting(null_is_station=True)
+    if replaced is not None:
+        stored = merge_into(change, names.observations, replaced, lambda held, gone: held.exceptAll(gone))
+        mark = read_mark(change.read(names.job_state), names.job)
+        removed = station_stats.recompute(replaced.intersectAll(stored).filter(F.col(STAMP) <= mark))
+        merge_into(change, names.station_stats, removed, partial(station_stats.subtract, counting=counting))
+    change.append(names.observations, added)
+    increment, new_rows = pending(change, names, names.job)
+    deltas = station_stats.deltas(new_rows.unionByName(added.filter(F.col(STAMP) <= increment.after)))
+    merge_into(change, names.station_stats, deltas, partial(station_stats.upsert, counting=counting))
+    store_mark(change, names, names.job, increment)
+
+
+def require_no_drift(lake: Lake, names: Names = DEFAULT_NAMES, counting: Counting = DEFAULT_COUNTING) -> None:
+    """Raise unless the stored counts equal a recompute of the stored facts."""
+    version = lake.latest().number
+    facts, stats = lake.read(names.observations, version), lake.read(names.station_stats, version)
+    if first := station_stats.drift(facts, stats, counting, limit=None).first():
+        raise DriftError(f"{names.station_stats} differs from a recompute, as in {first}")
+
+
 def repair_station_stats(
     lake: Lake,
     names: Names = DEFAULT_NAMES,
@@ -70,7 +98,7 @@ def rebuild_station_stats(lake: Lake, names: Names = DEFAULT_NAMES, counting: Co
     with lake.change("rebuild station counts") as change:
         observations = change.read(names.observations)
         change.overwrite(names.station_stats, station_stats.recompute(observations, counting))
-        store_mark(change, names, names.job, pending_increment(change, names, names.job, observations))
+        store_mark(change, names, names.job, pending(change, names, names.job, observations)[0])
 
 
 def retract_runs(
@@ -79,14 +107,20 @@ def retract_runs(
     """Withdraw the runs stamped in a period, correct what was added up from them, and return their rows.
 
     Only those runs are read, and no fact is rewritten: their partitions just leave the table.
-    Runs above a job's mark were never counted, so nothing is subtracted for them.
+    Runs above a job's mark were never counted, so nothing is subtracted for them. Their pulls are
+    logged as withdrawn, which opens their days for a refetch.
     """
     is_withdrawn = stamped.contains(F.col(STAMP))
+    stamps = range(midnight_ms(stamped.first_day), midnight_ms(stamped.last_day) + DAY_MS)
     with lake.change("retract runs") as change:
-        withdrawn = change.read(names.observations).filter(is_withdrawn)
-        if folders := folders_touched(change, names.observations, withdrawn):
+        folders = stamped_folders(change.table(names.observations), lambda stamp: stamp in stamps)
+        withdrawn = change.read(names.observations, folders)
+        if names.pull_log in change.base.tables:
+            _withdraw_pulls(change, names, is_withdrawn)
+        if folders:
             change.swap_folders(names.observations, old=folders, new=[])
-            removed = station_stats.recompute(_counted(change, names, names.job, withdrawn), counting)
+            counted = _counted(change, names, names.job, withdrawn)
+            removed = materialize(station_stats.recompute(counted, counting), "withdrawn-counts")
             merge_into(change, names.station_stats, removed, partial(station_stats.subtract, counting=counting))
             if names.daily_stats in change.base.tables:
                 days = station_stats.daily_counts(_counted(change, names, names.daily_job, withdrawn))
@@ -96,6 +130,13 @@ def retract_runs(
     return withdrawn
 
 
+def _withdraw_pulls(change: Change, names: Names, is_withdrawn: Column) -> None:
+    pulls, outcome = change.read(names.pull_log), F.col("outcome")
+    if not pulls.filter(is_withdrawn & (outcome != WITHDRAWN)).isEmpty():
+        marked = F.when(is_withdrawn, WITHDRAWN).otherwise(outcome)
+        change.overwrite(names.pull_log, pulls.withColumn("outcome", marked))
+
+
 def rebuild_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations: DataFrame | None = None) -> None:
     """Write the counts per station and observation day of everything up to the daily job's mark."""
     with lake.change("rebuild daily counts") as change:
@@ -113,9 +154,8 @@ def refresh_daily_stats(lake: Lake, names: Names = DEFAULT_NAMES, observations:
     if names.daily_stats not in lake.latest().tables:
         rebuild_daily_stats(lake, names, observations)
     with lake.change("refresh daily counts") as change:
-        observations = facts(change, names, observations)
-        increment = pending_increment(change, names, names.daily_job, observations)
-        new_days = station_stats.daily_counts(newer_than(increment.rows(observations), 0))
+        increment, new_rows = pending(change, names, names.daily_job, observations)
+        new_days = station_stats.daily_counts(newer_than(new_rows, 0))
         deltas = materialize(_by_week(new_days), "daily-deltas")
         before = merge_into(change, names.daily_stats, deltas, _add_days)
         store_mark(change, names, names.daily_job, increment)
@@ -141,4 +181,4 @@ def _by_week(days: DataFrame) -> DataFrame:
 def _counted(change: Change, names: Names, job: str, observations: DataFrame | None) -> DataFrame:
     """The observations that a job has merged so far."""
     mark = read_mark(change.read(names.job_state), job)
-    return Increment(0, mark).rows(facts(change, names, observations))
+    return Increment(0, mark).rows(change.read(names.observations) if observations is None else observations)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from rainledger.errors import DrillError
 from rainledger.sources.lake import Lake, Table
 
 
@@ -14,7 +15,7 @@ class _Stop(Exception):
 
 class _StoppingLake(Lake):
     def __init__(self, lake: Lake, table: str, writes: int):
-        super().__init__(lake.spark, lake.root)
+        super().__init__(lake.spark, lake.root, lake.target_file_bytes, lake.clock)
         self._table = table
         self._writes_left = writes
 
@@ -31,9 +32,11 @@ class _StoppingLake(Lake):
 def stopping_after_write(lake: Lake, table: str, writes: int = 1) -> Iterator[Lake]:
     """A view of a lake that ends the block right after that many writes to a table.
 
-    The rows of the last write are then in storage, but nothing after it has happened.
+    The rows of the last write are then in storage, but nothing after it has happened. A block that
+    ends without so many writes is an error, since nothing was rehearsed.
     """
     try:
         yield _StoppingLake(lake, table, writes)
     except _Stop:
         return
+    raise DrillError(f"the job was never stopped, because it wrote to {table} fewer than {writes} times")

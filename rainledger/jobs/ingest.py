@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from rainledger.errors import EmptyBatchError
 from rainledger.functions.clock import EARLIEST_MS
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
-from rainledger.jobs.updates import append_to_log
+from rainledger.jobs.updates import append_to_log, folders_touched
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.normalize import accepted_observations, rejected_records
-from rainledger.operators.paging import delivered_pages, has_failed, with_outcomes
-from rainledger.operators.source_health import open_ranges
+from rainledger.operators.paging import WITHDRAWN, delivered_pages, has_failed, with_outcomes
+from rainledger.operators.source_health import open_ranges, refetched_ranges
 from rainledger.schemas import API_PULLS, PAGE_KEY, STAMP
 from rainledger.session import cached
 from rainledger.sources.endpoint import Service
 from rainledger.sources.lake import Change, Lake
-from rainledger.sources.pages import first_successes, page_records, parse_pages
+from rainledger.sources.pages import first_successes, page_records, page_summaries, parse_pages
+from rainledger.sources.pulls import MAX_PAGE_LIMIT, plan_pulls, replies_to, single_days
 
 log = logging.getLogger(__name__)
 
@@ -55,21 +56,24 @@ def append_observations(lake: Lake, rows: DataFrame, names: Names = DEFAULT_NAME
     Rows that do not have the table's schema are refused, and so is an empty batch.
     """
     with lake.change("append") as change:
-        partitions = change.append(names.observations, rows)
-        if not partitions:
-            raise EmptyBatchError(f"no rows to append to {names.observations}")
-        return change.read(names.observations, partitions)
+        return _append_some(change, names, rows)
+
+
+def _append_some(change: Change, names: Names, rows: DataFrame) -> DataFrame:
+    partitions = change.append(names.observations, rows)
+    if not partitions:
+        raise EmptyBatchError(f"no rows to append to {names.observations}")
+    return change.read(names.observations, partitions)
 
 
 def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NAMES) -> AppendReport:
     """Normalise landed records and append each batch under its own stamp, all in one pass.
 
     Records with a faulty value go to a table of their own. A batch that is left without rows is
-    refused and reported, which does not hold up the other batches.
+    refused and reported, which does not hold up the other batches. If none has rows, the job fails.
     """
     with lake.change("append landed records") as change:
-        partitions = change.append(names.observations, accepted_observations(raw_records, F.col("batch_ms")))
-        appended = change.read(names.observations, partitions)
+        appended = _append_some(change, names, accepted_observations(raw_records, F.col("batch_ms")))
         rejected = append_to_log(change, names.rejected_landed, rejected_records(raw_records).hint("rebalance"))
     # One row per batch, and so no more than the fact table has partitions.
     empty = rejected.select("batch_ms").distinct().subtract(appended.select(STAMP).distinct())
@@ -80,10 +84,10 @@ def append_records(lake: Lake, raw_records: DataFrame, names: Names = DEFAULT_NA
 
 
 def unfinished_pulls(lake: Lake, pulls: DataFrame, names: Names = DEFAULT_NAMES) -> DataFrame:
-    """The pulls that the pull log does not list yet. A failed pull is finished too."""
+    """The pulls that the pull log does not list yet, or only as withdrawn. A failed pull is finished too."""
     if names.pull_log not in lake.latest().tables:
         return pulls
-    return pulls.join(lake.read(names.pull_log), "pull_id", "anti")
+    return pulls.join(lake.read(names.pull_log).filter(F.col("outcome") != WITHDRAWN), "pull_id", "anti")
 
 
 def ingest_pulls(
@@ -95,7 +99,7 @@ def ingest_pulls(
     records with a faulty value to their own table. All are published together with the facts, so
     a pull is appended wholly or not at all, and a restart takes up exactly the pulls that are left.
     A long ingest can be published in several ``steps``, so that a stop loses the work of one step
-    only. An ingest that yields no rows at all is refused.
+    only. An ingest that yields no rows is refused, unless it finishes a run that has brought some.
     """
     report = IngestReport()
     with lake.change("ingest") as change:
@@ -104,18 +108,56 @@ def ingest_pulls(
             _ingest_step(change, step, source, names, report)
             if report.appended_rows:
                 change.publish()
-        # If some pulls were finished before, this is a restart, and their rows count as well.
-        if not report.appended_rows and report.pulls == pulls.count():
+        if not report.appended_rows and not _brought_rows_before(change, names, pulls, pending):
             raise EmptyBatchError(f"no rows to append to {names.observations}: {report}")
     log.log(logging.WARNING if report.failed_pulls else logging.INFO, "Ingest finished: %s", report)
     return report
 
 
+def _brought_rows_before(change: Change, names: Names, pulls: DataFrame, pending: DataFrame) -> bool:
+    """Whether pulls that were finished before brought rows, under the stamp of a pending pull if there is any."""
+    finished = pulls.join(pending.select("pull_id"), "pull_id", "anti").select(STAMP)
+    resumed = finished if pending.isEmpty() else finished.intersect(pending.select(STAMP))
+    return bool(folders_touched(change, names.observations, resumed))
+
+
+def log_outcomes(lake: Lake, pulls: DataFrame, responses: DataFrame, names: Names = DEFAULT_NAMES) -> None:
+    """Add pulls that were ingested elsewhere to the pull log, so that their open days can be refetched."""
+    with lake.change("log outcomes") as change, cached(page_summaries(responses)) as pages:
+        append_to_log(change, names.pull_log, with_outcomes(unfinished_pulls(lake, pulls, names), pages))
+
+
 def ranges_to_refetch(lake: Lake, names: Names = DEFAULT_NAMES) -> DataFrame:
     """The runs of days that the failed pulls in the pull log asked for, and no other has covered."""
     return open_ranges(lake.read(names.pull_log))
 
 
+def refetch_open_days(
+    lake: Lake,
+    source: Source,
+    stamp_ms: int,
+    names: Names = DEFAULT_NAMES,
+    page_limit: int = MAX_PAGE_LIMIT,
+    by_day: bool = True,
+) -> tuple[IngestReport, DataFrame]:
+    """Plan and ingest a pull for each open day, or run of days. Also returns the ranges closed and still open.
+
+    ``source`` is the service, or its replies by ``dataset_id`` and ``day``. The plan is published
+    before any page is read. The outcomes go to the pull log even if no row comes, so the next
+    refetch asks only for the days that are still open.
+    """
+    ranges = ranges_to_refetch(lake, names)
+    planned = plan_pulls(single_days(ranges) if by_day else ranges, stamp_ms, page_limit=page_limit)
+    report = IngestReport()
+    with lake.change("refetch") as change:
+        pulls = change.store(names.planned_pulls, unfinished_pulls(lake, planned, names))
+        change.publish()
+        answers = source if isinstance(source, Service) else replies_to(pulls, source)
+        outcomes, rejected = _ingest_step(change, pulls, answers, names, report)
+    log.log(logging.WARNING if report.failed_pulls else logging.INFO, "Refetch finished: %s", report)
+    return report, refetched_ranges(outcomes, rejected)
+
+
 def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
     """Cut pulls into at most ``steps`` groups of whole runs, oldest first, none of them empty.
 
@@ -127,8 +169,10 @@ def split_by_run(pulls: DataFrame, steps: int) -> list[DataFrame]:
     return [pulls.filter(F.col(STAMP).between(start, end)) for start, end in zip(starts, ends, strict=False)]
 
 
-def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names, report: IngestReport) -> None:
-    """Write the outcomes, facts and rejects of some pulls, and add their numbers to ``report``."""
+def _ingest_step(
+    change: Change, pulls: DataFrame, source: Source, names: Names, report: IngestReport
+) -> tuple[DataFrame, DataFrame]:
+    """Write the facts of some pulls and add their numbers to ``report``. Returns their outcomes and rejects."""
     if isinstance(source, Service):
         responses = source.fetch(pulls, store=partial(append_to_log, change, names.response_log))
     else:
@@ -140,20 +184,20 @@ def _ingest_step(change: Change, pulls: DataFrame, source: Source, names: Names,
         totals = _totals(outcomes)
         delivered = pages.join(delivered_pages(outcomes, pages, STAMP), list(PAGE_KEY))
         records = page_records(delivered, *PAGE_KEY, STAMP)
-        # The rows of a single run all go to one partition, so there is no need to shuffle them.
-        change.append(names.observations, accepted_observations(records, F.col(STAMP)), rebalance=totals.several_runs)
-        rejected = append_to_log(change, names.rejected_records, rejected_records(records).hint("rebalance")).count()
+        change.append(names.observations, accepted_observations(records, F.col(STAMP)))
+        rejected = append_to_log(change, names.rejected_records, rejected_records(records).hint("rebalance"))
 
+    rejected_count = rejected.count()
     report.pulls += totals.pulls
     report.failed_pulls += totals.failed_pulls
-    report.appended_rows += totals.delivered_records - rejected
-    report.rejected_records += rejected
+    report.appended_rows += totals.delivered_records - rejected_count
+    report.rejected_records += rejected_count
+    return outcomes, rejected
 
 
 def _totals(outcomes: DataFrame) -> Row:
     return outcomes.agg(
         F.count("*").alias("pulls"),
         F.count_if(has_failed()).alias("failed_pulls"),
-        F.sum(F.when(has_failed(), 0).otherwise(F.col("records_received"))).alias("delivered_records"),
-        (F.min(STAMP) < F.max(STAMP)).alias("several_runs"),
+        F.zeroifnull(F.sum(F.when(~has_failed(), F.col("records_received")))).alias("delivered_records"),
     ).first()

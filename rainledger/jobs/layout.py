@@ -3,8 +3,10 @@
 import logging
 import math
 from collections.abc import Collection, Iterator
-from functools import reduce
+from dataclasses import replace
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -12,93 +14,100 @@ from pyspark.sql.types import AtomicType
 from rainledger.errors import VerificationError
 from rainledger.functions.clock import utc_day
 from rainledger.operators.audit import run_counts
-from rainledger.operators.data_files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, target_files
+from rainledger.operators.data_files import SMALL_FILE_BYTES, fragmented_partitions
 from rainledger.operators.hot_keys import lookup
 from rainledger.schemas import STAMP
-from rainledger.sources.lake import Lake
-from rainledger.sources.manifest import Table
+from rainledger.sources.lake import Lake, folder_of, partition_folders, partition_of
+from rainledger.sources.manifest import Table, Version
 
 log = logging.getLogger(__name__)
 
-# Spark reckons that opening a file takes as long as reading this much of it.
-TINY_FILE_BYTES = 4 * 1024**2
+# Compaction publishes after writing about so many files, so that a failure loses no more work than that.
+FILES_PER_STEP = 2_000
 
 
 def compact_tables(
     lake: Lake,
     tables: Collection[str] | None = None,
     small_bytes: int = SMALL_FILE_BYTES,
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> None:
+    target_bytes: int | None = None,
+    since: Version | None = None,
+    files_per_step: int = FILES_PER_STEP,
+) -> bool:
     """Merge the small files of each partition of the given tables, or of all, into few large ones.
 
-    Folders whose files are large on average are neither read nor rewritten, so the cost follows
-    what was appended since the last compaction and not the size of the table. Other jobs may go on
-    meanwhile: their appends are kept, and if one replaces folders that were being merged, that
-    table is left for the next compaction.
+    The files are those that ``compaction_plan`` would choose; larger ones are neither read nor
+    rewritten. Partitions that are as they were in the version ``since`` are not even listed. Other
+    jobs may go on meanwhile: their appends are kept, and if one replaces files that were being
+    merged, that step is left for the next compaction. Returns whether no step was left.
     """
-    version = lake.latest()
-    chosen = {name: version.table(name) for name in (version.tables if tables is None else tables)}
-    # One row per partition: less than the version file holds.
-    partitions = _fragmented_partitions(lake.list_files(chosen), small_bytes, target_bytes).collect()
-    for name, table in chosen.items():
-        if fragmented := [partition for partition in partitions if partition.table_name == name]:
-            _rewrite(lake, name, table, fragmented, target_bytes)
-
-
-def _fragmented_partitions(files: DataFrame, small_bytes: int, target_bytes: int) -> DataFrame:
-    folders = files.groupBy("table_name", "partition", "folder").agg(
-        F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")
-    )
-    small = folders.filter(F.col("size_bytes") < F.col("files") * small_bytes)
-    partitions = small.groupBy("table_name", "partition").agg(
-        F.collect_list("folder").alias("folders"),
-        F.sum("files").alias("files"),
-        F.sum("size_bytes").alias("size_bytes"),
-        target_files(F.sum("size_bytes"), target_bytes).alias("target_files"),
-    )
-    return partitions.filter("target_files < files")
-
-
-def _rewrite(lake: Lake, name: str, table: Table, partitions: list[Row], target_bytes: int) -> None:
-    """Write the rows of some partitions to their target numbers of files, verify and publish them."""
-    old = _folders_of(partitions)
-    laid_out = reduce(DataFrame.union, _file_per_task(lake, name, table, partitions, target_bytes))
-    new = lake.write_folders(name, table, laid_out)
-    require_same_rows(lake.read_folders(name, table, old), lake.read_folders(name, table, new))
-    with lake.change(f"compact {name}") as change:
-        if set(old) <= set(change.table(name).folders):
-            change.swap_folders(name, old, new)
-            log.info("Compacted %d partitions of %s", len(partitions), name)
-        else:
-            log.info("Left %s as it is, because another job rewrote it during the compaction", name)
-
-
-def _file_per_task(
-    lake: Lake, name: str, table: Table, partitions: list[Row], target_bytes: int
-) -> Iterator[DataFrame]:
-    """The partitions' rows, arranged so that no file of the result is split between tasks.
-
-    A large partition needs no shuffle, since each task can just read several of its files, unless
-    they are so tiny that opening them is the main work. The partitions that fit in one file may be
-    many, so one scan and one shuffle gather them all.
-    """
-    small = []
+    version, target_bytes = lake.latest(), target_bytes or lake.target_file_bytes
+    names, before = version.tables if tables is None else tables, since.tables if since else {}
+    files = lake.list_files({name: _changed_part(version.table(name), before.get(name)) for name in names})
+    files = files.withColumn("file", F.concat_ws("/", "folder", F.substring_index("path", "/", -1)))
+    keys = ["table_name", "partition"]
+    merged = fragmented_partitions(files, keys, F.collect_list("file").alias("merged"), small_bytes, target_bytes)
+    # Only names come here, which Spark holds anyway for any files that it lists or reads.
+    partitions, complete = merged.collect(), True
+    large = partitions and files.filter(F.col("size_bytes") >= small_bytes).select("table_name", "file").collect()
+    for name in names:
+        staying = [row.file for row in large if row.table_name == name]
+        for step in _steps([row for row in partitions if row.table_name == name], files_per_step):
+            complete &= _rewrite(lake, name, version.table(name), step, staying, target_bytes)
+    return complete
+
+
+def _changed_part(table: Table, before: Table | None) -> Table:
+    added = set(table.folders).difference(before.folders if before else [])
+    return replace(table, folders=partition_folders(table, set(map(partition_of, added))))
+
+
+def _steps(partitions: list[Row], files_per_step: int) -> Iterator[list[Row]]:
+    step, files = [], 0
     for partition in partitions:
-        if table.partition_by and partition.target_files == 1:
-            small.append(partition)
-        else:
-            rows = lake.read_folders(name, table, partition.folders)
-            tiny_files = partition.size_bytes < partition.files * TINY_FILE_BYTES
-            yield rows.repartition(partition.target_files) if tiny_files else rows.coalesce(partition.target_files)
-    if small:
-        full_files = math.ceil(sum(partition.size_bytes for partition in small) / target_bytes)
-        tasks = max(full_files, lake.spark.sparkContext.defaultParallelism)
-        yield lake.read_folders(name, table, _folders_of(small)).repartition(tasks, table.partition_by)
-
-
-def _folders_of(partitions: list[Row]) -> list[str]:
-    return [folder for partition in partitions for folder in partition.folders]
+        step.append(partition)
+        files += partition.target_files
+        if files >= files_per_step or partition is partitions[-1]:
+            yield step
+            step, files = [], 0
+
+
+def _rewrite(lake: Lake, name: str, table: Table, partitions: list[Row], large: list[str], target_bytes: int) -> bool:
+    """Merge the small files of some partitions with one scan and one shuffle, verify and publish them."""
+    merged = [file for partition in partitions for file in partition.merged]
+    rows = lake.read_folders(name, table, merged)
+    new = lake.write_folders(name, table, _by_target_file(rows, table, partitions, target_bytes))
+    require_same_rows(rows, lake.read_folders(name, table, new))
+
+    touched = set(map(folder_of, merged))
+    old, staying = ([entry for entry in entries if folder_of(entry) in touched] for entries in (table.folders, large))
+    with lake.change(f"compact {name}") as change:
+        if not set(old) <= set(change.table(name).folders):
+            log.info("Left partitions of %s as they are, because another job rewrote them meanwhile", name)
+            return False
+        change.swap_folders(name, old, [*staying, *new])
+    log.info("Compacted %d partitions of %s", len(partitions), name)
+    return True
+
+
+def _by_target_file(rows: DataFrame, table: Table, partitions: list[Row], target_bytes: int) -> DataFrame:
+    """Deal each partition's rows evenly to as many tasks as it is to have files."""
+    spark, counts = rows.sparkSession, [partition.target_files for partition in partitions]
+    full_files = math.ceil(sum(partition.small_bytes for partition in partitions) / target_bytes)
+    tasks = max(full_files, min(sum(counts), spark.sparkContext.defaultParallelism))
+    plan = {
+        "_partition": pa.array([partition.partition for partition in partitions], pa.string()),
+        "_first": list(accumulate(counts[:-1], initial=0)),
+        "_files": counts,
+    }
+    # A step has no more partitions than files, which bounds this broadcast.
+    planned = F.broadcast(spark.createDataFrame(pa.table(plan)))
+    value = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    drawn = rows.withColumns(
+        {"_partition": value.cast("string"), "_draw": F.xxhash64("_metadata.file_size", "_metadata.row_index")}
+    )
+    file = (F.col("_first") + F.pmod("_draw", "_files")).cast("int")
+    return lookup(drawn, planned, ["_partition"]).repartitionById(tasks, file).select(*table.columns)
 
 
 def compaction_report(lake: Lake, table: str, version_before: int) -> DataFrame:

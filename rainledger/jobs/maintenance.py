@@ -6,29 +6,42 @@ No job here deletes a stored file. They write lists for whatever owns the storag
 import logging
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rainledger.functions import clock
+from rainledger.errors import VerificationError
 from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators import data_files
-from rainledger.operators.snapshots import RETENTION_DAYS, is_old, retention_start_ms, with_expiry
+from rainledger.operators.snapshots import RETENTION_DAYS, retention_start_ms, with_expiry
+from rainledger.schemas import REMOVABLE_FILES
 from rainledger.session import write_and_read
 from rainledger.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# Versions are to compaction what batches are to a stream: the last one done is noted under this name.
+_COMPACTION = "last compaction"
+
 
 def maintain_lake(
     lake: Lake, names: Names = DEFAULT_NAMES, now_ms: int | None = None, retention_days: float = RETENTION_DAYS
 ) -> None:
-    """Compact every table, expire old versions, and publish the list of removable files."""
-    now_ms = clock.now_ms() if now_ms is None else now_ms
-    compact_tables(lake, [name for name in lake.latest().tables if name != names.removable_files])
+    """Compact what changed since the last call, expire old versions, and publish the list of removable files."""
+    now_ms = lake.clock() if now_ms is None else now_ms
+    start = lake.latest()
+    compacted = start.stream_batches.get(_COMPACTION, 0)
+    since = lake.version(compacted) if compacted >= start.oldest_kept else None
+    complete = compact_tables(lake, [name for name in start.tables if name != names.removable_files], since=since)
     expire_versions(lake, now_ms, retention_days)
     with lake.change("list removable files") as change:
-        change.store(names.removable_files, unused_files(lake, now_ms, retention_days))
+        removable = unused_files(lake, now_ms, retention_days)
+        _require_unneeded(lake, removable)
+        change.store(names.removable_files, removable)
+        if complete:
+            change.record_batch(_COMPACTION, start.number)
 
 
 def expire_versions(lake: Lake, now_ms: int, retention_days: float = RETENTION_DAYS) -> None:
@@ -41,12 +54,22 @@ def expire_versions(lake: Lake, now_ms: int, retention_days: float = RETENTION_D
 
 
 def unused_files(lake: Lake, now_ms: int, retention_days: float = RETENTION_DAYS) -> DataFrame:
-    """The old data files that no kept version holds: replaced ones, and those of stopped jobs."""
-    old = lake.list_files().filter(is_old("modified_at", now_ms, retention_days))
-    # Read after the listing, so that a version published meanwhile still protects its files.
-    tables = lake.history().select(F.explode("tables").alias("table_name", "table"))
-    used = tables.select("table_name", F.explode("table.folders").alias("folder"))
-    return old.join(used, ["table_name", "folder"], "anti").select("path", "table_name", "size_bytes")
+    """The old files that no kept version needs. Young ones may belong to a write that is under way."""
+    start_ms = retention_start_ms(now_ms, retention_days)
+    old = [dict(zip(REMOVABLE_FILES.names, file, strict=True)) for *file, at in lake.unused_files() if at < start_ms]
+    return lake.spark.createDataFrame(pa.Table.from_pylist(old, to_arrow_schema(REMOVABLE_FILES)), REMOVABLE_FILES)
+
+
+def _require_unneeded(lake: Lake, removable: DataFrame) -> None:
+    """Raise if a kept version names a listed file, as one that was published during the listing might."""
+    if removable.isEmpty():
+        return
+    tables = lake.history().select(F.explode("tables").alias("name", "table"))
+    entries = tables.select("name", F.explode("table.folders").alias("entry"))
+    needed = entries.select(F.concat_ws("/", F.lit(lake.root), "name", "entry").alias("place"))
+    places = removable.withColumn("place", F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", ""))))
+    if clash := places.join(needed, "place", "semi").first():
+        raise VerificationError(f"a kept version needs {clash.path}")
 
 
 def plan_maintenance(

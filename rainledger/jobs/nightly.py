@@ -32,15 +32,16 @@ def run_nightly(
     names: Names = DEFAULT_NAMES,
     counting: Counting = DEFAULT_COUNTING,
     retention_days: float = RETENTION_DAYS,
+    now_ms: int | None = None,
 ) -> RunReport:
     """Create absent tables, ingest the pulls, merge the station counts and maintain the tables.
 
     The first stage that fails ends the run. Calling this again with the same pulls then does only
-    what was left undone.
+    what was left undone. Versions and files age up to ``now_ms``, by default the present.
     """
     log.info("Starting the nightly run on %s", lake.root)
     create_tables(lake, names)
     ingested = ingest_pulls(lake, pulls, source, names)
     merged = merge_station_stats(lake, names, counting)
-    maintain_lake(lake, names, retention_days=retention_days)
+    maintain_lake(lake, names, now_ms, retention_days)
     return RunReport(ingested, merged)

@@ -5,19 +5,24 @@ import uuid
 from pyspark.sql import DataFrame
 
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
-from rainledger.operators.marks import Increment, holds_mark, next_increment, with_mark
+from rainledger.operators.marks import Increment, holds_mark, next_increment, read_mark, with_mark
 from rainledger.session import write_and_read
-from rainledger.sources.lake import Change, Lake
+from rainledger.sources.lake import Change, Lake, stamped_folders
 
 
-def facts(change: Change, names: Names, observations: DataFrame | None) -> DataFrame:
-    """The given observations, or else the lake's fact table as the change sees it."""
-    return change.read(names.observations) if observations is None else observations
+def pending(
+    change: Change, names: Names, job: str, observations: DataFrame | None = None
+) -> tuple[Increment, DataFrame]:
+    """The stamps that a job has yet to process and their rows, of the given observations or else the lake's.
 
-
-def pending_increment(change: Change, names: Names, job: str, observations: DataFrame) -> Increment:
-    """The stamps that a job has yet to process, by the mark that the change sees."""
-    return next_increment(observations, change.read(names.job_state), job)
+    The lake's folders at or below the job's mark are not even listed.
+    """
+    mark = read_mark(change.read(names.job_state), job)
+    if observations is None:
+        newer = stamped_folders(change.table(names.observations), lambda stamp: stamp > mark)
+        observations = change.read(names.observations, newer)
+    increment = next_increment(observations, mark)
+    return increment, increment.rows(observations)
 
 
 def store_mark(change: Change, names: Names, job: str, increment: Increment) -> None:
@@ -33,7 +38,7 @@ def advance_mark(
 ) -> Increment:
     """Move a job's mark to the newest stamp. It never falls, and other jobs' rows stay as they are."""
     with lake.change(f"advance {job}") as change:
-        increment = pending_increment(change, names, job, facts(change, names, observations))
+        increment, _ = pending(change, names, job, observations)
         store_mark(change, names, job, increment)
     return increment
 
@@ -47,9 +52,7 @@ def export_new_rows(
     named ``<mark before>-<mark after>-<id>``; of several with one start, the newest counts.
     """
     with lake.change(f"export to {consumer}") as change:
-        observations = facts(change, names, observations)
-        increment = pending_increment(change, names, consumer, observations)
-        rows = increment.rows(observations)
+        increment, rows = pending(change, names, consumer, observations)
         if not increment.is_empty:
             rows = write_and_read(rows, f"{folder}/{increment.after}-{increment.up_to}-{uuid.uuid4().hex}")
         store_mark(change, names, consumer, increment)

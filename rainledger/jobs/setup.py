@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.errors import TableInUseError
+from rainledger.functions.readings import MISSING_VALUE
 from rainledger.schemas import JOB_STATE, OBSERVATIONS, STAMP, STATION_STATS
 from rainledger.sources.lake import Lake
 
@@ -20,6 +21,7 @@ class Names:
     station_stats: str = "station_stats"
     job_state: str = "job_state"
     pull_log: str = "api_pulls"
+    planned_pulls: str = "planned_pulls"
     response_log: str = "api_responses"
     rejected_records: str = "rejected_records"
     rejected_landed: str = "rejected_landed_records"
@@ -32,6 +34,22 @@ class Names:
 
 DEFAULT_NAMES = Names()
 
+# Equal stored rows are folded first, since every merge may have added one for the null station.
+_CHECK_BY_NAME = """
+WITH recomputed AS (
+    SELECT station, count(*) AS total, count_if(value = :marker) AS missing FROM IDENTIFIER(:facts) GROUP BY station
+), stored AS (
+    SELECT station, total_observations AS total, missing_observations AS missing, count(*) AS copies
+    FROM IDENTIFIER(:stats) GROUP BY ALL
+)
+SELECT
+    (SELECT coalesce(sum(total), 0) FROM recomputed) AS fact_rows,
+    (SELECT coalesce(sum(copies), 0) FROM stored) AS stats_rows,
+    (SELECT max(last_ingestion_timestamp_ms) FROM IDENTIFIER(:state) WHERE pipeline_name = :job) AS mark_ms,
+    (SELECT coalesce(sum(coalesce(copies, 1)), 0) FROM recomputed AS r FULL JOIN stored AS s USING (station)
+     WHERE NOT (r.total = s.total AND r.missing = s.missing) <=> true) AS drift_rows
+"""
+
 
 def open_lake(spark: SparkSession, warehouse: str, names: Names = DEFAULT_NAMES) -> Lake:
     """The schema's lake in a warehouse folder. It comes into being with its first table."""
@@ -46,6 +64,23 @@ def create_tables(lake: Lake, names: Names = DEFAULT_NAMES) -> None:
         change.create(names.job_state, JOB_STATE)
 
 
+def register_tables(lake: Lake, names: Names = DEFAULT_NAMES) -> None:
+    """Create the three tables where absent, and make them readable by name in the session's catalog.
+
+    From then on every session that shares the catalog sees what was last published, and the counts
+    always with their own mark. Registering again changes no data.
+    """
+    create_tables(lake, names)
+    lake.registration.create(names.schema, [[names.observations], [names.station_stats, names.job_state]])
+
+
+def check_by_name(session: SparkSession, names: Names = DEFAULT_NAMES) -> DataFrame:
+    """One row on the registered tables, in plain SQL: their rows, the mark, and the rows that drift."""
+    tables = {"facts": names.observations, "stats": names.station_stats, "state": names.job_state}
+    qualified = {role: f"`{names.schema}`.`{name}`" for role, name in tables.items()}
+    return session.sql(_CHECK_BY_NAME, {**qualified, "job": names.job, "marker": MISSING_VALUE})
+
+
 def import_tables(
     lake: Lake,
     names: Names = DEFAULT_NAMES,

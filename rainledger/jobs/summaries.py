@@ -3,17 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.jobs.setup import DEFAULT_NAMES
+from rainledger.jobs.setup import DEFAULT_NAMES, Names
 from rainledger.operators.sketches import run_sketches
 from rainledger.schemas import STAMP
-from rainledger.sources.lake import Lake
+from rainledger.sources.lake import Change, Lake, folder_of, folder_of_file, partition_folders, partition_of
 
 
-def summarize_new_runs(lake: Lake, observations: DataFrame, table: str = DEFAULT_NAMES.run_sketches) -> DataFrame:
-    """Store a summary of each run that is newer than those summarised, and return all summaries."""
+def summarize_new_runs(lake: Lake, observations: DataFrame | None = None, names: Names = DEFAULT_NAMES) -> DataFrame:
+    """Summarise each run of the lake whose rows have changed, however old its stamp, and return all summaries.
+
+    A summary notes the ``folders`` that it covers, so the other runs are not even listed. Of
+    ``observations`` kept elsewhere, every run is summarised anew, and each must be there in full.
+    """
     with lake.change("summarise runs") as change:
-        summaries = run_sketches(observations)
-        change.create(table, summaries.schema)
-        (newest,) = change.read(table).agg(F.max(STAMP)).first()
-        change.append(table, summaries if newest is None else summaries.filter(F.col(STAMP) > newest))
-        return change.read(table)
+        rows = _changed_runs(change, names) if observations is None else observations
+        located = rows.withColumn("file", F.input_file_name())
+        summaries = run_sketches(located, F.collect_set("file").alias("folders"))
+        fresh = summaries.withColumn("folders", F.array_distinct(F.transform("folders", folder_of_file)))
+        change.create(names.run_sketches, fresh.schema)
+        others = change.read(names.run_sketches).join(rows.select(STAMP).distinct(), STAMP, "anti")
+        return change.store(names.run_sketches, others.unionByName(fresh))
+
+
+def _changed_runs(change: Change, names: Names) -> DataFrame:
+    facts, covered = change.table(names.observations), set()
+    if names.run_sketches in change.base.tables:
+        # One row per folder: no more than the version file holds.
+        covered = {folder for (folder,) in change.read(names.run_sketches).select(F.explode("folders")).collect()}
+    stamps = {partition_of(folder) for folder in covered.symmetric_difference(map(folder_of, facts.folders))}
+    return change.read(names.observations, partition_folders(facts, stamps - {None}))

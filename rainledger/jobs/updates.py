@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainledger.operators.hot_keys import lookup
 from rainledger.session import cached
-from rainledger.sources.lake import Change, folder_of_file, partition_folders
+from rainledger.sources.lake import Change, folder_of, folder_of_file, partition_folders
 
 
 def folders_touched(change: Change, name: str, rows: DataFrame) -> list[str]:
@@ -40,7 +40,8 @@ def delete_from(change: Change, name: str, keys: DataFrame) -> None:
     candidates = change.read(name, folders_touched(change, name, keys))
     located = candidates.select(*keys.columns, folder_of_file(F.input_file_name()).alias("folder"))
     holding = located.join(keys, keys.columns, "semi").select("folder").distinct()
-    if folders := [folder for (folder,) in holding.collect()]:
+    found = {folder for (folder,) in holding.collect()}
+    if folders := [entry for entry in change.table(name).folders if folder_of(entry) in found]:
         change.overwrite(name, change.read(name, folders).join(keys, keys.columns, "anti"), folders)
 
 

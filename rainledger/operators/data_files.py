@@ -4,16 +4,18 @@
 Paths are therefore always matched without their scheme: otherwise live files would look unused.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import ceil_div
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.snapshots import RETENTION_DAYS, files_in_use, is_live, is_old
+from rainledger.sources.lake import TARGET_FILE_BYTES
 
-# A file below the first size is worth merging with others, into files of about the second.
+# A file below this size is worth merging with others.
 SMALL_FILE_BYTES = 100 * 1024**2
-TARGET_FILE_BYTES = 512 * 1024**2
 
 _PARTITION = ("table_name", "partition_ms")
 
@@ -28,28 +30,39 @@ def target_files(size_bytes: Column, target_bytes: int = TARGET_FILE_BYTES) -> C
     return F.greatest(ceil_div(size_bytes, target_bytes), F.lit(1))
 
 
-def _small_files(files: DataFrame, small_bytes: int) -> DataFrame:
-    small = files.filter(is_live() & (F.col("size_bytes") < small_bytes))
-    return small.select("file_path", *_PARTITION, "size_bytes", "record_count").distinct()
+def _live_files(files: DataFrame) -> DataFrame:
+    return files.filter(is_live()).select("file_path", *_PARTITION, "size_bytes", "record_count").distinct()
+
+
+def fragmented_partitions(
+    files: DataFrame, partition: Sequence[str], more: Column, small_bytes: int, target_bytes: int
+) -> DataFrame:
+    """The partitions in which several of some distinct ``files`` are small, with ``more`` aggregated over those."""
+    return (
+        files.filter(F.col("size_bytes") < small_bytes)
+        .groupBy(*partition)
+        .agg(
+            F.count("*").alias("small_files"),
+            F.sum("size_bytes").alias("small_bytes"),
+            more,
+            target_files(F.sum("size_bytes"), target_bytes).alias("target_files"),
+        )
+        .filter(F.col("small_files") > 1)
+    )
 
 
 def compaction_plan(
     files: DataFrame, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """The partitions with several small live files, and how many files those should become."""
-    partitions = _small_files(files, small_bytes).groupBy(*_PARTITION)
-    return partitions.agg(
-        F.count("*").alias("small_files"),
-        F.sum("size_bytes").alias("small_bytes"),
-        F.sum("record_count").alias("record_count"),
-        target_files(F.sum("size_bytes"), target_bytes).alias("target_files"),
-    ).filter(F.col("small_files") > 1)
+    records = F.sum("record_count").alias("record_count")
+    return fragmented_partitions(_live_files(files), _PARTITION, records, small_bytes, target_bytes)
 
 
 def files_to_compact(files: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """The small files of the partitions in the :func:`compaction_plan`."""
     planned = compaction_plan(files, small_bytes).select(*_PARTITION, "target_files")
-    return lookup(_small_files(files, small_bytes), planned, _PARTITION)
+    return lookup(_live_files(files).filter(F.col("size_bytes") < small_bytes), planned, _PARTITION)
 
 
 def orphans(

@@ -50,9 +50,8 @@ def newer_than(observations: DataFrame, mark: Column | int) -> DataFrame:
     return observations.filter(F.col(STAMP) > mark)
 
 
-def next_increment(observations: DataFrame, state: DataFrame, job: str) -> Increment:
+def next_increment(observations: DataFrame, mark: int) -> Increment:
     """What a job has yet to process: from its mark to the newest stamp."""
-    mark = read_mark(state, job)
     (newest,) = newer_than(observations, mark).agg(F.max(STAMP)).first()
     return Increment(mark, mark if newest is None else newest)
 

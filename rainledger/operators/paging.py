@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from rainledger.operators.hot_keys import largest, lookup, total, with_running_totals
 from rainledger.schemas import PAGE_KEY
 
-FAILED_OUTCOMES = ("request_failed", "bad_body")
+# The outcome that replaces a pull's own when its run is retracted.
+WITHDRAWN = "withdrawn"
+FAILED_OUTCOMES = ("request_failed", "bad_body", WITHDRAWN)
 
 OUTCOME_COLUMNS = (
     "outcome",

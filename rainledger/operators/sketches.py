@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size, which merge across tasks and runs without a rescan."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.readings import RAIN, is_wet, network
@@ -14,14 +14,15 @@ _DISTINCT_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 
-def run_sketches(observations: DataFrame) -> DataFrame:
-    """One summary per run: its row count and sketches of its distinct stations and readings."""
+def run_sketches(observations: DataFrame, *more: Column) -> DataFrame:
+    """One summary per run: its row count, sketches of its distinct stations and readings, and any ``more``."""
     counted = observations.filter(has_key() & F.col(STAMP).isNotNull())
     # Hashed first, because a sketch takes one column and would skip empty text.
     return counted.groupBy(STAMP).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("station"), _DISTINCT_BITS).alias("stations"),
         F.hll_sketch_agg(F.xxhash64(*READING_KEY), _DISTINCT_BITS).alias("readings"),
+        *more,
     )
 
 

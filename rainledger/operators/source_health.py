@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import utc_day
+from rainledger.operators.hot_keys import lookup
 from rainledger.operators.paging import has_failed
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
 from rainledger.schemas import PAGE_KEY, READING_KEY, STAMP
@@ -12,10 +13,10 @@ from rainledger.sources.pages import (
     MAX_ATTEMPTS,
     RECORD_FIELDS,
     first_successes,
+    logged_successes,
     page_records,
     parse_pages,
     succeeded,
-    successful_responses,
 )
 
 
@@ -51,21 +52,27 @@ def retry_report(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:
-    """Per field name and JSON type: the records and pulls that carry it, and if it is declared."""
-    pages = parse_pages(successful_responses(responses), record_type="map<string, variant>")
-    records = pages.select("pull_id", F.explode("results").alias("record"))
+    """Per field name and JSON type: the records and pulls that carry it, and if it is declared.
+
+    Bodies are counted where they are read. A response that was logged again is divided out afterwards.
+    """
+    request, logged = [*PAGE_KEY, "attempt"], logged_successes(responses)
+    pages = parse_pages(logged, record_type="map<string, variant>")
+    records = pages.select(*request, F.explode("results").alias("record"))
     named = records.withColumn("names_backward", F.reverse(F.map_keys("record")))
-    fields = named.select("pull_id", "names_backward", F.posexplode("record").alias("index", "field_name", "content"))
+    fields = named.select(*request, "names_backward", F.posexplode("record").alias("index", "field_name", "content"))
     # Where a record repeats a name, only its last occurrence counts.
     from_end = F.array_position("names_backward", F.col("field_name"))
     last = fields.filter(F.col("index") + from_end == F.array_size("names_backward"))
-    per_pull = last.groupBy("pull_id", "field_name", F.schema_of_variant("content").alias("spark_type")).count()
+    counted = last.groupBy(*request, "field_name", F.schema_of_variant("content").alias("spark_type")).count()
     # Unless told otherwise, Spark refuses a whole page if an object inside a record repeats a name.
     with overridden(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        per_pull = materialize(per_pull, "fields")
+        counted = materialize(counted, "fields")
+    once = F.call_function("div", "count", "copies")
     return (
-        per_pull.groupBy("field_name", _json_type(F.col("spark_type")).alias("json_type"))
-        .agg(F.sum("count").alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))
+        lookup(counted, logged.groupBy(*request).agg(F.count("*").alias("copies")), request)
+        .groupBy("field_name", _json_type(F.col("spark_type")).alias("json_type"))
+        .agg(F.sum(once).alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))
         .withColumn("is_declared", F.col("field_name").isin(*RECORD_FIELDS))
     )
 
@@ -123,6 +130,21 @@ def open_ranges(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def refetched_ranges(outcomes: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Join a refetch's pulls into runs of days that are ``still_open`` or not, with their ``rows_appended``."""
+    faulty = rejected.groupBy("pull_id").agg(F.count("*").alias("rejected"))
+    days = outcomes.join(faulty, "pull_id", "left").withColumn("still_open", has_failed())
+    # A dataset's window holds one row per calendar day.
+    rank = F.row_number().over(Window.partitionBy("dataset_id", "still_open").orderBy("start_date"))
+    runs = days.withColumn("run", F.unix_date("start_date") - rank).groupBy("dataset_id", "still_open", "run")
+    appended = F.when(F.col("still_open"), 0).otherwise(F.col("records_received") - F.zeroifnull("rejected"))
+    return runs.agg(
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        F.sum(appended).alias("rows_appended"),
+    ).select("dataset_id", "start_date", "end_date", "still_open", "rows_appended")
+
+
 def behind_mark(outcomes: DataFrame, mark: Column | int) -> DataFrame:
     """The pulls that deliver records under a stamp that a mark has passed, so no merge will see them."""
     passed = outcomes.withColumn("behind_ms", mark - F.col(STAMP)).filter(F.col("behind_ms") >= 0)

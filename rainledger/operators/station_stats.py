@@ -81,12 +81,30 @@ def negated(counts: DataFrame) -> DataFrame:
 
 
 def subtract(stats: DataFrame, removed: DataFrame, counting: Counting = DEFAULT_COUNTING) -> DataFrame:
-    """Take the counts of withdrawn rows out of the table, dropping stations left without rows."""
-    stations = removed.select("station")
-    touched = lookup(stats, stations, ["station"], "semi")
-    corrected = add_counts(touched, negated(removed), ["station"], counting.decimals)
-    untouched = lookup(stats, stations, ["station"], "anti")
-    return untouched.unionByName(corrected.filter(F.col("total_observations") > 0))
+    """Undo the :func:`upsert` of rows whose counts are ``removed``, dropping stations left without rows.
+
+    They are taken from every stored row of their station, where a null count stays null. If null is
+    no station, each merge added a row for it, and they are taken from those rows once.
+    """
+    taken = negated(removed).select("station", *COUNTS).toDF("station", "total_delta", "missing_delta")
+    paired = lookup(stats, taken, ["station"], "left", counting.null_is_station)
+    untouched = F.col("total_delta").isNull()
+    total = F.col("total_observations") + F.zeroifnull("total_delta")
+    missing = F.col("missing_observations") + F.zeroifnull("missing_delta")
+    share = F.when(untouched, F.col("missing_pct")).otherwise(missing_share(missing, total, counting.decimals))
+    left = paired.filter(untouched | total.isNull() | (total > 0)).select("station", total, missing, share)
+    left = left.toDF(*STATION_STATS.names)
+    return left if counting.null_is_station else _subtract_nameless(left, removed, counting)
+
+
+def _subtract_nameless(stats: DataFrame, removed: DataFrame, counting: Counting) -> DataFrame:
+    """Drop the row that one merge added for the removed rows without a station, or else net all such rows."""
+    is_nameless = F.isnull("station") & F.isnotnull(COUNTS[0]) & F.isnotnull(COUNTS[1])
+    stored, gone = (rows.filter(is_nameless).select(*STATION_STATS.names) for rows in (stats, removed))
+    rest, unmatched = stored.exceptAll(gone), gone.exceptAll(stored)
+    netted, untouched = (lookup(rest, unmatched.select("station"), ["station"], how) for how in ("semi", "anti"))
+    net = add_counts(netted, negated(unmatched), ["station"], counting.decimals).filter(F.col(COUNTS[0]) > 0)
+    return stats.filter(~is_nameless).unionByName(untouched).unionByName(net)
 
 
 def losses(withdrawn: DataFrame, stats: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The nightly run, each of its four stages, and its recovery after a stop."""
 
+import uuid
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,7 @@ from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import ingest_pulls, split_by_run
 from rainledger.jobs.maintenance import plan_maintenance
 from rainledger.jobs.nightly import run_nightly
-from rainledger.jobs.setup import DEFAULT_NAMES, create_tables, describe_tables
+from rainledger.jobs.setup import DEFAULT_NAMES, Names, check_by_name, create_tables, describe_tables, register_tables
 from rainledger.operators import audit, marks
 from rainledger.operators.snapshots import RETENTION_DAYS
 from rainledger.plans.context import AS_OF_MS, working_lake
@@ -38,6 +39,33 @@ def create_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_tables(lake)
 
 
+def read_tables_by_name(spark: SparkSession, data_dir: str, schema: str = "") -> DataFrame:
+    """Create, fill, merge and rewrite the tables. Returns what a second session sees by name after each stage.
+
+    The tables are registered under a new schema, unless one is named.
+    """
+    names = Names(schema=schema or f"{DEFAULT_NAMES.schema}_{uuid.uuid4().hex}")
+    lake, analyst, folder = working_lake(spark, data_dir), spark.newSession(), scratch_path(spark, "stages")
+
+    def look(stage: str) -> None:
+        check_by_name(analyst, names).select(F.lit(stage).alias("stage"), "*").write.mode("append").parquet(folder)
+
+    register_tables(lake, names)
+    look("created")
+    with lake.change("append") as change:
+        change.append(names.observations, read_table(spark, data_dir, "observations"))
+    look("appended")
+    counts.merge_station_stats(lake, names, Counting(null_is_station=True))
+    look("merged")
+    with lake.change("rewrite") as change:
+        for name in (names.observations, names.station_stats):
+            change.overwrite(name, change.read(name))
+        register_tables(lake, names)
+        look("staged")
+    look("rewritten")
+    return spark.read.parquet(folder)
+
+
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every logged pull into an empty fact table. Returns that table."""
     lake = working_lake(spark, data_dir)
@@ -85,9 +113,10 @@ def resume_stats_after_stop(
     lake = working_lake(spark, data_dir)
     create_tables(lake)
     merge = partial(counts.merge_station_stats, counting=Counting(null_is_station=True))
-    merge(lake, observations=first)
-    with stopping_after_write(lake, DEFAULT_NAMES.station_stats) as stopping:
-        merge(stopping, observations=second)
+    merged = merge(lake, observations=first)
+    if not marks.newer_than(second, merged.up_to).isEmpty():
+        with stopping_after_write(lake, DEFAULT_NAMES.station_stats) as stopping:
+            merge(stopping, observations=second)
     for seen in (second, observations, observations):
         merge(Lake(spark, lake.root), observations=seen)
     mark = marks.mark_of(lake.read(DEFAULT_NAMES.job_state), DEFAULT_NAMES.job)

@@ -93,3 +93,20 @@ RESUME_STATS_AFTER_STOP = f"""
 SELECT station, {COUNTS}, (SELECT max(ingestion_timestamp_ms) FROM observations) AS mark_ms
 FROM observations WHERE ingestion_timestamp_ms > 0 GROUP BY station
 """
+
+READ_TABLES_BY_NAME = """
+WITH stations AS (
+    SELECT station, count(*) AS held, count(*) FILTER (ingestion_timestamp_ms > 0) AS merged,
+        max(ingestion_timestamp_ms) AS newest
+    FROM observations GROUP BY station
+)
+SELECT 'created' AS stage, 0::BIGINT AS fact_rows, 0::BIGINT AS stats_rows, NULL::BIGINT AS mark_ms,
+    0::BIGINT AS drift_rows
+UNION ALL
+SELECT 'appended', coalesce(sum(held), 0)::BIGINT, 0, NULL, count(*) FROM stations
+UNION ALL
+SELECT unnest(['merged', 'staged', 'rewritten']), coalesce(sum(held), 0)::BIGINT, count(*) FILTER (merged > 0),
+    greatest(max(newest), 0),
+    count(*) FILTER (station IS NULL OR merged < held) + count(*) FILTER (station IS NULL AND merged > 0)
+FROM stations
+"""

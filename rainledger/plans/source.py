@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.jobs.ingest import log_outcomes, refetch_open_days
 from rainledger.jobs.landing import unnest_page_files
-from rainledger.jobs.setup import DEFAULT_NAMES
+from rainledger.jobs.setup import DEFAULT_NAMES, create_tables
 from rainledger.operators import marks, paging, source_health
+from rainledger.plans.context import AS_OF_MS, working_lake
 from rainledger.schemas import PAGE_KEY
 from rainledger.session import materialize, scratch_path
 from rainledger.sources.page_files import save_page_files
@@ -22,6 +24,16 @@ def refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_health.open_ranges(_outcomes(spark, data_dir))
 
 
+def refetch_failed_pulls(spark: SparkSession, data_dir: str, stamp_ms: int = AS_OF_MS) -> DataFrame:
+    """Pull each day again that failed pulls left open. Returns the ranges that were closed or stay open."""
+    pulls, responses, replies = read_tables(spark, data_dir, "api_pulls", "api_responses", "refetch_responses")
+    lake = working_lake(spark, data_dir)
+    create_tables(lake)
+    log_outcomes(lake, pulls, responses)
+    _, ranges = refetch_open_days(lake, replies, stamp_ms)
+    return ranges
+
+
 def pulls_behind_mark(spark: SparkSession, data_dir: str, job: str = DEFAULT_NAMES.job) -> DataFrame:
     """The pulls stamped too early to be merged. Ingesting one calls for a repair of the counts."""
     mark = marks.mark_of(read_table(spark, data_dir, "job_state"), job).scalar()

@@ -22,6 +22,30 @@ SELECT dataset_id, min(day) AS start_date, max(day) AS end_date, count(*) AS day
 FROM open_days GROUP BY dataset_id, island
 """
 
+# The inner query reads the second pulls and their replies under the names of the first ones.
+REFETCH_FAILED_PULLS = f"""
+WITH planned AS MATERIALIZED (
+    SELECT row_number() OVER () AS pull_id, *, 1::BIGINT AS first_offset, 1000::BIGINT AS page_limit
+    FROM (SELECT dataset_id, start_date + unnest(range(day_count))::INT AS day FROM ({REFETCH_RANGES}))
+)
+SELECT dataset_id, min(day) AS start_date, max(day) AS end_date, failed AS still_open,
+    coalesce(sum(appended), 0)::BIGINT AS rows_appended
+FROM (
+    WITH RECURSIVE api_pulls AS (FROM planned),
+    api_responses AS (FROM refetch_responses JOIN planned USING (dataset_id, day)),
+    {PAGED_SCAN},
+    delivered AS (
+        SELECT pull_id, page FROM scan JOIN first_successes USING (pull_id, page_offset) JOIN ended USING (pull_id)
+        WHERE scan.pages_read > 0 AND NOT failed
+    )
+    SELECT *, day - (row_number() OVER (PARTITION BY dataset_id, failed ORDER BY day))::INT AS island
+    FROM ended LEFT JOIN (
+        SELECT pull_id, count(*) AS appended FROM {parsed(records_of("delivered"))} WHERE NOT rejected GROUP BY 1
+    ) USING (pull_id)
+)
+GROUP BY dataset_id, failed, island
+"""
+
 PULLS_BEHIND_MARK = f"""
 WITH RECURSIVE {PAGED_SCAN}
 SELECT * FROM (

@@ -4,6 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.functions.readings import Counting
+from rainledger.jobs.counts import rebuild_station_stats, require_no_drift
+from rainledger.jobs.setup import DEFAULT_NAMES, create_tables
 from rainledger.operators.audit import for_display
 from rainledger.plans.context import working_lake
 from rainledger.sources.tables import read_table
@@ -52,3 +55,15 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every page once, ingested as the responses are logged."""
     job = partial(source.ingest_responses, read_pulls=partial(read_table, spark, data_dir, "api_pulls"))
     return for_display(_replayed(spark, data_dir, "api_responses", job))
+
+
+def stream_pages_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the logged pages into the fact table while the station counts follow. Returns those, verified."""
+    lake = working_lake(spark, data_dir, "observations")
+    create_tables(lake)
+    rebuild_station_stats(lake)
+    read_pulls = partial(read_table, spark, data_dir, "api_pulls")
+    job = partial(source.ingest_responses, read_pulls=read_pulls, feed=DEFAULT_NAMES)
+    replay(read_table(spark, data_dir, "api_responses"), lake, job)
+    require_no_drift(lake, counting=Counting(null_is_station=True))
+    return lake.read(DEFAULT_NAMES.station_stats)

@@ -51,3 +51,9 @@ SELECT pull_id, page_offset, position, station, datatype, date_ms AS date,
     replace(attributes, ',', '|') AS attributes, number AS value, ingestion_timestamp_ms
 FROM {parsed(records_of("first_successes"))} JOIN api_pulls USING (pull_id) WHERE NOT rejected
 """
+
+STREAM_PAGES_TO_STATS = f"""
+SELECT station, {COUNTS}
+FROM (SELECT station, value FROM observations UNION ALL SELECT station, value FROM ({STREAM_INGEST_RESPONSES}))
+GROUP BY station
+"""

@@ -38,6 +38,7 @@ _RECORD = {"station": _TEXT, "datatype": _TEXT, "date": _TEXT, "attributes": _TE
 _READING = {**_RECORD, "date": _LONG, "attributes": ArrayType(_TEXT), "value": _LONG}
 _COUNTS = {"total_observations": _LONG, "missing_observations": _LONG, "missing_pct": _DOUBLE}
 _PAGE = {"pull_id": _LONG, "page_offset": _LONG}
+_REPLY = {"attempt": _INT, "requested_at": _TIME, "elapsed_ms": _LONG, "http_status": _INT, "body": _TEXT}
 
 # The fact, aggregate and state tables.
 OBSERVATIONS = _table(**_READING, ingestion_timestamp_ms=_LONG)
@@ -54,7 +55,8 @@ API_PULLS = _table(
     page_limit=_LONG,
     ingestion_timestamp_ms=_LONG,
 )
-API_RESPONSES = _table(**_PAGE, attempt=_INT, requested_at=_TIME, elapsed_ms=_LONG, http_status=_INT, body=_TEXT)
+API_RESPONSES = _table(**_PAGE, **_REPLY)
+REFETCH_RESPONSES = _table(dataset_id=_TEXT, day=_DATE, page_offset=_LONG, **_REPLY)
 RAW_RECORDS = _table(record_id=_LONG, **_RECORD, batch_ms=_LONG)
 REJECTED_RECORDS = _table(**_PAGE, position=_INT, **_RECORD, ingestion_timestamp_ms=_LONG)
 
@@ -72,6 +74,7 @@ LAKE_FILES = _table(
     removed_sequence=_LONG,
 )
 LAKE_OBJECTS = _table(path=_TEXT, table_name=_TEXT, size_bytes=_LONG, modified_at=_TIME)
+REMOVABLE_FILES = _table(path=_TEXT, table_name=_TEXT, size_bytes=_LONG)
 
 # The tables that streaming jobs keep.
 HOURLY_COUNTS = _table(network=_TEXT, hour_start_ms=_LONG, **_COUNTS, week=_DATE)
@@ -97,6 +100,7 @@ INPUT_TABLES = {
     "job_state": JOB_STATE,
     "api_pulls": API_PULLS,
     "api_responses": API_RESPONSES,
+    "refetch_responses": REFETCH_RESPONSES,
     "raw_records": RAW_RECORDS,
     "lake_snapshots": LAKE_SNAPSHOTS,
     "lake_files": LAKE_FILES,

@@ -15,7 +15,7 @@ until maintenance expires them.
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -25,14 +25,22 @@ from pyspark.sql.types import StructType
 
 from rainledger.errors import ConcurrentChangeError, MissingVersionError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
-from rainledger.session import overridden
-from rainledger.sources.manifest import HISTORY, Manifests, Table, Version
+from rainledger.session import overridden, with_bounded_batches
+from rainledger.sources.catalog import Registration
+from rainledger.sources.manifest import HISTORY, Manifests, Table, Version, version_number
 from rainledger.sources.storage import Folder
 
+# Appends and compaction aim at files of this size.
+TARGET_FILE_BYTES = 512 * 1024**2
+# Rows take about so many times as much space in a shuffle as in Parquet.
+_SHUFFLE_EXPANSION = 4
+
 _TABLE_NAME = "[A-Za-z][A-Za-z0-9_]*"
 _LOAD = "load"
+_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTES_PER_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # The groups are a data file's table, its folder and, if it has one, its partition value.
 _DATA_FILE = rf"/([^/]+)/({_LOAD}=[0-9a-f]+(?:/[^/=]+=([^/]+))?)/[^/]+$"
@@ -43,19 +51,44 @@ def folder_of_file(path: Column) -> Column:
     return F.regexp_extract(path, _DATA_FILE, 2)
 
 
+def folder_of(entry: str) -> str:
+    """The folder that a table names wholly, or one of whose files it names."""
+    return entry.rpartition("/")[0] if entry.endswith(".parquet") else entry
+
+
+def partition_of(entry: str) -> str | None:
+    """The partition value of a table's folder or file, as text, or None if it has none."""
+    value = folder_of(entry).partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else value
+
+
 def partition_folders(table: Table, partitions: Collection[object]) -> list[str]:
     """A table's folders for the given partition values: whole numbers, dates or None."""
-    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in table.folders if folder.rpartition("=")[2] in names]
+    names = {None if value is None else str(value) for value in partitions}
+    return [folder for folder in table.folders if partition_of(folder) in names]
 
 
-class Lake:
-    """The tables under one root folder, which plays the part of a schema."""
+def stamped_folders(table: Table, wanted: Callable[[int], bool]) -> list[str]:
+    """The folders of the wanted stamps, by their names alone, so that the others are not even listed."""
+    return [folder for folder in table.folders if (stamp := partition_of(folder)) and wanted(int(stamp))]
 
-    def __init__(self, spark: SparkSession, root: str):
+
+class Lake:
+    """The tables under one root folder, which plays the part of a schema. ``clock`` dates its versions."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        target_file_bytes: int = TARGET_FILE_BYTES,
+        clock: Callable[[], int] = now_ms,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifests = Manifests(spark, f"{self.root}/_versions")
+        self.target_file_bytes = target_file_bytes
+        self.clock = clock
+        self.manifests = Manifests(spark, f"{self.root}/{_VERSIONS}")
+        self.registration = Registration(spark, self.root, self.latest)
 
     def latest(self) -> Version:
         """The newest version that any job has published."""
@@ -96,7 +129,8 @@ class Lake:
             return self.spark.createDataFrame([], table.ddl).limit(0)
         base = f"{self.root}/{name}"
         reader = self.spark.read.format("parquet").schema(f"{table.ddl}, {_LOAD} string").option("basePath", base)
-        return self._open(reader, [f"{base}/{folder}" for folder in folders]).select(*table.columns)
+        rows = self._open(reader, [f"{base}/{folder}" for folder in folders])
+        return with_bounded_batches(rows.select(*table.columns))
 
     def write_folders(self, name: str, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to new folders of a table, which no version names yet."""
@@ -110,15 +144,12 @@ class Lake:
         return [f"{load}/{entry}" for entry in written if entry.startswith(f"{table.partition_by}=")]
 
     def list_files(self, tables: dict[str, Table] | None = None) -> DataFrame:
-        """The data files of the given tables, or else all in any table's folder, in use or not.
+        """The data files of the given tables, or else of all in the latest version.
 
         Each has its ``table_name``, ``folder`` and ``partition`` value as text. None is opened.
         """
-        if tables is None:
-            names = self.latest().tables.keys() & Folder(self.spark, self.root).names()
-            paths = [f"{self.root}/{name}" for name in names]
-        else:
-            paths = [f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders]
+        tables = self.latest().tables if tables is None else tables
+        paths = [f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders]
         files = self._open(self.spark.read.format("binaryFile").option("recursiveFileLookup", True), paths)
         table_name, folder, partition = (F.regexp_extract("path", _DATA_FILE, group) for group in (1, 2, 3))
         return files.filter(folder != "").select(
@@ -130,6 +161,29 @@ class Lake:
             F.col("modificationTime").alias("modified_at"),
         )
 
+    def unused_files(self) -> Iterator[tuple[str, str | None, int, int]]:
+        """Path, table, size and time in ms of each file of this lake's jobs that no kept version needs.
+
+        Those are replaced data, whatever stopped or killed writes left, and the files of expired
+        versions, which belong to no table. Folders that are in use are not entered.
+        """
+        oldest_kept = self.latest().oldest_kept
+        tables = self.history().select(F.explode("tables").alias("name", "table"))
+        named = tables.select("name", F.explode("table.folders").alias("folder")).distinct()
+        used = {f"{name}/{folder}" for name, folder in named.collect()}
+        markers = {"/".join([*path.split("/")[:2], "_SUCCESS"]) for path in used}
+
+        def is_spared(path: str) -> bool:
+            top, _, rest = path.partition("/")
+            if top == _VERSIONS:
+                return (version_number(rest) or 0) >= oldest_kept
+            is_ours = re.fullmatch(f"{_TABLE_NAME}(/{_LOAD}=.+)?", path, re.DOTALL)
+            return not is_ours or path in used or path in markers
+
+        for path, size, modified_ms in Folder(self.spark, self.root).walk(is_spared):
+            top = path.partition("/")[0]
+            yield f"{self.root}/{path}", None if top == _VERSIONS else top, size, modified_ms
+
     @contextmanager
     def change(self, operation: str) -> Iterator["Change"]:
         """Collect writes, and publish them as one version if the block ends without an error."""
@@ -175,13 +229,15 @@ class Change:
         """Add rows to a table and return their folders.
 
         Rows of a partitioned table are first rebalanced, which gathers each small partition in
-        one file and splits large ones. Turn that off for rows that are already laid out.
+        one file and splits large ones into files of about the target size, so that compaction has
+        nothing to redo. Turn that off for rows that are already laid out.
         """
         table = self.table(name)
         if dict(rows.dtypes) != table.columns:
             raise SchemaMismatchError(f"{name} holds {table.columns}, not {dict(rows.dtypes)}")
         if rebalance and table.partition_by:
-            rows = rows.hint("rebalance", table.partition_by)
+            with overridden(rows.sparkSession, _BYTES_PER_TASK, _SHUFFLE_EXPANSION * self.lake.target_file_bytes):
+                return self.append(name, rows.hint("rebalance", table.partition_by), rebalance=False)
         added = self.lake.write_folders(name, table, rows.select(*table.columns))
         self.swap_folders(name, old=[], new=added)
         return added
@@ -223,6 +279,7 @@ class Change:
         while not self.lake.manifests.add(version):
             version = self._on_top_of_latest(changed)
         self.base, self._tables, self._stream_batches = version, {}, {}
+        self.lake.registration.refresh()
 
     def _on_top_of_latest(self, changed: dict[str, Table]) -> Version:
         latest = self.lake.latest()
@@ -232,7 +289,7 @@ class Change:
         return Version(
             number=latest.number + 1,
             operation=self.operation,
-            committed_ms=now_ms(),
+            committed_ms=self.lake.clock(),
             tables={**latest.tables, **changed},
             stream_batches={**latest.stream_batches, **self._stream_batches},
             oldest_kept=max(latest.oldest_kept, self._oldest_kept),

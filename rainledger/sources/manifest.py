@@ -1,6 +1,9 @@
 """The numbered JSON files that say which Parquet folders make up each table."""
 
 import json
+import math
+import re
+import time
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -11,10 +14,16 @@ from rainledger.sources.storage import Folder
 # The parts of a version that Spark reads from these files.
 HISTORY = "number long, operation string, committed_ms long, tables map<string, struct<folders array<string>>>"
 
+# For so many seconds, the versions after the newest one seen are sure not to have been removed.
+_TRUSTED_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table as stored: its column types by name, and the folders that hold its rows."""
+    """A table as stored: its column types by name, and the folders that hold its rows.
+
+    Where compaction took only the small files of a folder, the others are named in its place.
+    """
 
     columns: dict[str, str]
     partition_by: str | None
@@ -49,16 +58,19 @@ class Version:
 
 
 class Manifests:
-    """A folder with one file per version. They stay for good, and their numbers have no holes."""
+    """A folder with one file per version. Those of expired versions may be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._newest_seen = Version()
+        self._checked_at = -math.inf
 
     def latest(self) -> Version:
-        """The newest version. Strides that double and then halve find it without a listing."""
-        newest = self._newest_seen
+        """The newest version. From one seen lately, strides that double and then halve find it without a listing."""
+        newest, started = self._newest_seen, time.monotonic()
         number, stride = newest.number, 1
+        if started - self._checked_at > _TRUSTED_SECONDS or not self._folder.exists(_file_name(number)):
+            number = max(filter(None, map(version_number, self._folder.names())), default=0)
         while stride:
             if self._folder.exists(_file_name(number + stride)):
                 number, stride = number + stride, stride * 2
@@ -66,6 +78,7 @@ class Manifests:
                 stride //= 2
         if number > newest.number:
             newest = self._newest_seen = self.load(number)
+        self._checked_at = started
         return newest
 
     def load(self, number: int) -> Version:
@@ -87,5 +100,10 @@ class Manifests:
         return [f"{self._folder.path}/{_file_name(number)}" for number in range(latest.oldest_kept, latest.number + 1)]
 
 
+def version_number(file_name: str) -> int | None:
+    """The version that a file in the folder of versions holds, unless it is only a draft."""
+    return int(file_name.removesuffix(".json")) if re.fullmatch(r"[0-9]+\.json", file_name) else None
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import Period
-from rainledger.schemas import STAMP
+from rainledger.schemas import API_RESPONSES, STAMP
 
 # The source numbers its records from this offset, and sends at most this many on a page.
 FIRST_OFFSET = 1
@@ -21,6 +21,18 @@ def date_ranges(spark: SparkSession, datasets: Iterable[str], period: Period) ->
     return spark.range(1).select(*columns).toDF(*_RANGE)
 
 
+def single_days(ranges: DataFrame) -> DataFrame:
+    """Cut ranges into ranges of one day, so that a day that fails does not take the others with it."""
+    days = ranges.select("dataset_id", F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))))
+    return days.select("dataset_id", F.date_from_unix_date("col"), F.date_from_unix_date("col")).toDF(*_RANGE)
+
+
+def replies_to(pulls: DataFrame, replies: DataFrame) -> DataFrame:
+    """A log of responses to one-day pulls, from replies that are kept by ``dataset_id`` and ``day``."""
+    asked = pulls.select("pull_id", "dataset_id", F.col("start_date").alias("day"))
+    return replies.join(asked, ["dataset_id", "day"]).select(*API_RESPONSES.names)
+
+
 def plan_pulls(
     ranges: DataFrame, stamp_ms: int, first_offset: int = FIRST_OFFSET, page_limit: int = MAX_PAGE_LIMIT
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(".")))
 
+    def walk(self, skip: Callable[[str], bool], inside: str = "") -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and time in ms of each file at any depth, but for what ``skip`` rules out.
+
+        Unlike Spark's readers, this also sees names that begin with an underscore or a dot.
+        """
+        for entry in self._files.listStatus(self._child(inside)):
+            name = inside + entry.getPath().getName()
+            if skip(name):
+                continue
+            if entry.isDirectory():
+                yield from self.walk(skip, f"{name}/")
+            else:
+                yield name, entry.getLen(), entry.getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small file inside."""
         stream = self._files.open(self._child(name))

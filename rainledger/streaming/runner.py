@@ -1,7 +1,7 @@
 """Read a folder as a stream, and apply each of its batches to a lake exactly once."""
 
+import time
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rainledger.errors import ConcurrentChangeError, LostCheckpointError
+from rainledger.session import with_bounded_batches
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.storage import Folder
 
+# The seconds that a batch waits each time another job overtakes it. After the last, the stream fails.
+CONFLICT_PAUSES = (0.1, 0.5, 2, 10, 30)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -30,7 +34,7 @@ class Inbox:
         reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return with_bounded_batches(reader.parquet(self.folder))
 
 
 def start_stream(
@@ -40,17 +44,24 @@ def start_stream(
 
     Spark's checkpoint lies in the lake and fixes which files form which batch. The batch's number
     is published together with its writes, so a batch that is delivered again is skipped. A batch
-    that another job overtakes, such as the nightly compaction, is applied anew on top of that.
+    that another job overtakes, such as the nightly compaction, is applied anew on top of that,
+    a few times at most.
     """
     checkpoint = Folder(lake.spark, f"{lake.root}/_streams/{name}")
     if name in lake.latest().stream_batches and not checkpoint.exists():
         raise LostCheckpointError(f"{checkpoint.path} is gone, so {name} cannot tell which files it has read")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        pauses = list(CONFLICT_PAUSES)
         while batch_id > lake.latest().stream_batches.get(name, -1):
-            with suppress(ConcurrentChangeError), lake.change(f"{name} batch {batch_id}") as change:
-                apply(change, batch)
-                change.record_batch(name, batch_id)
+            try:
+                with lake.change(f"{name} batch {batch_id}") as change:
+                    apply(change, batch)
+                    change.record_batch(name, batch_id)
+            except ConcurrentChangeError:
+                if not pauses:
+                    raise
+                time.sleep(pauses.pop(0))
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", checkpoint.path)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.functions.clock import utc_week
+from rainledger.jobs.counts import append_and_count
+from rainledger.jobs.setup import Names, create_tables
 from rainledger.jobs.updates import append_unseen, delete_from, folders_touched, merge_into
 from rainledger.operators import source_health
 from rainledger.operators.hot_keys import lookup
@@ -16,6 +18,7 @@ from rainledger.schemas import (
     API_RESPONSES,
     DISTINCT_RECORDS,
     INGESTED_PAGES,
+    OBSERVATIONS,
     PAGE_KEY,
     PAGE_OBSERVATIONS,
     RAW_RECORDS,
@@ -63,7 +66,11 @@ def keep_error_rate(lake: Lake, inbox: Inbox, table: str = "error_rate") -> Stre
 
 
 def ingest_responses(
-    lake: Lake, inbox: Inbox, read_pulls: Callable[[], DataFrame], table: str = "page_observations"
+    lake: Lake,
+    inbox: Inbox,
+    read_pulls: Callable[[], DataFrame],
+    table: str = "page_observations",
+    feed: Names | None = None,
 ) -> StreamingQuery:
     """Append the records of each page once, as its responses are logged.
 
@@ -73,6 +80,9 @@ def ingest_responses(
     A page is its lowest successful attempt. Should that arrive after a higher one, it replaces the
     records already written. ``<table>_pages`` lists the attempt taken for each page, with its body
     if that was malformed, and ``<table>_rejected`` holds the records with a faulty value.
+
+    With ``feed``, the records also enter the fact table of those names, and its station counts and
+    mark follow in the same version. ``table`` then tells which page each of them came from.
     """
     ledger, rejected = f"{table}_pages", f"{table}_rejected"
 
@@ -83,14 +93,21 @@ def ingest_responses(
         offered = lookup(_improving(first_successes(batch), taken), stamps, ["pull_id"])
         with cached(parse_pages(offered)) as pages:
             superseded = pages.filter("supersedes").select(*PAGE_KEY, STAMP)
+            replaced = None
             if not superseded.isEmpty():
+                held = change.read(table, folders_touched(change, table, superseded))
+                replaced = held.join(superseded, superseded.columns, "semi").select(*OBSERVATIONS.names)
                 for name in (table, ledger, rejected):
                     delete_from(change, name, superseded)
             records = page_records(pages, *PAGE_KEY, STAMP)
-            change.append(table, accepted_observations(records, F.col(STAMP), *PAGE_KEY, "position"))
+            added = change.append(table, accepted_observations(records, F.col(STAMP), *PAGE_KEY, "position"))
             change.append(rejected, rejected_records(records))
             change.append(ledger, pages.select(*INGESTED_PAGES.names))
+            if feed:
+                append_and_count(change, feed, change.read(table, added).select(*OBSERVATIONS.names), replaced)
 
+    if feed:
+        create_tables(lake, feed)
     lake.create(table, PAGE_OBSERVATIONS, partition_by=STAMP)
     lake.create(ledger, INGESTED_PAGES, partition_by=STAMP)
     lake.create(rejected, REJECTED_RECORDS, partition_by=STAMP)

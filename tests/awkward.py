@@ -50,6 +50,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         lake_snapshots=snapshots,
         lake_files=files,
         lake_objects=objects,
+        refetch_responses=_second_replies(random),
     )
 
 
@@ -73,6 +74,17 @@ def paged_log(random: Random) -> tuple[list[tuple], list[tuple]]:
     return pulls, _with_repeats(random, responses)
 
 
+def _second_replies(random: Random) -> list[tuple]:
+    """Replies by dataset and day, on pages of 1,000 records."""
+    rows = []
+    for dataset in "AaB":
+        for day in (date(2010, 4, 1) + timedelta(number) for number in random.sample(range(65), 58)):
+            total = random.choice([3, 3, 1500])
+            for offset in (1, 1001):
+                rows += [(dataset, day, *row[1:]) for row in _attempts(random, 0, offset, total)]
+    return _with_repeats(random, rows)
+
+
 def _attempts(random: Random, pull_id: int, offset: int, total: int) -> list[tuple]:
     rows = []
     for attempt in random.choices([[1], [1, 2], [1, 2, 3, 4], [0, 3], [4]], [6, 8, 4, 1, 0.5])[0]:

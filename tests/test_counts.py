@@ -10,7 +10,7 @@ from rainledger.functions.clock import Period
 from rainledger.functions.readings import Counting
 from rainledger.jobs import counts
 from rainledger.jobs.drills import stopping_after_write
-from rainledger.jobs.ingest import append_observations
+from rainledger.jobs.ingest import append_observations, ingest_pulls, ranges_to_refetch
 from rainledger.jobs.progress import advance_mark, export_new_rows
 from rainledger.jobs.setup import import_tables
 from rainledger.jobs.summaries import summarize_new_runs
@@ -18,10 +18,11 @@ from rainledger.operators import station_stats
 from rainledger.operators.marks import Increment
 from rainledger.schemas import JOB_STATE, STAMP, STATION_STATS
 from rainledger.sources.lake import Lake
-from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame
+from tests.builders import DAY, JANUARY_1, MISSING, body, fact, facts, frame, pull, pulls, response, responses
 from tests.support import assert_rows
 
 JOB = "station_missing_stats"
+NEW_YEAR = Period(date(2010, 1, 1), date(2010, 1, 1))
 ONE_NULL_STATION = Counting(null_is_station=True)
 
 
@@ -53,7 +54,7 @@ def test_a_merge_stopped_before_its_mark_counts_nothing_twice(spark, lake):
     with stopping_after_write(lake, "station_stats") as stopping:
         counts.merge_station_stats(stopping)
     restarted = Lake(spark, lake.root)
-    assert not restarted.list_files().filter("table_name = 'station_stats'").isEmpty()
+    assert "station_stats" in {table for _, table, _, _ in restarted.unused_files()}
     assert restarted.read("station_stats").count() == restarted.read("job_state").count() == 0
     counts.merge_station_stats(restarted)
     assert_rows(restarted.read("station_stats"), [("N:1", 2, 1, 0.5)])
@@ -148,6 +149,33 @@ def test_a_retraction_subtracts_only_what_was_counted(spark, lake):
     assert lake.latest() == retracted
 
 
+@pytest.mark.parametrize("counting", [Counting(), ONE_NULL_STATION])
+def test_a_retraction_undoes_a_merge_on_repeated_rows_and_null_counts(spark, lake, counting):
+    stored = [*[("twice", 3, 1, 1 / 3)] * 2, ("unknown", None, 1, None), (None, 4, 2, 0.5), (None, 2, 0, 0.0)]
+    import_tables(lake, station_stats=stats(spark, *stored))
+    stations = ["twice", "unknown", "new", None]
+    append_observations(lake, facts(spark, *[fact(station, MISSING, JANUARY_1) for station in stations]))
+    counts.merge_station_stats(lake, counting=counting)
+    counts.retract_runs(lake, NEW_YEAR, counting=counting)
+    assert_rows(lake.read("station_stats"), stored)
+
+
+def test_rows_without_a_station_are_subtracted_once_from_what_several_merges_added(spark, lake):
+    for stamps in ([JANUARY_1 - 1, JANUARY_1], [JANUARY_1 + 1, JANUARY_1 + 2]):
+        append_observations(lake, facts(spark, *[fact(None, 1, stamp) for stamp in stamps]))
+        counts.merge_station_stats(lake)
+    counts.retract_runs(lake, NEW_YEAR)
+    assert_rows(lake.read("station_stats"), [(None, 1, 0, 0.0)])
+
+
+def test_the_days_of_a_retracted_run_are_open_again(spark, lake):
+    source = pulls(spark, pull(1, stamp=JANUARY_1)), responses(spark, response(1, 1, body(1, 5)))
+    ingest_pulls(lake, *source)
+    counts.retract_runs(lake, NEW_YEAR)
+    assert_rows(ranges_to_refetch(lake), [("N", date(2010, 1, 1), date(2010, 1, 2), 2)])
+    assert ingest_pulls(lake, *source).appended_rows == 1 and ranges_to_refetch(lake).isEmpty()
+
+
 def test_a_late_row_reopens_only_its_own_week_of_daily_counts(spark, lake):
     append_observations(lake, facts(spark, fact(), fact(date=JANUARY_1 + 10 * DAY)))
     counts.refresh_daily_stats(lake)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.summaries import summarize_new_runs
 from rainledger.operators import sketches
 from rainledger.operators.sampling import stratified_sample
@@ -44,6 +45,16 @@ def test_later_runs_are_added_to_the_stored_summaries_without_the_earlier_rows(s
         assert_rows(sketches.distinct_growth(summaries), [(-1, 2, 2, 2), (5, 4, 2, 3)])
 
 
+def test_late_runs_and_late_rows_are_summarised_and_unchanged_runs_are_not_read(spark, lake, monkeypatch):
+    append_observations(lake, facts(spark, fact("a", stamp=10), fact("b", stamp=30)))
+    summarize_new_runs(lake)
+    append_observations(lake, facts(spark, fact("c", stamp=20), fact("d", stamp=30)))
+    listed, open_paths = [], lake._open
+    monkeypatch.setattr(lake, "_open", lambda reader, paths: listed.extend(paths) or open_paths(reader, paths))
+    assert_rows(sketches.distinct_growth(summarize_new_runs(lake)), [(10, 1, 1, 1), (20, 2, 2, 2), (30, 4, 4, 4)])
+    assert not [path for path in listed if path.endswith("=10")]
+
+
 def assert_heavy_stations(found: list[tuple], true_rows: dict[tuple, int]) -> None:
     run_rows = Counter()
     for (stamp, _), count in true_rows.items():

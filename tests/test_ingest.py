@@ -1,15 +1,25 @@
 """Pulls and landed records reach the fact table wholly and once, and faults are set aside."""
 
+from datetime import date
+
 import pytest
 
-from rainledger.errors import EmptyBatchError
+from rainledger.errors import DrillError, EmptyBatchError
 from rainledger.jobs.drills import stopping_after_write
-from rainledger.jobs.ingest import IngestReport, append_observations, append_records, ingest_pulls, split_by_run
+from rainledger.jobs.ingest import (
+    IngestReport,
+    append_observations,
+    append_records,
+    ingest_pulls,
+    log_outcomes,
+    refetch_open_days,
+    split_by_run,
+)
 from rainledger.jobs.landing import quarantine_records, unnest_page_files
 from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.setup import Names, import_tables
 from rainledger.operators.station_stats import drift
-from rainledger.schemas import STAMP
+from rainledger.schemas import REFETCH_RESPONSES, STAMP
 from rainledger.sources.lake import Lake
 from rainledger.sources.page_files import save_page_files
 from tests.builders import (
@@ -19,6 +29,7 @@ from tests.builders import (
     body,
     fact,
     facts,
+    frame,
     landed,
     pull,
     pulls,
@@ -97,6 +108,32 @@ def test_a_run_without_rows_ends_before_the_merge(spark, lake, source):
     assert lake.latest() == before
 
 
+def test_the_rows_of_an_earlier_run_do_not_excuse_a_run_without_rows(spark, lake, source):
+    ingest_pulls(lake, pulls(spark, pull(1)), source[1])
+    with pytest.raises(EmptyBatchError):
+        ingest_pulls(lake, pulls(spark, pull(1), pull(2, stamp=20)), source[1])
+    assert ingest_pulls(lake, pulls(spark, pull(1), pull(2)), source[1]) == IngestReport(pulls=1, failed_pulls=1)
+
+
+def test_a_drill_that_never_stops_its_job_fails(spark, lake):
+    with pytest.raises(DrillError), stopping_after_write(lake, "observations", writes=2) as stopping:
+        append_observations(stopping, facts(spark, fact()))
+
+
+def test_a_second_refetch_asks_only_for_the_days_that_are_still_open(spark, lake):
+    first, second, third, fourth = (date(2010, 1, day) for day in (1, 2, 3, 4))
+    log_outcomes(lake, pulls(spark, pull(1, start=first, end=fourth)), responses(spark))
+    texts = {first: body(2, 7, "T"), second: body(0), third: body(1001, 8)}
+    replies = frame(spark, REFETCH_RESPONSES, [("N", day, *response(0, 1, text)[1:]) for day, text in texts.items()])
+
+    report, ranges = refetch_open_days(lake, replies, stamp_ms=20)
+    assert report == IngestReport(pulls=4, failed_pulls=2, appended_rows=1, rejected_records=1)
+    assert_rows(ranges, [("N", first, second, False, 1), ("N", third, fourth, True, 0)])
+    assert_rows(refetch_open_days(lake, replies, stamp_ms=30)[1], [("N", third, fourth, True, 0)])
+    assert_rows(lake.read("planned_pulls").select("start_date"), [(third,), (fourth,)])
+    assert_rows(values(lake), [(7, 20)])
+
+
 def test_an_append_keeps_repeats_and_existing_files(spark, lake):
     append_observations(lake, facts(spark, fact()))
     files = set(lake.read("observations").inputFiles())
@@ -109,6 +146,9 @@ def test_an_empty_append_is_refused(spark, lake):
     before = lake.latest()
     with pytest.raises(EmptyBatchError):
         append_observations(lake, facts(spark))
+    for nothing_acceptable in (raw_records(spark), raw_records(spark, landed(1, "T"))):
+        with pytest.raises(EmptyBatchError):
+            append_records(lake, nothing_acceptable)
     assert lake.latest() == before
 
 

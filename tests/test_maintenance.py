@@ -12,12 +12,14 @@ from rainledger.jobs import layout
 from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables, compaction_report, partition_by_day, require_same_rows
-from rainledger.jobs.maintenance import maintain_lake, plan_maintenance
+from rainledger.jobs.maintenance import expire_versions, maintain_lake, plan_maintenance, unused_files
+from rainledger.jobs.nightly import run_nightly
 from rainledger.jobs.setup import import_tables
+from rainledger.operators.data_files import SMALL_FILE_BYTES
 from rainledger.schemas import LAKE_FILES, LAKE_OBJECTS, LAKE_SNAPSHOTS, STAMP
 from rainledger.session import overridden
 from rainledger.sources.lake import Change, Lake, partition_folders
-from tests.builders import DAY, JANUARY_1, MISSING, fact, facts, frame, instant
+from tests.builders import DAY, JANUARY_1, MISSING, body, fact, facts, frame, instant, pull, pulls, response, responses
 from tests.support import assert_rows, rows_of
 
 BATCH = [fact(), fact(), fact(None, MISSING, None, attributes=(None, "a"))]
@@ -56,9 +58,7 @@ def test_compaction_merges_files_and_keeps_every_row(fragmented):
     assert fragmented.latest() == after
 
 
-@pytest.mark.parametrize("tiny_bytes", [0, layout.TINY_FILE_BYTES], ids=["unshuffled", "shuffled"])
-def test_a_large_partition_is_spread_evenly_beside_small_ones(spark, fragmented, monkeypatch, tiny_bytes):
-    monkeypatch.setattr(layout, "TINY_FILE_BYTES", tiny_bytes)
+def test_a_large_partition_is_spread_evenly_beside_small_ones(spark, fragmented):
     copies = facts(spark, fact(stamp=99)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
     with fragmented.change("fragment") as change:
         change.append("observations", copies.repartition(48, "copy").drop("copy"), rebalance=False)
@@ -93,6 +93,50 @@ def test_large_files_are_not_rewritten(fragmented):
     assert fragmented.latest() == before
 
 
+def many_facts(spark, count, tasks):
+    columns = ["'N:' || id % 500 AS station", "'RAIN' AS datatype", "id AS date", "array('', 'A') AS attributes"]
+    return spark.range(0, count, 1, tasks).selectExpr(*columns, "xxhash64(id) % 999 AS value", f"10L AS {STAMP}")
+
+
+def test_small_files_are_merged_and_a_large_one_in_their_folder_stays(spark, lake):
+    rows = many_facts(spark, 100_000, 1).union(many_facts(spark, 3, 3))
+    with lake.change("one large file and three small ones") as change:
+        change.append("observations", rows, rebalance=False)
+    [(large,)] = rows_of(lake.list_files().filter("size_bytes > 10000").select("path"))
+    compact_tables(lake, small_bytes=10_000)
+    stored = lake.read("observations")
+    assert len(stored.inputFiles()) == 2 and file_names([large]) < file_names(stored.inputFiles())
+    require_same_rows(rows, stored)
+
+    maintain_lake(lake, now_ms=now_ms() + 8 * DAY)
+    require_same_rows(rows, lake.read("observations"))
+
+
+def test_the_large_file_of_a_partly_compacted_folder_is_not_removable(spark, lake):
+    with lake.change("mixed") as change:
+        change.append("observations", many_facts(spark, 100_000, 1).union(many_facts(spark, 2, 2)), rebalance=False)
+    small = rows_of(lake.list_files().filter("size_bytes < 10000").select("path"))
+    compact_tables(lake, small_bytes=10_000)
+    expire_versions(lake, now_ms() + 8 * DAY)
+    unused = rows_of(unused_files(lake, now_ms() + 8 * DAY).filter("path LIKE '%.parquet'").select("path"))
+    assert file_names(path for (path,) in unused) == file_names(path for (path,) in small)
+
+
+def test_a_large_append_leaves_nothing_to_compact(spark, lake):
+    # All sizes are a 512th of the real ones.
+    lake.target_file_bytes //= 512
+    append_observations(lake, many_facts(spark, 1_000_000, 64))
+    appended = lake.latest()
+    compact_tables(lake, small_bytes=SMALL_FILE_BYTES // 512)
+    assert lake.latest() == appended and lake.list_files().count() > 2
+
+
+def test_each_step_of_a_compaction_is_published_for_itself(fragmented):
+    with stopping_after_write(fragmented, "observations", writes=2) as stopping:
+        compact_tables(stopping, files_per_step=1)
+    assert (fragmented.list_files().count(), fragmented.read("observations").count()) == (4, 7)
+
+
 def test_a_rewrite_that_stops_or_loses_rows_is_not_published(spark, fragmented):
     before = fragmented.latest()
     with stopping_after_write(fragmented, "observations") as stopping:
@@ -133,7 +177,7 @@ def test_maintenance_frees_replaced_and_abandoned_files_after_a_week(spark, frag
 
     stored = file_names(map(str, Path(fragmented.root).glob("observations/**/*.parquet")))
     maintain_lake(fragmented, now_ms=now_ms() + 8 * DAY)
-    removable = fragmented.read("removable_files").filter("table_name = 'observations'")
+    removable = fragmented.read("removable_files").filter("table_name = 'observations' AND path LIKE '%.parquet'")
     listed = file_names(path for (path,) in rows_of(removable.select("path")))
     assert listed == stored - file_names(fragmented.read("observations").inputFiles())
     assert len(listed) == 5
@@ -142,6 +186,28 @@ def test_maintenance_frees_replaced_and_abandoned_files_after_a_week(spark, frag
         fragmented.read("observations", old_version)
 
 
+def test_the_lake_works_on_when_all_that_is_listed_has_been_removed(spark, fragmented):
+    root = Path(fragmented.root)
+    killed = [root / table / "load=dead/_temporary/0/part-0.parquet" for table in ("observations", "never_published")]
+    for file in killed:
+        file.parent.mkdir(parents=True)
+        file.write_bytes(b"PAR1")
+    idle = Lake(spark, fragmented.root)
+    idle.latest()
+    source = pulls(spark, pull(1, stamp=30)), responses(spark, response(1, 1, body(1, 5)))
+    run_nightly(fragmented, *source, now_ms=now_ms() + 30 * DAY)
+
+    listed = {Path(path) for (path,) in rows_of(fragmented.read("removable_files").select("path"))}
+    assert {*killed, root / "_versions/0000000001.json"} < listed
+    for file in listed:
+        file.unlink()
+    assert idle.latest() == Lake(spark, fragmented.root).latest() == fragmented.latest()
+    append_observations(idle, facts(spark, fact()))
+    for (number,) in rows_of(idle.history().select("number")):
+        counts = {name: idle.read(name, number).count() for name in idle.version(number).tables}
+        assert counts["observations"] == (9 if number == idle.latest().number else 8) and counts["station_stats"] == 1
+
+
 def test_the_files_of_another_lake_in_the_same_folder_are_never_listed(spark, lake):
     import_tables(Lake(spark, f"{lake.root}/nested"), observations=facts(spark, fact()))
     maintain_lake(lake, now_ms=now_ms() + 8 * DAY)

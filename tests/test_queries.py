@@ -23,7 +23,7 @@ ESTIMATES = {
     "station_review_sample",
 }
 EXACT = [name for name in QUERIES if name not in ESTIMATES]
-INGESTS = ["full_etl_run", "ingest_api_pages", "resume_ingest_after_stop"]
+INGESTS = ["append_record_batches", "full_etl_run", "ingest_api_pages", "resume_ingest_after_stop"]
 
 
 def sql_of(name: str) -> str:

@@ -6,15 +6,19 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from rainledger.jobs.counts import merge_station_stats
 from rainledger.jobs.ingest import append_observations
+from rainledger.jobs.maintenance import maintain_lake
+from rainledger.jobs.nightly import run_nightly
 from rainledger.operators import audit, availability, marks, outages, rain, source_health, station_stats, versions
 from rainledger.operators.hot_keys import with_group_totals
 from rainledger.operators.normalize import accepted_observations
 from rainledger.plans.context import REPORT_PERIOD
 from rainledger.session import materialize, overridden
 from rainledger.sources.pages import first_successes, page_records, page_summaries, parse_pages
+from rainledger.sources.storage import Folder
 from rainledger.sources.tables import read_table
-from tests.builders import fact, facts
+from tests.builders import body, fact, facts, pull, pulls, response, responses
 from tests.support import data_dir
 
 
@@ -54,9 +58,39 @@ def test_a_merge_reads_two_columns_of_the_new_partitions_once(spark, lake, final
     assert scan.endswith("ReadSchema: struct<station:string,value:bigint>")
 
 
-def test_the_latest_rows_come_from_the_newest_partitions_alone(spark, lake, final_plan):
-    append_observations(lake, facts(spark, fact(stamp=10), fact(stamp=20)))
-    assert re.search(r"PartitionFilters: \[[^\]]*>= Subquery", final_plan(audit.latest_rows(lake.read("observations"))))
+def test_the_latest_rows_come_from_the_newest_partitions_alone(spark, lake, capsys):
+    append_observations(lake, facts(spark, fact(stamp=10), *[fact(stamp=20)] * 20))
+    audit.latest_rows(lake.read("observations")).explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 20", capsys.readouterr().out)
+    audit.latest_rows(sample(spark, "observations")).explain("formatted")
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ingestion_timestamp_ms", capsys.readouterr().out)
+
+
+def test_current_values_are_found_without_a_sort(spark, final_plan):
+    plan = final_plan(versions.current_values(sample(spark, "observations")))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_a_night_lists_only_the_folders_of_that_night(spark, lake, monkeypatch):
+    append_observations(lake, facts(spark, fact(stamp=10), fact(stamp=None)))
+    merge_station_stats(lake)
+    maintain_lake(lake)
+    listed, open_paths, walk = [], lake._open, Folder.walk
+    monkeypatch.setattr(lake, "_open", lambda reader, paths: listed.extend(paths) or open_paths(reader, paths))
+    monkeypatch.setattr(Folder, "walk", lambda *arguments: listed.extend(arguments[2:]) or walk(*arguments))
+    run_nightly(lake, pulls(spark, pull(1, stamp=20)), responses(spark, response(1, 1, body(1, 5))))
+    assert set(re.findall(r"ingestion_timestamp_ms=(\w+)", " ".join(listed))) == {"20"}
+
+
+def test_bodies_are_scanned_in_small_batches_in_any_session(spark):
+    plain = spark.newSession()
+    page_summaries(plain.read.parquet(f"{data_dir('sf0.001')}/api_responses.parquet"))
+    assert plain.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "256"
+
+
+def test_bodies_are_shuffled_and_sorted_once(spark, final_plan):
+    plan = final_plan(first_successes(sample(spark, "api_responses")))
+    assert (plan.count("Exchange"), plan.count(" Sort [")) == (1, 1)
 
 
 @pytest.mark.parametrize(
@@ -92,7 +126,7 @@ def test_page_summaries_are_made_before_the_shuffle(spark, final_plan):
 def test_filters_do_not_make_spark_parse_twice(spark, final_plan):
     records = page_records(parse_pages(first_successes(sample(spark, "api_responses"))))
     plan = final_plan(accepted_observations(records, 1).filter(versions.has_key()))
-    assert (plan.count("from_json("), plan.count("substring_index("), plan.count("regexp_replace(")) == (1, 1, 2)
+    assert (plan.count("from_json("), plan.count("substring_index("), plan.count("regexp_replace(")) == (1, 1, 3)
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, final_plan):

@@ -12,11 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainledger.errors import LostCheckpointError
+from rainledger.jobs.counts import merge_station_stats, require_no_drift
 from rainledger.jobs.drills import stopping_after_write
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables
+from rainledger.jobs.setup import DEFAULT_NAMES, Names, check_by_name, register_tables
 from rainledger.schemas import API_RESPONSES, OBSERVATIONS, RAW_RECORDS
-from rainledger.streaming import observations, source
+from rainledger.streaming import observations, runner, source
 from rainledger.streaming.runner import Inbox, start_stream
 from tests.builders import (
     DAY,
@@ -87,6 +89,18 @@ def test_a_batch_that_another_job_overtakes_is_applied_anew(spark, lake, inbox,
     assert_rows(lake.read("observations"), [fact("rival"), fact("streamed")])
 
 
+def test_a_batch_that_is_overtaken_again_and_again_fails_its_stream(spark, lake, inbox, deliver, monkeypatch):
+    def apply(change, batch):
+        change.append("observations", batch)
+        append_observations(lake, facts(spark, fact("rival")))
+
+    monkeypatch.setattr(runner, "CONFLICT_PAUSES", (0, 0))
+    deliver(OBSERVATIONS, fact("streamed"))
+    with pytest.raises(StreamingQueryException, match="ConcurrentChangeError"):
+        start_stream(inbox.read(spark, OBSERVATIONS), inbox, lake, "facts", apply).awaitTermination()
+    assert_rows(lake.read("observations"), [fact("rival")] * 3)
+
+
 def test_a_stream_does_not_go_on_without_its_checkpoint(empty_lake, inbox):
     with empty_lake.change("restored without checkpoints") as change:
         change.record_batch("counts", 3)
@@ -162,3 +176,29 @@ def test_a_lower_attempt_replaces_the_records_of_a_higher_one(spark, empty_lake,
     assert_rows(empty_lake.read("records").select("page_offset", "position", "value"), [(1, 2, 10), (3, 1, 30)])
     assert_rows(empty_lake.read("records_rejected").select("value"), [("x",)])
     assert_rows(empty_lake.read("records_pages").filter("malformed").select("malformed_body"), [("<html>",)])
+
+
+def test_streamed_pages_reach_the_facts_and_the_counts_whatever_their_stamp(spark, lake, inbox, deliver):
+    twin = fact("N:1", MISSING, attributes=("", "", "A"))
+    append_observations(lake, facts(spark, twin))
+    merge_station_stats(lake)
+    append_observations(lake, facts(spark, fact("nightly", stamp=15)))
+    known = pulls(spark, pull(1, stamp=10), pull(2, stamp=20))
+    ingest = partial(source.ingest_responses, lake, inbox, lambda: known, feed=DEFAULT_NAMES)
+    deliver(API_RESPONSES, response(1, 1, body(1, MISSING), 2), response(2, 1, body(1, 4, station="replaced"), 2))
+    ingest().awaitTermination()
+    require_no_drift(lake)
+
+    deliver(API_RESPONSES, response(1, 1, body(1, 7)), response(2, 1, body(1, 8)))
+    ingest().awaitTermination()
+    assert merge_station_stats(lake).is_empty
+    assert_rows(lake.read("observations").select("value"), [(MISSING,), (1,), (7,), (8,)])
+    assert_rows(lake.read("station_stats"), [("N:1", 3, 1, 1 / 3), ("nightly", 1, 0, 0.0)])
+
+
+def test_tables_read_by_name_show_no_drift_after_a_streamed_ingest(spark, lake, inbox, deliver):
+    names = Names(schema="streamed")
+    register_tables(lake, names)
+    deliver(API_RESPONSES, response(1, 1, body(2, 7, MISSING)))
+    source.ingest_responses(lake, inbox, lambda: pulls(spark, pull(1)), feed=names).awaitTermination()
+    assert_rows(check_by_name(spark.newSession(), names), [(2, 1, 10, 0)])
