@@ -40,6 +40,8 @@ COUNTRY_SUFFIXES = {
 }
 
 _TRIGRAM_BITS = 17
+# The share of any text that is taken to be names, quotations and other matter foreign to its language.
+_FOREIGN_SHARE = 0.05
 # ASCII letters are lower-cased, the rest of ASCII becomes a space, and all other bytes stay.
 _FOLDED = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256)).lower()
 _LEVELS = ("suffix", "domain", "host")
@@ -97,7 +99,7 @@ def fit_text_model(examples: DataFrame, examples_per_language: int = 2000, max_l
     # Witten-Bell smoothing: new trigrams are as likely as they have been so far.
     novel = np.count_nonzero(counts, axis=0) + 1
     ratios = (counts * len(counts) + novel) / (counts.sum(axis=0, dtype=np.float64) + novel)
-    return TextModel(tuple(languages), np.log(ratios, dtype=np.float32))
+    return TextModel(tuple(languages), np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE, dtype=np.float32))
 
 
 def identify_languages(
@@ -148,8 +150,11 @@ def keep_languages(
     """The rows, unchanged, that are in any ``wanted`` language with at least ``min_probability``.
 
     By default all languages of the model are wanted, so a short text that could be in several of
-    them stays. A model without languages keeps nothing. See :func:`identify_languages`.
+    them stays. Texts without letters go. A model without languages can judge nothing, and every
+    row stays. See :func:`identify_languages` for the rest.
     """
+    if not model.languages:
+        return docs
     numbers = [number for number, name in enumerate(model.languages) if wanted is None or name in wanted]
     chance = sum((F.col("posterior")[number] for number in numbers), F.lit(0.0))
     posteriors = _posteriors(_evidence(docs, address, declared), model, trust)

@@ -18,9 +18,11 @@ from rainledger.llm import documents
 from rainledger.llm.prefix_sums import range_starts, with_prefix_sums
 from rainledger.session import materialize, shuffle_partitions
 
-RESULTS = ("weight", "selected", "source_offset", "block", "release", "deadline", "slot")
+RESULTS = ("target", "weight", "selected", "source_offset", "block", "release", "deadline", "slot")
 
 _RANGES_PER_TASK = 2
+# This bounds the broadcast to 2 ** 14 rows per named source. With fewer ranges each is just longer.
+_MOST_RANGE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,11 @@ def mix_sources(
     ones are cut into equal blocks of at most ``block_size``, and the blocks are scheduled. Read the
     mixture in the order of ``slot`` and ``source_offset``, as :func:`interleave` does.
 
-    Every row comes back, with its source's ``weight`` (its share of the slots) and, if selected,
-    its ``block``, that block's ``release`` and ``deadline``, and its ``slot``. The schedule repeats
-    after about ``longest_period`` slots at most, so only one period is ever worked out in sequence.
-    A source with fewer documents than there are periods leaves some of its slots empty.
+    Every row comes back, with its source's ``target`` (its share of the mixture) and ``weight`` (its
+    share of the slots, which is the target in whole blocks). A selected one also has its ``block``,
+    that block's ``release`` and ``deadline``, and its ``slot``. The schedule repeats after about
+    ``longest_period`` slots at most, so only one period is ever worked out in sequence. A source
+    with fewer documents than there are periods leaves some of its slots empty.
 
     A null source is one of the others. Sources without documents are ignored, and those of weight
     0 are not selected. Null and empty texts count like any other, null sizes as 1, and repeated
@@ -82,8 +85,9 @@ def mix_sources(
     lane, draw, number, amount, turn, phase = documents.spare_names(
         docs, "lane", "draw", "range", "amount", "turn", "phase"
     )
+    # Lane 0 is that of all other sources.
     names = sorted(targets.weights)
-    range_bits = (_RANGES_PER_TASK * shuffle_partitions(spark) - 1).bit_length()
+    range_bits = min((_RANGES_PER_TASK * shuffle_partitions(spark) - 1).bit_length(), _MOST_RANGE_BITS)
     drawn = F.xxhash64(F.lit(seed), "doc_id")
     shuffled = docs.withColumns(
         {
@@ -108,6 +112,7 @@ def mix_sources(
     offset, block = F.col("source_offset"), F.col("block")
     blocks = ranked.withColumns(
         {
+            "target": own_quota / max(1, sum(quotas)),
             "weight": own_turns / period,
             "selected": offset < own_quota,
             "block": F.when(offset < own_quota, _scaled(offset, own_turns * periods, own_quota)),
@@ -163,13 +168,14 @@ def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
         )
 
     def serve(state: Column, now: Column) -> Column:
-        def advance(_: Column, due: Column) -> Column:
+        def advance(due: Column) -> Column:
             following = next_block(due, due["served"] + 1)
             waiting = F.transform(state["waiting"], lambda one: F.when(one.lane == due.lane, following).otherwise(one))
             return F.struct(waiting.alias("waiting"), F.concat(state["order"], due["lane"], F.lit(" ")).alias("order"))
 
         released = F.filter(state["waiting"], lambda one: one["release"] <= now)
-        return F.aggregate(F.array(F.array_min(released)), state, advance)
+        # As the item of a list, the earliest block is found once and not again for each use.
+        return F.transform(F.array(F.array_min(released)), advance)[0]
 
     active = F.filter(F.array(*lanes), lambda source: source["turns"] > 0)
     first_blocks = F.transform(active, lambda source: next_block(source, F.lit(0).cast("long")))

@@ -10,6 +10,8 @@ from rainledger.llm.prefix_sums import range_number, range_starts, with_prefix_s
 from rainledger.session import materialize, shuffle_partitions
 
 _RANGES_PER_TASK = 4
+# This bounds what is sampled and broadcast. With fewer ranges each is just longer.
+_MOST_RANGES = 50_000
 
 
 def assign_shards(
@@ -32,12 +34,12 @@ def assign_shards(
     number, rank, first_rank, *keys = documents.spare_names(
         docs, "range", "rank", "first_rank", *[f"key_{index}" for index in range(len(order))]
     )
-    size = F.col("size")
+    size, ranges = F.col("size"), min(_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession), _MOST_RANGES)
     keyed = docs.withColumns({name: F.col(column) for name, column in zip(keys, order, strict=True)})
     sized = keyed.drop("size", "byte_offset", "shard", "slot").withColumns(
         {
             "size": F.octet_length(documents.text()).cast("long") + row_overhead,
-            number: range_number(keyed, keys, _RANGES_PER_TASK * shuffle_partitions(docs.sparkSession)),
+            number: range_number(keyed, keys, ranges),
         }
     )
     amounts = {"byte_offset": size, rank: F.lit(1)}
@@ -53,8 +55,7 @@ def assign_shards(
 
     # One row per shard.
     openings = placed(narrow).groupBy("shard").agg(F.min(rank).alias(first_rank))
-    located = placed(sized)
-    slotted = located.join(F.broadcast(openings), "shard").withColumn("slot", F.col(rank) - F.col(first_rank))
+    slotted = placed(sized).join(F.broadcast(openings), "shard").withColumn("slot", F.col(rank) - F.col(first_rank))
     return documents.with_last(slotted.drop(number, rank, first_rank, *keys), "size", "byte_offset", "shard", "slot")
 
 

@@ -98,3 +98,4 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), model).isEmpty()
     ignorant = fit_text_model(table(spark, [], "lang string"))
     assert identify_languages(docs, ignorant).select("language", "confidence").distinct().collect() == [("und", 1.0)]
+    assert keep_languages(docs, ignorant).count() == len(rows)

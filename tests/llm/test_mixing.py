@@ -35,6 +35,7 @@ def test_the_order_is_earliest_deadline_first_and_never_a_block_off(spark, block
     assert len(rows) == 800 and Counter(row.source for row in chosen) == {key: 6 * n for key, n in shares.items()}
     assert set(Counter(row.slot for row in chosen).values()) == {block_size}
     assert all(row.release <= row.slot < row.deadline for row in chosen)
+    assert all(row.target == row.weight == shares[row.source] / 100 for row in rows)
 
     weights = {source: Fraction(share, 100) for source, share in shares.items()}
     order = sorted({(row.slot, row.source) for row in chosen})
