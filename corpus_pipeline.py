@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All
-but the last return rows of ``documents`` unchanged.
+but the last return rows of ``documents`` unchanged, with any further columns. An empty table
+passes through as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -18,22 +19,33 @@ from rainledger.session import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. A null ``lang`` or ``source`` is just no evidence, and if no
+    row has a ``lang``, all stay.
+    """
     return language.keep_languages(docs, language.fit_text_model(docs), address="source")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Repeated rows are copies, and so are all texts without words. A null id comes last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item."""
+    """Drop the documents that quote ten words in a row of a benchmark item. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the large sources down to their target weights, and return the rest interleaved."""
+    """Cut the large sources down to their target weights, and return the rest interleaved.
+
+    Sources up to the mean size are kept whole. Null is a source, and every row counts once,
+    whatever its text.
+    """
     return mixing.interleave(docs, mixing.tempered_targets(docs), BLOCK_DOCUMENTS)
 
 
@@ -41,7 +53,7 @@ def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's shard and slot, so that every shard is a stretch of the mixture.
 
     The mixture's order is that of the rows in their Parquet files. Rows that were not read from
-    such files go by their ids.
+    such files go by their ids. Every row gets a slot, and a null text has no bytes.
     """
     try:
         stored = docs.metadataColumn("_metadata")
