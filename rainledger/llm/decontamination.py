@@ -6,6 +6,8 @@ prefix of length one is all that is joined (Chaudhuri, Ganti and Kaushik, 2006).
 where the window would have to lie, which is bounded and then verified word for word.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rainledger.operators.hot_keys import lookup
 from rainledger.session import materialize
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # The broadcast bitmap of wanted shingles has 2 ** 20 rows of 64 bits at most, whatever the benchmark.
 _BITMAP_ROW_BITS = 20
@@ -44,7 +46,7 @@ def find_contamination(
     quoted = found.select(KEY, "phrase").distinct().join(windows, "phrase")
     items = quoted.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    counted = docs.withColumn("n_words", F.regexp_count(documents.text(), F.lit(WORD)).cast("long"))
+    counted = docs.withColumn("n_words", _word_count())
     joined = documents.with_results(counted, spans.join(items, KEY))
     results = {
         "n_hit": F.coalesce("n_hit", F.lit(0)),
@@ -64,7 +66,16 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(documents.ascii_lower(documents.text()), F.lit(WORD), 0)
+    """One pass lower-cases and turns separators into spaces, at which Spark splits without a pattern."""
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(documents.text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def _word_count() -> Column:
+    # Java tests a class of single characters in one step, and one of ranges range by range.
+    separator = "[" + "".join(rf"\x{ord(character):02x}" for character in _SEPARATORS) + "]+"
+    return F.size(F.array_remove(F.split(documents.text(), separator), "")).cast("long")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
