@@ -17,10 +17,10 @@ def pending(
 
     The lake's folders at or below the job's mark are not even listed.
     """
+    facts = change.table(names.observations) if observations is None else None
     mark = read_mark(change.read(names.job_state), job)
-    if observations is None:
-        newer = stamped_folders(change.table(names.observations), lambda stamp: stamp > mark)
-        observations = change.read(names.observations, newer)
+    if facts:
+        observations = change.read(names.observations, stamped_folders(facts, lambda stamp: stamp > mark))
     increment = next_increment(observations, mark)
     return increment, increment.rows(observations)
 
