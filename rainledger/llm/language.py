@@ -123,7 +123,7 @@ def identify_languages(
     rows. Input columns with the names of the results are replaced.
     """
     posteriors = _posteriors(_evidence(docs, address, declared), model, trust)
-    return documents.with_results(docs, posteriors.select(KEY, *_verdict(model)))
+    return documents.with_results(docs, posteriors.select(KEY, *_choice(model)))
 
 
 def identify_page_languages(pages: DataFrame, model: TextModel, trust: Trust = Trust()) -> DataFrame:
@@ -134,7 +134,7 @@ def identify_page_languages(pages: DataFrame, model: TextModel, trust: Trust = T
     keyed = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), "url")
     read = keyed.select(documents.key(), "url", markup.page_content(F.col("text")).alias("page"))
     evidence = read.select(KEY, "page.text", "url", F.col("page.declared_language").alias("tag"))
-    results = _posteriors(evidence, model, trust).select(KEY, *_verdict(model), F.col("tag").alias("declared_language"))
+    results = _posteriors(evidence, model, trust).select(KEY, *_choice(model), F.col("tag").alias("declared_language"))
     return documents.with_results(keyed, results).withColumnRenamed("doc_id", "page_id").drop("text")
 
 
@@ -167,7 +167,7 @@ def _evidence(docs: DataFrame, address: str | None, declared: str | None) -> Dat
     return docs.select(documents.key(), "text", url.alias("url"), tag.alias("tag"))
 
 
-def _verdict(model: TextModel) -> list[Column]:
+def _choice(model: TextModel) -> list[Column]:
     names = F.lit([*model.languages, UNDETERMINED])
 
     def likeliest(chances: str) -> Column:

@@ -34,8 +34,8 @@ def test_every_occurrence_is_found_and_nothing_else(spark, width, shingle):
     chance = random.Random(width)
 
     def text(length):
-        words = chance.choices(["a", "A", "b", "é", "É", "7", "rare"], [9, 9, 9, 1, 1, 1, 0.3], k=length)
-        return "".join(word + chance.choice([" ", ", ", "_", "\n"]) for word in words)
+        words = chance.choices(["a", "A", "b", "é", "É", "7", "😀\xa0", "rare"], [9, 9, 9, 1, 1, 1, 1, 0.3], k=length)
+        return "".join(word + chance.choice([" ", ", ", "_", "\n", "\0", "\\", "\x7f"]) for word in words)
 
     benchmark = [(number, text(length)) for number, length in enumerate([5, 9, 10, 11, 14, 25])]
     benchmark += [(6, "Rare!"), (7, "É 7"), (8, None), (9, "..."), (2, text(10)), benchmark[3]]
