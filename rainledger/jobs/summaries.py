@@ -16,19 +16,23 @@ def summarize_new_runs(lake: Lake, observations: DataFrame | None = None, names:
     ``observations`` kept elsewhere, every run is summarised anew, and each must be there in full.
     """
     with lake.change("summarise runs") as change:
-        rows = _changed_runs(change, names) if observations is None else observations
-        located = rows.withColumn("file", F.input_file_name())
+        stale = _changed_stamps(change, names) if observations is None else []
+        if observations is None:
+            observations = change.read(names.observations, partition_folders(change.table(names.observations), stale))
+        located = observations.withColumn("file", F.input_file_name())
         summaries = run_sketches(located, F.collect_set("file").alias("folders"))
         fresh = summaries.withColumn("folders", F.array_distinct(F.transform("folders", folder_of_file)))
         change.create(names.run_sketches, fresh.schema)
-        others = change.read(names.run_sketches).join(rows.select(STAMP).distinct(), STAMP, "anti")
+        stored = change.read(names.run_sketches).filter(~F.col(STAMP).isin(stale))
+        others = stored.join(observations.select(STAMP).distinct(), STAMP, "anti")
         return change.store(names.run_sketches, others.unionByName(fresh))
 
 
-def _changed_runs(change: Change, names: Names) -> DataFrame:
-    facts, covered = change.table(names.observations), set()
+def _changed_stamps(change: Change, names: Names) -> list[int]:
+    """The runs that have gained or lost folders since they were summarised."""
+    covered = set()
     if names.run_sketches in change.base.tables:
         # One row per folder: no more than the version file holds.
         covered = {folder for (folder,) in change.read(names.run_sketches).select(F.explode("folders")).collect()}
-    stamps = {partition_of(folder) for folder in covered.symmetric_difference(map(folder_of, facts.folders))}
-    return change.read(names.observations, partition_folders(facts, stamps - {None}))
+    changed = covered.symmetric_difference(map(folder_of, change.table(names.observations).folders))
+    return [int(stamp) for stamp in set(map(partition_of, changed)) if stamp]

@@ -181,8 +181,9 @@ class Lake:
             return not is_ours or path in used or path in markers
 
         for path, size, modified_ms in Folder(self.spark, self.root).walk(is_spared):
-            top = path.partition("/")[0]
-            yield f"{self.root}/{path}", None if top == _VERSIONS else top, size, modified_ms
+            top, _, rest = path.partition("/")
+            if rest:
+                yield f"{self.root}/{path}", None if top == _VERSIONS else top, size, modified_ms
 
     @contextmanager
     def change(self, operation: str) -> Iterator["Change"]:

@@ -210,6 +210,7 @@ def test_the_lake_works_on_when_all_that_is_listed_has_been_removed(spark, fragm
 
 def test_the_files_of_another_lake_in_the_same_folder_are_never_listed(spark, lake):
     import_tables(Lake(spark, f"{lake.root}/nested"), observations=facts(spark, fact()))
+    Path(lake.root, "README").write_text("not written by any job")
     maintain_lake(lake, now_ms=now_ms() + 8 * DAY)
     assert lake.read("removable_files").isEmpty()
 
