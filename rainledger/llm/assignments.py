@@ -25,6 +25,7 @@ _TARGET = re.compile(
     )""",
     re.VERBOSE | re.ASCII,
 )
+_SYNTAX = re.compile(r"[=:<-](?<![^-]-)")
 _QUOTED = re.compile(r"""[bfru]?["'`]""")
 _REFERENCE = re.compile(r"\$?\{([\w.]+)\}|\$(\w+)|%\((\w+)\)s")
 _CHARACTER_KINDS = [re.compile(kind) for kind in (r"[a-z]", r"[A-Z]", r"[0-9]", r"[!#-&*+/=?@^~]")]
@@ -78,21 +79,36 @@ def sensitive_literals(text: str) -> Iterator[dict]:
             yield {"start": start, "end": end, "literal": text[start:end], "quoted": quoted, **value}
 
 
+def lines_with_syntax(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each line that has ``=``, ``:``, ``<`` or ``--``. No other can assign anything."""
+    end = 0
+    while sign := _SYNTAX.search(text, end):
+        if (end := text.find("\n", sign.end())) < 0:
+            end = len(text)
+        yield text.rfind("\n", 0, sign.start()) + 1, end
+
+
 def _assignments(text: str) -> Iterator[Assignment]:
     """The assignments in order. A name stands for the value that it was given last."""
     constants: dict[str, Assignment] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        assignment, position = Assignment(target[target.lastgroup]), target.end()
-        while term := _VALUE.match(text, position):
-            position = term.end()
-            if term["after"] in ("(", "["):
-                break
-            _add_term(assignment, text, *term.span("term"), constants)
-            if not term["after"]:
-                break
-        constants[assignment.name] = assignment
-        yield assignment
+    for position, end in lines_with_syntax(text):
+        while target := _TARGET.search(text, position, end):
+            assignment = Assignment(target[target.lastgroup])
+            position = _read_value(assignment, text, target.end(), constants)
+            constants[assignment.name] = assignment
+            yield assignment
+
+
+def _read_value(assignment: Assignment, text: str, position: int, constants: dict[str, Assignment]) -> int:
+    """Add terms for as long as they are joined by ``+`` or ``.``, and return where they end. A call is none."""
+    while term := _VALUE.match(text, position):
+        position = term.end()
+        if term["after"] in ("(", "["):
+            break
+        _add_term(assignment, text, *term.span("term"), constants)
+        if not term["after"]:
+            break
+    return position
 
 
 def _add_term(assignment: Assignment, text: str, start: int, end: int, constants: dict[str, Assignment]) -> None:

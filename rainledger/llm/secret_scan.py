@@ -8,21 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rainledger.llm import documents
-from rainledger.llm.assignments import sensitive_literals
+from rainledger.llm.assignments import lines_with_syntax, sensitive_literals
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "literal")
 
-# Per kind: the pattern, and which of its groups must have how many characters.
-_PATTERNS = {
-    "assign": (
-        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
-        2,
-        8,
-    ),
-    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
-    "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
-}
+# The shapes of an assigned secret, an access key and a hexadecimal key.
+_ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+_SHORTEST_ASSIGNED = 8
+_KEYS = {"access": re.compile(r"AKIA[A-Z0-9]{12,}"), "hex": re.compile(r"[0-9a-f]{32,}")}
 
 # Values that only stand in for a secret: templates, masks, keywords, advice and paths.
 _PLACEHOLDER = (
@@ -91,14 +85,15 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0
 def _findings(text: str) -> list[dict]:
     findings = [
         {"kind": kind, "start": match.start(), "end": match.end()}
-        for kind, (pattern, group, least) in _PATTERNS.items()
+        for kind, pattern in _KEYS.items()
         for match in pattern.finditer(text)
-        if len(match[group]) >= least
     ]
     covered = bytearray(len(text))
-    for span in findings:
-        if span["kind"] == "assign":
-            covered[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
+    for line in lines_with_syntax(text):
+        for match in _ASSIGN.finditer(text, *line):
+            if len(match[2]) >= _SHORTEST_ASSIGNED:
+                findings.append({"kind": "assign", "start": match.start(), "end": match.end()})
+                covered[match.start() : match.end()] = b"\1" * len(match[0])
     literals = (span for span in sensitive_literals(text) if not all(covered[span["start"] : span["end"]]))
     return findings + [{"kind": "literal", **span} for span in literals]
 
