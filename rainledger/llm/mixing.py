@@ -81,33 +81,18 @@ def mix_sources(
     """
     if block_size < 1 or longest_period < 1:
         raise ValueError("block_size and longest_period must be positive")
-    spark = docs.sparkSession
-    lane, draw, number, amount, turn, phase = documents.spare_names(
-        docs, "lane", "draw", "range", "amount", "turn", "phase"
-    )
-    # Lane 0 is that of all other sources.
+    lane, turn, phase = documents.spare_names(docs, "lane", "turn", "phase")
+    # Each named source has a lane, and lane 0 is that of all others.
     names = sorted(targets.weights)
-    range_bits = min((_RANGES_PER_TASK * shuffle_partitions(spark) - 1).bit_length(), _MOST_RANGE_BITS)
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    shuffled = docs.withColumns(
-        {
-            lane: F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0)),
-            draw: drawn,
-            number: F.shiftright(drawn, 64 - range_bits),
-            amount: _amount(size),
-        }
-    ).drop(*RESULTS)
+    position = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
+    ranked, stock = _shuffle_lanes(docs.withColumn(lane, F.coalesce(position, F.lit(0))), lane, _amount(size), seed)
 
-    totals = materialize(shuffled.groupBy(lane, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
-    stock = dict(totals.groupBy(lane).sum("source_offset").collect())
     wanted = [targets.others, *(targets.weights[name] for name in names)]
     quotas = _quotas(wanted, [stock.get(index, 0) for index in range(len(wanted))])
     periods = max(1, math.ceil(Fraction(sum(quotas), block_size * longest_period)))
     turns = [math.ceil(Fraction(quota, block_size * periods)) for quota in quotas]
     period = max(1, sum(turns))
 
-    starts = range_starts(totals, [lane], number, ["source_offset"])
-    ranked = with_prefix_sums(shuffled, starts, [lane, number], [draw, "doc_id"], {"source_offset": F.col(amount)})
     own_quota, own_turns = (F.lit(values).cast("array<long>")[F.col(lane)] for values in (quotas, turns))
     offset, block = F.col("source_offset"), F.col("block")
     blocks = ranked.withColumns(
@@ -119,7 +104,7 @@ def mix_sources(
         }
     ).withColumn(turn, F.try_mod(block, own_turns))
 
-    schedule = _one_period(spark, turns).toDF(lane, turn, phase)
+    schedule = _one_period(docs.sparkSession, turns).toDF(lane, turn, phase)
     scheduled = blocks.join(F.broadcast(schedule), [lane, turn], "left").withColumns(
         {
             "release": _release(block, own_turns, period),
@@ -127,7 +112,7 @@ def mix_sources(
             "slot": _floor_div(block, own_turns) * period + F.col(phase),
         }
     )
-    return documents.with_last(scheduled.drop(lane, draw, number, amount, turn, phase), *RESULTS)
+    return documents.with_last(scheduled.drop(lane, turn, phase), *RESULTS)
 
 
 def interleave(
@@ -143,6 +128,21 @@ def _amount(size: Column | None) -> Column:
     return F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
+def _shuffle_lanes(docs: DataFrame, lane: str, size: Column, seed: int) -> tuple[DataFrame, dict[int, int]]:
+    """Add each row's ``source_offset`` in a random order of its lane. Also returns the size of each lane.
+
+    The order is that of a hash, whose leading bits cut even the largest source into equal ranges.
+    """
+    draw, number, amount = documents.spare_names(docs, "draw", "range", "amount")
+    bits = min((_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession) - 1).bit_length(), _MOST_RANGE_BITS)
+    drawn = F.xxhash64(F.lit(seed), "doc_id")
+    rows = docs.withColumns({draw: drawn, number: F.shiftright(drawn, 64 - bits), amount: size})
+    totals = materialize(rows.groupBy(lane, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
+    starts = range_starts(totals, [lane], number, ["source_offset"])
+    ranked = with_prefix_sums(rows, starts, [lane, number], [draw, "doc_id"], {"source_offset": F.col(amount)})
+    return ranked.drop(draw, number, amount), dict(totals.groupBy(lane).sum("source_offset").collect())
+
+
 def _quotas(weights: Sequence[float], stock: Sequence[int]) -> list[int]:
     """How much each source gives to the mixture that ends when the scarcest one runs out."""
     shares = [Fraction(weight) if held else 0 for weight, held in zip(weights, stock, strict=True)]
@@ -151,7 +151,11 @@ def _quotas(weights: Sequence[float], stock: Sequence[int]) -> list[int]:
 
 
 def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period: the ``phase`` at which each ``lane`` has each ``turn``."""
+    """Earliest deadline first over one period: the ``phase`` at which each ``lane`` has each ``turn``.
+
+    This folds over the slots. Its state is each lane's next block, and the lanes served so far as
+    text, which is far cheaper to extend than a list.
+    """
     period = sum(turns)
     lanes = [
         F.struct(F.lit(lane).alias("lane"), F.lit(count).cast("long").alias("turns"))

@@ -46,6 +46,17 @@ def test_the_order_is_earliest_deadline_first_and_never_a_block_off(spark, block
         assert all(abs(served[name] - weight * (slot + 1)) < 1 for name, weight in weights.items())
 
 
+@pytest.mark.parametrize("longest_period", [16_384, 50])
+def test_counted_in_documents_no_source_strays_a_block_from_its_target(spark, longest_period):
+    docs = corpus(spark, {"hot": 3001, "a": 701, "b": 333, "c": 97, "d": 11, None: 1})
+    mixed = mix_sources(docs, tempered_targets(docs), block_size=8, longest_period=longest_period)
+    rows = mixed.filter("selected").orderBy("slot", "source_offset").collect()
+    targets, served = {row.source: row.target for row in rows}, Counter()
+    for length, row in enumerate(rows, start=1):
+        served[row.source] += 1
+        assert all(abs(served[source] - target * length) < 8 for source, target in targets.items())
+
+
 def test_the_mixture_depends_on_the_seed_and_not_on_the_partitions(spark):
     docs, targets = corpus(spark, {"a": 60, "b": 30}), Targets({"a": 1, "b": 1})
     first, again, other = (
