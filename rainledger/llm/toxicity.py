@@ -70,11 +70,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     sample = _sample_vectors(examples, vectors, settings.max_postings)
     trial = _searcher(sample.filter(pc.invert(sample["aside"])), idf * np.isin(terms, trial_terms), settings.neighbours)
     aside = vectors.join(F.broadcast(examples.filter("aside").select(KEY, "toxic")), KEY)
-    tried = aside.select(trial("vector").alias("neighbours"), "toxic").select(_vote().alias("vote"), "toxic").toArrow()
+    tried = aside.withColumn("neighbours", trial("vector")).select(_vote().alias("vote"), "toxic").toArrow()
     slope, intercept = _logistic_fit(tried["vote"].to_numpy(), tried["toxic"].to_numpy())
 
     search = _searcher(sample, idf, settings.neighbours)
-    found = vectors.select(KEY, search("vector").alias("neighbours"), _cues(terms)("vector").alias("cues"))
+    found = vectors.withColumns({"neighbours": search("vector"), "cues": _cues(terms)("vector")})
     score = 1 / (1 + F.exp(-(slope * _vote() + intercept))) if slope > 0 else _vote()
     scored = found.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     return documents.with_results(docs, scored.select(KEY, "score", "predicted", "neighbours", "cues"))
@@ -233,9 +233,14 @@ def _searcher(sample: pa.Table, idf: np.ndarray, k: int):
 
 
 def _vote() -> Column:
-    """The share of the ``neighbours``' cosines that belongs to toxic ones."""
+    """The share of the ``neighbours``' cosines that belongs to toxic ones, discounted if it rests on few cues.
+
+    A cosine ignores length, so without that one stray cue would count as much as ten.
+    """
     toxic = F.aggregate("neighbours", F.lit(0.0), lambda total, one: total + one["cosine"] * one["toxic"])
-    return toxic / F.aggregate("neighbours", F.lit(_DOUBT), lambda total, one: total + one["cosine"])
+    cast = F.aggregate("neighbours", F.lit(_DOUBT), lambda total, one: total + one["cosine"])
+    cues = F.aggregate("vector", F.lit(0.0), lambda total, entry: total + entry["count"])
+    return toxic / cast * cues / (cues + 1)
 
 
 def _logistic_fit(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
