@@ -24,7 +24,7 @@ from rainledger.schemas import READING_KEY, STAMP
 
 # A stamp lies within 10**18 ms of 1970. A value is one of 2**64, or null.
 _BEFORE_ANY_STAMP = -(10**18)
-_VALUE_SHIFT = Decimal(2**63 + 1)
+_BELOW_ANY_VALUE = Decimal(-(2**63) - 1)
 _VALUE_CODES = Decimal(2**64 + 1)
 
 
@@ -36,9 +36,8 @@ def has_key() -> Column:
 def _current_value() -> Column:
     """Stamp and value are packed into one decimal, whose maximum Spark finds without sorting the rows."""
     stamp = F.coalesce(STAMP, F.lit(_BEFORE_ANY_STAMP))
-    code = F.coalesce(F.col("value") + F.lit(_VALUE_SHIFT), F.lit(0))
-    current = F.pmod(F.max(stamp * F.lit(_VALUE_CODES) + code), F.lit(_VALUE_CODES))
-    return F.when(current > 0, (current - F.lit(_VALUE_SHIFT)).cast("long")).alias("value")
+    order = stamp * F.lit(_VALUE_CODES) + F.coalesce("value", F.lit(_BELOW_ANY_VALUE))
+    return F.max_by("value", order).alias("value")
 
 
 def current_values(observations: DataFrame) -> DataFrame:
