@@ -12,6 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.operators.hot_keys import lookup
+from rainledger.session import materialize
+
 KEY = "document"
 
 
@@ -51,12 +54,18 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.withColumn(own, key()).join(unwanted.select(F.col(KEY).alias(own)), own, "anti").drop(own)
 
 
-def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each document that is listed in ``wanted``."""
+def once_each(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """One row for each document that is ``kept``. ``decided`` lists every document, with its number of ``rows``.
+
+    Most documents stay and have one row, so only the exceptions are joined to the texts. Only
+    repeated rows are sorted, and each task keeps one of its own before they meet.
+    """
+    exceptions = materialize(decided.filter(~F.col("kept") | (F.col("rows") > 1)).select(KEY, "kept"), "exceptions")
+    repeated = materialize(exceptions.filter("kept").select(KEY), "repeated")
     own, repeat = spare_names(docs, KEY, "repeat")
-    listed = docs.withColumn(own, key()).join(wanted.select(F.col(KEY).alias(own)), own, "semi")
-    numbered = listed.withColumn(repeat, F.row_number().over(Window.partitionBy(own).orderBy(own)))
-    return numbered.filter(F.col(repeat) == 1).drop(own, repeat)
+    repeats = lookup(docs.withColumn(own, key()), repeated.toDF(own), [own], "semi")
+    numbered = repeats.withColumn(repeat, F.row_number().over(Window.partitionBy(own).orderBy(own)))
+    return without(docs, exceptions).union(numbered.filter(F.col(repeat) == 1).drop(own, repeat))
 
 
 def quoted(names: Iterable[str]) -> list[str]:

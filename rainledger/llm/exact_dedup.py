@@ -94,7 +94,8 @@ def find_exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, unchanged."""
     decided = find_exact_duplicates(docs.select("doc_id", "text", documents.key()), bucket_bytes)
-    return documents.once_each(docs, decided.filter("kept").select(KEY))
+    by_document = decided.groupBy(KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    return documents.once_each(docs, by_document)
 
 
 def _bits_to_fit(size: int, bucket_bytes: int) -> int:

@@ -64,9 +64,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 1024
 ) -> DataFrame:
     """Exactly one row of each component of :func:`find_near_duplicates`: one with its smallest id."""
-    grouped = _components(docs, shingle_words, max_distance, tile_size)
-    smallest = grouped.filter(F.col(KEY)["doc_id"].eqNullSafe(F.col("component_id")))
-    return documents.once_each(docs, smallest.groupBy("root").agg(F.min(KEY).alias(KEY)))
+    grouped = materialize(_components(docs, shingle_words, max_distance, tile_size), "components")
+    smallest = F.when(F.col(KEY)["doc_id"].eqNullSafe(F.col("component_id")), F.col(KEY))
+    led = with_group_totals(grouped, ["root"], F.min(smallest).alias("leader"))
+    return documents.once_each(docs, led.withColumn("kept", F.col(KEY) == F.col("leader")))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = 1024) -> DataFrame:
@@ -101,9 +102,9 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
-    """Each document's ``fingerprint``, the ``root`` fingerprint of its component, and its ``component_id``."""
+    """Each document's ``fingerprint``, number of ``rows``, ``component_id`` and the ``root`` of that component."""
     hashed = docs.select(documents.key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    hashed = materialize(hashed.distinct(), "fingerprints")
+    hashed = materialize(hashed.groupBy(KEY, "fingerprint").agg(F.count("*").alias("rows")), "fingerprints")
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(F.col(KEY)["doc_id"]).alias("doc_id")), "distinct")
     roots = connected_components(link_fingerprints(distinct, max_distance, tile_size)).toDF("fingerprint", "root")
     linked = with_group_totals(distinct.join(roots, "fingerprint"), ["root"], F.min("doc_id").alias("smallest"))
