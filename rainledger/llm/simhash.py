@@ -76,7 +76,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_size:
         raise ValueError("max_distance must be from 0 to 63, and tile_size positive")
     edges = [index * _BITS // (max_distance // 2 + 1) for index in range(max_distance // 2 + 2)]
     tiles = materialize(_tiles(fingerprints, edges, tile_size), "fingerprint-tiles")
-    pairs = _tile_pairs(tiles, max_distance)
+    pairs = _tile_pairs(tiles, edges, max_distance)
     for side in ("left", "right"):
         members = tiles.select(F.col("tile").alias(f"{side}_tile"), F.col("members").alias(side))
         pairs = pairs.join(members, f"{side}_tile")
@@ -119,7 +119,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, tile_siz
 def _tiles(fingerprints: DataFrame, edges: list[int], tile_size: int) -> DataFrame:
     """Per segment (bits ``low`` to ``high``) and ``value``, its fingerprints in tiles of about ``tile_size`` at most.
 
-    ``always`` and ``ever`` are the bits that all of a tile's ``members`` set, and that any does.
+    ``varying`` has the bits in which a tile's ``members`` are not all alike.
     """
     own = F.col("fingerprint")
     segments = [
@@ -136,39 +136,43 @@ def _tiles(fingerprints: DataFrame, edges: list[int], tile_size: int) -> DataFra
     return cut.groupBy(*cell, part.alias("part")).agg(
         F.struct("low", F.min(own).alias("first")).alias("tile"),
         F.collect_list(own).alias("members"),
-        F.bit_and(own).alias("always"),
-        F.bit_or(own).alias("ever"),
+        F.bit_or(own).bitwiseXOR(F.bit_and(own)).alias("varying"),
     )
 
 
-def _tile_pairs(tiles: DataFrame, max_distance: int) -> DataFrame:
+def _tile_pairs(tiles: DataFrame, edges: list[int], max_distance: int) -> DataFrame:
     """Each pair of tiles once whose segments differ in one bit at most, unless no members can be close.
 
     The left side has the variants whose wildcard hides a 0 and the right side those that hide a 1.
-    Both have the unchanged segment, as a variant whose wildcard lies just beyond it.
+    Both have the unchanged segment. These rows outnumber the documents some sixty times, so each
+    holds only the number of its variant, and the join works its signature out from the tile's name.
     """
-    wildcard, value, width = F.col("wildcard"), F.col("value"), F.col("high") - F.col("low")
-    unchanged = wildcard == width
-    bit = F.call_function("shiftleft", (~unchanged).cast("long"), wildcard)
-    variants = tiles.withColumn("wildcard", F.explode(F.sequence(F.lit(0), width)))
-
-    def side(name: str, hidden: Column) -> DataFrame:
-        return variants.filter(value.bitwiseAND(bit) == hidden).select(
-            "low",
-            F.when(unchanged, -1).otherwise(wildcard).alias("wildcard"),
-            value.bitwiseOR(bit).alias("variant"),
-            *[F.col(column).alias(f"{name}_{column}") for column in ("tile", "always", "ever")],
-        )
-
-    def only_in(one: str, other: str) -> Column:
-        return F.col(f"{one}_always").bitwiseAND(F.bitwise_not(f"{other}_ever"))
-
-    left, right = F.col("left_tile")["first"], F.col("right_tile")["first"]
-    has_several = F.col("left_always") != F.col("left_ever")
-    once = (wildcard >= 0) | (left < right) | ((left == right) & has_several)
-    least_distance = F.bit_count(only_in("left", "right").bitwiseOR(only_in("right", "left")))
-    joined = side("left", F.lit(0)).join(side("right", bit), ["low", "wildcard", "variant"])
-    return joined.filter(once & (least_distance <= max_distance)).select("left_tile", "right_tile")
+    variants = [
+        (low, wildcard, (1 << high) - (1 << low) - wildcard)
+        for low, high in pairwise(edges)
+        for wildcard in (0, *(1 << bit for bit in range(low, high)))
+    ]
+    columns = np.array(variants, np.uint64).view(np.int64).T.tolist()
+    lows, wildcards, masks = (F.lit(column).cast("array<long>") for column in columns)
+
+    opening = F.array_position(lows, F.col("low").cast("long")) - 1
+    numbers = F.sequence(opening, opening + F.col("high") - F.col("low"))
+    numbered = tiles.select("tile.first", "varying", F.explode(numbers).alias("variant"))
+    wildcard = wildcards[F.col("variant")]
+    hidden = F.col("first").bitwiseAND(wildcard)
+    zeros = numbered.filter(hidden == 0).toDF("left", "left_varying", "variant")
+    ones = numbered.filter(hidden == wildcard).toDF("right", "right_varying", "right_variant")
+
+    left, right, variant, right_variant = map(F.col, ("left", "right", "variant", "right_variant"))
+    same_signature = left.bitwiseAND(masks[variant]) == right.bitwiseAND(masks[right_variant])
+    joined = zeros.join(ones, same_signature & (variant == right_variant))
+    either_varies = F.col("left_varying").bitwiseOR(F.col("right_varying"))
+    once = (wildcard != 0) | (left < right) | ((left == right) & (either_varies != 0))
+    least_distance = F.bit_count(left.bitwiseXOR(right).bitwiseAND(F.bitwise_not(either_varies)))
+    low = lows[variant].cast("int").alias("low")
+    return joined.filter(once & (least_distance <= max_distance)).select(
+        *[F.struct(low, F.col(side).alias("first")).alias(f"{side}_tile") for side in ("left", "right")]
+    )
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
