@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm import documents
+from rainledger.llm import bitmaps, documents
 from rainledger.llm.documents import KEY
 from rainledger.operators.hot_keys import lookup
 from rainledger.session import materialize
@@ -19,9 +19,6 @@ from rainledger.session import materialize
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
-# The broadcast bitmap of wanted shingles has 2 ** 20 rows of 64 bits at most, whatever the benchmark.
-_BITMAP_ROW_BITS = 20
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
@@ -144,10 +141,8 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``shingle`` is in ``wanted``, and the few others that share a bit with one."""
-    place = F.shiftrightunsigned("shingle", 64 - _BITMAP_ROW_BITS).alias("bitmap_row")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", 64).cast("int"))
-    bitmap = wanted.groupBy(place).agg(F.bit_or(bit).alias("bits"))
-    probed = rows.select("*", place).join(F.broadcast(bitmap), "bitmap_row")
+    place, bit = bitmaps.cell(F.col("shingle"))
+    probed = rows.withColumn("bitmap_row", place).join(bitmaps.broadcast_bitmap(wanted, F.col("shingle")), "bitmap_row")
     return probed.filter(F.col("bits").bitwiseAND(bit) != 0).drop("bitmap_row", "bits")
 
 

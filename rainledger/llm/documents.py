@@ -12,11 +12,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.llm import bitmaps
 from rainledger.operators.hot_keys import lookup
 from rainledger.session import materialize
 
 KEY = "document"
 
+# A list of so many documents takes about a megabyte in each executor.
+_SHORT_LIST = 1 << 14
+
 
 def text() -> Column:
     """The text of a document, with null as empty."""
@@ -48,10 +52,22 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return keyed.join(results.withColumnRenamed(KEY, own), own, "left").drop(own)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose document is not listed in ``unwanted``."""
+def without(docs: DataFrame, unwanted: DataFrame, short_list: int = _SHORT_LIST) -> DataFrame:
+    """The rows whose document is not listed in ``unwanted``, which is read more than once.
+
+    A list of up to ``short_list`` rows is broadcast. Of a longer one only a bitmap of its ids is.
+    The rows that this clears stay where they are, and only the others are shuffled to be compared.
+    """
     (own,) = spare_names(docs, KEY)
-    return docs.withColumn(own, key()).join(unwanted.select(F.col(KEY).alias(own)), own, "anti").drop(own)
+    listed = unwanted.select(F.col(KEY).alias(own))
+    if listed.count() <= short_list:
+        return docs.withColumn(own, key()).join(F.broadcast(listed), own, "anti").drop(own)
+
+    bitmap = bitmaps.broadcast_bitmap(listed, F.xxhash64(F.col(own)["doc_id"]))
+    place, bit = bitmaps.cell(F.xxhash64(F.col("doc_id").cast("long")))
+    marked = (place == bitmap["bitmap_row"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    suspects = docs.join(bitmap, marked, "semi").withColumn(own, key())
+    return docs.join(bitmap, marked, "anti").union(suspects.join(listed, own, "anti").drop(own))
 
 
 def once_each(docs: DataFrame, decided: DataFrame) -> DataFrame:

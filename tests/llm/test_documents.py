@@ -33,3 +33,15 @@ def test_with_few_exceptions_and_no_repeated_rows_texts_are_read_once_and_not_sh
     final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     above_scan, *scans = final_plan.split("FileScan parquet [doc_id")
     assert len(scans) == 1 and "Exchange" not in above_scan
+
+
+@pytest.mark.parametrize("short_list", [0, 1000])
+def test_a_list_of_any_length_removes_just_its_own_documents(spark, short_list):
+    rows = [*[(number, prose(number, 5)) for number in range(300)], (None, None), (None, "no id"), (3, "a reused id")]
+    listed = [*rows[:300:3], (None, None), (999, "unknown")]
+    docs = materialize(with_clashes(table(spark, rows + rows[:5]), "bits", "bitmap_row"), "docs")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = documents.without(docs, table(spark, listed).select(documents.key()), short_list)
+        found = [(row.doc_id, row.text) for row in kept.collect()]
+    assert sorted(found, key=str) == sorted((row for row in rows + rows[:5] if row not in listed), key=str)
+    assert kept.columns == docs.columns
