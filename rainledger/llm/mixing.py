@@ -61,6 +61,7 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
     longest_period: int = 16_384,
+    left_overs: bool = True,
 ) -> DataFrame:
     """Give each document its place in the largest mixture that has the target weights without repeats.
 
@@ -73,7 +74,8 @@ def mix_sources(
     share of the slots, which is the target in whole blocks). A selected one also has its ``block``,
     that block's ``release`` and ``deadline``, and its ``slot``. The schedule repeats after about
     ``longest_period`` slots at most, so only one period is ever worked out in sequence. A source
-    with fewer documents than there are periods leaves some of its slots empty.
+    with fewer documents than there are periods leaves some of its slots empty. Without
+    ``left_overs`` only the selected rows come back, and hardly any of the others are shuffled.
 
     A null source is one of the others. Sources without documents are ignored, and those of weight
     0 are not selected. Null and empty texts count like any other, null sizes as 1, and repeated
@@ -81,11 +83,17 @@ def mix_sources(
     """
     if block_size < 1 or longest_period < 1:
         raise ValueError("block_size and longest_period must be positive")
-    lane, turn, phase = documents.spare_names(docs, "lane", "turn", "phase")
+    working = documents.spare_names(docs, "lane", "draw", "range", "amount", "turn", "phase")
+    lane, draw, number, amount, turn, phase = working
     # Each named source has a lane, and lane 0 is that of all others.
     names = sorted(targets.weights)
-    position = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    ranked, stock = _shuffle_lanes(docs.withColumn(lane, F.coalesce(position, F.lit(0))), lane, _amount(size), seed)
+    position = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
+    drawn = F.xxhash64(F.lit(seed), "doc_id")
+    rows = docs.withColumns(
+        {lane: position, draw: drawn, number: _range_of(drawn, docs.sparkSession), amount: _amount(size)}
+    )
+    totals = materialize(rows.groupBy(lane, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
+    stock = dict(totals.groupBy(lane).sum("source_offset").collect())
 
     wanted = [targets.others, *(targets.weights[name] for name in names)]
     quotas = _quotas(wanted, [stock.get(index, 0) for index in range(len(wanted))])
@@ -95,6 +103,11 @@ def mix_sources(
 
     own_quota, own_turns = (F.lit(values).cast("array<long>")[F.col(lane)] for values in (quotas, turns))
     offset, block = F.col("source_offset"), F.col("block")
+    starts = range_starts(totals, [lane], number, ["source_offset"])
+    if not left_overs:
+        needed = starts.filter(offset < own_quota).select(lane, number)
+        rows = rows.join(F.broadcast(needed), [lane, number], "semi")
+    ranked = with_prefix_sums(rows, starts, [lane, number], [draw, "doc_id"], {"source_offset": F.col(amount)})
     blocks = ranked.withColumns(
         {
             "target": own_quota / max(1, sum(quotas)),
@@ -112,7 +125,8 @@ def mix_sources(
             "slot": _floor_div(block, own_turns) * period + F.col(phase),
         }
     )
-    return documents.with_last(scheduled.drop(lane, turn, phase), *RESULTS)
+    mixed = documents.with_last(scheduled.drop(*working), *RESULTS)
+    return mixed if left_overs else mixed.filter("selected")
 
 
 def interleave(
@@ -120,27 +134,18 @@ def interleave(
 ) -> DataFrame:
     """The rows that :func:`mix_sources` selects, unchanged and in the order of the mixture."""
     packed = docs.select("doc_id", "source", _amount(size).alias("size"), F.struct("*").alias("row"))
-    mixed = mix_sources(packed, targets, block_size, F.col("size"), seed)
-    return mixed.filter("selected").orderBy("slot", "source_offset").select("row.*")
+    mixed = mix_sources(packed, targets, block_size, F.col("size"), seed, left_overs=False)
+    return mixed.orderBy("slot", "source_offset").select("row.*")
 
 
 def _amount(size: Column | None) -> Column:
     return F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
-def _shuffle_lanes(docs: DataFrame, lane: str, size: Column, seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's ``source_offset`` in a random order of its lane. Also returns the size of each lane.
-
-    The order is that of a hash, whose leading bits cut even the largest source into equal ranges.
-    """
-    draw, number, amount = documents.spare_names(docs, "draw", "range", "amount")
-    bits = min((_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession) - 1).bit_length(), _MOST_RANGE_BITS)
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.withColumns({draw: drawn, number: F.shiftright(drawn, 64 - bits), amount: size})
-    totals = materialize(rows.groupBy(lane, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
-    starts = range_starts(totals, [lane], number, ["source_offset"])
-    ranked = with_prefix_sums(rows, starts, [lane, number], [draw, "doc_id"], {"source_offset": F.col(amount)})
-    return ranked.drop(draw, number, amount), dict(totals.groupBy(lane).sum("source_offset").collect())
+def _range_of(draw: Column, spark: SparkSession) -> Column:
+    """The leading bits of the hash that orders a source. They cut even the largest into equal ranges."""
+    bits = min((_RANGES_PER_TASK * shuffle_partitions(spark) - 1).bit_length(), _MOST_RANGE_BITS)
+    return F.shiftright(draw, 64 - bits)
 
 
 def _quotas(weights: Sequence[float], stock: Sequence[int]) -> list[int]:

@@ -67,6 +67,13 @@ def test_the_mixture_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert [row.source for row in first] == ["a", "b"] * 30 and list(first[0].asDict()) == docs.columns
 
 
+def test_dropping_the_left_overs_early_changes_no_place(spark):
+    docs, targets = corpus(spark, {"hot": 900, "a": 50, "unwanted": 20}), Targets({"hot": 2, "a": 1})
+    selected = mix_sources(docs, targets, block_size=4).filter("selected").collect()
+    assert len(selected) == 150
+    assert sorted(mix_sources(docs, targets, block_size=4, left_overs=False).collect()) == sorted(selected)
+
+
 def test_shares_can_be_measured_in_tokens(spark):
     docs = corpus(spark, {"long": 100, "short": 300})
     tokens = F.when(F.col("source") == "long", 30).otherwise(2)
