@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import documents
@@ -29,18 +30,73 @@ def assign_shards(
     beside a document that is longer than a shard. An empty table gives no rows, and input columns
     with the names of the results are replaced.
     """
-    if shards < 1 or row_overhead < 1:
-        raise ValueError("shards and row_overhead must be positive")
+    return _cut(docs, _size(row_overhead), shards, order)
+
+
+def assign_shards_as_stored(
+    docs: DataFrame, shards: int, row_overhead: int = 16, most_runs: int = 250_000
+) -> DataFrame:
+    """Add ``size``, ``shard`` and ``slot`` as :func:`assign_shards` does, in the order of the rows in their files.
+
+    Only sizes are shuffled. They give the run of rows that each shard has in each Parquet file, and
+    the texts look their run up where they lie. If there are more than ``most_runs`` runs to broadcast,
+    or a filter or join has left gaps or repeats in them, the texts are shuffled once, with the same
+    result. Rows that were not read from Parquet files go by their ids. An earlier ``byte_offset`` goes.
+    """
+    size = _size(row_overhead)
+    order = _, path, row = documents.spare_names(docs, "path_length", "path", "row")
+    try:
+        stored = docs.metadataColumn("_metadata")
+        # Shorter names come first, since the numbers of files outgrow their padding.
+        places = [F.length(stored["file_path"]), stored["file_path"], stored["row_index"]]
+        placed = docs.withColumns(dict(zip(order, places, strict=True)))
+    except AnalysisException:
+        return _cut(docs, size, shards, ["doc_id"]).drop("byte_offset")
+
+    sizes = materialize(placed.select(*order, size.alias("bytes")), "stored-sizes")
+    runs = materialize(_runs(_cut(sizes, F.col("bytes"), shards, order), path, row), "shard-runs")
+    count, broken = runs.select(F.count("*"), F.bool_or("broken")).first()
+    if broken or count > most_runs:
+        return _cut(placed, size, shards, order).drop(*order, "byte_offset")
+
+    (name,) = documents.spare_names(placed, "run")
+    run = F.col(name)
+    within = (F.col(path) == run["file"]) & F.col(row).between(run["first_row"], run["last_row"])
+    joined = placed.join(F.broadcast(runs.select(F.struct("*").alias(name))), within)
+    results = {"size": size, "shard": run["shard"], "slot": F.col(row) + run["shift"]}
+    return documents.with_last(joined.withColumns(results).drop(*order, name, "byte_offset"), *results)
+
+
+def shard_manifest(sharded: DataFrame) -> DataFrame:
+    """Per shard that has any: its ``n_docs``, ``n_bytes`` and ``first_byte``, and ``first_doc`` as a count of rows."""
+    totals = sharded.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("size").alias("n_bytes"))
+    firsts = {"first_byte": F.col("n_bytes"), "first_doc": F.col("n_docs")}
+    return range_starts(totals.withColumns(firsts), [], "shard", list(firsts))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write a new folder with a subfolder per shard, whose files hold the slots in the order of their names."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
+def _size(row_overhead: int) -> Column:
+    if row_overhead < 1:
+        raise ValueError("row_overhead must be positive")
+    return F.octet_length(documents.text()).cast("long") + row_overhead
+
+
+def _cut(docs: DataFrame, row_bytes: Column, shards: int, order: Sequence[str]) -> DataFrame:
+    """The work of :func:`assign_shards`, for rows that take ``row_bytes`` each."""
+    if shards < 1:
+        raise ValueError("shards must be positive")
     number, rank, first_rank, *keys = documents.spare_names(
         docs, "range", "rank", "first_rank", *[f"key_{index}" for index in range(len(order))]
     )
     size, ranges = F.col("size"), min(_RANGES_PER_TASK * shuffle_partitions(docs.sparkSession), _MOST_RANGES)
     keyed = docs.withColumns({name: F.col(column) for name, column in zip(keys, order, strict=True)})
     sized = keyed.drop("size", "byte_offset", "shard", "slot").withColumns(
-        {
-            "size": F.octet_length(documents.text()).cast("long") + row_overhead,
-            number: range_number(keyed, keys, ranges),
-        }
+        {"size": row_bytes, number: range_number(keyed, keys, ranges)}
     )
     amounts = {"byte_offset": size, rank: F.lit(1)}
     narrow = materialize(sized.select(number, *keys, "size"), "document-sizes")
@@ -59,15 +115,14 @@ def assign_shards(
     return documents.with_last(slotted.drop(number, rank, first_rank, *keys), "size", "byte_offset", "shard", "slot")
 
 
-def shard_manifest(sharded: DataFrame) -> DataFrame:
-    """Per shard that has any: its ``n_docs``, ``n_bytes`` and ``first_byte``, and ``first_doc`` as a count of rows."""
-    totals = sharded.groupBy("shard").agg(
-        F.count("*").alias("n_docs"), F.sum("size").alias("n_bytes"), F.min("byte_offset").alias("first_byte")
+def _runs(sharded: DataFrame, path: str, row: str) -> DataFrame:
+    """Per ``file`` and ``shard``, its first and last row. Unless it is ``broken``, slots are rows plus ``shift``."""
+    shift = F.col("slot") - F.col(row)
+    runs = sharded.groupBy(F.col(path).alias("file"), "shard").agg(
+        F.min(row).alias("first_row"),
+        F.max(row).alias("last_row"),
+        F.min(shift).alias("shift"),
+        (F.min(shift) != F.max(shift)).alias("broken"),
     )
-    return totals.withColumn("first_doc", F.sum("n_docs").over(Window.orderBy("shard")) - F.col("n_docs"))
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files hold the slots in the order of their names."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    previous_end = F.lag("last_row", default=-1).over(Window.partitionBy("file").orderBy("shard"))
+    return runs.withColumn("broken", F.col("broken") | (F.col("first_row") <= previous_end))
