@@ -9,11 +9,9 @@ passes through as an empty table.
 
 import argparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rainledger.llm import decontamination, documents, language, mixing, sharding, simhash
+from rainledger.llm import decontamination, language, mixing, sharding, simhash
 from rainledger.llm.queries import BLOCK_DOCUMENTS, SHARDS, read_corpus_table
 from rainledger.session import build_session, materialize
 
@@ -55,14 +53,7 @@ def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The mixture's order is that of the rows in their Parquet files. Rows that were not read from
     such files go by their ids. Every row gets a slot, and a null text has no bytes.
     """
-    try:
-        stored = docs.metadataColumn("_metadata")
-        places = [F.length(stored["file_path"]), stored["file_path"], stored["row_index"]]
-        order = documents.spare_names(docs, "path_length", "path", "row")
-        placed = docs.withColumns(dict(zip(order, places, strict=True)))
-    except AnalysisException:
-        return sharding.assign_shards(docs, SHARDS)
-    return sharding.assign_shards(placed, SHARDS, order).drop(*order)
+    return sharding.assign_shards_as_stored(docs, SHARDS)
 
 
 STAGES = [
