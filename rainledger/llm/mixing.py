@@ -4,14 +4,17 @@ The order is a proportionate-fair schedule (Baruah, Cohen, Plaxton and Varvel, 1
 source with weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each
 slot goes to the released block with the earliest deadline. After t slots every source has then had
 more than w t - 1 and fewer than w t + 1 of them.
+
+Sources with equally many blocks have the same release times and deadlines, so they queue in one
+lane. The schedule is worked out over the lanes, which are few however many sources there are.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm import documents
@@ -21,8 +24,10 @@ from rainledger.session import materialize, shuffle_partitions
 RESULTS = ("target", "weight", "selected", "source_offset", "block", "release", "deadline", "slot")
 
 _RANGES_PER_TASK = 2
-# This bounds the broadcast to 2 ** 14 rows per named source. With fewer ranges each is just longer.
+# With fewer ranges to a source, each is just longer.
 _MOST_RANGE_BITS = 14
+# Tables about the sources are broadcast up to so many ranges in all, and else joined like any other.
+_BROADCAST_RANGES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -37,26 +42,21 @@ class Targets:
             raise ValueError("weights must be finite and not negative")
 
 
-def tempered_targets(
-    docs: DataFrame, exponent: float = 0.5, named_sources: int = 255, size: Column | None = None
-) -> Targets:
-    """Targets that hold back the large sources and need no document twice.
+def tempered_targets(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DataFrame:
+    """A ``weight`` for every ``source``, null included, that holds back the large ones and needs no document twice.
 
     A source up to the mean size weighs its size. Beyond the mean its weight grows only with the
-    power ``exponent``. The ``named_sources`` largest get weights of their own; the weights of the
-    others, and of a null source, are added up.
+    power ``exponent``.
     """
     sizes = materialize(docs.groupBy("source").agg(F.sum(_amount(size)).alias("size")), "source-sizes")
     mean = sizes.select(F.avg("size")).first()[0] or 1.0
-    weighted = sizes.withColumn("weight", F.least("size", F.ceil(mean * F.pow(F.col("size") / mean, exponent))))
-    largest = weighted.dropna(subset="source").orderBy(F.desc("size"), "source").limit(named_sources)
-    named = {row.source: row.weight for row in largest.collect()}
-    return Targets(named, (weighted.select(F.sum("weight")).first()[0] or 0) - sum(named.values()))
+    weight = F.least("size", F.ceil(mean * F.pow(F.col("size") / mean, exponent)))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | DataFrame,
     block_size: int = 1,
     size: Column | None = None,
     seed: int = 0,
@@ -65,6 +65,7 @@ def mix_sources(
 ) -> DataFrame:
     """Give each document its place in the largest mixture that has the target weights without repeats.
 
+    ``targets`` may be a table of any length with a ``source`` and its ``weight``; repeated ones add up.
     Each source's documents are shuffled by ``seed``, and are ``selected`` until the source has its
     share. Shares count documents, or else ``size``, such as a column of token counts. The selected
     ones are cut into equal blocks of at most ``block_size``, and the blocks are scheduled. Read the
@@ -73,52 +74,64 @@ def mix_sources(
     Every row comes back, with its source's ``target`` (its share of the mixture) and ``weight`` (its
     share of the slots, which is the target in whole blocks). A selected one also has its ``block``,
     that block's ``release`` and ``deadline``, and its ``slot``. The schedule repeats after about
-    ``longest_period`` slots at most, so only one period is ever worked out in sequence. A source
-    with fewer documents than there are periods leaves some of its slots empty. Without
+    ``longest_period`` slots and one more per source at most, and only one period is worked out. A
+    source with fewer documents than there are periods leaves some of its slots empty. Without
     ``left_overs`` only the selected rows come back, and hardly any of the others are shuffled.
 
-    A null source is one of the others. Sources without documents are ignored, and those of weight
-    0 are not selected. Null and empty texts count like any other, null sizes as 1, and repeated
-    rows each for itself. An empty table gives no rows. Columns named like the results are replaced.
+    Null is a source of its own in a table, and one of the others in :class:`Targets`. Sources without
+    documents are ignored, and those of weight 0 or without one are not selected. Null and empty
+    texts count like any other, null sizes as 1, and repeated rows each for itself. An empty table
+    gives no rows. Columns named like the results are replaced.
     """
     if block_size < 1 or longest_period < 1:
         raise ValueError("block_size and longest_period must be positive")
-    working = documents.spare_names(docs, "lane", "draw", "range", "amount", "turn", "phase")
-    lane, draw, number, amount, turn, phase = working
-    # Each named source has a lane, and lane 0 is that of all others.
-    names = sorted(targets.weights)
-    position = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.withColumns(
-        {lane: position, draw: drawn, number: _range_of(drawn, docs.sparkSession), amount: _amount(size)}
+    spark = docs.sparkSession
+    working = documents.spare_names(
+        docs, "source", "draw", "range", "amount", "quota", "turns", "member", "turn", "phase"
     )
-    totals = materialize(rows.groupBy(lane, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
-    stock = dict(totals.groupBy(lane).sum("source_offset").collect())
-
-    wanted = [targets.others, *(targets.weights[name] for name in names)]
-    quotas = _quotas(wanted, [stock.get(index, 0) for index in range(len(wanted))])
-    periods = max(1, math.ceil(Fraction(sum(quotas), block_size * longest_period)))
-    turns = [math.ceil(Fraction(quota, block_size * periods)) for quota in quotas]
-    period = max(1, sum(turns))
-
-    own_quota, own_turns = (F.lit(values).cast("array<long>")[F.col(lane)] for values in (quotas, turns))
-    offset, block = F.col("source_offset"), F.col("block")
-    starts = range_starts(totals, [lane], number, ["source_offset"])
+    source, draw, number, amount, quota, turns, member, turn, phase = working
+    key, weights = _keyed_weights(spark, targets)
+    drawn = F.xxhash64(F.lit(seed), "doc_id")
+    rows = docs.withColumns({source: key, draw: drawn, number: _range_of(drawn, spark), amount: _amount(size)})
+    totals = materialize(rows.groupBy(source, number).agg(F.sum(amount).alias("source_offset")), "source-ranges")
+    few = totals.count() <= _BROADCAST_RANGES
+
+    def shared(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    stock = totals.groupBy(F.col(source).alias("key")).agg(F.sum("source_offset").alias("held"))
+    quotas = _quotas(weights, stock)
+    total = quotas.select(F.sum("quota")).first()[0] or 0
+    periods = max(1, math.ceil(Fraction(total, block_size * longest_period)))
+    per_turn = F.lit(block_size * periods)
+    plan = quotas.withColumn("turns", _floor_div(F.col("quota") + per_turn - 1, per_turn))
+    place = F.row_number().over(Window.partitionBy("turns").orderBy("key")) - 1
+    plan = materialize(plan.withColumn("member", place.cast("long")), "source-quotas")
+    lanes = plan.filter("turns > 0").groupBy("turns").agg(F.count("*").alias("members"), F.min("key").alias("key"))
+    lanes = sorted(lanes.collect(), key=lambda lane: lane.key)
+    period = max(1, sum(lane.turns * lane.members for lane in lanes))
+    plan = shared(plan.toDF(source, quota, turns, member))
+
+    own_quota, own_turns, offset, block = map(F.col, (quota, turns, "source_offset", "block"))
+    starts = range_starts(totals, [source], number, ["source_offset"]).join(plan, source)
     if not left_overs:
-        needed = starts.filter(offset < own_quota).select(lane, number)
-        rows = rows.join(F.broadcast(needed), [lane, number], "semi")
-    ranked = with_prefix_sums(rows, starts, [lane, number], [draw, "doc_id"], {"source_offset": F.col(amount)})
+        needed = starts.filter(offset < own_quota).select(source, number)
+        rows = rows.join(shared(needed), [source, number], "semi")
+    amounts = {"source_offset": F.col(amount)}
+    ranked = with_prefix_sums(rows, starts, [source, number], [draw, "doc_id"], amounts, broadcast=few)
+    # Sources with less than a document per period are staggered, or all would begin in the first.
+    stagger = F.when(own_quota < periods, F.pmod(F.xxhash64(F.lit(seed), source), F.lit(periods))).otherwise(0)
     blocks = ranked.withColumns(
         {
-            "target": own_quota / max(1, sum(quotas)),
+            "target": own_quota / max(1, total),
             "weight": own_turns / period,
             "selected": offset < own_quota,
-            "block": F.when(offset < own_quota, _scaled(offset, own_turns * periods, own_quota)),
+            "block": F.when(offset < own_quota, _scaled(offset, own_turns * periods, stagger, own_quota)),
         }
     ).withColumn(turn, F.try_mod(block, own_turns))
 
-    schedule = _one_period(docs.sparkSession, turns).toDF(lane, turn, phase)
-    scheduled = blocks.join(F.broadcast(schedule), [lane, turn], "left").withColumns(
+    schedule = _one_period(spark, lanes, period).toDF(turns, member, turn, phase)
+    scheduled = blocks.join(shared(schedule), [turns, member, turn], "left").withColumns(
         {
             "release": _release(block, own_turns, period),
             "deadline": _deadline(block, own_turns, period),
@@ -130,7 +143,7 @@ def mix_sources(
 
 
 def interleave(
-    docs: DataFrame, targets: Targets, block_size: int = 1, size: Column | None = None, seed: int = 0
+    docs: DataFrame, targets: Targets | DataFrame, block_size: int = 1, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows that :func:`mix_sources` selects, unchanged and in the order of the mixture."""
     packed = docs.select("doc_id", "source", _amount(size).alias("size"), F.struct("*").alias("row"))
@@ -148,61 +161,98 @@ def _range_of(draw: Column, spark: SparkSession) -> Column:
     return F.shiftright(draw, 64 - bits)
 
 
-def _quotas(weights: Sequence[float], stock: Sequence[int]) -> list[int]:
-    """How much each source gives to the mixture that ends when the scarcest one runs out."""
-    shares = [Fraction(weight) if held else 0 for weight, held in zip(weights, stock, strict=True)]
-    scale = min((held / share for share, held in zip(shares, stock, strict=True) if share), default=0)
-    return [round(scale * share) for share in shares]
+def _keyed_weights(spark: SparkSession, targets: Targets | DataFrame) -> tuple[Column, DataFrame]:
+    """The key under which a row is mixed, which is never null, and the ``weight`` of each ``key``."""
+    key = own = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    if isinstance(targets, Targets):
+        key = F.when(F.col("source").isin(list(targets.weights)), own).otherwise("")
+        names = F.lit([*targets.weights, None]).cast("array<string>").alias("source")
+        values = F.lit([float(value) for value in [*targets.weights.values(), targets.others]]).alias("weight")
+        targets = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, values))).toDF("source", "weight")
+    weight = F.col("weight").cast("double")
+    refusal = F.raise_error("weights must be finite and not negative")
+    checked = F.when((weight < 0) | (weight >= math.inf), refusal).otherwise(weight)
+    return key, targets.groupBy(own.alias("key")).agg(F.sum(checked).alias("weight"))
 
 
-def _one_period(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period: the ``phase`` at which each ``lane`` has each ``turn``.
+def _quotas(weights: DataFrame, stock: DataFrame) -> DataFrame:
+    """The ``quota`` that each source gives to the mixture that ends when the scarcest one runs out."""
+    sources = materialize(stock.join(weights, "key", "left").fillna({"weight": 0.0}), "source-stock")
+    scarcest = F.min(F.struct(F.col("held") / F.col("weight"), "held", "weight"))
+    _, held, weight = sources.filter("weight > 0").select(scarcest).first()[0] or (0.0, 0, 1.0)
+    return sources.select("key", F.least("held", F.rint(F.col("weight") * held / weight).cast("long")).alias("quota"))
 
-    This folds over the slots. Its state is each lane's next block, and the lanes served so far as
-    text, which is far cheaper to extend than a list.
+
+def _one_period(spark: SparkSession, lanes: Sequence[Row], period: int) -> DataFrame:
+    """Earliest deadline first over one period: by a lane's ``turns``, the ``phase`` of each ``member``'s ``turn``.
+
+    This folds over runs of slots. A lane is served until all its members have had their turn or
+    another lane is released, so there are at most two runs per turn of a lane. The state is each
+    lane's next block, and the runs so far as text, which is far cheaper to extend than a list.
     """
-    period = sum(turns)
-    lanes = [
-        F.struct(F.lit(lane).alias("lane"), F.lit(count).cast("long").alias("turns"))
-        for lane, count in enumerate(turns)
-    ]
+    if not lanes:
+        return spark.range(0).select(*[F.col("id").alias(name) for name in ("turns", "member", "turn", "phase")])
+    turns, members = (F.lit([lane[name] for lane in lanes]).cast("array<long>") for name in ("turns", "members"))
+    zero = F.lit(0).cast("long")
 
-    def next_block(source: Column, served: Column) -> Column:
+    def next_block(lane: Column, served: Column) -> Column:
+        turn = _floor_div(served, members[lane])
         return F.struct(
-            _deadline(served, source["turns"], period).alias("deadline"),
-            source["lane"].alias("lane"),
-            source["turns"].alias("turns"),
+            _deadline(turn, turns[lane], period).alias("deadline"),
+            lane.alias("lane"),
             served.alias("served"),
-            _release(served, source["turns"], period).alias("release"),
+            _release(turn, turns[lane], period).alias("release"),
         )
 
-    def serve(state: Column, now: Column) -> Column:
-        def advance(due: Column) -> Column:
-            following = next_block(due, due["served"] + 1)
-            waiting = F.transform(state["waiting"], lambda one: F.when(one.lane == due.lane, following).otherwise(one))
-            return F.struct(waiting.alias("waiting"), F.concat(state["order"], due["lane"], F.lit(" ")).alias("order"))
+    def serve(state: Column, _: Column) -> Column:
+        now, waiting = state["now"], state["waiting"]
+
+        def run_length(due: Column) -> Column:
+            left = members[due.lane] - due.served % members[due.lane]
+            next_release = F.array_min(F.filter(waiting["release"], lambda release: release > now))
+            return F.when(left > 1, F.least(left, next_release - now)).otherwise(left)
+
+        def advance(due: Column, length: Column) -> Column:
+            following = next_block(due.lane, due.served + length)
+            others = F.transform(waiting, lambda one: F.when(one.lane == due.lane, following).otherwise(one))
+            runs = F.concat(state["runs"], due.lane, F.lit("x"), length, F.lit(" "))
+            return F.struct((now + length).alias("now"), others.alias("waiting"), runs.alias("runs"))
+
+        earliest = F.array_min(F.filter(waiting, lambda one: one["release"] <= now))
+        advanced = _once(earliest, lambda due: _once(run_length(due), lambda length: advance(due, length)))
+        return F.when(now < period, advanced).otherwise(state)
+
+    first_blocks = F.transform(turns, lambda _, lane: next_block(lane, zero))
+    start = F.struct(zero.alias("now"), first_blocks.alias("waiting"), F.lit("").alias("runs"))
+    steps = min(period, 2 * sum(lane.turns for lane in lanes))
+    order = F.aggregate(F.sequence("id", F.lit(steps - 1)), start, serve)["runs"]
+    runs = spark.range(1, numPartitions=1).select(F.posexplode(F.regexp_extract_all(order, F.lit(r"\S+"), 0)))
+    parts, lane, length = F.split("col", "x"), F.col("lane"), F.col("length")
+    runs = runs.select("pos", parts[0].cast("int").alias("lane"), parts[1].cast("long").alias("length"))
+    before = {"phase": Window.orderBy("pos"), "served": Window.partitionBy("lane").orderBy("pos")}
+    runs = runs.withColumns({name: F.sum(length).over(window) - length for name, window in before.items()})
+    served = F.col("served") + F.col("step")
+    slots = runs.withColumn("step", F.explode(F.sequence(zero, length - 1))).select(
+        turns[lane].alias("turns"),
+        (served % members[lane]).alias("member"),
+        _floor_div(served, members[lane]).alias("turn"),
+        (F.col("phase") + F.col("step")).alias("phase"),
+    )
+    return materialize(slots, "mixing-period")
 
-        released = F.filter(state["waiting"], lambda one: one["release"] <= now)
-        # As the item of a list, the earliest block is found once and not again for each use.
-        return F.transform(F.array(F.array_min(released)), advance)[0]
 
-    active = F.filter(F.array(*lanes), lambda source: source["turns"] > 0)
-    first_blocks = F.transform(active, lambda source: next_block(source, F.lit(0).cast("long")))
-    start = F.struct(first_blocks.alias("waiting"), F.lit("").alias("order"))
-    order = F.aggregate(F.slice(F.sequence("id", F.lit(period)), 1, period), start, serve)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(F.regexp_extract_all(order, F.lit(r"\d+"), 0)))
-    slots = slots.select(F.col("col").cast("long").alias("lane"), F.col("pos").cast("long").alias("phase"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1
-    return materialize(slots.select("lane", turn.cast("long").alias("turn"), "phase"), "mixing-period")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the item of a list, a value is worked out once and not again for each use."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _floor_div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.greatest(divisor, F.lit(1)))
 
 
-def _scaled(value: Column, times: Column, over: Column) -> Column:
-    """``floor(value * times / over)``, also where the product is beyond 64 bits."""
-    return _floor_div(value.cast("decimal(19,0)") * times.cast("decimal(18,0)"), over)
+def _scaled(value: Column, times: Column, plus: Column, over: Column) -> Column:
+    """``floor((value * times + plus) / over)``, also where the product is beyond 64 bits."""
+    return _floor_div(value.cast("decimal(19,0)") * times.cast("decimal(18,0)") + plus, over)
 
 
 def _release(block: Column, turns: Column, period: int) -> Column:

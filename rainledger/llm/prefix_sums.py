@@ -38,15 +38,21 @@ def range_starts(totals: DataFrame, groups: Sequence[str], number: str, amounts:
 
 
 def with_prefix_sums(
-    rows: DataFrame, starts: DataFrame, range_keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    starts: DataFrame,
+    range_keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    broadcast: bool = True,
 ) -> DataFrame:
     """Add to each row the sums of ``amounts`` over the rows before it. Ties are put in some order.
 
-    ``starts`` has the sums up to each range. It is broadcast: its size follows the number of tasks
-    and not the data. The rows are shuffled once.
+    ``starts`` has the sums up to each range. To ``broadcast`` it is right where its size follows the
+    number of tasks and not the data. The rows are shuffled once.
     """
     carried = dict(zip(amounts, spare_names(rows.withColumns(dict(amounts)), *amounts), strict=True))
     up_to = Window.partitionBy(*range_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = rows.withColumns({name: F.sum(amount).over(up_to) - amount for name, amount in amounts.items()})
-    joined = within.join(F.broadcast(starts.withColumnsRenamed(carried)), list(range_keys))
+    starts = starts.withColumnsRenamed(carried)
+    joined = within.join(F.broadcast(starts) if broadcast else starts, list(range_keys))
     return joined.withColumns({name: F.col(name) + F.col(carried[name]) for name in amounts}).drop(*carried.values())

@@ -81,14 +81,38 @@ def test_shares_can_be_measured_in_tokens(spark):
     assert dict(mixed.groupBy("source").agg(F.sum(tokens)).collect()) == {"long": 600, "short": 600}
 
 
-def test_tempering_cuts_only_the_large_sources_and_pools_the_unnamed(spark):
+def test_tempering_cuts_only_the_large_sources(spark):
     docs = corpus(spark, {"hot": 400, "a": 60, "b": 35, "tiny": 1, None: 4})
-    targets = tempered_targets(docs, named_sources=2)
-    assert targets == Targets({"hot": 200, "a": 60}, others=40)
+    targets = tempered_targets(docs)
+    assert dict(targets.collect()) == {"hot": 200, "a": 60, "b": 35, "tiny": 1, None: 4}
     kept = interleave(docs, targets, block_size=8).groupBy("source").count()
     assert dict(kept.collect()) == {"hot": 200, "a": 60, "b": 35, "tiny": 1, None: 4}
 
 
+@pytest.mark.parametrize("broadcast_ranges", [0, 1 << 19])
+def test_each_of_many_sources_has_its_own_quota_and_deadlines(spark, monkeypatch, broadcast_ranges):
+    monkeypatch.setattr("rainledger.llm.mixing._BROADCAST_RANGES", broadcast_ranges, raising=False)
+    sizes = {**{f"site{number}": 4 + number % 5 for number in range(600)}, None: 1800}
+    mean = sum(sizes.values()) / len(sizes)
+    quotas = {**sizes, None: math.ceil(math.sqrt(mean * sizes[None]))}
+    docs, total = corpus(spark, sizes), sum(quotas.values())
+    rows = mix_sources(docs, tempered_targets(docs)).filter("selected").orderBy("slot").collect()
+    assert Counter(row.source for row in rows) == quotas
+    served = Counter()
+    for slot, row in enumerate(rows):
+        assert row.release <= slot == row.slot < row.deadline and row.target == quotas[row.source] / total
+        share = Fraction(quotas[row.source], total)
+        assert share * slot - 1 < served[row.source] < share * (slot + 1)
+        served[row.source] += 1
+
+
+def test_sources_of_one_document_are_spread_over_all_periods(spark):
+    docs = corpus(spark, {f"site{number}": 1 for number in range(400)})
+    rows = mix_sources(docs, tempered_targets(docs), longest_period=100).collect()
+    assert len({row.slot for row in rows}) == 400 and all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(60 < sum(row.block == period for row in rows) < 140 for period in range(4))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "a"), (1, "", "a"), (1, "", "a"), (2, "x" * 1_000_000, None), (3, "x", "unwanted")]
     docs = table(spark, rows, "source string")
