@@ -2,48 +2,112 @@
 
 import numpy as np
 
+# Bounds are sums in another order than the cosines, and may be lower by this share through rounding.
+_ROUNDING = 1e-5
+
 
 class BlockMaxIndex:
     """Posting lists cut at the same example numbers, with the largest weight of each piece.
 
     The pieces of a query's terms add up to a bound on the cosine of every example in a block.
     Blocks are scored in order of their bounds, until no other can reach the k-th best example.
+
+    Light terms with long lists can add only so much to any cosine. Their lists are read only
+    if that could bring in a further example. Those left in the running are scored on all terms.
     """
 
-    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64):
-        """Index postings, given as equally long arrays. Each example's weights are positive and of norm 1."""
-        order = np.lexsort((examples, terms))
-        self._examples, self._weights = examples[order].astype(np.int32), weights[order]
-        terms, blocks = terms[order], self._examples // block_size
-        opens = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-        self._piece_edges = np.append(opens, len(terms))
-        self._piece_terms, self._piece_blocks = terms[opens], blocks[opens]
-        self._piece_maxima = np.maximum.reduceat(self._weights, opens)
+    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 1024):
+        """Index postings, as equally long arrays in order of example. Each one's weights are positive and of norm 1."""
+        self._terms, self._weights, self._block_size = terms, weights, block_size
+        count = int(examples.max(initial=0)) + 1
+        self._edges = np.append(np.searchsorted(examples, np.arange(count, dtype=examples.dtype)), len(terms))
+        cuts = [*self._edges[:-1:block_size], len(terms)]
+        blocks = list(map(slice, cuts, cuts[1:]))
+
+        self._query = np.zeros(int(terms.max(initial=0)) + 1)
+        sizes = np.zeros((2, len(self._query) + 1), np.int64)
+        for block in blocks:
+            present, lengths = np.unique(terms[block], return_counts=True)
+            sizes[0, present + 1] += lengths
+            sizes[1, present + 1] += 1
+        next_posting, next_piece = np.cumsum(sizes, axis=1, out=sizes)
+
+        # Filling narrow arrays block by block takes little more memory than the finished index.
+        position = np.int32 if len(terms) < 2**31 else np.int64
+        self._term_edges = next_piece.astype(position)
+        self._examples = np.empty(len(terms), np.min_scalar_type(count))
+        self._places = np.empty(len(terms), np.min_scalar_type(np.diff(self._edges).max()))
+        self._piece_edges = np.full(next_piece[-1] + 1, len(terms), position)
+        self._piece_maxima = np.empty(next_piece[-1], weights.dtype)
+        self._term_maxima = np.zeros(len(self._query), weights.dtype)
+        for block in blocks:
+            order = block.start + np.argsort(terms[block], kind="stable")
+            present, opens, lengths = np.unique(terms[order], return_index=True, return_counts=True)
+            postings = _ranges(next_posting[present], next_posting[present] + lengths)
+            self._examples[postings], self._places[postings] = examples[order], order - self._edges[examples[order]]
+            self._piece_edges[next_piece[present]] = next_posting[present]
+            self._piece_maxima[next_piece[present]] = np.maximum.reduceat(weights[order], opens)
+            next_posting[present] += lengths
+            self._term_maxima[present] = np.maximum(self._term_maxima[present], self._piece_maxima[next_piece[present]])
+            next_piece[present] += 1
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine above 0, best first, and their cosines. Ties go to the lower number."""
-        first, last = (np.searchsorted(self._piece_terms, terms, side) for side in ("left", "right"))
-        pieces, factors = _ranges(first, last), np.repeat(weights, last - first)
-        blocks = self._piece_blocks[pieces]
+        indexed = terms < len(self._query)
+        terms, weights = terms[indexed], weights[indexed]
+        found = self._candidates(terms, weights, k)
+        first, last = self._edges[found], self._edges[found + 1]
+        entries = _ranges(first, last)
+        self._query[terms] = weights
+        products = self._query.take(self._terms.take(entries)) * self._weights.take(entries)
+        self._query[terms] = 0
+        cosines = np.bincount(np.repeat(np.arange(len(found)), last - first), products)
+        top = np.lexsort((found, -cosines))[:k]
+        return found[top], cosines[top]
+
+    def _candidates(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Examples among which the ``k`` nearest are sure to be. More lists are read until that is so."""
+        first, last = self._term_edges[terms], self._term_edges[terms + 1]
+        lengths = self._piece_edges[last] - self._piece_edges[first]
+        order = np.argsort(lengths / weights**2)
+        postings, effort = np.cumsum(lengths[order]), 2 * self._block_size
+        while True:
+            cut = np.searchsorted(postings, effort, "right")
+            read, unread = order[:cut], order[cut:]
+            light = weights[unread]
+            rest = min(np.sqrt(light @ light), (light * self._term_maxima[terms[unread]]).sum())
+            factors = np.repeat(weights[read], last[read] - first[read])
+            found, needed = self._contenders(_ranges(first[read], last[read]), factors, rest, k)
+            # Above 0 would do. The margin keeps the examples few that have to be scored in full.
+            if needed > rest or not len(unread):
+                return found
+            effort = max(4 * effort, postings[cut])
+
+    def _contenders(self, pieces: np.ndarray, factors: np.ndarray, rest: float, k: int) -> tuple[np.ndarray, float]:
+        """The examples that come within ``rest`` of the k-th best on these pieces, and the score that this takes."""
+        first, last = self._piece_edges[pieces], self._piece_edges[pieces + 1]
+        blocks = self._examples[first].astype(np.int64) // self._block_size
         bounds = np.bincount(blocks, factors * self._piece_maxima[pieces])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
 
-        best, cosines, wave = np.empty(0, np.int32), np.empty(0), 4
-        while len(waiting) and (len(best) < k or bounds[waiting[0]] >= cosines[-1]):
+        found, scores, needed = np.empty(0, np.int64), np.empty(0), 0.0
+        wave = 4 if (last - first).sum() > 4 * self._block_size else len(waiting)
+        while len(waiting) and bounds[waiting[0]] >= needed:
             opened = np.zeros(len(bounds), bool)
             opened[waiting[:wave]] = True
-            waiting, wave = waiting[wave:], 4 * wave
-            found, scores = self._score(pieces[opened[blocks]], factors[opened[blocks]])
-            best, cosines = np.append(best, found), np.append(cosines, scores)
-            top = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[top], cosines[top]
-        return best, cosines
-
-    def _score(self, pieces: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, last = self._piece_edges[pieces], self._piece_edges[pieces + 1]
+            waiting, wave, own = waiting[wave:], 4 * wave, opened[blocks]
+            more, their_scores = self._score(first[own], last[own], factors[own])
+            found, scores = np.concatenate([found, more]), np.concatenate([scores, their_scores])
+            if len(found) >= k:
+                needed = np.partition(scores, -k)[-k] * (1 - _ROUNDING) - rest
+        return found[scores >= needed], needed
+
+    def _score(self, first: np.ndarray, last: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         postings = _ranges(first, last)
-        examples, places = np.unique(self._examples[postings], return_inverse=True)
-        return examples, np.bincount(places, np.repeat(factors, last - first) * self._weights[postings])
+        owners = self._examples[postings].astype(np.int64)
+        weights = self._weights[self._edges[owners] + self._places[postings]]
+        examples, places = np.unique(owners, return_inverse=True)
+        return examples, np.bincount(places, np.repeat(factors, last - first) * weights)
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -1,17 +1,20 @@
 """Score toxicity by the votes of the nearest labelled examples, and name those examples as evidence.
 
-Over all words, the neighbours of a text share its subject and its language, and not its tone. So,
-as is usual for this classifier (Yang and Pedersen, 1997), the vectors have only the terms that the
-training labels tie to toxicity. Among those the TF-IDF cosine is exact.
+By plain TF-IDF, the neighbours of a text share its subject and its language, and not its tone. So
+each term is also weighted by how firmly the training labels tie it to toxicity. Every term of the
+examples has a positive weight, and the cosine over all of them is exact.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -27,25 +30,27 @@ _STEM_MARK = "*"
 _CALIBRATION_FOLDS = 4
 # The weight of an extra vote for "clean", so that a few distant neighbours decide little.
 _DOUBT = 0.1
+# Every term has some relevance whatever its labels, so that harmless texts find their neighbours too.
+_BASE_RELEVANCE = 1e-5
+# That part fades for terms in more than so many examples, as they do little to tell those apart.
+_RARE_EXAMPLES = 16
 
-_VECTOR = pa.list_(pa.struct({"term": pa.int32(), "count": pa.int64()}))
+_VECTOR = pa.list_(pa.struct({"term": pa.int32(), "count": pa.int32()}))
 _NEIGHBOURS = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()}))
+_FOUND = pa.struct({"neighbours": _NEIGHBOURS, "signs": pa.float64(), "cues": pa.list_(pa.string())})
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How the classifier is fitted. The three ``max_`` values bound the index that every task holds."""
+    """How the classifier is fitted. Every task holds an index of all terms of up to ``max_examples`` texts."""
 
     neighbours: int = 15
     # The labelled rows that are learnt from: an even sample, if there are more.
     max_examples: int = 50_000
-    # The sample ends earlier if its vectors would have more entries than this.
-    max_postings: int = 2_000_000
-    max_terms: int = 20_000
-    # A term needs this log-likelihood ratio (G), which about one in 100,000 reaches by chance.
-    min_association: float = 20.0
-    # It must be so many times as common in toxic examples, or it would drown out the telling terms.
-    min_lift: float = 10.0
+    # A term has half of the full weight at this value of twice its log-likelihood ratio.
+    half_association: float = 20.0
+    # That ratio compares "so many times as common in toxic examples" with "equally common".
+    cue_lift: float = 200.0
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -56,25 +61,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     toxic votes into a probability. The curve is fitted on examples that a first index was built
     without. Document frequencies are counted over all documents.
 
-    A text without cues, as a null or empty one, has no neighbours and the score of no toxic votes.
+    ``cues`` only explains a score: it lists the terms at least half as relevant as the model's best.
+    A text that shares no term with any example, as a null or empty one, has no neighbours and the
+    score of no toxic votes.
+
     Null labels and labels of unknown ids are ignored. Equal texts are one example, toxic if any of
     their labels says so, and equally near examples are taken in a fixed order. Without labels every
     score is 0. Repeated rows get equal results, and an empty table gives no rows. Input columns
     with the names of the results are replaced.
     """
     examples = materialize(_examples(docs, labels, settings.max_examples), "toxicity-examples")
-    terms, trial_terms = _cue_terms(examples, settings)
-    vectors = materialize(docs.select(documents.key(), _vector(terms).alias("vector")).distinct(), "term-vectors")
-    idf = _inverse_frequencies(vectors, len(terms))
-
-    sample = _sample_vectors(examples, vectors, settings.max_postings)
-    trial = _searcher(sample.filter(pc.invert(sample["aside"])), idf * np.isin(terms, trial_terms), settings.neighbours)
-    aside = vectors.join(F.broadcast(examples.filter("aside").select(KEY, "toxic")), KEY)
-    tried = aside.withColumn("neighbours", trial("vector")).select(_vote().alias("vote"), "toxic").toArrow()
+    terms, tally, trial_tally = _vocabulary(examples, settings.cue_lift)
+    texts = _distinct_texts(docs)
+    idf = _inverse_frequencies(texts, terms, len(tally))
+    sample = materialize(examples.withColumn("vector", _packed_vector(terms)).drop("text"), "term-vectors")
+
+    trial = _searcher(sample.filter(~F.col("aside")), terms, idf, trial_tally, settings)
+    aside = examples.filter("aside").select("toxic", trial.alias("found")).select("toxic", "found.*")
+    tried = aside.select(_vote().alias("vote"), "toxic").toArrow()
     slope, intercept = _logistic_fit(tried["vote"].to_numpy(), tried["toxic"].to_numpy())
 
-    search = _searcher(sample, idf, settings.neighbours)
-    found = vectors.withColumns({"neighbours": search("vector"), "cues": _cues(terms)("vector")})
+    search = _searcher(sample, terms, idf, tally, settings)
+    found = texts.select(documents.key(), search.alias("found")).select(KEY, "found.*")
     score = 1 / (1 + F.exp(-(slope * _vote() + intercept))) if slope > 0 else _vote()
     scored = found.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     return documents.with_results(docs, scored.select(KEY, "score", "predicted", "neighbours", "cues"))
@@ -93,6 +101,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return distinct.select("first.*", "toxic", "draw", (F.pmod("draw", _CALIBRATION_FOLDS) == 0).alias("aside"))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """The id and text of each document, once."""
+    counted = docs.groupBy(documents.key()).agg(F.count("*").alias("rows"))
+    return documents.once_each(docs.select("doc_id", "text"), counted.withColumn("kept", F.lit(True)))
+
+
 def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Row, term number and count of each text's terms, and the terms by number: all, or the ``known`` ones."""
     chunks = pc.utf8_split_whitespace(texts)
@@ -105,8 +119,13 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.nda
     spelled = pa.concat_arrays([words.filter(lengths > 0), stems]).cast(pa.string())
     owners = np.concatenate([owners[lengths > 0], owners[lengths >= _STEM_LETTERS]])
 
-    known = spelled.unique() if known is None else known
-    numbers = pc.index_in(spelled, known).fill_null(-1).to_numpy()
+    spelled = spelled.dictionary_encode()
+    known = spelled.dictionary if known is None else known
+    # The known terms are looked up among those present, which make the far smaller hash table.
+    places = pc.index_in(known, spelled.dictionary)
+    numbers = np.full(len(spelled.dictionary), -1, np.int32)
+    numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    numbers = numbers[spelled.indices.to_numpy()]
     order = np.flatnonzero(numbers >= 0)
     order = order[np.argsort(owners[order], kind="stable")]
     edges = np.searchsorted(owners[order], np.arange(len(coded.dictionary) + 1))
@@ -116,15 +135,15 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.nda
     return cells >> 32, cells.astype(np.int32), counts, known
 
 
-def _portions(texts: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
+def _portions(texts: pa.Array, size: int = 2 << 20) -> Iterator[slice]:
     """Runs of rows with about ``size`` bytes of text, since splitting takes many times a text's memory."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 
-def _cue_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], list[str]]:
-    """The terms that go with toxic examples, and those that do so without the examples set aside."""
+def _vocabulary(examples: DataFrame, lift: float) -> tuple[Broadcast, np.ndarray, np.ndarray]:
+    """All terms, the most telling first, and their clean and toxic examples with and without those set aside."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in _portions(batch["text"])):
@@ -134,113 +153,154 @@ def _cue_terms(examples: DataFrame, settings: Settings) -> tuple[list[str], list
 
     names = ["clean", "toxic", "clean_aside", "toxic_aside"]
     cells = examples.select("text", (F.col("toxic") + 2 * F.col("aside").cast("int")).alias("cell"))
-    sizes = dict(cells.groupBy("cell").count().collect())
-    clean, toxic, clean_aside, toxic_aside = (sizes.get(cell, 0) for cell in range(4))
     counts = cells.mapInArrow(count, "term string, " + ", ".join(f"{name} long" for name in names))
-    totals = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
-    in_toxic, in_clean = F.col("toxic") + F.col("toxic_aside"), F.col("clean") + F.col("clean_aside")
-    rated = totals.select(
-        "term",
-        _association(in_toxic, toxic + toxic_aside, in_clean, clean + clean_aside, settings).alias("overall"),
-        _association(F.col("toxic"), toxic, F.col("clean"), clean, settings).alias("trial"),
-    )
-    strongest = F.greatest("overall", "trial")
-    cues = rated.filter(strongest >= settings.min_association).orderBy(strongest.desc(), "term")
-    chosen = cues.limit(settings.max_terms).collect()
-    return [row.term for row in chosen], [row.term for row in chosen if row.trial >= settings.min_association]
-
-
-def _association(in_toxic: Column, toxic: int, in_clean: Column, clean: int, settings: Settings) -> Column:
-    """The G statistic of a term against the label, or 0 if toxic examples do not have it far more often."""
+    totals = counts.groupBy("term").agg(*[F.sum(name).cast("int").alias(name) for name in names]).toArrow()
+    tallies = np.column_stack([totals[name].to_numpy() for name in names])
+    overall, trial = tallies[:, :2] + tallies[:, 2:], tallies[:, :2]
+    rated = pa.table({"overall": _association(overall, lift), "term": totals["term"]})
+    order = pc.sort_indices(rated, [("overall", "descending"), ("term", "ascending")]).to_numpy()
+    terms = totals["term"].combine_chunks().cast(pa.string()).take(order)
+    return examples.sparkSession.sparkContext.broadcast(terms), overall[order], trial[order]
 
-    def spread(*counts: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0.0) for count in counts)
 
-    apart = spread(in_toxic, toxic - in_toxic) + spread(in_clean, clean - in_clean)
-    together = spread(in_toxic + in_clean, toxic + clean - in_toxic - in_clean)
-    return F.when(in_toxic * clean > settings.min_lift * in_clean * toxic, 2 * (apart - together)).otherwise(0.0)
+def _association(tally: np.ndarray, lift: float) -> np.ndarray:
+    """From each term's clean and toxic examples, twice the log-likelihood ratio of this ``lift`` against none."""
+    toxic, seen = tally[:, 1], tally.sum(axis=1)
+    share = toxic.sum() / max(1, seen.sum())
+    return 2 * (toxic * np.log(lift) - seen * np.log1p((lift - 1) * share))
 
 
-def _vector(terms: list[str]) -> Column:
-    """How often a document has each of the ``terms``, by their numbers."""
+def _cue_chance(association: np.ndarray, half: float) -> np.ndarray:
+    """The chance that each term is a cue, by Bayes' rule with a prior that makes it even at ``half``."""
+    return np.exp(-np.logaddexp(0, (half - association) / 2))
 
-    @F.arrow_udf(from_arrow_type(_VECTOR))
-    def term_vector(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in (texts[rows] for rows in _portions(texts)):
-            rows, numbers, counts, _ = _term_counts(part, pa.array(terms, pa.string()))
-            entries = pa.StructArray.from_arrays([numbers, counts], ["term", "count"])
-            parts.append(pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(part) + 1)), entries))
-        return pa.concat_arrays(parts)
 
-    return term_vector(documents.text())
+def _relevance(tally: np.ndarray, settings: Settings) -> np.ndarray:
+    """What each term's TF-IDF is multiplied by. It is positive for all that occur in the examples."""
+    seen = tally.sum(axis=1)
+    chance = _cue_chance(_association(tally, settings.cue_lift), settings.half_association)
+    return np.where(seen > 0, chance + _BASE_RELEVANCE / (1 + (seen / _RARE_EXAMPLES) ** 6), 0)
 
 
-def _cues(terms: list[str]):
-    """A function from a vector column to its terms as text, the most telling first."""
+def _term_vectors(texts: pa.Array, terms: pa.Array) -> Iterator[pa.Array]:
+    """How often each text has each of the ``terms``, by their numbers, for one run of texts after the other."""
+    for part in (texts[rows] for rows in _portions(texts)):
+        rows, numbers, counts, _ = _term_counts(part, terms)
+        entries = pa.StructArray.from_arrays([numbers, counts.astype(np.int32)], ["term", "count"])
+        yield pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(part) + 1)), entries)
 
-    @F.arrow_udf("array<string>")
-    def cues(vectors: pa.Array) -> pa.Array:
-        spelled = pa.array(terms, pa.string()).take(vectors.values.field("term"))
-        return pa.ListArray.from_arrays(vectors.offsets, spelled)
 
-    return cues
+def _packed_vector(terms: Broadcast) -> Column:
+    """A text's number of terms, and then, compressed, the gaps between their numbers and their counts."""
 
+    def pack(entries: pa.Array) -> bytes:
+        numbers, counts = (field.to_numpy() for field in entries.flatten())
+        values = np.concatenate([np.diff(numbers, prepend=0), counts]).astype("<i4")
+        # Bytes of the same rank go together, since the high ones are nearly all zero.
+        return len(entries).to_bytes(4) + zlib.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
-    counted = vectors.select(F.explode("vector.term").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(terms)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
+    @F.arrow_udf("binary")
+    def packed_vector(texts: pa.Array) -> pa.Array:
+        return pa.array([pack(one.values) for part in _term_vectors(texts, terms.value) for one in part], pa.binary())
 
+    return packed_vector(documents.text())
 
-def _sample_vectors(examples: DataFrame, vectors: DataFrame, max_postings: int) -> pa.Table:
-    """The vectors of the examples, as far as ``max_postings`` goes, ordered so that alike ones share blocks."""
-    labelled = vectors.filter(F.size("vector") > 0).join(F.broadcast(examples.drop("text")), KEY)
-    sizes = labelled.select("draw", F.sum(F.size("vector")).over(Window.orderBy("draw")).alias("postings"))
-    fitting = labelled.join(F.broadcast(sizes.filter(F.col("postings") <= max_postings)), "draw", "semi")
-    leading = F.col("vector")[0]["term"].alias("leading")
-    sample = fitting.select(F.col(KEY)["doc_id"].alias("doc_id"), "toxic", "aside", "vector", leading, "draw").toArrow()
-    return sample.sort_by([("leading", "ascending"), ("draw", "ascending")])
 
+def _unpack(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(zlib.decompress(vector[4:]), np.uint8).reshape(4, -1).T.tobytes()
+    gaps, counts = np.frombuffer(values, "<i4").reshape(2, -1)
+    return np.cumsum(gaps), counts
 
-def _unit_weights(vectors: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and weight of all entries: (1 + ln count) times the IDF, scaled to length 1 in each row."""
-    rows, entries = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten()
-    terms = entries.field("term").to_numpy()
-    weights = (1 + np.log(entries.field("count").to_numpy())) * idf[terms]
-    rows, terms, weights = rows[weights > 0], terms[weights > 0], weights[weights > 0]
-    return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
-
-def _searcher(sample: pa.Table, idf: np.ndarray, k: int):
-    """A function from a vector column to the nearest of the examples in ``sample``."""
-    index = BlockMaxIndex(*_unit_weights(sample["vector"].combine_chunks(), idf))
-    ids, toxic = sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()
-
-    @F.arrow_udf(from_arrow_type(_NEIGHBOURS))
-    def nearest_examples(vectors: pa.Array) -> pa.Array:
-        rows, terms, weights = _unit_weights(vectors, idf)
-        edges = np.searchsorted(rows, np.arange(len(vectors) + 1))
+def _inverse_frequencies(texts: DataFrame, terms: Broadcast, size: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last term counts the documents.
+        totals = np.zeros(size + 1, np.int64)
+        for vectors in (part for batch in batches for part in _term_vectors(batch[0], terms.value)):
+            np.add.at(totals, vectors.flatten().field("term").to_numpy(), 1)
+            totals[size] += len(vectors)
+        present = np.flatnonzero(totals)
+        yield pa.record_batch({"term": present, "times": totals[present]})
+
+    counts = texts.select(documents.text()).mapInArrow(count, "term long, times long")
+    counted = counts.groupBy("term").agg(F.sum("times").alias("times")).toArrow()
+    frequencies = np.zeros(size + 1)
+    frequencies[counted["term"].to_numpy()] = counted["times"].to_numpy()
+    return 1 + np.log((1 + frequencies[size]) / (1 + frequencies[:size]))
+
+
+def _unit_weights(terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The weights of one text's terms: (1 + ln count) times the term's factor, scaled to length 1."""
+    weights = (1 + np.log(counts)) * factors[terms]
+    return weights / np.sqrt(np.square(weights).sum())
+
+
+@dataclass
+class _Model:
+    """The examples' packed vectors and the terms' figures. Each worker builds its index, which is far larger."""
+
+    vectors: list[bytes]
+    factors: np.ndarray
+    strength: np.ndarray
+    is_cue: np.ndarray
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        sizes = np.array([int.from_bytes(vector[:4]) for vector in self.vectors], np.int64)
+        terms, weights = np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)
+        for vector, size, end in zip(self.vectors, sizes, np.cumsum(sizes), strict=True):
+            numbers, counts = _unpack(vector)
+            terms[end - size : end], weights[end - size : end] = numbers, _unit_weights(numbers, counts, self.factors)
+        examples = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        return BlockMaxIndex(examples, terms, weights)
+
+
+def _searcher(sample: DataFrame, terms: Broadcast, idf: np.ndarray, tally: np.ndarray, settings: Settings) -> Column:
+    """A text's nearest ``neighbours`` in ``sample``, its ``cues``, and its weighted count of ``signs`` of toxicity."""
+    association, relevance = _association(tally, settings.cue_lift), _relevance(tally, settings)
+    is_cue = (association > 0) & (relevance >= relevance.max(initial=0) / 2)
+    # Signs take half the evidence, or the insults of a language with few labels would count for nothing.
+    strength = _cue_chance(association, settings.half_association / 2)
+    strength = (strength / strength.max(initial=_BASE_RELEVANCE)).astype(np.float32)
+    table = sample.select(F.col(KEY)["doc_id"].alias("doc_id"), "toxic", "draw", "vector").toArrow().sort_by("draw")
+    ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    context = sample.sparkSession.sparkContext
+    shared = context.broadcast(_Model(table["vector"].to_pylist(), idf * relevance, strength, is_cue))
+
+    def search(vectors: pa.Array) -> pa.Array:
+        model, rows = shared.value, pc.list_parent_indices(vectors).to_numpy()
+        numbers, counts = (field.to_numpy() for field in vectors.flatten().flatten())
+        known = model.factors[numbers] > 0
+        rows, numbers, counts = rows[known], numbers[known], counts[known]
+        every = np.arange(len(vectors) + 1)
+        edges = np.searchsorted(rows, every)
         results = [[]] * len(vectors)
         for row in np.flatnonzero(np.diff(edges)):
             own = slice(edges[row], edges[row + 1])
-            best, cosines = index.nearest(terms[own], weights[own], k)
+            weights = _unit_weights(numbers[own], counts[own], model.factors)
+            best, cosines = model.index.nearest(numbers[own], weights, settings.neighbours)
             results[row] = list(zip(ids[best].tolist(), toxic[best].tolist(), cosines.tolist(), strict=True))
-        return pa.array(results, _NEIGHBOURS)
 
-    return nearest_examples
+        signs = np.bincount(rows, counts * model.strength[numbers], len(vectors)).astype(np.float64)
+        telling = model.is_cue[numbers]
+        cues = pa.ListArray.from_arrays(np.searchsorted(rows[telling], every), terms.value.take(numbers[telling]))
+        return pa.StructArray.from_arrays([pa.array(results, _NEIGHBOURS), signs, cues], fields=list(_FOUND))
+
+    @F.arrow_udf(from_arrow_type(_FOUND))
+    def nearest_examples(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([search(vectors) for vectors in _term_vectors(texts, terms.value)])
+
+    return nearest_examples(documents.text())
 
 
 def _vote() -> Column:
-    """The share of the ``neighbours``' cosines that belongs to toxic ones, discounted if it rests on few cues.
+    """The share of the ``neighbours``' cosines that belongs to toxic ones, discounted if it rests on few ``signs``.
 
     A cosine ignores length, so without that one stray cue would count as much as ten.
     """
     toxic = F.aggregate("neighbours", F.lit(0.0), lambda total, one: total + one["cosine"] * one["toxic"])
     cast = F.aggregate("neighbours", F.lit(_DOUBT), lambda total, one: total + one["cosine"])
-    cues = F.aggregate("vector", F.lit(0.0), lambda total, entry: total + entry["count"])
-    return toxic / cast * cues / (cues + 1)
+    return toxic / cast * F.col("signs") / (F.col("signs") + 1)
 
 
 def _logistic_fit(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

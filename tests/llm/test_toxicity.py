@@ -48,27 +48,61 @@ def test_the_index_finds_what_a_full_scan_finds(block_size):
         assert best.tolist() == expected and scores.tolist() == cosines[expected].tolist()
 
 
+@pytest.mark.parametrize("block_size", [1, 8, 1000])
+def test_light_terms_decide_between_examples_that_are_alike_in_the_heavy_ones(block_size):
+    chance = np.random.default_rng(block_size)
+    vectors = (chance.random((700, 40)) < 1 / np.arange(1, 41)) * np.logspace(-8, 0, 40)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    examples = vectors[:600]
+    index = BlockMaxIndex(*np.nonzero(examples), examples[np.nonzero(examples)], block_size)
+    for query in vectors[550:]:
+        terms = np.flatnonzero(query)
+        cosines = sum(examples[:, term] * query[term] for term in terms)
+        assert index.nearest(terms, query[terms], 7)[0].tolist() == np.argsort(-cosines, kind="stable")[:7].tolist()
+
+
 def test_unlabelled_insults_are_caught_with_their_exact_neighbours_as_evidence(spark):
     texts = rude_corpus()
-    rows = score_toxicity(numbered(spark, texts), first_labels(spark), Settings(min_association=30)).collect()
+    rows = score_toxicity(numbered(spark, texts), first_labels(spark), Settings(half_association=30)).collect()
     assert sorted((row.doc_id, row.predicted) for row in rows) == [(n, int(n % 5 == 0)) for n in range(400)]
 
-    counts = [Counter(word for word in text.lower().replace("!", "").split() if word in INSULTS) for text in texts]
-    idf = {word: 1 + math.log(401 / (1 + sum(word in own for own in counts))) for word in INSULTS}
-    vectors = np.array([[(1 + math.log(own[w])) * idf[w] if own[w] else 0 for w in INSULTS] for own in counts])
+    words = [text.lower().replace("!", "").split() for text in texts]
+    counts = [Counter([*own, *(word[:5] + "*" for word in own if len(word) >= 5)]) for own in words]
+    anywhere, seen, toxic = (
+        Counter(term for own in part for term in own) for part in (counts, counts[:300], counts[:300:5])
+    )
+    # How much likelier a term's examples are by chance than if it were 200 times as common in toxic ones.
+    share = toxic.total() / seen.total()
+    log_odds = {term: seen[term] * math.log(1 + 199 * share) - toxic[term] * math.log(200) for term in seen}
+    vectors = np.zeros((400, len(seen)))
+    columns = {term: column for column, term in enumerate(seen)}
+    for vector, own in zip(vectors, counts, strict=True):
+        for term in own.keys() & seen.keys():
+            idf = 1 + math.log(401 / (1 + anywhere[term]))
+            relevance = 1 / (1 + math.exp(15 + log_odds[term])) + 1e-5 / (1 + (seen[term] / 16) ** 6)
+            vector[columns[term]] = (1 + math.log(own[term])) * idf * relevance
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for row in rows:
         cosines = vectors[:300] @ vectors[row.doc_id]
         assert [one.cosine for one in row.neighbours] == pytest.approx(sorted(cosines[cosines > 0])[::-1][:15])
         assert all(one.cosine == pytest.approx(cosines[one.doc_id]) for one in row.neighbours)
-        assert set(row.cues) == set(counts[row.doc_id])
+        assert set(row.cues) == set(counts[row.doc_id]) & set(INSULTS)
 
 
-def test_the_index_keeps_within_its_bounds(spark):
+def test_the_index_holds_every_sampled_example_and_no_more(spark):
     docs = numbered(spark, rude_corpus())
-    scored = score_toxicity(docs, first_labels(spark), Settings(neighbours=99, max_examples=200, max_postings=30))
-    voters = scored.select(F.explode("neighbours.doc_id").alias("doc_id")).distinct()
-    assert 20 < scored.join(voters, "doc_id").select(F.sum(F.size("cues"))).first()[0] <= 30
+    scored = score_toxicity(docs, first_labels(spark), Settings(neighbours=99, max_examples=200))
+    assert scored.select(F.explode("neighbours.doc_id")).distinct().count() == 200
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_few_labels_leave_no_language_without_neighbours_or_recall(spark, scale):
+    docs, labels = (queries.read_corpus_table(spark, data_dir(scale), name) for name in ("documents", "labels"))
+    scored = queries.toxicity_scores(spark, data_dir(scale)).join(docs.select("doc_id", "lang"), "doc_id")
+    toxic = scored.join(labels.filter("toxic = 1"), "doc_id").toPandas()
+    assert toxic.evidence_ids.map(len).min() > 0
+    # This includes the rows that were learnt from, since too few are held out to judge a language by.
+    assert toxic.groupby("lang").predicted.mean().min() >= 0.5
 
 
 def test_held_out_scores_rank_well_are_calibrated_and_owe_nothing_to_their_labels(spark, tmp_path):
