@@ -70,14 +70,14 @@ class Trust:
             raise ValueError("trust in tags and suffixes must be from 0 to below 1, and smoothing positive")
 
 
-def fit_text_model(examples: DataFrame, examples_per_language: int = 2000, max_languages: int = 100) -> TextModel:
-    """Learn the ``max_languages`` most frequent values of ``lang`` from their ``text``.
+def fit_text_model(examples: DataFrame, examples_per_language: int = 2000) -> TextModel:
+    """Learn every value of ``lang``, however rare, from its rows' ``text``.
 
     Each is learnt from a repeatable sample of about ``examples_per_language`` rows. Rows without a
     language or a text are ignored. The model takes half a megabyte per language.
     """
     labelled = examples.filter((F.col("lang") != UNDETERMINED) & F.isnotnull("text"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    sizes = dict(labelled.groupBy("lang").count().collect())
     languages = sorted(sizes)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     size = F.get(F.lit([sizes[name] for name in languages]).cast("array<long>"), number)
@@ -156,7 +156,9 @@ def keep_languages(
     if not model.languages:
         return docs
     numbers = [number for number, name in enumerate(model.languages) if wanted is None or name in wanted]
-    chance = sum((F.col("posterior")[number] for number in numbers), F.lit(0.0))
+    # A chain of additions would nest as deep as there are languages.
+    places = F.lit(numbers).cast("array<int>")
+    chance = F.aggregate(places, F.lit(0.0), lambda total, number: total + F.col("posterior")[number])
     posteriors = _posteriors(_evidence(docs, address, declared), model, trust)
     chances = materialize(posteriors.select(KEY, chance.alias("chance")), "language-chances")
     return documents.without(docs, materialize(chances.filter(F.col("chance") < min_probability), "rejected"))

@@ -31,6 +31,16 @@ def test_held_out_documents_are_identified_and_kept(spark):
     assert keep_languages(unseen, learnt, address="source").count() >= 499
 
 
+def test_the_rarest_of_many_languages_are_learnt_and_kept(spark):
+    # The languages are made up for the test: each repeats a word of three signs of its own.
+    words = {f"l{n:03}": "".join(chr(0x4E00 + 128 * n + sign) for sign in range(3)) for n in range(120)}
+    labels = [*words, *list(words)[:100]]
+    docs = table(spark, [(n, f"{words[lang]} " * 20, lang) for n, lang in enumerate(labels)], "lang string")
+    learnt = fit_text_model(docs)
+    right = identify_languages(docs, learnt).select("language", "lang").collect()
+    assert (sum(row.language == row.lang for row in right), keep_languages(docs, learnt).count()) == (220, 220)
+
+
 def test_the_query_covers_every_page_and_document(spark):
     found = queries.languages(spark, data_dir("sf0.01"))
     agreeing = F.count_if(F.col("language") == F.col("declared_language"))
