@@ -1,6 +1,6 @@
 """Tables with one row per reading, for consumers that must not see a reading twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import utc_week
@@ -10,6 +10,10 @@ from rainledger.schemas import OBSERVATIONS, READING_KEY
 from rainledger.session import materialize
 from rainledger.sources.lake import Lake
 
+# A reading that is drawn more often than this, with one row in a thousand drawn, has very many copies.
+_DRAWN_SHARE = 1e-3
+_USUAL_DRAWS = 20
+
 
 def publish_current_rows(
     lake: Lake,
@@ -25,9 +29,11 @@ def publish_current_rows(
 
 def seed_readings(lake: Lake, observations: DataFrame, table: str = "readings") -> None:
     """Fill the target of :func:`upsert_records` with each reading's current row."""
-    rows = _by_week(versions.current_rows(observations).select(*OBSERVATIONS.names))
+    ranges = _in_ranges(_by_week(_with_few_copies(observations)))
+    rows = versions.current_rows(ranges, "week").select(*OBSERVATIONS.names, "week")
     with lake.change("seed readings") as change:
-        change.store(table, rows, partition_by="week")
+        change.create(table, rows.schema, partition_by="week")
+        change.overwrite(table, rows, rebalance=False)
 
 
 def upsert_records(lake: Lake, raw_records: DataFrame, table: str = "readings") -> DataFrame:
@@ -40,12 +46,33 @@ def upsert_records(lake: Lake, raw_records: DataFrame, table: str = "readings")
     rows = _by_week(source.select(*OBSERVATIONS.names))
     with lake.change("upsert readings") as change:
         change.create(table, rows.schema, partition_by="week")
-        before = merge_into(change, table, rows, _replace_readings)
+        before = merge_into(change, table, rows, _replace_readings, rebalance=False)
     return versions.compare_to_stored(source, before)
 
 
 def _replace_readings(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.join(rows.select(*READING_KEY), list(READING_KEY), "anti").unionByName(rows)
+    both = stored.withColumn("landed", F.lit(False)).unionByName(rows.withColumn("landed", F.lit(True)))
+    place = F.rank().over(Window.partitionBy("week", *READING_KEY).orderBy(F.desc("landed")))
+    return _in_ranges(both).withColumn("place", place).filter(F.col("place") == 1).select(*stored.columns)
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """One shuffle that both gathers each reading's rows and lays the weeks out in even, sorted files."""
+    return rows.repartitionByRange("week", *READING_KEY)
+
+
+def _with_few_copies(observations: DataFrame) -> DataFrame:
+    """The rows that name a reading, with readings of very many copies reduced to their current row.
+
+    Such a reading would flood the task of its range. The draw decides where it is reduced, never to what.
+    """
+    keyed, key = observations.filter(versions.has_key()).select(*OBSERVATIONS.names), list(READING_KEY)
+    drawn = keyed.select(key).sample(_DRAWN_SHARE, seed=0).groupBy(key).count()
+    crowded = materialize(drawn.filter(F.col("count") > _USUAL_DRAWS).select(key), "crowded-readings")
+    if crowded.isEmpty():
+        return keyed
+    reduced = versions.current_rows(keyed.join(F.broadcast(crowded), key, "semi")).select(*OBSERVATIONS.names)
+    return keyed.join(F.broadcast(crowded), key, "anti").unionByName(reduced)
 
 
 def _by_week(rows: DataFrame) -> DataFrame:

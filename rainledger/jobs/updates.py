@@ -23,15 +23,19 @@ def folders_touched(change: Change, name: str, rows: DataFrame) -> list[str]:
 
 
 def merge_into(
-    change: Change, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    change: Change,
+    name: str,
+    rows: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    rebalance: bool = True,
 ) -> DataFrame:
     """Rewrite the partitions in which ``rows`` fall, as ``combine(stored, rows)``.
 
-    Returns ``stored``, what those partitions held before.
+    Returns ``stored``, what those partitions held before. Turn ``rebalance`` off if ``combine`` lays its rows out.
     """
     folders = folders_touched(change, name, rows)
     stored = change.read(name, folders)
-    change.overwrite(name, combine(stored, rows), folders)
+    change.overwrite(name, combine(stored, rows), folders, rebalance)
     return stored
 
 

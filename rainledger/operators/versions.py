@@ -51,19 +51,19 @@ def current_series(observations: DataFrame, datatype: str) -> DataFrame:
     return rows.groupBy("station", "date").agg(_current_value())
 
 
-def current_rows(observations: DataFrame) -> DataFrame:
+def current_rows(observations: DataFrame, *derived: str) -> DataFrame:
     """Each reading's whole current row, with its number of ``copies`` and ``first_stamp_ms``.
 
     Rows that tie on stamp and value are told apart by their attributes, so that every run picks
-    the same one.
+    the same one. ``derived`` names further columns to keep, which follow from the reading's key.
     """
     version = F.struct(STAMP, "value", attributes_text().alias("shown"), "attributes")
-    readings = observations.filter(has_key()).groupBy(*READING_KEY)
+    readings = observations.filter(has_key()).groupBy(*derived, *READING_KEY)
     newest = readings.agg(
         F.max(version).alias("row"), F.count("*").alias("copies"), F.min(STAMP).alias("first_stamp_ms")
     )
     return newest.select(
-        *READING_KEY, "row.attributes", "row.value", f"row.{STAMP}", "copies", "first_stamp_ms"
+        *READING_KEY, "row.attributes", "row.value", f"row.{STAMP}", "copies", "first_stamp_ms", *derived
     )
 
 

@@ -1,6 +1,7 @@
 """Session setup, and intermediate results that outlive the loss of an executor."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -18,6 +19,15 @@ _SCAN_BATCH = "spark.sql.parquet.columnarReaderBatchSize"
 # A full page has over 100 KB, so Spark's usual 4,096 rows would take half a gigabyte in every task.
 _BODIES_PER_BATCH = 256
 
+# So much Parquet holds about a million readings, which take over 100 MB once they are sorted or grouped.
+TASK_BYTES = 4 * 1024**2
+_FILES_PER_TASK = 32
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FEWEST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+
 # Per session and setting: its own value, and then those of the blocks that are overriding it.
 _OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
 _OVERRIDING = threading.Lock()
@@ -58,7 +68,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is set to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 @contextmanager
@@ -93,6 +103,34 @@ def with_bounded_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def with_bounded_tasks(scan: DataFrame) -> DataFrame:
+    """Give the session of a large Parquet scan a task for every ``TASK_BYTES``, in scans and after shuffles.
+
+    Spark sizes tasks by compressed bytes, and readings compress so well that its usual split holds
+    tens of millions. As with batches, the session keeps the settings. They only ever make tasks
+    smaller, and a table that gives no core more than one task leaves them alone.
+    """
+    spark = scan.sparkSession
+    # The size comes from the listing that the scan has made already.
+    tasks = math.ceil(int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())) / TASK_BYTES)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return scan
+    for setting, most in ((_SPLIT_BYTES, TASK_BYTES), (_OPEN_COST, TASK_BYTES // _FILES_PER_TASK)):
+        if _bytes(spark.conf.get(setting)) > most:
+            spark.conf.set(setting, most)
+    # A least number of tasks, unlike a size, also holds while an append asks for large files.
+    for setting, unset in ((_SHUFFLE_TASKS, shuffle_partitions(spark)), (_INITIAL_TASKS, tasks), (_FEWEST_TASKS, 0)):
+        if int(spark.conf.get(setting, None) or unset) < tasks:
+            spark.conf.set(setting, tasks)
+    return scan
+
+
+def _bytes(size: str) -> int:
+    """The value of a setting such as ``128MB``, ``256k`` or ``4096``."""
+    size = size.strip().lower().removesuffix("b")
+    return int(size.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(size[-1]) + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 

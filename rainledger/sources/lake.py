@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from rainledger.errors import ConcurrentChangeError, MissingVersionError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
-from rainledger.session import overridden, with_bounded_batches
+from rainledger.session import overridden, with_bounded_batches, with_bounded_tasks
 from rainledger.sources.catalog import Registration
 from rainledger.sources.manifest import HISTORY, Manifests, Table, Version, version_number
 from rainledger.sources.storage import Folder
@@ -129,7 +129,7 @@ class Lake:
             return self.spark.createDataFrame([], table.ddl).limit(0)
         base = f"{self.root}/{name}"
         reader = self.spark.read.format("parquet").schema(f"{table.ddl}, {_LOAD} string").option("basePath", base)
-        rows = self._open(reader, [f"{base}/{folder}" for folder in folders])
+        rows = with_bounded_tasks(self._open(reader, [f"{base}/{folder}" for folder in folders]))
         return with_bounded_batches(rows.select(*table.columns))
 
     def write_folders(self, name: str, table: Table, rows: DataFrame) -> list[str]:
@@ -249,10 +249,12 @@ class Change:
         kept = [folder for folder in table.folders if folder not in dropped]
         self._tables[name] = replace(table, folders=[*kept, *new])
 
-    def overwrite(self, name: str, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+    def overwrite(
+        self, name: str, rows: DataFrame, folders: Collection[str] | None = None, rebalance: bool = True
+    ) -> None:
         """Put ``rows`` in place of a table's rows, or of those in the given folders."""
         self.swap_folders(name, old=self.table(name).folders if folders is None else folders, new=[])
-        self.append(name, rows)
+        self.append(name, rows, rebalance)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make a table, new or not, hold just these rows, and return them as stored."""

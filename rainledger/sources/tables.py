@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.schemas import INPUT_TABLES
-from rainledger.session import with_bounded_batches
+from rainledger.session import with_bounded_batches, with_bounded_tasks
 from rainledger.sources.lake import Lake
 
 
@@ -17,7 +17,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     if version := lake.latest().number:
         return [lake.read(name, version).select(*INPUT_TABLES[name].names) for name in names]
     tables = (spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet") for name in names)
-    return [with_bounded_batches(table) for table in tables]
+    return [with_bounded_batches(with_bounded_tasks(table)) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
