@@ -28,6 +28,9 @@ _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _FEWEST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 
+# A writing task keeps up to so many files open, and holds one row group of each in memory.
+_OPEN_FILES = 64
+
 # Per session and setting: its own value, and then those of the blocks that are overriding it.
 _OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
 _OVERRIDING = threading.Lock()
@@ -164,6 +167,16 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
 
 
+def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
+    """Write rows to a new Parquet folder with a subfolder for each value of ``column``.
+
+    Rows go straight to their files; left alone, Spark would first sort all the rows of a task. Row
+    groups are small, so that open files take little memory and many tasks can share a large file.
+    """
+    with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+        rows.write.option("parquet.block.size", TASK_BYTES).partitionBy(column).parquet(path)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as stored."""
     rows.write.parquet(path)

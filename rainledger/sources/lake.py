@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from rainledger.errors import ConcurrentChangeError, MissingVersionError, SchemaMismatchError
 from rainledger.functions.clock import now_ms
-from rainledger.session import overridden, with_bounded_batches, with_bounded_tasks
+from rainledger.session import overridden, with_bounded_batches, with_bounded_tasks, write_partitioned
 from rainledger.sources.catalog import Registration
 from rainledger.sources.manifest import HISTORY, Manifests, Table, Version, version_number
 from rainledger.sources.storage import Folder
@@ -139,7 +139,7 @@ class Lake:
         if table.partition_by is None:
             rows.write.parquet(path)
             return [load]
-        rows.write.partitionBy(table.partition_by).parquet(path)
+        write_partitioned(rows, table.partition_by, path)
         written = Folder(self.spark, path).names()
         return [f"{load}/{entry}" for entry in written if entry.startswith(f"{table.partition_by}=")]
 

@@ -1,10 +1,13 @@
 """A task's share of the work does not grow with the tables. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rainledger.jobs.readings import seed_readings
-from rainledger.plans import records, records_sql
+from rainledger.plans import nightly, nightly_sql, records, records_sql
 from rainledger.schemas import INPUT_TABLES
 from rainledger.session import shuffle_partitions
 from rainledger.sources.lake import Lake
@@ -80,3 +83,28 @@ def test_a_reading_with_very_many_copies_is_seeded_in_its_current_version(spark,
     copies = facts(spark, fact("hot")).drop("value").crossJoin(spark.range(100_000).toDF("value"))
     seed_readings(empty_lake, facts(spark, fact("other", 2), fact(None)).unionByName(copies))
     assert_rows(empty_lake.read("readings").select("station", "value"), [("hot", 99_999), ("other", 2)])
+
+
+@pytest.fixture
+def assert_unsorted(spark, folder, monkeypatch):
+    """Checks that a query never has to sort rows to write their partitions, in a session with Spark's defaults."""
+    setting, write, sorted_writes = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        write(writer, path)
+        if partitions := list(Path(path).glob("*=*")):
+            sorted_writes.append(len(partitions) >= int(writer._spark.conf.get(setting)))
+
+    def check(query, sql):
+        session = spark.newSession()
+        session.conf.set(setting, 0)
+        assert_matches_sql(query(session, str(folder)).toArrow(), sql, str(folder))
+        assert sorted_writes and not any(sorted_writes)
+        assert session.conf.get(setting) == "0"
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return check
+
+
+def test_resume_ingest_after_stop_writes_without_sorting(assert_unsorted):
+    assert_unsorted(nightly.resume_ingest_after_stop, nightly_sql.RESUME_INGEST_AFTER_STOP)
