@@ -108,3 +108,7 @@ def assert_unsorted(spark, folder, monkeypatch):
 
 def test_resume_ingest_after_stop_writes_without_sorting(assert_unsorted):
     assert_unsorted(nightly.resume_ingest_after_stop, nightly_sql.RESUME_INGEST_AFTER_STOP)
+
+
+def test_append_record_batches_writes_without_sorting(assert_unsorted):
+    assert_unsorted(records.append_record_batches, records_sql.APPEND_RECORD_BATCHES)
