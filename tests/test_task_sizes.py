@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rainledger.jobs.readings import seed_readings
-from rainledger.plans import nightly, nightly_sql, records, records_sql
+from rainledger.plans import nightly, nightly_sql, records, records_sql, source, source_sql
 from rainledger.schemas import INPUT_TABLES
 from rainledger.session import shuffle_partitions
 from rainledger.sources.lake import Lake
@@ -112,3 +112,7 @@ def test_resume_ingest_after_stop_writes_without_sorting(assert_unsorted):
 
 def test_append_record_batches_writes_without_sorting(assert_unsorted):
     assert_unsorted(records.append_record_batches, records_sql.APPEND_RECORD_BATCHES)
+
+
+def test_records_repeated_across_pages_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(source.records_repeated_across_pages, source_sql.RECORDS_REPEATED_ACROSS_PAGES, "api_responses")
