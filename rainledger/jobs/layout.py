@@ -17,6 +17,7 @@ from rainledger.operators.audit import run_counts
 from rainledger.operators.data_files import SMALL_FILE_BYTES, fragmented_partitions
 from rainledger.operators.hot_keys import lookup
 from rainledger.schemas import STAMP
+from rainledger.session import TASK_BYTES
 from rainledger.sources.lake import Lake, folder_of, partition_folders, partition_of
 from rainledger.sources.manifest import Table, Version
 
@@ -93,8 +94,9 @@ def _rewrite(lake: Lake, name: str, table: Table, partitions: list[Row], large:
 def _by_target_file(rows: DataFrame, table: Table, partitions: list[Row], target_bytes: int) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it is to have files."""
     spark, counts = rows.sparkSession, [partition.target_files for partition in partitions]
-    full_files = math.ceil(sum(partition.small_bytes for partition in partitions) / target_bytes)
-    tasks = max(full_files, min(sum(counts), spark.sparkContext.defaultParallelism))
+    # Files share a task only where they are tiny.
+    shares = math.ceil(sum(partition.small_bytes for partition in partitions) / min(target_bytes, TASK_BYTES))
+    tasks = min(sum(counts), max(shares, spark.sparkContext.defaultParallelism))
     plan = {
         "_partition": pa.array([partition.partition for partition in partitions], pa.string()),
         "_first": list(accumulate(counts[:-1], initial=0)),
@@ -107,7 +109,8 @@ def _by_target_file(rows: DataFrame, table: Table, partitions: list[Row], target
         {"_partition": value.cast("string"), "_draw": F.xxhash64("_metadata.file_size", "_metadata.row_index")}
     )
     file = (F.col("_first") + F.pmod("_draw", "_files")).cast("int")
-    return lookup(drawn, planned, ["_partition"]).repartitionById(tasks, file).select(*table.columns)
+    dealt = lookup(drawn, planned, ["_partition"]).select(*table.columns, file.alias("_file"))
+    return dealt.repartitionById(tasks, "_file").drop("_file")
 
 
 def compaction_report(lake: Lake, table: str, version_before: int) -> DataFrame:

@@ -5,7 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from rainledger.jobs.ingest import append_observations
+from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.readings import seed_readings
 from rainledger.plans import nightly, nightly_sql, records, records_sql, source, source_sql
 from rainledger.schemas import INPUT_TABLES
@@ -116,3 +119,14 @@ def test_append_record_batches_writes_without_sorting(assert_unsorted):
 
 def test_records_repeated_across_pages_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(source.records_repeated_across_pages, source_sql.RECORDS_REPEATED_ACROSS_PAGES, "api_responses")
+
+
+def test_compaction_gives_each_sizeable_file_its_own_task(spark, lake, monkeypatch):
+    runs = 2 * spark.sparkContext.defaultParallelism
+    for _ in range(2):
+        append_observations(lake, facts(spark, *[fact(stamp=stamp) for stamp in range(runs)]))
+    write, written = lake.write_folders, []
+    monkeypatch.setattr("rainledger.jobs.layout.TASK_BYTES", 100, raising=False)
+    monkeypatch.setattr(lake, "write_folders", lambda *arguments: written.append(arguments[-1]) or write(*arguments))
+    compact_tables(lake)
+    assert_rows(written[0].groupBy(F.spark_partition_id()).count().select("count"), [(2,)] * runs)
