@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.readings import seed_readings
-from rainledger.plans import nightly, nightly_sql, records, records_sql, source, source_sql
+from rainledger.plans import audit, audit_sql, nightly, nightly_sql, records, records_sql, source, source_sql
 from rainledger.schemas import INPUT_TABLES
 from rainledger.session import shuffle_partitions
 from rainledger.sources.lake import Lake
@@ -130,3 +130,7 @@ def test_compaction_gives_each_sizeable_file_its_own_task(spark, lake, monkeypat
     monkeypatch.setattr(lake, "write_folders", lambda *arguments: written.append(arguments[-1]) or write(*arguments))
     compact_tables(lake)
     assert_rows(written[0].groupBy(F.spark_partition_id()).count().select("count"), [(2,)] * runs)
+
+
+def test_observation_revisions_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(audit.observation_revisions, audit_sql.OBSERVATION_REVISIONS)
