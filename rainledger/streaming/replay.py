@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainledger.session import scratch_path
+from rainledger.session import scratch_path, write_partitioned
 from rainledger.sources.lake import Lake
 from rainledger.sources.storage import Folder
 from rainledger.streaming.runner import Inbox
@@ -21,7 +21,7 @@ def replay(rows: DataFrame, lake: Lake, job: StreamingJob, deliveries: int = 3)
     """
     folder = Folder(lake.spark, scratch_path(lake.spark, "replay"))
     parts = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    parts.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    write_partitioned(parts, "delivery", f"{folder.path}/waiting")
     inbox = Inbox(folder.make_child("inbox"))
     for delivery in range(deliveries):
         if folder.exists(f"waiting/delivery={delivery}"):

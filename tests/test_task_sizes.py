@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.readings import seed_readings
-from rainledger.plans import audit, audit_sql, nightly, nightly_sql, records, records_sql, source, source_sql
+from rainledger.plans import (
+    audit,
+    audit_sql,
+    nightly,
+    nightly_sql,
+    records,
+    records_sql,
+    source,
+    source_sql,
+    streams,
+    streams_sql,
+)
 from rainledger.schemas import INPUT_TABLES
 from rainledger.session import shuffle_partitions
 from rainledger.sources.lake import Lake
@@ -134,3 +145,7 @@ def test_compaction_gives_each_sizeable_file_its_own_task(spark, lake, monkeypat
 
 def test_observation_revisions_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(audit.observation_revisions, audit_sql.OBSERVATION_REVISIONS)
+
+
+def test_stream_station_status_writes_without_sorting(assert_unsorted):
+    assert_unsorted(streams.stream_station_status, streams_sql.STREAM_STATION_STATUS)
