@@ -149,3 +149,7 @@ def test_observation_revisions_is_cut_into_bounded_tasks(assert_spread):
 
 def test_stream_station_status_writes_without_sorting(assert_unsorted):
     assert_unsorted(streams.stream_station_status, streams_sql.STREAM_STATION_STATUS)
+
+
+def test_create_lake_tables_writes_without_sorting(assert_unsorted):
+    assert_unsorted(nightly.create_lake_tables, nightly_sql.CREATE_LAKE_TABLES)
