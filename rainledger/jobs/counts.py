@@ -15,7 +15,7 @@ from rainledger.functions.clock import DAY_MS, Period, midnight_ms, week_of
 from rainledger.functions.readings import DEFAULT_COUNTING, Counting, missing_share
 from rainledger.jobs.progress import pending, store_mark
 from rainledger.jobs.setup import DEFAULT_NAMES, Names
-from rainledger.jobs.updates import merge_into
+from rainledger.jobs.updates import merge_into, take_out
 from rainledger.operators import station_stats
 from rainledger.operators.hot_keys import with_stored
 from rainledger.operators.marks import Increment, newer_than, read_mark
@@ -54,15 +54,16 @@ def append_and_count(change: Change, names: Names, added: DataFrame, replaced: D
     """Put ``added`` rows of any stamp into the fact table, take ``replaced`` ones out, and count at once.
 
     Rows at or below the mark are counted here, since no merge would see them. All that lies above
-    it is merged, so the next merge counts nothing again. Null is one station.
+    it is merged, so the next merge counts nothing again. Null is one station. The added rows are
+    written as they lie, so they should come from a table that is partitioned by stamp.
     """
     counting = Counting(null_is_station=True)
     if replaced is not None:
-        stored = merge_into(change, names.observations, replaced, lambda held, gone: held.exceptAll(gone))
+        gone = take_out(change, names.observations, replaced)
         mark = read_mark(change.read(names.job_state), names.job)
-        removed = station_stats.recompute(replaced.intersectAll(stored).filter(F.col(STAMP) <= mark))
+        removed = station_stats.recompute(gone.filter(F.col(STAMP) <= mark))
         merge_into(change, names.station_stats, removed, partial(station_stats.subtract, counting=counting))
-    change.append(names.observations, added)
+    change.append(names.observations, added, rebalance=False)
     increment, new_rows = pending(change, names, names.job)
     deltas = station_stats.deltas(new_rows.unionByName(added.filter(F.col(STAMP) <= increment.after)))
     merge_into(change, names.station_stats, deltas, partial(station_stats.upsert, counting=counting))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.hot_keys import lookup
+from rainledger.operators.hot_keys import lookup, split_off
 from rainledger.session import cached
 from rainledger.sources.lake import Change, folder_of, folder_of_file, partition_folders
 
@@ -42,11 +42,31 @@ def merge_into(
 def delete_from(change: Change, name: str, keys: DataFrame) -> None:
     """Remove the rows that equal one of ``keys`` in its columns. Only their folders are rewritten."""
     candidates = change.read(name, folders_touched(change, name, keys))
-    located = candidates.select(*keys.columns, folder_of_file(F.input_file_name()).alias("folder"))
-    holding = located.join(keys, keys.columns, "semi").select("folder").distinct()
+    located = candidates.select(*keys.columns, F.input_file_name().alias("file"))
+    suspects, _ = split_off(located, keys)
+    holding = suspects.join(keys, keys.columns, "semi").select(folder_of_file(F.col("file"))).distinct()
     found = {folder for (folder,) in holding.collect()}
     if folders := [entry for entry in change.table(name).folders if folder_of(entry) in found]:
-        change.overwrite(name, change.read(name, folders).join(keys, keys.columns, "anti"), folders)
+        suspects, others = split_off(change.read(name, folders), keys)
+        spared = suspects.join(keys, keys.columns, "anti")
+        change.overwrite(name, _rejoined(change, name, others, spared), folders, rebalance=False)
+
+
+def take_out(change: Change, name: str, rows: DataFrame) -> DataFrame:
+    """Remove one stored copy for each of ``rows``, and return those that the table held."""
+
+    def without(stored: DataFrame, gone: DataFrame) -> DataFrame:
+        suspects, others = split_off(stored, gone)
+        return _rejoined(change, name, others, suspects.exceptAll(gone))
+
+    suspects, _ = split_off(merge_into(change, name, rows, without, rebalance=False), rows)
+    return rows.intersectAll(suspects)
+
+
+def _rejoined(change: Change, name: str, unmoved: DataFrame, shuffled: DataFrame) -> DataFrame:
+    """Rows that still lie as they were stored, together with shuffled ones, which are laid out again."""
+    partition = change.table(name).partition_by
+    return unmoved.unionByName(shuffled.hint("rebalance", partition) if partition else shuffled)
 
 
 def append_unseen(change: Change, name: str, rows: DataFrame, identity: Sequence[str]) -> list[str]:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = "_block"
+# Hashes are folded to so many values, which bounds the broadcast of :func:`split_off`.
+_MARKS = 2**22
 
 
 def lookup(
@@ -54,6 +56,17 @@ def with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored.join(rows.select(*keys), list(keys), "semi"), list(keys), "left")
 
 
+def split_off(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of ``wanted`` in its columns, and those that cannot. Neither is shuffled.
+
+    Rows are told apart by a short hash, so only the first part needs an exact comparison.
+    """
+    columns = [F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns]
+    mark = F.pmod(F.xxhash64(*columns), F.lit(_MARKS))
+    marks, marked = F.broadcast(wanted.select(mark.alias("_mark")).distinct()), mark == F.col("_mark")
+    return rows.join(marks, marked, "semi"), rows.join(marks, marked, "anti")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of its whole group to each row, without gathering the group in one task.
 

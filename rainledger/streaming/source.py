@@ -11,7 +11,7 @@ from rainledger.jobs.counts import append_and_count
 from rainledger.jobs.setup import Names, create_tables
 from rainledger.jobs.updates import append_unseen, delete_from, folders_touched, merge_into
 from rainledger.operators import source_health
-from rainledger.operators.hot_keys import lookup
+from rainledger.operators.hot_keys import lookup, split_off
 from rainledger.operators.normalize import accepted_observations, rejected_records
 from rainledger.operators.versions import has_key
 from rainledger.schemas import (
@@ -28,7 +28,7 @@ from rainledger.schemas import (
     SEEN_REQUESTS,
     STAMP,
 )
-from rainledger.session import cached
+from rainledger.session import cached, scratch_folder, write_and_read
 from rainledger.sources.lake import Change, Lake
 from rainledger.sources.pages import first_successes, page_records, parse_pages
 from rainledger.streaming.runner import Inbox, start_stream
@@ -91,12 +91,14 @@ def ingest_responses(
         runs = lookup(stamps, batch.select("pull_id").distinct(), ["pull_id"], "semi")
         taken = change.read(ledger, folders_touched(change, ledger, runs))
         offered = lookup(_improving(first_successes(batch), taken), stamps, ["pull_id"])
-        with cached(parse_pages(offered)) as pages:
+        with cached(parse_pages(offered)) as pages, scratch_folder(lake.spark, "superseded") as folder:
             superseded = pages.filter("supersedes").select(*PAGE_KEY, STAMP)
             replaced = None
             if not superseded.isEmpty():
-                held = change.read(table, folders_touched(change, table, superseded))
+                superseded = write_and_read(superseded.hint("rebalance"), f"{folder}/pages")
+                held, _ = split_off(change.read(table, folders_touched(change, table, superseded)), superseded)
                 replaced = held.join(superseded, superseded.columns, "semi").select(*OBSERVATIONS.names)
+                replaced = write_and_read(replaced, f"{folder}/records")
                 for name in (table, ledger, rejected):
                     delete_from(change, name, superseded)
             records = page_records(pages, *PAGE_KEY, STAMP)

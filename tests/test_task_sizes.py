@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rainledger.jobs.ingest import append_observations
 from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.readings import seed_readings
+from rainledger.jobs.updates import take_out
+from rainledger.operators.hot_keys import split_off
 from rainledger.plans import (
     audit,
     audit_sql,
@@ -153,3 +155,15 @@ def test_stream_station_status_writes_without_sorting(assert_unsorted):
 
 def test_create_lake_tables_writes_without_sorting(assert_unsorted):
     assert_unsorted(nightly.create_lake_tables, nightly_sql.CREATE_LAKE_TABLES)
+
+
+@pytest.mark.parametrize("marks", [1, 2**22])
+def test_taking_rows_out_is_exact_however_many_hashes_collide(spark, lake, monkeypatch, marks):
+    monkeypatch.setattr("rainledger.operators.hot_keys._MARKS", marks)
+    twice, blank, other = fact(attributes=("a", None)), fact(None, None), fact("N:2")
+    stored = append_observations(lake, facts(spark, twice, twice, blank, other))
+    unwanted = facts(spark, twice, blank, blank, fact("absent"))
+    assert_rows(split_off(stored, unwanted)[1], [] if marks == 1 else [other])
+    with lake.change("take out") as change:
+        assert_rows(take_out(change, "observations", unwanted), [twice, blank])
+    assert_rows(lake.read("observations"), [twice, other])
