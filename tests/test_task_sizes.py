@@ -157,6 +157,10 @@ def test_ingestion_run_summary_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(audit.ingestion_run_summary, audit_sql.INGESTION_RUN_SUMMARY)
 
 
+def test_stream_station_stats_writes_without_sorting(assert_unsorted):
+    assert_unsorted(streams.stream_station_stats, streams_sql.STREAM_STATION_STATS)
+
+
 def test_create_lake_tables_writes_without_sorting(assert_unsorted):
     assert_unsorted(nightly.create_lake_tables, nightly_sql.CREATE_LAKE_TABLES)
 
