@@ -165,6 +165,10 @@ def test_create_lake_tables_writes_without_sorting(assert_unsorted):
     assert_unsorted(nightly.create_lake_tables, nightly_sql.CREATE_LAKE_TABLES)
 
 
+def test_read_tables_by_name_writes_without_sorting(assert_unsorted):
+    assert_unsorted(nightly.read_tables_by_name, nightly_sql.READ_TABLES_BY_NAME)
+
+
 @pytest.mark.parametrize("marks", [1, 2**22])
 def test_taking_rows_out_is_exact_however_many_hashes_collide(spark, lake, monkeypatch, marks):
     monkeypatch.setattr("rainledger.operators.hot_keys._MARKS", marks)
