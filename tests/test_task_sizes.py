@@ -15,6 +15,8 @@ from rainledger.operators.hot_keys import split_off
 from rainledger.plans import (
     audit,
     audit_sql,
+    counts,
+    counts_sql,
     nightly,
     nightly_sql,
     records,
@@ -169,6 +171,10 @@ def test_read_tables_by_name_writes_without_sorting(assert_unsorted):
     assert_unsorted(nightly.read_tables_by_name, nightly_sql.READ_TABLES_BY_NAME)
 
 
+def test_retract_ingestion_run_writes_without_sorting(assert_unsorted):
+    assert_unsorted(counts.retract_ingestion_run, counts_sql.RETRACT_INGESTION_RUN)
+
+
 @pytest.mark.parametrize("marks", [1, 2**22])
 def test_taking_rows_out_is_exact_however_many_hashes_collide(spark, lake, monkeypatch, marks):
     monkeypatch.setattr("rainledger.operators.hot_keys._MARKS", marks)
