@@ -19,6 +19,8 @@ from rainledger.plans import (
     counts_sql,
     nightly,
     nightly_sql,
+    rain,
+    rain_sql,
     records,
     records_sql,
     source,
@@ -185,3 +187,7 @@ def test_taking_rows_out_is_exact_however_many_hashes_collide(spark, lake, monke
     with lake.change("take out") as change:
         assert_rows(take_out(change, "observations", unwanted), [twice, blank])
     assert_rows(lake.read("observations"), [twice, other])
+
+
+def test_stuck_gauge_runs_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(rain.stuck_gauge_runs, rain_sql.STUCK_GAUGE_RUNS)
