@@ -191,3 +191,7 @@ def test_taking_rows_out_is_exact_however_many_hashes_collide(spark, lake, monke
 
 def test_stuck_gauge_runs_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(rain.stuck_gauge_runs, rain_sql.STUCK_GAUGE_RUNS)
+
+
+def test_stream_outage_sessions_writes_without_sorting(assert_unsorted):
+    assert_unsorted(streams.stream_outage_sessions, streams_sql.STREAM_OUTAGE_SESSIONS)
