@@ -195,3 +195,7 @@ def test_stuck_gauge_runs_is_cut_into_bounded_tasks(assert_spread):
 
 def test_stream_outage_sessions_writes_without_sorting(assert_unsorted):
     assert_unsorted(streams.stream_outage_sessions, streams_sql.STREAM_OUTAGE_SESSIONS)
+
+
+def test_stream_hourly_missing_share_writes_without_sorting(assert_unsorted):
+    assert_unsorted(streams.stream_hourly_missing_share, streams_sql.STREAM_HOURLY_MISSING_SHARE)
