@@ -25,6 +25,8 @@ from rainledger.plans import (
     records_sql,
     source,
     source_sql,
+    storage,
+    storage_sql,
     streams,
     streams_sql,
 )
@@ -199,3 +201,7 @@ def test_stream_outage_sessions_writes_without_sorting(assert_unsorted):
 
 def test_stream_hourly_missing_share_writes_without_sorting(assert_unsorted):
     assert_unsorted(streams.stream_hourly_missing_share, streams_sql.STREAM_HOURLY_MISSING_SHARE)
+
+
+def test_repartition_by_observation_day_writes_without_sorting(assert_unsorted):
+    assert_unsorted(storage.repartition_by_observation_day, storage_sql.REPARTITION_BY_OBSERVATION_DAY)
