@@ -205,3 +205,7 @@ def test_stream_hourly_missing_share_writes_without_sorting(assert_unsorted):
 
 def test_repartition_by_observation_day_writes_without_sorting(assert_unsorted):
     assert_unsorted(storage.repartition_by_observation_day, storage_sql.REPARTITION_BY_OBSERVATION_DAY)
+
+
+def test_rain_level_mismatches_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(rain.rain_level_mismatches, rain_sql.RAIN_LEVEL_MISMATCHES)
