@@ -15,6 +15,8 @@ from rainledger.operators.hot_keys import split_off
 from rainledger.plans import (
     audit,
     audit_sql,
+    availability,
+    availability_sql,
     counts,
     counts_sql,
     nightly,
@@ -209,3 +211,7 @@ def test_repartition_by_observation_day_writes_without_sorting(assert_unsorted):
 
 def test_rain_level_mismatches_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(rain.rain_level_mismatches, rain_sql.RAIN_LEVEL_MISMATCHES)
+
+
+def test_station_day_coverage_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(availability.station_day_coverage, availability_sql.STATION_DAY_COVERAGE)
