@@ -215,3 +215,7 @@ def test_rain_level_mismatches_is_cut_into_bounded_tasks(assert_spread):
 
 def test_station_day_coverage_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(availability.station_day_coverage, availability_sql.STATION_DAY_COVERAGE)
+
+
+def test_missing_streaks_is_cut_into_bounded_tasks(assert_spread):
+    assert_spread(availability.missing_streaks, availability_sql.MISSING_STREAKS)
