@@ -1,11 +1,39 @@
 """Exact nearest neighbours by cosine over sparse vectors, with a block-max inverted index (Ding and Suel, 2011)."""
 
+from dataclasses import dataclass
+from typing import Protocol, Self
+
 import numpy as np
 
 # Bounds are sums in another order than the cosines, and may be lower by this share through rounding.
 _ROUNDING = 1e-5
 
 
+class Vectors(Protocol):
+    """The entries of all examples, one example after the other, cut at ``edges``."""
+
+    edges: np.ndarray
+
+    def terms(self, entries: np.ndarray | slice) -> np.ndarray:
+        """The term of each of these entries."""
+
+    def weights(self, entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The weight of each of these entries, given the example that it belongs to."""
+
+
+@dataclass
+class _StoredVectors:
+    edges: np.ndarray
+    all_terms: np.ndarray
+    all_weights: np.ndarray
+
+    def terms(self, entries: np.ndarray | slice) -> np.ndarray:
+        return self.all_terms[entries]
+
+    def weights(self, entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        return self.all_weights[entries]
+
+
 class BlockMaxIndex:
     """Posting lists cut at the same example numbers, with the largest weight of each piece.
 
@@ -18,35 +46,49 @@ class BlockMaxIndex:
 
     def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 1024):
         """Index postings, as equally long arrays in order of example. Each one's weights are positive and of norm 1."""
-        self._terms, self._weights, self._block_size = terms, weights, block_size
         count = int(examples.max(initial=0)) + 1
-        self._edges = np.append(np.searchsorted(examples, np.arange(count, dtype=examples.dtype)), len(terms))
-        cuts = [*self._edges[:-1:block_size], len(terms)]
+        edges = np.append(np.searchsorted(examples, np.arange(count, dtype=examples.dtype)), len(terms))
+        self._build(_StoredVectors(edges, terms, weights), block_size)
+
+    @classmethod
+    def of(cls, vectors: Vectors, block_size: int = 1024) -> Self:
+        """Index vectors that are kept in a form of their own, without copying them."""
+        index = cls.__new__(cls)
+        index._build(vectors, block_size)
+        return index
+
+    def _build(self, vectors: Vectors, block_size: int) -> None:
+        self._vectors, self._edges, self._block_size = vectors, vectors.edges, block_size
+        count, total = len(self._edges) - 1, self._edges[-1]
+        cuts = [*self._edges[:-1:block_size], total]
         blocks = list(map(slice, cuts, cuts[1:]))
 
-        self._query = np.zeros(int(terms.max(initial=0)) + 1)
-        sizes = np.zeros((2, len(self._query) + 1), np.int64)
+        self._query = np.zeros(max((int(vectors.terms(block).max(initial=0)) for block in blocks), default=0) + 1)
+        position = np.int32 if total < 2**31 else np.int64
+        sizes = np.zeros((2, len(self._query) + 1), position)
         for block in blocks:
-            present, lengths = np.unique(terms[block], return_counts=True)
+            present, lengths = np.unique(vectors.terms(block), return_counts=True)
             sizes[0, present + 1] += lengths
             sizes[1, present + 1] += 1
         next_posting, next_piece = np.cumsum(sizes, axis=1, out=sizes)
 
         # Filling narrow arrays block by block takes little more memory than the finished index.
-        position = np.int32 if len(terms) < 2**31 else np.int64
+        precision = vectors.weights(self._edges[:0], self._edges[:0]).dtype
         self._term_edges = next_piece.astype(position)
-        self._examples = np.empty(len(terms), np.min_scalar_type(count))
-        self._places = np.empty(len(terms), np.min_scalar_type(np.diff(self._edges).max()))
-        self._piece_edges = np.full(next_piece[-1] + 1, len(terms), position)
-        self._piece_maxima = np.empty(next_piece[-1], weights.dtype)
-        self._term_maxima = np.zeros(len(self._query), weights.dtype)
-        for block in blocks:
-            order = block.start + np.argsort(terms[block], kind="stable")
+        self._examples = np.empty(total, np.min_scalar_type(count))
+        self._places = np.empty(total, np.min_scalar_type(np.diff(self._edges).max(initial=0)))
+        self._piece_edges = np.full(next_piece[-1] + 1, total, position)
+        self._piece_maxima = np.empty(next_piece[-1], precision)
+        self._term_maxima = np.zeros(len(self._query), precision)
+        for start, block in zip(range(0, count, block_size), blocks, strict=True):
+            terms, widths = vectors.terms(block), np.diff(self._edges[start : start + block_size + 1])
+            order = np.argsort(terms, kind="stable")
+            entries, owners = block.start + order, np.repeat(start + np.arange(len(widths)), widths)[order]
             present, opens, lengths = np.unique(terms[order], return_index=True, return_counts=True)
             postings = _ranges(next_posting[present], next_posting[present] + lengths)
-            self._examples[postings], self._places[postings] = examples[order], order - self._edges[examples[order]]
+            self._examples[postings], self._places[postings] = owners, entries - self._edges[owners]
             self._piece_edges[next_piece[present]] = next_posting[present]
-            self._piece_maxima[next_piece[present]] = np.maximum.reduceat(weights[order], opens)
+            self._piece_maxima[next_piece[present]] = np.maximum.reduceat(vectors.weights(entries, owners), opens)
             next_posting[present] += lengths
             self._term_maxima[present] = np.maximum(self._term_maxima[present], self._piece_maxima[next_piece[present]])
             next_piece[present] += 1
@@ -59,9 +101,12 @@ class BlockMaxIndex:
         first, last = self._edges[found], self._edges[found + 1]
         entries = _ranges(first, last)
         self._query[terms] = weights
-        products = self._query.take(self._terms.take(entries)) * self._weights.take(entries)
+        asked = self._query.take(self._vectors.terms(entries))
         self._query[terms] = 0
-        cosines = np.bincount(np.repeat(np.arange(len(found)), last - first), products)
+        shared = np.flatnonzero(asked != 0)
+        places = np.repeat(np.arange(len(found)), last - first)[shared]
+        products = asked[shared] * self._vectors.weights(entries[shared], found[places])
+        cosines = np.bincount(places, products, len(found))
         top = np.lexsort((found, -cosines))[:k]
         return found[top], cosines[top]
 
@@ -105,7 +150,7 @@ class BlockMaxIndex:
     def _score(self, first: np.ndarray, last: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         postings = _ranges(first, last)
         owners = self._examples[postings].astype(np.int64)
-        weights = self._weights[self._edges[owners] + self._places[postings]]
+        weights = self._vectors.weights(self._edges[owners] + self._places[postings], owners)
         examples, places = np.unique(owners, return_inverse=True)
         return examples, np.bincount(places, np.repeat(factors, last - first) * weights)
 

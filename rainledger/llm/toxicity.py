@@ -235,24 +235,50 @@ def _unit_weights(terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) ->
     return weights / np.sqrt(np.square(weights).sum())
 
 
+class _CountedVectors:
+    """Unit vectors with one number per entry for both its term and its count. Weights are computed on demand."""
+
+    def __init__(self, packed: pa.Array, factors: np.ndarray):
+        sizes, seen = [], set()
+        self._norms = np.empty(len(packed))
+        for example, vector in enumerate(packed):
+            numbers, counts = _unpack(vector.as_py())
+            self._norms[example] = np.sqrt(np.square((1 + np.log(counts)) * factors[numbers]).sum())
+            sizes.append(len(numbers))
+            seen.update(counts[counts > 1].tolist())
+        distinct = np.array([1, *sorted(seen)])
+        self.edges = np.cumsum([0, *sizes])
+        self._factors, self._damped, self._bits = factors, 1 + np.log(distinct), len(seen).bit_length()
+        self._codes = np.empty(self.edges[-1], np.uint32 if len(factors) << self._bits <= 2**32 else np.int64)
+        for vector, start, end in zip(packed, self.edges[:-1], self.edges[1:], strict=True):
+            numbers, counts = _unpack(vector.as_py())
+            self._codes[start:end] = numbers << self._bits | distinct.searchsorted(counts)
+
+    def terms(self, entries: np.ndarray | slice) -> np.ndarray:
+        return self._codes[entries] >> self._bits
+
+    def weights(self, entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        codes = self._codes.take(entries)
+        weights = self._damped.take(codes & ((1 << self._bits) - 1)) * self._factors.take(codes >> self._bits)
+        return (weights / self._norms.take(owners)).astype(np.float32)
+
+
 @dataclass
 class _Model:
     """The examples' packed vectors and the terms' figures. Each worker builds its index, which is far larger."""
 
-    vectors: list[bytes]
+    vectors: pa.Array | _CountedVectors
     factors: np.ndarray
     strength: np.ndarray
     is_cue: np.ndarray
 
     @cached_property
     def index(self) -> BlockMaxIndex:
-        sizes = np.array([int.from_bytes(vector[:4]) for vector in self.vectors], np.int64)
-        terms, weights = np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)
-        for vector, size, end in zip(self.vectors, sizes, np.cumsum(sizes), strict=True):
-            numbers, counts = _unpack(vector)
-            terms[end - size : end], weights[end - size : end] = numbers, _unit_weights(numbers, counts, self.factors)
-        examples = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-        return BlockMaxIndex(examples, terms, weights)
+        # The packed form, and what splitting the texts has left behind, make room for the index.
+        if isinstance(self.vectors, pa.Array):
+            self.vectors = _CountedVectors(self.vectors, self.factors)
+        pa.default_memory_pool().release_unused()
+        return BlockMaxIndex.of(self.vectors)
 
 
 def _searcher(sample: DataFrame, terms: Broadcast, idf: np.ndarray, tally: np.ndarray, settings: Settings) -> Column:
@@ -265,7 +291,7 @@ def _searcher(sample: DataFrame, terms: Broadcast, idf: np.ndarray, tally: np.nd
     table = sample.select(F.col(KEY)["doc_id"].alias("doc_id"), "toxic", "draw", "vector").toArrow().sort_by("draw")
     ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
     context = sample.sparkSession.sparkContext
-    shared = context.broadcast(_Model(table["vector"].to_pylist(), idf * relevance, strength, is_cue))
+    shared = context.broadcast(_Model(table["vector"].combine_chunks(), idf * relevance, strength, is_cue))
 
     def search(vectors: pa.Array) -> pa.Array:
         model, rows = shared.value, pc.list_parent_indices(vectors).to_numpy()
