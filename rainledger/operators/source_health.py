@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import utc_day
+from rainledger.functions.parsing import evaluated_once
 from rainledger.operators.hot_keys import lookup
 from rainledger.operators.paging import has_failed
 from rainledger.operators.ranks import percentile_rank, ranked_values, value_at
@@ -14,7 +15,6 @@ from rainledger.sources.pages import (
     RECORD_FIELDS,
     first_successes,
     logged_successes,
-    page_records,
     parse_pages,
     succeeded,
 )
@@ -84,13 +84,20 @@ def _json_type(spark_type: Column) -> Column:
 
 
 def repeats_across_pages(responses: DataFrame) -> DataFrame:
-    """Readings that one pull delivered on several pages, as when the source shifts meanwhile."""
-    records = page_records(parse_pages(first_successes(responses)), *PAGE_KEY)
+    """Readings that one pull delivered on several pages, as when the source shifts meanwhile.
+
+    Each page marks its own first copy of a reading. Counting distinct pages instead would hold
+    all the records of a task in three hash tables at once.
+    """
+    keys = F.transform("results", lambda record: F.struct(*[record[name].alias(name) for name in READING_KEY]))
+    pages = parse_pages(first_successes(responses)).select(*PAGE_KEY, evaluated_once(F.sort_array(keys)).alias("keys"))
+    marked = F.transform("keys", lambda key, at: key.withField("is_first", ~key.eqNullSafe(F.get("keys", at - 1))))
     return (
-        records.dropna(subset=READING_KEY)
+        pages.select(*PAGE_KEY, F.inline(marked))
+        .dropna(subset=READING_KEY)
         .groupBy("pull_id", *READING_KEY)
         .agg(
-            F.count_distinct("page_offset").alias("page_count"),
+            F.count_if("is_first").alias("page_count"),
             F.count("*").alias("copies"),
             F.min("page_offset").alias("first_page_offset"),
             F.max("page_offset").alias("last_page_offset"),

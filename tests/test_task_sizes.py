@@ -1,5 +1,6 @@
 """A task's share of the work does not grow with the tables. All rows are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from rainledger.jobs.layout import compact_tables
 from rainledger.jobs.readings import seed_readings
 from rainledger.jobs.updates import take_out
 from rainledger.operators.hot_keys import split_off
+from rainledger.operators.source_health import repeats_across_pages
 from rainledger.plans import (
     audit,
     audit_sql,
@@ -36,7 +38,20 @@ from rainledger.schemas import INPUT_TABLES
 from rainledger.session import shuffle_partitions
 from rainledger.sources.lake import Lake
 from rainledger.sources.tables import read_table
-from tests.builders import DAY, JANUARY_1, MINUTE, MISSING, arrow_table, body, fact, facts, landed, pull, response
+from tests.builders import (
+    DAY,
+    JANUARY_1,
+    MINUTE,
+    MISSING,
+    arrow_table,
+    body,
+    fact,
+    facts,
+    landed,
+    pull,
+    response,
+    responses,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 TASKS = 32
@@ -142,6 +157,24 @@ def test_records_repeated_across_pages_is_cut_into_bounded_tasks(assert_spread):
     assert_spread(source.records_repeated_across_pages, source_sql.RECORDS_REPEATED_ACROSS_PAGES, "api_responses")
 
 
+def test_repeats_across_pages_are_counted_with_one_hash_table_per_task(spark, capsys):
+    a, b, nameless = ({"station": station, "datatype": "RAIN", "date": "2010"} for station in ("a", "A", None))
+    pages = {
+        (1, 1): [a, b, None, {**a, "value": 2}, nameless, b],
+        (1, 7): [nameless, a],
+        (1, 9): [],
+        (1, 11): None,
+        (1, 13): [a, a],
+        (2, 1): [a, b],
+    }
+    log = [response(*page, json.dumps({"results": results})) for page, results in pages.items()]
+    repeats = repeats_across_pages(responses(spark, *log, *log))
+    repeats.explain()
+    assert_rows(repeats, [(1, "a", "RAIN", "2010", 3, 5, 1, 13)])
+    # One before the shuffle, and one after it.
+    assert capsys.readouterr().out.count("HashAggregate") == 2
+
+
 def test_compaction_gives_each_sizeable_file_its_own_task(spark, lake, monkeypatch):
     runs = 2 * spark.sparkContext.defaultParallelism
     for _ in range(2):
